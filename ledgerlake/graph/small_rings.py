@@ -1,0 +1,46 @@
+"""Rings within one graph of bounded size, for use inside a task."""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+
+import pandas as pd
+
+
+def _finish_order(start: int, neighbours: Mapping[int, list[int]], seen: set[int]) -> Iterator[int]:
+    """The unseen nodes that ``start`` leads to, in the order in which a depth-first search leaves them."""
+    if start in seen:
+        return
+    seen.add(start)
+    path = [(start, iter(neighbours[start]))]
+    while path:
+        node, untried = path[-1]
+        following = next((other for other in untried if other not in seen), None)
+        if following is None:
+            path.pop()
+            yield node
+        else:
+            seen.add(following)
+            path.append((following, iter(neighbours[following])))
+
+
+def strong_components(edges: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """The sets of two or more nodes that all reach one another, by Kosaraju's two searches."""
+    forward, backward = defaultdict(list), defaultdict(list)
+    for source, target in edges:
+        forward[source].append(target)
+        backward[target].append(source)
+    visited, assigned = set(), set()
+    finished = [node for start in list(forward) for node in _finish_order(start, forward, visited)]
+    components = (list(_finish_order(start, backward, assigned)) for start in reversed(finished))
+    return [members for members in components if len(members) > 1]
+
+
+def ring_members(edges: pd.DataFrame) -> pd.DataFrame:
+    """One row per node in a ring, with the columns that identify the graph of ``edges``."""
+    rows = []
+    for members in strong_components(zip(edges["source"].tolist(), edges["target"].tolist())):
+        ring = min(members), len(members)
+        rows.extend((node, *ring) for node in members)
+    found = pd.DataFrame(rows, columns=["node", "ring_id", "ring_size"], dtype="int64")
+    graph = edges.drop(columns=["source", "target", "part"]).iloc[[0] * len(found)]
+    return pd.concat([graph.reset_index(drop=True), found], axis="columns")
