@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgerlake.functions.rows import fan_out
 from ledgerlake.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.ledgerlake.minSliceRows"
@@ -27,6 +28,7 @@ MIN_SLICE_ROWS = 10_000
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 16
 
+_AFTER_CUT, _BEFORE_FIRST_CUT, _ON_CUT = _SLICE_KINDS = range(3)
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -96,17 +98,19 @@ def running(
     whose values may repeat, and rows with equal values are neither before nor after one another.
     """
     point = F.struct(F.struct(*keys or [F.lit(0)]).alias("group"), F.struct(*order).alias("position"))
+    # With every field nullable, as in the cuts, comparisons need no cast of their own.
+    point = point.cast(rows.select(point).dtypes[0][1])
     cuts = _cut_points(rows.select(point.alias("point")))
     if cuts is None:
         folded = _fold_within(rows, keys, order, folds, ties)
         return _finish(folded, folds, {name: F.lit(None) for name in folds})
 
-    sliced = rows.withColumn("_point", point).withColumn("_slice", _slice_number(*cuts)).drop("_point")
+    sliced = _with_slice(rows, point, *cuts)
     partition = [*keys, "_slice"]
     if ties:
         # Rows equal to a cut cannot see each other, so any number of them can be spread out.
         spread = F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_CUTS))
-        partition.append(F.when(F.col("_slice.on_cut"), spread))
+        partition.append(F.when(F.col("_slice") % len(_SLICE_KINDS) == _ON_CUT, spread))
     folded = _fold_within(sliced, partition, order, folds, ties)
     # There are at most three slices per cut, which bounds the broadcast.
     carried = folded.join(F.broadcast(_carries(sliced, keys, folds)), "_slice", "left")
@@ -163,25 +167,21 @@ def _cut_points(points: DataFrame) -> tuple[Column, int] | None:
     return F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _EXACT_TIMES), length
 
 
-def _slice_number(cuts: Column, length: int) -> Column:
-    """Where ``_point`` lies among the cuts, found by bisection; null in a group without cuts."""
-    point = F.col("_point")
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) < point, below + step).otherwise(below)
-
-    def describe(below: Column) -> Column:
-        next_cut = F.get(cuts, below)
-        follows_cut = F.get(cuts, below - 1).group.eqNullSafe(point.group)
-        number = F.struct(
-            below.alias("cuts_below"),
-            next_cut.eqNullSafe(point).alias("on_cut"),
-            follows_cut.alias("follows_cut"),
-        )
-        return F.when(follows_cut | (next_cut.group == point.group), number)
-
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance, describe)
+def _with_slice(rows: DataFrame, point: Column, cuts: Column, length: int) -> DataFrame:
+    """Add ``_slice``, a number that rises along the cuts; it is null in a group without cuts."""
+    located = rows.withColumns({"_point": point, "_below": F.lit(0)})
+    point, below = F.col("_point"), F.col("_below")
+    # Bisection, with a projection per step so that it stays in generated code.
+    for bit in reversed(range(length.bit_length())):
+        further = below + (1 << bit)
+        located = located.withColumn("_below", F.when(F.get(cuts, further - 1) < point, further).otherwise(below))
+    kind = (
+        F.when(F.get(cuts, below) == point, _ON_CUT)
+        .when(F.get(cuts, below - 1).group == point.group, _AFTER_CUT)
+        .when(F.get(cuts, below).group == point.group, _BEFORE_FIRST_CUT)
+    )
+    # A filter pushed through the steps would be rewritten into one huge expression; a generator stops it.
+    return located.select(*rows.columns, fan_out([{"_slice": below * len(_SLICE_KINDS) + kind}]))
 
 
 def _carries(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:

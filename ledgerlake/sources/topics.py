@@ -7,8 +7,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import join_on_id
-from ledgerlake.operators.running import count_before, running
 from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES
 from ledgerlake.sources.folders import find
 from ledgerlake.sources.tables import no_rows
@@ -86,17 +84,18 @@ class FolderTopic:
         messages.select(*MESSAGES.names).write.parquet(self.folder, mode="append")
 
     def publish(self, records: DataFrame) -> None:
-        """Add rows of ``topic``, ``msg_key`` and ``msg_value`` at the ends of their keys' partitions."""
-        partition = ["msg_partition", "topic"]
-        ends = self.read(records.sparkSession).groupBy(*partition).agg((F.max("msg_offset") + 1).alias("end"))
-        placed = records.withColumn("msg_partition", F.pmod(F.hash("msg_key"), F.lit(self.partitions)))
-        numbered = running(placed, partition, ["msg_key"], {"position": count_before()})
-        stamps = {
-            "msg_offset": F.coalesce("end", F.lit(0)) + F.col("position"),
+        """Add rows of ``topic``, ``msg_key`` and ``msg_value`` at the ends of their keys' partitions.
+
+        Offsets ascend but have gaps, as in a compacted topic; closing those would take a shuffle.
+        """
+        last = self.read(records.sparkSession).agg(F.max("msg_offset")).first()[0]
+        place = {
+            "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
+            "msg_offset": F.monotonically_increasing_id() + (0 if last is None else last + 1),
             "msg_timestamp": F.current_timestamp(),
             "timestamp_type": F.lit(0),
         }
-        self.add(join_on_id(numbered, ends, partition).withColumns(stamps))
+        self.add(records.withColumns(place))
 
 
 def instalments(messages: DataFrame, count: int, topic: str = INVOICE_TOPIC) -> list[DataFrame]:
