@@ -17,7 +17,7 @@ from ledgerlake.session import shuffle_partitions
 from ledgerlake.workspace import ScratchTable, materialize
 
 MAX_FLOWS_PER_SHARD = 100_000
-STEPS_PER_PASS = 12
+STEPS_PER_PASS = 10
 
 
 def _flows(invoices: DataFrame, max_flows_per_shard: int) -> ScratchTable:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerlake.functions.dates import month_of, month_start
 from ledgerlake.operators.change_log import apply_changes, delivered_changes, latest_changes
 from ledgerlake.operators.periods import dated_through, in_months
-from ledgerlake.operators.summary import monthly_summary
+from ledgerlake.operators.summary import audit_summary, monthly_summary
 from ledgerlake.sources.monthly import MonthlyTable
 from ledgerlake.workspace import materialize
 
@@ -29,12 +29,21 @@ def refresh_day(invoices: DataFrame, table: MonthlyTable, run_date: str | date)
     export_month(dated_through(invoices, run_date), table, run_date)
 
 
+def _latest_changes(messages: DataFrame) -> DataFrame:
+    return materialize(latest_changes(delivered_changes(messages)), "latest-changes")
+
+
+def check_summary(invoices: DataFrame, messages: DataFrame, table: MonthlyTable) -> DataFrame:
+    """``audit_summary`` of the stored months against the invoices as ``messages`` leave them."""
+    return audit_summary(table.read(), apply_changes(invoices, _latest_changes(messages)))
+
+
 def correct_summary(invoices: DataFrame, messages: DataFrame, table: MonthlyTable) -> list[date]:
     """Rebuild only the months that the changes in ``messages`` touch, and return those months.
 
     Changes carry no old values, so the month that an invoice leaves is looked up in ``invoices``.
     """
-    latest = materialize(latest_changes(delivered_changes(messages)), "latest-changes")
+    latest = _latest_changes(messages)
     old_rows = invoices.join(latest, "invoice_id", "left_semi")
     dates = old_rows.select("issue_date").union(latest.select("issue_date")).dropna()
     months = sorted(row[0] for row in dates.select(month_of("issue_date")).distinct().collect())

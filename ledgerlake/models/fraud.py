@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, MapType
 from ledgerlake.functions.dates import month_of, time_literal
 from ledgerlake.functions.rows import named
 from ledgerlake.models.amounts import LOG_SUMS, log_amount, log_mean, log_sums, log_variance
-from ledgerlake.operators.joins import join_on_id
+from ledgerlake.operators.joins import join_on_id, needed_part
 from ledgerlake.operators.periods import dated_before
 from ledgerlake.operators.risk import verdicts
 from ledgerlake.schemas import MONTH, TEXT, schema
@@ -60,7 +60,9 @@ class FrozenHistory:
 
     def attach(self, invoices: DataFrame) -> DataFrame:
         """Add the history to invoices."""
-        return join_on_id(join_on_id(invoices, self._amounts, "issuer_id"), self._first_trades, _PAIR)
+        amounts = needed_part(self._amounts, invoices.select("issuer_id"))
+        first_trades = needed_part(self._first_trades, invoices.select(*_PAIR))
+        return join_on_id(join_on_id(invoices, amounts, "issuer_id"), first_trades, _PAIR)
 
 
 def signals() -> dict[str, Column]:
@@ -117,10 +119,13 @@ class FraudModel:
     def save(self, spark: SparkSession, root: str) -> None:
         """Store the model as the next version under ``root``."""
         weights = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))
-        row = spark.range(1, numPartitions=1).select(F.lit(self.intercept).alias("intercept"), weights.alias("weights"))
-        BatchTable(spark, root, _SAVED_MODEL).commit(
-            row.withColumn("weights", F.col("weights").cast(_SAVED_MODEL["weights"].dataType))
-        )
+        columns = {"intercept": F.lit(self.intercept), "weights": weights.cast(_SAVED_MODEL["weights"].dataType)}
+        BatchTable(spark, root, _SAVED_MODEL).commit(spark.range(1, numPartitions=1).withColumns(columns))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, root: str) -> bool:
+        """Whether there is a version under ``root``."""
+        return bool(BatchTable(spark, root, _SAVED_MODEL).batches())
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> Self:

@@ -21,3 +21,12 @@ def join_on_id(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     right = lookup.withColumn("_join_id", complement).drop(id_column)
     joined = left.join(right, ["_join_id", *other_keys], how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in left.columns))
+
+
+def needed_part(lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``lookup`` that match a row of ``keys`` in all columns of ``keys``.
+
+    A left join can broadcast only its right side, so joining a micro-batch with a large lookup would
+    shuffle that lookup every time. Here Spark broadcasts the keys if they are few, and only scans it.
+    """
+    return lookup.join(keys.distinct(), keys.columns, "left_semi")

@@ -4,14 +4,14 @@
 is the position in the database's log. The decoders keep no state and work on tables and streams.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import format_seconds, from_epoch_micros, from_epoch_millis, to_epoch_micros
+from ledgerlake.functions.dates import format_seconds, from_epoch_micros, from_epoch_millis, to_epoch_micros, utc_date
 from ledgerlake.functions.documents import with_document
 from ledgerlake.functions.rows import fan_out
 from ledgerlake.functions.text_forms import parse_amount
-from ledgerlake.schemas import INVOICE_TOPIC
+from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES, TEXT, schema
 
 INSERT, UPDATE, DELETE, SNAPSHOT = OPS = ("c", "u", "d", "r")
 
@@ -20,14 +20,8 @@ _ENVELOPE = f"""payload struct<
     op string, source struct<lsn long, ts_ms long>, before struct<invoice_id long>, {_AFTER}
 >"""
 
-FLAT_COLUMNS = (
-    "invoice_id",
-    "issue_date_unixts",
-    "issue_date_converted",
-    "issuer_id",
-    "receiver_id",
-    "amount_usd",
-)
+FLAT_COLUMNS = ("invoice_id", "issue_date_unixts", "issue_date_converted", "issuer_id", "receiver_id", "amount_usd")
+CORRUPT_MESSAGES = schema(MESSAGES, fault=TEXT)
 
 
 def _with_payload(messages: DataFrame, topic: str) -> DataFrame:
@@ -57,8 +51,8 @@ def flatten_invoices(messages: DataFrame, topic: str = INVOICE_TOPIC) -> DataFra
 def decode_changes(messages: DataFrame, topic: str = INVOICE_TOPIC) -> DataFrame:
     """Every message of the topic but tombstones, with its change in typed columns.
 
-    A message that is no complete change has ``is_corrupt`` set and nulls in those columns. A delete
-    carries only the invoice's id.
+    A message that is no complete change has ``is_corrupt`` set, the first thing wrong with it in
+    ``fault``, and nulls in those columns. A delete carries only the invoice's id.
     """
     op, after = F.col("payload.op"), F.col("payload.after")
     has_row = op != DELETE
@@ -73,15 +67,24 @@ def decode_changes(messages: DataFrame, topic: str = INVOICE_TOPIC) -> DataFrame
         "amount_usd": F.when(has_row, parse_amount(after.amount_usd)),
     }
     with_value = messages.where(F.col("msg_value").isNotNull())
+    readable = {"has_payload": F.col("payload").isNotNull()}
     # The generator keeps later filters from repeating the conversions.
-    typed = _with_payload(with_value, topic).select(*messages.columns, fan_out([change]))
-
-    is_identified = F.col("op").isin(*OPS) & F.col("lsn").isNotNull() & F.col("invoice_id").isNotNull()
-    has_values = F.col("issue_date").isNotNull() & F.col("amount_usd").isNotNull()
-    is_change = F.coalesce(is_identified & ((F.col("op") == DELETE) | has_values), F.lit(False))
-    return typed.select(
+    typed = _with_payload(with_value, topic).select(*messages.columns, fan_out([readable | change]))
+
+    needs_row = F.col("op") != DELETE
+    fault = (
+        F.when(~F.col("has_payload"), "unreadable")
+        .when(F.col("op").isNull() | ~F.col("op").isin(*OPS), "unknown_op")
+        .when(F.col("lsn").isNull(), "no_log_position")
+        .when(F.col("invoice_id").isNull(), "no_invoice_id")
+        .when(needs_row & F.col("issue_date").isNull(), "bad_issue_date")
+        .when(needs_row & F.col("amount_usd").isNull(), "bad_amount")
+    )
+    is_change = F.col("fault").isNull()
+    return typed.withColumn("fault", fault).select(
         *messages.columns,
         (~is_change).alias("is_corrupt"),
+        "fault",
         *(F.when(is_change, F.col(name)).alias(name) for name in change),
     )
 
@@ -92,9 +95,7 @@ def decode_for_quarantine(messages: DataFrame, topic: str = INVOICE_TOPIC) -> Da
     return decode_changes(messages, topic).withColumns(originals)
 
 
-def encode_changes(
-    invoices: DataFrame, topic: str = INVOICE_TOPIC, op: str = SNAPSHOT, lsn: int = 0
-) -> DataFrame:
+def encode_changes(invoices: DataFrame, topic: str = INVOICE_TOPIC, op: str = SNAPSHOT, lsn: int = 0) -> DataFrame:
     """Each invoice as a record (``topic``, ``msg_key``, ``msg_value``) that decodes back exactly.
 
     The default log position lies below all real ones, so a snapshot never overrides a later change.
@@ -137,3 +138,16 @@ def topic_message_counts(messages: DataFrame) -> DataFrame:
         F.sum("tombstones").alias("tombstones"),
         (F.sum("end_offset") - F.sum("retained")).alias("expired_messages"),
     )
+
+
+def corrupt_message_report(messages: DataFrame) -> DataFrame:
+    """Per UTC day of sending and fault: how many messages, their share of the day's, and where to find one."""
+    counts = (
+        decode_changes(messages)
+        .groupBy(utc_date("msg_timestamp").alias("sent_on"), "fault")
+        .agg(F.count("*").alias("message_count"), F.min(F.struct("msg_partition", "msg_offset")).alias("example"))
+    )
+    # A day has one row per kind of fault, which bounds the window.
+    share = F.col("message_count") / F.sum("message_count").over(Window.partitionBy("sent_on"))
+    report = counts.select("sent_on", "fault", "message_count", share.alias("share_of_day"), "example.*")
+    return report.where(F.col("fault").isNotNull())

@@ -77,6 +77,30 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame, as_of: str | dat
     )
 
 
+def payment_habits(invoices: DataFrame, payments: DataFrame, term_days: int = 30) -> DataFrame:
+    """Per receiver: how many of its payable invoices it settled, how quickly, and what it still owes.
+
+    An invoice that is paid in full counts as settled on the day of its last payment, or on its own date
+    if it was paid in advance. It is late if that took more than ``term_days`` calendar days.
+    """
+    debts = invoices.where(F.col("receiver_id").isNotNull() & (F.col("amount_usd") > 0))
+    is_open = F.col("open_amount") > 0
+    delay = F.datediff(F.col("last_paid_at").cast(DATE), F.col("issue_date").cast(DATE))
+    days = F.when(~is_open, F.greatest(delay, F.lit(0)))
+    return (
+        _with_payments(debts, payments)
+        .groupBy("receiver_id")
+        .agg(
+            F.count("*").alias("invoice_count"),
+            F.count(days).alias("settled_count"),
+            F.count_if(days > term_days).alias("late_count"),
+            F.avg(days).alias("mean_days_to_settle"),
+            F.max(days).alias("max_days_to_settle"),
+            total("open_amount", is_open).alias("open_amount"),
+        )
+    )
+
+
 def match_unreferenced_payments(
     payments: DataFrame, invoices: DataFrame, max_age: timedelta = timedelta(days=90)
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_number, month_of
 from ledgerlake.functions.money import or_zero, total
+from ledgerlake.functions.rows import fan_out
 from ledgerlake.operators.parties import by_role
 from ledgerlake.operators.periods import in_last_months
 from ledgerlake.schemas import MONTH, SUMMARY
@@ -91,3 +92,32 @@ def rolling_summary(summary: DataFrame, months: int) -> DataFrame:
         over_months("total_amount_issued", -1, -1).alias("issued_month_before"),
         over_months("total_amount_issued", -12, -12).alias("issued_year_before"),
     )
+
+
+def audit_summary(stored: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per month, how many businesses a stored summary lacks, has in excess, or has with other totals.
+
+    ``amount_difference`` is what the invoices add up to beyond the stored totals. The stored totals are
+    subtracted in the aggregation of the invoices itself, so no join is needed. Null parties count as one.
+    """
+    issued, received = "total_amount_issued", "total_amount_received"
+    withdrawn = [
+        {"is_issuer": F.lit(True), "amount_usd": -F.col(issued)},
+        {"is_issuer": F.lit(False), "amount_usd": -F.col(received)},
+    ]
+    old = stored.select("business_id", MONTH, F.lit(True).alias("is_stored"), fan_out(withdrawn))
+    new = summary_sides(invoices).withColumn("is_stored", F.lit(False)).select(*old.columns)
+    is_stored, is_due = F.col("is_stored"), F.col("is_due")
+    businesses = (
+        old.unionByName(new)
+        .groupBy("business_id", MONTH)
+        .agg(*role_totals(), F.bool_or(is_stored).alias("is_stored"), F.bool_or(~is_stored).alias("is_due"))
+    )
+    differs = (F.col(issued) != 0) | (F.col(received) != 0)
+    return businesses.groupBy(MONTH).agg(
+        F.count_if(~is_stored).alias("missing_businesses"),
+        F.count_if(~is_due).alias("excess_businesses"),
+        F.count_if(is_stored & is_due & differs).alias("differing_businesses"),
+        total(issued).alias("amount_difference"),
+        F.bool_and(is_stored & is_due & ~differs).alias("is_current"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import change_log, messages
 from ledgerlake.plans.defaults import output_folder
-from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES
+from ledgerlake.schemas import INVOICE_TOPIC
 from ledgerlake.sources.batches import publish_version
 from ledgerlake.sources.tables import read_table, read_tables
 from ledgerlake.sources.topics import FolderTopic
@@ -39,7 +39,7 @@ def decode_changes(spark: SparkSession, data_dir: str, output: str | None = None
     root = output_folder(spark, output)
     archive = read_table(spark, data_dir, "invoice_messages")
     decoded = publish_version(messages.decode_for_quarantine(archive), f"{root}/changes")
-    publish_version(decoded.where("is_corrupt").select(*MESSAGES.names), f"{root}/quarantine")
+    publish_version(decoded.where("is_corrupt").select(*messages.CORRUPT_MESSAGES.names), f"{root}/quarantine")
     return decoded.select("msg_partition", "msg_offset", "is_corrupt", *change_log.CHANGE_COLUMNS)
 
 
@@ -48,6 +48,11 @@ def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.topic_message_counts(read_table(spark, data_dir, "invoice_messages"))
 
 
+def corrupt_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the corrupt messages by day and fault, to tell a broken producer from stray damage."""
+    return messages.corrupt_message_report(read_table(spark, data_dir, "invoice_messages"))
+
+
 def invoice_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current invoices as the change log alone gives them."""
     replica = change_log.invoice_replica(read_table(spark, data_dir, "invoice_messages"))

@@ -19,6 +19,25 @@ TOPIC_MESSAGE_COUNTS = """
     )
     GROUP BY topic"""
 
+CORRUPT_MESSAGE_REPORT = f"""
+    WITH {CHANGES},
+    sent AS (
+        SELECT *, make_timestamp(sent_us)::DATE AS sent_on, count(*) OVER (PARTITION BY sent_on) AS sent_that_day
+        FROM flat_messages WHERE NOT is_tombstone
+    ),
+    corrupt AS (
+        SELECT *, CASE WHEN payload_type IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
+                       WHEN (op IN ('c', 'u', 'd', 'r')) IS NOT TRUE THEN 'unknown_op'
+                       WHEN lsn IS NULL THEN 'no_log_position'
+                       WHEN op = 'd' OR invoice_id IS NULL THEN 'no_invoice_id'
+                       WHEN year(try(make_timestamp(issue_date_unixts))) BETWEEN 1 AND 9999 THEN 'bad_amount'
+                       ELSE 'bad_issue_date' END AS fault
+        FROM sent ANTI JOIN deliveries USING (msg_partition, msg_offset)
+    )
+    SELECT sent_on, fault, count(*) AS message_count, count(*) / max(sent_that_day) AS share_of_day,
+           min(msg_partition) AS msg_partition, first(msg_offset ORDER BY msg_partition, msg_offset) AS msg_offset
+    FROM corrupt GROUP BY sent_on, fault"""
+
 INVOICE_REPLICA = f"WITH {CHANGES} SELECT * FROM changed_invoices WHERE lsn IS NOT NULL"
 
 INVOICE_HISTORY = f"""

@@ -65,7 +65,7 @@ FLAT_MESSAGES = f"""
     ),
     flat_messages AS MATERIALIZED (
         SELECT msg_partition, msg_offset, msg_value IS NULL AS is_tombstone, epoch_us(msg_timestamp) AS sent_us,
-               doc ->> '$.payload.op' AS op,
+               json_type(doc, '$.payload') AS payload_type, doc ->> '$.payload.op' AS op,
                {integer_at("payload.source.lsn")} AS lsn,
                {integer_at("payload.source.ts_ms")} AS ts_ms,
                {integer_at("payload.before.invoice_id")} AS before_id,

@@ -49,6 +49,11 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: str | date = "2
     return payments.receivables_aging(*read_tables(spark, data_dir, "invoices", "payments"), as_of)
 
 
+def payment_habits(spark: SparkSession, data_dir: str, term_days: int = 30) -> DataFrame:
+    """Show how reliably and how quickly each business settles the invoices that it receives."""
+    return payments.payment_habits(*read_tables(spark, data_dir, "invoices", "payments"), term_days)
+
+
 def match_unreferenced_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose an invoice for each payment that names none."""
     return payments.match_unreferenced_payments(*read_tables(spark, data_dir, "payments", "invoices"))

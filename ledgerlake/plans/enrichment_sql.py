@@ -104,6 +104,18 @@ RECEIVABLES_AGING = """
            sum(if(age > 90, owed, 0))::DECIMAL(22, 2) AS age_over_90
     FROM claims WHERE owed > 0 GROUP BY issuer_id"""
 
+PAYMENT_HABITS = f"""
+    WITH debts AS (
+        SELECT receiver_id, greatest(open_amount, 0) AS owed,
+               CASE WHEN owed = 0 THEN greatest(last_paid_at::DATE - issue_date::DATE, 0) END AS days
+        FROM ({PAYMENT_STATUS}) JOIN invoices USING (invoice_id)
+        WHERE receiver_id IS NOT NULL AND status <> 'not_payable'
+    )
+    SELECT receiver_id, count(*) AS invoice_count, count(days) AS settled_count,
+           count(*) FILTER (days > 30) AS late_count, avg(days) AS mean_days_to_settle,
+           max(days)::INTEGER AS max_days_to_settle, sum(owed)::DECIMAL(22, 2) AS open_amount
+    FROM debts GROUP BY receiver_id"""
+
 MATCH_UNREFERENCED_PAYMENTS = """
     SELECT payment_id, count(i.invoice_id) AS candidate_count,
            first(i.invoice_id ORDER BY issue_date DESC, i.invoice_id) AS invoice_id

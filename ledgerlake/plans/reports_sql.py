@@ -8,6 +8,17 @@ LOOKUP_INVOICES_BATCH = """
     SELECT lookup_id, asked.invoice_id, i.invoice_id IS NOT NULL AS is_found, i.* EXCLUDE (invoice_id)
     FROM invoice_lookups asked LEFT JOIN invoices i ON i.invoice_id = asked.invoice_id"""
 
+REPEATED_LOOKUPS = """
+    SELECT requested_at::DATE AS requested_on, count(*) AS request_count,
+           count(*) FILTER (requested_at <= previous + INTERVAL 1 MINUTE) AS repeats_within_minute,
+           count(*) FILTER (requested_at <= previous + INTERVAL 1 HOUR) AS repeats_within_hour,
+           count(*) FILTER (requested_at <= previous + INTERVAL 1 DAY) AS repeats_within_day
+    FROM (
+        SELECT *, lag(requested_at) OVER (PARTITION BY invoice_id ORDER BY requested_at) AS previous
+        FROM invoice_lookups WHERE invoice_id IS NOT NULL
+    )
+    GROUP BY ALL"""
+
 TOP_BUSINESSES = f"""
     WITH {SIDES}
     SELECT issue_date_yearmonth, role, (row_number() OVER largest_first)::INTEGER AS place, business_id,

@@ -70,7 +70,8 @@ def notification_outbox(spark: SparkSession, data_dir: str, output: str | None =
     """Write one notification per change and party."""
     invoices, customers = read_tables(spark, data_dir, "invoices", "customers")
     job = outbox.NotificationOutbox(output_folder(spark, output), invoices, customers)
-    return job.drain(_messages(spark, data_dir))
+    # The archive's files are in no order, and a delete must not come a batch before its invoice.
+    return job.drain(stream_table(spark, data_dir, "invoice_messages", max_bytes_per_batch=None))
 
 
 def score_new_invoices(
@@ -89,11 +90,13 @@ def score_new_invoices(
 def stream_model_scoring(
     spark: SparkSession, data_dir: str, history_end: str | date = STREAM_START, output: str | None = None
 ) -> DataFrame:
-    """Train and save a fraud model, then load it and score each new invoice on the stream."""
+    """Score each new invoice with the saved fraud model, which the first run trains."""
     invoices, reviews = read_tables(spark, data_dir, "invoices", "risk_reviews")
     root = output_folder(spark, output)
-    FraudModel.train(invoices, reviews, history_end).save(spark, f"{root}/model")
-    job = feeds.fraud_scoring(root, dated_before(invoices, history_end), f"{root}/model")
+    model_root = f"{root}/model"
+    if not FraudModel.is_saved(spark, model_root):
+        FraudModel.train(invoices, reviews, history_end).save(spark, model_root)
+    job = feeds.fraud_scoring(root, dated_before(invoices, history_end), model_root)
     return job.drain(_messages(spark, data_dir))
 
 

@@ -87,6 +87,12 @@ def summary_correction(spark: SparkSession, data_dir: str, output: str | None =
     return table.read().withColumn("was_rebuilt", F.col(MONTH).isin([date_literal(month) for month in months]))
 
 
+def summary_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the whole summary, and report by how much the change log has made each month stale."""
+    invoices, messages = read_tables(spark, data_dir, "invoices", "invoice_messages")
+    return export.check_summary(invoices, messages, _stored_summary(invoices, output))
+
+
 def summary_by_business_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the summary by month and group of businesses, so that one business is cheap to read."""
     table = GroupedSummaryTable(spark, output_folder(spark, output))

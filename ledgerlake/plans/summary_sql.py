@@ -26,6 +26,23 @@ SUMMARY_CORRECTION = f"""
     SELECT *, issue_date_yearmonth IN (SELECT date_trunc('month', issue_date)::DATE FROM touched) AS was_rebuilt
     FROM ({summary_of("changed_invoices")})"""
 
+_PER_BUSINESS = """
+    SELECT business_id, issue_date_yearmonth AS month,
+           sum(total_amount_issued) AS issued, sum(total_amount_received) AS received
+    FROM ({}) GROUP BY ALL"""
+
+SUMMARY_AUDIT = f"""
+    WITH {CHANGES}
+    SELECT coalesce(stored.month, due.month) AS issue_date_yearmonth,
+           count(*) - count(stored.month) AS missing_businesses, count(*) - count(due.month) AS excess_businesses,
+           count(*) FILTER (stored.issued <> due.issued OR stored.received <> due.received) AS differing_businesses,
+           sum(coalesce(due.issued, 0) - coalesce(stored.issued, 0))::DECIMAL(22, 2) AS amount_difference,
+           missing_businesses + excess_businesses + differing_businesses = 0 AS is_current
+    FROM ({_PER_BUSINESS.format(WHOLE_SUMMARY)}) AS stored
+    FULL JOIN ({_PER_BUSINESS.format(summary_of("changed_invoices"))}) AS due
+           ON stored.month = due.month AND stored.business_id IS NOT DISTINCT FROM due.business_id
+    GROUP BY 1"""
+
 SUMMARY_DASHBOARD_SQL = f"""
     SELECT business_id, date_trunc('quarter', issue_date_yearmonth)::DATE AS quarter_start,
            count(*) AS active_months,

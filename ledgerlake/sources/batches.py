@@ -31,11 +31,15 @@ class BatchTable:
         marks = find(self.spark, self.root, f"{BATCH}=*/_SUCCESS")
         return sorted(int(mark.removeprefix(f"{BATCH}=").removesuffix("/_SUCCESS")) for mark in marks)
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch is finished."""
+        return bool(find(self.spark, self.root, f"{BATCH}={batch}/_SUCCESS"))
+
     def commit(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store ``rows`` as the next batch, or as the given one unless that is finished already."""
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
-        elif find(self.spark, self.root, f"{BATCH}={batch}/_SUCCESS"):
+        elif self.has_batch(batch):
             return
         writer = rows.select(*self.columns.names).write.option(_MARK_SUCCESS, "true")
         writer.parquet(self._folder(batch), mode="overwrite")

@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a disk or share that the operating system has mounted."""
+    file_system, _ = locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches ``path`` and nothing else."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

@@ -54,6 +54,10 @@ class KeyedTable:
         """Store the starting rows. Does nothing if the table has them already."""
         self._start.commit(rows, 0)
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the updates of that batch are stored."""
+        return self._tiers[0].has_batch(batch)
+
     def merge(self, updates: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, or remove those with a true ``is_deleted``, all at once.
 

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from ledgerlake.schemas import TABLES
 from ledgerlake.sources.folders import escape_glob
 
+MAX_BYTES_PER_BATCH = 32 * 1024**3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, so that no file is opened to infer one."""
@@ -18,11 +20,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream: the files that it has now, then each file that is added."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """A table as a stream: the files that it has now, then each file that is added.
+
+    A backlog comes in batches of at most the given size, so that a job saves progress on the way.
+    """
+    limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
     # A file stream takes a plain path for a folder; the braces make it a pattern, which may be a file.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).parquet(pattern)
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(pattern)
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ class KafkaTopic:
     servers: str
     name: str = INVOICE_TOPIC
     max_records_per_batch: int = 10_000_000
+    max_records_per_task: int = 250_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
@@ -44,6 +44,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(self.max_records_per_batch),
+            "maxRecordsPerPartition": str(self.max_records_per_task),
             **self.options,
         }
 
@@ -96,15 +97,3 @@ class FolderTopic:
             "timestamp_type": F.lit(0),
         }
         self.add(records.withColumns(place))
-
-
-def instalments(messages: DataFrame, count: int, topic: str = INVOICE_TOPIC) -> list[DataFrame]:
-    """Divide archived messages by offset into ``count`` parts with similar shares of ``topic``.
-
-    Replaying the parts one after another keeps the order of every partition.
-    """
-    shares = [part / count for part in range(1, count)]
-    cuts = messages.where(F.col("topic") == topic).approxQuantile("msg_offset", shares, 0.001)
-    offset = F.col("msg_offset")
-    reached = [F.lit(False), *(offset <= int(cut) for cut in cuts), F.lit(True)]
-    return [messages.where(now & ~earlier) for earlier, now in pairwise(reached)]

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerlake.functions.dates import duration, period_start
 from ledgerlake.functions.money import total
 from ledgerlake.operators.change_log import delivered_changes, timed_new_invoices
+from ledgerlake.operators.joins import needed_part
 from ledgerlake.operators.messages import INSERT
 from ledgerlake.operators.parties import between_two_parties
 from ledgerlake.operators.portal import portal_entries
 from ledgerlake.schemas import AMOUNT, COUNT, ID, TIME, TOTAL, schema
 from ledgerlake.sources.keyed import KeyedTable
-from ledgerlake.streaming.job import StreamJob
+from ledgerlake.streaming.job import StreamJob, publish_updates
 from ledgerlake.workspace import materialize
 
 VELOCITY_ALERTS = schema(issuer_id=ID, window_start=TIME, invoice_count=COUNT, total_amount=TOTAL)
@@ -51,7 +52,7 @@ class VelocityAlerts(StreamJob):
             .where(F.col("invoice_count") >= self._threshold)
             .withColumn("window_start", F.col("window.start"))
         )
-        return alerts.writeStream.outputMode("update").foreachBatch(self.table.merge)
+        return publish_updates(alerts, self.table)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -79,8 +80,7 @@ class FirstTrades(StreamJob):
         return self.table.read()
 
     def _flag(self, firsts: DataFrame, batch: int) -> None:
-        # Narrowing the known pairs by the batch first spares them a shuffle when the batch is small.
-        known = self._known.join(firsts, _PAIR, "left_semi")
+        known = needed_part(self._known, firsts.select(*_PAIR))
         self.table.merge(firsts.join(known, _PAIR, "left_anti"), batch)
 
 
@@ -92,7 +92,7 @@ class AccountChangeAlerts(StreamJob):
     The rare account changes are repeated for every day and salt that they can match.
     """
 
-    def __init__(self, root: str, activity: DataFrame, within: timedelta = timedelta(hours=72), salts: int = 4):
+    def __init__(self, root: str, activity: DataFrame, within: timedelta = timedelta(hours=72), salts: int = 16):
         super().__init__(activity.sparkSession, root)
         self._activity = activity
         self._within = within

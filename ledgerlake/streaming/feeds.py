@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerlake.models.fraud import FraudModel, FrozenHistory
 from ledgerlake.operators.change_log import new_invoices
 from ledgerlake.operators.enrichment import with_party_attributes
+from ledgerlake.operators.joins import needed_part
+from ledgerlake.operators.parties import by_role
 from ledgerlake.operators.risk import RiskModel, amount_over_mean, issuer_history, score_invoices
 from ledgerlake.schemas import INVOICE_COLUMNS, MESSAGES
 from ledgerlake.sources.batches import BatchTable
@@ -45,7 +47,8 @@ def invoice_feed(root: str, customers: DataFrame, include_snapshot: bool = False
     """Deliver new invoices, typed and with their parties' names, to downstream consumers."""
 
     def with_names(invoices: DataFrame) -> DataFrame:
-        return with_party_attributes(invoices.select(*INVOICE_COLUMNS, "committed_at"), customers)
+        parties = needed_part(customers, by_role(invoices).select("business_id").toDF("customer_id"))
+        return with_party_attributes(invoices.select(*INVOICE_COLUMNS, "committed_at"), parties)
 
     return NewInvoiceJob(customers.sparkSession, root, with_names, include_snapshot)
 
@@ -55,7 +58,7 @@ def risk_scoring(root: str, past_invoices: DataFrame, model: RiskModel = amount_
     history = materialize(issuer_history(past_invoices), "issuer-history")
 
     def score(invoices: DataFrame) -> DataFrame:
-        scored = score_invoices(invoices, history, model)
+        scored = score_invoices(invoices, needed_part(history, invoices.select("issuer_id")), model)
         return scored.select("invoice_id", "issuer_id", "amount_usd", "history_count", "risk_score")
 
     return NewInvoiceJob(past_invoices.sparkSession, root, score)

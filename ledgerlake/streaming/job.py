@@ -8,20 +8,34 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerlake.schemas import MESSAGES
 from ledgerlake.session import default_settings
-from ledgerlake.sources.topics import FolderTopic, instalments
-from ledgerlake.workspace import ScratchTable, scratch_path
+from ledgerlake.sources.batches import BatchTable
+from ledgerlake.sources.folders import escape_glob, is_mounted
+from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.sources.topics import FolderTopic
+from ledgerlake.streaming.archive import instalments, sent_after
+from ledgerlake.workspace import ScratchTable
 
-# No job drops late messages, so state only grows. RocksDB keeps it off the heap, and change-log
-# checkpoints make a batch upload what it altered and no more.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# No job drops late messages, so state only grows. RocksDB keeps it off the heap, change-log checkpoints
+# make a batch upload what it altered and no more, and the join format needs one store instead of four.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A mounted file system renames atomically by itself. Spark's default way of making sure of that
+# starts several shell commands for every file of progress and state.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -47,7 +61,9 @@ class StreamJob(ABC):
         """Process what is available and end, or run a batch every ``interval`` until stopped."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(messages).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
-        with default_settings(self.spark, STATE_SETTINGS):
+        for_state = {} if self.spark.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS
+        for_folder = MOUNTED_FOLDER_SETTINGS if is_mounted(self.spark, self.root) else {}
+        with default_settings(self.spark, for_state | for_folder):
             return writer.start()
 
     def drain(self, messages: DataFrame) -> DataFrame:
@@ -56,10 +72,15 @@ class StreamJob(ABC):
         return self.read()
 
     def replay(self, archive: DataFrame, steps: int) -> DataFrame:
-        """Work through a table of messages in offset order, stopping and restarting after each step."""
-        topic = FolderTopic(scratch_path(self.spark, "replay"))
-        for part in instalments(archive, steps):
-            topic.add(part)
+        """Work through a table of messages in offset order, stopping and restarting after each step.
+
+        The steps pass through an inbox under the job's root, so another replay adds only later messages.
+        """
+        inbox = BatchTable(self.spark, f"{self.root}/inbox", MESSAGES)
+        topic = FolderTopic(f"{escape_glob(inbox.root)}/*")
+        pending = sent_after(archive, inbox.read()) if inbox.batches() else archive
+        for part in instalments(pending, steps):
+            inbox.commit(part)
             self.start(topic.stream(self.spark)).awaitTermination()
         return self.read()
 
@@ -77,12 +98,24 @@ class StreamJob(ABC):
         return handle_copy
 
 
+def publish_updates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A sink that merges into ``table`` the rows of a streaming aggregation that each batch changed."""
+
+    def merge(changed: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            # Spark repeats a batch whose end it did not record, and needs it to run to save its state.
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            table.merge(changed, batch)
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(merge)
+
+
 def run_until_stopped(query: StreamingQuery) -> None:
     """Wait for a query in the main thread. SIGINT or SIGTERM stops it; its saved progress stays valid."""
     stop_requested = Event()
     previous = {
-        number: signal.signal(number, lambda *_: stop_requested.set())
-        for number in (signal.SIGINT, signal.SIGTERM)
+        number: signal.signal(number, lambda *_: stop_requested.set()) for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
         while not query.awaitTermination(1):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.operators.as_of import look_back
 from ledgerlake.operators.change_log import unique_changes
-from ledgerlake.operators.joins import join_on_id
+from ledgerlake.operators.joins import join_on_id, needed_part
 from ledgerlake.operators.messages import DELETE, INSERT, UPDATE
 from ledgerlake.operators.parties import by_known_party, role
 from ledgerlake.operators.running import max_before
@@ -23,6 +23,21 @@ _TERMS = ("issuer_id", "receiver_id", "amount_usd")
 _VERSIONS = schema(invoice_id=ID, lsn=ID, issuer_id=ID, receiver_id=ID, amount_usd=AMOUNT)
 
 
+def _with_last_terms(deletes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each delete with the parties and amount of its invoice's last version before it."""
+    events = versions.select("invoice_id", "lsn", F.struct("lsn", *_TERMS).alias("version"))
+    traced = look_back(deletes, events, ["invoice_id"], "lsn", {"last": max_before(F.col("version"))})
+    return traced.select(*deletes.columns, *(f"last.{name}" for name in _TERMS))
+
+
+def _addressed(changes: DataFrame) -> DataFrame:
+    op = F.col("op")
+    status = F.when(op == INSERT, "created").when(op == UPDATE, "updated").otherwise("deleted")
+    return by_known_party(changes).select(
+        "invoice_id", "lsn", role(), status.alias("status"), F.col("business_id").alias("customer_id"), "amount_usd"
+    )
+
+
 class NotificationOutbox(StreamJob):
     """Append one row per insert, update or delete and per party.
 
@@ -32,7 +47,7 @@ class NotificationOutbox(StreamJob):
 
     def __init__(self, root: str, invoices: DataFrame, customers: DataFrame):
         super().__init__(invoices.sparkSession, root)
-        self._invoices = invoices
+        self._invoices = invoices.select("invoice_id", *_TERMS)
         self._customers = customers
         self._versions = BatchTable(self.spark, f"{root}/versions", _VERSIONS)
         self.table = BatchTable(self.spark, f"{root}/outbox", NOTIFICATIONS)
@@ -49,20 +64,9 @@ class NotificationOutbox(StreamJob):
         self._versions.commit(changes.where(op != DELETE), batch)
         deletes = changes.where(op == DELETE).drop(*_TERMS)
         # The table's rows get a null log position, which sorts before every change.
-        versions = self._versions.read().unionByName(
-            self._invoices.select("invoice_id", *_TERMS), allowMissingColumns=True
-        )
-        with ScratchTable(join_on_id(versions, deletes, "invoice_id", "left_semi"), "deleted") as of_deleted:
-            events = of_deleted.rows.select("invoice_id", "lsn", F.struct("lsn", *_TERMS).alias("version"))
-            traced = look_back(deletes, events, ["invoice_id"], "lsn", {"last": max_before(F.col("version"))})
-            completed = traced.select(*deletes.columns, *(f"last.{name}" for name in _TERMS))
-            status = F.when(op == INSERT, "created").when(op == UPDATE, "updated").otherwise("deleted")
-            addressed = by_known_party(changes.where(op.isin(INSERT, UPDATE)).unionByName(completed)).select(
-                "invoice_id",
-                "lsn",
-                role(),
-                status.alias("status"),
-                F.col("business_id").alias("customer_id"),
-                "amount_usd",
-            )
-            self.table.commit(join_on_id(addressed, self._customers, "customer_id"), batch)
+        versions = self._versions.read().unionByName(self._invoices, allowMissingColumns=True)
+        with ScratchTable(needed_part(versions, deletes.select("invoice_id")), "deleted") as deleted:
+            notable = changes.where(op.isin(INSERT, UPDATE)).unionByName(_with_last_terms(deletes, deleted.rows))
+            parties = by_known_party(changes.drop("op").unionByName(deleted.rows)).select("business_id")
+            names = needed_part(self._customers, parties.toDF("customer_id"))
+            self.table.commit(join_on_id(_addressed(notable), names, "customer_id"), batch)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.operators.change_log import latest_changes
-from ledgerlake.operators.messages import decode_for_quarantine
-from ledgerlake.schemas import ID, INVOICES, MESSAGES, schema
+from ledgerlake.operators.messages import CORRUPT_MESSAGES, decode_for_quarantine
+from ledgerlake.schemas import ID, INVOICES, schema
 from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.keyed import KeyedTable
 from ledgerlake.streaming.job import StreamJob
@@ -29,7 +29,7 @@ class ReplicaMerge(StreamJob):
     def __init__(self, root: str, invoices: DataFrame):
         super().__init__(invoices.sparkSession, root)
         self.table = replica_table(self.spark, f"{root}/invoices")
-        self.quarantine = BatchTable(self.spark, f"{root}/quarantine", MESSAGES)
+        self.quarantine = BatchTable(self.spark, f"{root}/quarantine", CORRUPT_MESSAGES)
         self.table.start_from(invoices.withColumn("lsn", F.lit(None).cast(ID)))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

@@ -14,7 +14,7 @@ from ledgerlake.operators.messages import DELETE, INSERT, SNAPSHOT, UPDATE
 from ledgerlake.operators.summary import SUMMARY_KEYS, keyed_monthly_summary, role_totals, summary_sides
 from ledgerlake.schemas import COUNT, FLAG, INVOICE_COLUMNS, SUMMARY, TIME, TOTAL, schema
 from ledgerlake.sources.keyed import KeyedTable
-from ledgerlake.streaming.job import StreamJob
+from ledgerlake.streaming.job import StreamJob, publish_updates
 from ledgerlake.streaming.replica import replica_table
 from ledgerlake.workspace import ScratchTable
 
@@ -37,8 +37,7 @@ class LiveSummary(StreamJob):
         self.table = KeyedTable(spark, f"{root}/summary", KEYED_SUMMARY, SUMMARY_KEYS)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        summary = keyed_monthly_summary(new_invoices(messages))
-        return summary.writeStream.outputMode("update").foreachBatch(self.table.merge)
+        return publish_updates(keyed_monthly_summary(new_invoices(messages)), self.table)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*SUMMARY.names)
@@ -73,7 +72,7 @@ class CorrectedSummary(StreamJob):
         return self.table.read().select(*SUMMARY.names)
 
     def _correct(self, changes: DataFrame, batch: int) -> None:
-        touched = changes.select("invoice_id")
+        touched = changes.select("invoice_id").distinct()
         self.changed.merge(latest_changes(changes), batch)
         earlier = self.changed.entries(before=batch, matching=touched)
         first_touched = touched.join(earlier, "invoice_id", "left_anti")
@@ -125,7 +124,7 @@ class HourlyFigures(StreamJob):
         self.table = KeyedTable(spark, f"{root}/hours", HOURLY_FIGURES, ["hour_start"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return hourly_figures(messages).writeStream.outputMode("update").foreachBatch(self.table.merge)
+        return publish_updates(hourly_figures(messages), self.table)
 
     def read(self) -> DataFrame:
         return self.table.read()
