@@ -20,7 +20,7 @@ from ledgerlake.schemas import INVOICE_TOPIC
 from ledgerlake.session import build_session, object_store_settings
 from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.database import DEFAULT_BATCH_SIZE, DEFAULT_CONNECTIONS, POSTGRES_DRIVER, Database
-from ledgerlake.sources.invoice_store import DEFAULT_BUCKETS, InvoiceStore
+from ledgerlake.sources.invoice_store import InvoiceStore
 from ledgerlake.sources.monthly import GroupedSummaryTable, MonthlyTable, SummaryTable
 from ledgerlake.sources.tables import create_table, read_table, read_tables, stream_table
 from ledgerlake.sources.topics import FolderTopic, KafkaTopic
@@ -250,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(index, _data_options)
     sub.add_argument("--store", required=True)
-    sub.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS)
+    sub.add_argument("--buckets", type=int, help="chosen from the size of the table by default")
 
     sub = command(lookup, _result_options)
     sub.add_argument("--store", required=True)

@@ -36,6 +36,13 @@ def month_start(day: str | date, months_later: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def last_months(as_of: str | date, months: int) -> tuple[date, date]:
+    """The first and the last of the ``months`` calendar months that end with the month of ``as_of``."""
+    if months < 1:
+        raise ValueError(f"the number of months must be at least 1, got {months}")
+    return month_start(as_of, 1 - months), month_start(as_of)
+
+
 def date_literal(day: str | date) -> Column:
     """A checked date as a constant."""
     return F.lit(parse_date(day).isoformat()).cast(DATE)
@@ -86,10 +93,10 @@ def from_epoch_millis(millis: Column) -> Column:
     return from_epoch_micros(F.try_multiply(millis, F.lit(1000)))
 
 
-def period_start(time: str, period: timedelta) -> Column:
-    """The start of the clock period, such as the hour, that holds a time."""
+def period_start_micros(time: str, period: timedelta) -> Column:
+    """The start, in epoch microseconds, of the clock period (such as the hour) that holds a time."""
     micros = to_epoch_micros(time)
-    return from_epoch_micros(micros - F.pmod(micros, F.lit(micros_in(period))))
+    return micros - F.pmod(micros, F.lit(micros_in(period)))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -1,9 +1,15 @@
-"""Exact money arithmetic. Amounts stay decimals; only ratios and scores become doubles."""
+"""Exact money arithmetic. An amount is a ``decimal(12,2)`` and a total a ``decimal(22,2)``."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlake.schemas import TOTAL
+from ledgerlake.schemas import AMOUNT, TOTAL
+
+CENT = Decimal("0.01")
+
+_LOW_BITS = 20
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -11,16 +17,29 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 
-def total(amount: str, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum of a column over the rows that meet ``where``, 0.00 if none do."""
-    return or_zero(F.sum(amount if where is None else F.when(where, F.col(amount))))
+def to_cents(amount: Column | str) -> Column:
+    """An amount as a whole number of cents. Twelve digits pass through a double unharmed."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.rint(amount.cast("double") * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as an amount."""
+    return (cents * F.lit(CENT)).cast(AMOUNT)
+
 
+def amount_total(where: Column | None = None, amount: Column | str = "amount_usd") -> Column:
+    """Aggregate: the exact sum of the amounts in the rows that meet ``where``, 0.00 if none do.
 
-def to_cents(amount: str) -> Column:
-    """An amount column as a whole number of cents."""
-    return (F.col(amount) * 100).cast("bigint")
+    Spark keeps a sum of more than 18 digits as bytes that it decodes and encodes for every row, which
+    takes as long as all the rest of the monthly summary. So the cents are summed as two plain integers,
+    their high and their low bits. Neither can overflow before a group has eight trillion rows.
+    """
+    cents = to_cents(amount) if where is None else F.when(where, to_cents(amount))
+    high, low = F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
+    return or_zero(high * F.lit(CENT * 2**_LOW_BITS) + low * F.lit(CENT))
 
 
-def from_cents(cents: Column, precision: int = 12) -> Column:
-    """A whole number of cents as a decimal amount."""
-    return (cents.cast("decimal(19,0)") / 100).cast(f"decimal({precision},2)")
+def total(column: str, where: Column | None = None) -> Column:
+    """Aggregate: like ``amount_total``, for a column that holds totals and is too wide for it."""
+    return or_zero(F.sum(column if where is None else F.when(where, F.col(column))))

@@ -20,3 +20,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; null if none does."""
     names = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
     return F.nullif(names, F.lit(""))
+
+
+def values_at_max(order: str, columns: Iterable[str]) -> list[Column]:
+    """Aggregates: the columns of the row with the highest ``order``. Rows that tie on it must be equal.
+
+    Taken one by one, numbers and times are aggregated in a hash table; a struct of them needs a sort.
+    """
+    return [F.max_by(name, order).alias(name) for name in columns]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_of
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import amount_total
 from ledgerlake.graph.network import at_both_ends, billing_edges
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import trades
@@ -15,7 +15,7 @@ from ledgerlake.workspace import materialize
 def reciprocal_trade(invoices: DataFrame) -> DataFrame:
     """Pairs that billed each other in a month, and what is left after offsetting. Needs no join."""
     upwards = F.col("issuer_id") < F.col("receiver_id")
-    a_to_b, b_to_a = total("amount_usd", upwards), total("amount_usd", ~upwards)
+    a_to_b, b_to_a = amount_total(upwards), amount_total(~upwards)
     return (
         trades(invoices)
         .groupBy(
@@ -35,7 +35,7 @@ def reciprocal_trade(invoices: DataFrame) -> DataFrame:
 
 def _ranked_legs(invoices: DataFrame) -> DataFrame:
     """Monthly sums per issuer and receiver, and whether each leads to the busier of the two."""
-    sums = F.struct(total("amount_usd").alias("amount"), F.count("*").alias("invoices")).alias("leg")
+    sums = F.struct(amount_total().alias("amount"), F.count("*").alias("invoices")).alias("leg")
     edges = billing_edges(trades(invoices))
     legs = materialize(edges.groupBy(month_of("issue_date").alias(MONTH), "source", "target").agg(sums), "legs")
     ends = legs.select(MONTH, F.explode(F.array("source", "target")).alias("node"))

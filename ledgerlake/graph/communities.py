@@ -1,77 +1,62 @@
 """Communities of businesses that bill mostly one another, as peer groups for risk review.
 
-The method raises modularity in the manner of Louvain (Blondel et al., 2008): nodes move to the
-neighbouring community that suits them best, communities become the nodes of a smaller graph, and so
-on. Modularity discounts what a hub's size alone explains, so a business that bills everyone does not
-pull everyone into its community. Ties are weighted by their number of invoices, because a single
-extreme amount would outweigh everything else.
+The method is greedy modularity with many merges per level (Schuetz and Caflisch, 2008): every community
+joins the neighbour that suits it best, the merged communities become the nodes of a smaller graph, and
+so on. Modularity discounts what a hub's size alone explains, so a business that bills everyone does not
+pull everyone into its community. Ties are weighted by their number of invoices, because a single extreme
+amount would outweigh everything else.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.graph.network import at_both_ends, at_end, billing_edges, both_directions, follow_merges
+from ledgerlake.graph.network import ENDS, at_both_ends, billing_edges, both_directions, follow_merges
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import between_two_parties, by_known_party
 from ledgerlake.workspace import ScratchTable, materialize
 
-_MEMBERSHIP = ("node", "label", "degree")
-
 
-def _sweep(graph: DataFrame, members: DataFrame, total_weight: int, seed: int, sweep: int) -> DataFrame:
-    """Let half of the nodes move to their best community; if all did, neighbours would swap for ever."""
-    half = F.xxhash64(F.lit(seed), F.lit(sweep // 2), "source") < 0
-    may_move = half == bool(sweep % 2)
-    communities = members.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
-    placed = join_on_id(members, communities, "label", "inner")
-    ties = (
-        at_end(graph.where(may_move & (F.col("source") != F.col("target"))), "target", placed)
-        .groupBy("source", "target_label", "target_volume", "target_size")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    degree, is_home = F.col("source_degree"), F.col("target_label") == F.col("source_label")
-    appeal = F.col("weight") - degree / total_weight * F.col("target_volume")
-    # Two lone nodes that choose each other would only trade places, so only one direction is open.
-    both_alone = (F.col("source_size") == 1) & (F.col("target_size") == 1)
-    target_may_move = (F.xxhash64(F.lit(seed), F.lit(sweep // 2), "target_label") < 0) == bool(sweep % 2)
-    is_open = ~is_home & ~(both_alone & target_may_move & (F.col("target_label") > F.col("source_label")))
-    offers = (
-        at_end(ties, "source", placed)
-        .groupBy(F.col("source").alias("node"))
-        .agg(
-            F.max(F.when(is_open, F.struct(appeal.alias("appeal"), "target_label"))).alias("best"),
-            F.sum(F.when(is_home, F.col("weight")).otherwise(0)).alias("weight_at_home"),
-            F.max(degree / total_weight * (F.col("source_volume") - degree)).alias("expected_at_home"),
-        )
+def _volumes(graph: DataFrame) -> ScratchTable:
+    """Each node's summed weight, and the ``modularity`` of taking every node as one community."""
+    weight, volume = F.col("weight").cast("double"), F.col("volume")
+    nodes = graph.groupBy(F.col("source").alias("node")).agg(
+        F.sum(weight).alias("volume"),
+        F.sum(F.when(F.col("source") == F.col("target"), weight).otherwise(0)).alias("inside"),
     )
-    moves = offers.where(F.col("best.appeal") > F.col("weight_at_home") - F.col("expected_at_home"))
-    moved = members.join(moves, "node", "left").withColumn("label", F.coalesce("best.target_label", "label"))
-    return moved.select(*_MEMBERSHIP)
+    whole = F.sum(volume)
+    modularity = F.sum("inside") / whole - F.sum(volume * volume) / (whole * whole)
+    return ScratchTable(nodes, "volumes", whole=whole, modularity=modularity)
+
+
+def _best_merges(graph: DataFrame, volumes: ScratchTable, seed: int) -> DataFrame:
+    """A new ``label`` for every node. Two that choose each other, and all that choose them, share one."""
+    source, target = map(F.col, ENDS)
+    gain = F.col("weight") - F.col("source_volume") * F.col("target_volume") / volumes["whole"]
+    # Both ends of a tie rank it alike, so the choices can form no circle longer than two.
+    rank = F.struct(gain, F.xxhash64(F.lit(seed), F.least(*ENDS), F.greatest(*ENDS)))
+    best = F.max_by(target, F.when((source != target) & (gain > 0), rank))
+    offers = at_both_ends(graph, volumes.rows.select("node", "volume"))
+    choices = materialize(offers.groupBy(source).agg(F.coalesce(best, source)).toDF("node", "partner"), "choices")
+    chained = join_on_id(choices, choices.toDF("partner", "next"), "partner", "inner")
+    return materialize(chained.select("node", F.least("partner", "next").alias("label")), "merges")
 
 
-def find_communities(
-    nodes: DataFrame, graph: DataFrame, seed: int = 0, sweeps: int = 4, min_gain: float = 0.02
-) -> DataFrame:
+def find_communities(nodes: DataFrame, graph: DataFrame, seed: int = 0, min_gain: float = 0.01) -> DataFrame:
     """Add a community ``label`` to ``nodes``. ``graph`` has an integer ``weight`` in both directions.
 
-    Each level makes ``sweeps`` sweeps. The search ends when a level adds less than ``min_gain`` to the
-    share of the weight that lies inside communities.
+    The search ends with the first level that raises modularity by less than ``min_gain``. If that level
+    lowered it, because too many communities joined the same one at once, the level is undone.
     """
-    total_weight = graph.agg(F.sum("weight")).first()[0]
-    inside = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0))
-    merges, weight_inside = [], 0
-    while total_weight:
-        alone = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        members = ScratchTable(alone.withColumn("label", F.col("node")), "members")
-        for sweep in range(sweeps):
-            with members as earlier:
-                members = ScratchTable(_sweep(graph, earlier.rows, total_weight, seed, sweep), "members")
-        merges.append(members.rows.select("node", "label"))
+    merges, modularity = [], -inf
+    while (volumes := _volumes(graph))["whole"]:
+        gain, modularity = volumes["modularity"] - modularity, volumes["modularity"]
+        if gain <= min_gain:
+            return follow_merges(nodes, merges if gain > 0 else merges[:-1])
+        merges.append(_best_merges(graph, volumes, seed))
         merged = at_both_ends(graph, merges[-1]).groupBy("source_label", "target_label").agg(F.sum("weight"))
-        coarse = ScratchTable(merged.toDF("source", "target", "weight"), "ties", inside=inside)
-        if coarse["inside"] - weight_inside <= min_gain * total_weight:
-            break
-        graph, weight_inside = coarse.rows, coarse["inside"]
+        graph = materialize(merged.toDF(*ENDS, "weight"), "ties")
     return follow_merges(nodes, merges)
 
 

@@ -9,7 +9,7 @@ every pass works on a smaller graph than the one before.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import amount_total, total
 from ledgerlake.graph.network import at_both_ends, both_directions, billing_edges, follow_merges, undirected
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import by_known_party
@@ -42,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def trading_groups(invoices: DataFrame) -> DataFrame:
     """Each business with its group's lowest id, size and issued amount."""
     businesses = by_known_party(invoices).groupBy(F.col("business_id").alias("node"))
-    issued = businesses.agg(total("amount_usd", F.col("is_issuer")).alias("issued"))
+    issued = businesses.agg(amount_total(F.col("is_issuer")).alias("issued"))
     members = materialize(connected_components(issued, billing_edges(invoices)), "members")
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size"), total("issued").alias("group_amount")

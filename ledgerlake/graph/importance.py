@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import amount_total, total
 from ledgerlake.graph.network import at_both_ends, both_directions
 from ledgerlake.operators.parties import trades
 from ledgerlake.session import shuffle_partitions
@@ -23,7 +23,7 @@ STEPS_PER_PASS = 10
 def _flows(invoices: DataFrame, max_flows_per_shard: int) -> ScratchTable:
     """The ``share`` of each payer's score that goes to each payee, and the payer's ``shard`` it is in."""
     paid = trades(invoices).groupBy(F.col("receiver_id").alias("source"), F.col("issuer_id").alias("target"))
-    pairs = materialize(paid.agg(total("amount_usd").alias("amount")), "pairs")
+    pairs = materialize(paid.agg(amount_total().alias("amount")), "pairs")
     pays = ~F.col("is_reversed")
     businesses = (
         both_directions(pairs)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import amount_total
 from ledgerlake.operators.enrichment import current_profiles, with_party_attributes
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import by_known_party
@@ -61,6 +61,6 @@ def corporate_group_summary(invoices: DataFrame, profiles: DataFrame) -> DataFra
         .agg(
             F.count_distinct("business_id").alias("member_count"),
             *role_totals(),
-            total("amount_usd", is_issuer & (issuer_owner == receiver_owner)).alias("internal_amount"),
+            amount_total(is_issuer & (issuer_owner == receiver_owner)).alias("internal_amount"),
         )
     )

@@ -1,9 +1,10 @@
 """Rings of any length in which one amount is billed round and back: strongly connected components.
 
-Every month and amount is a graph of its own. Nearly all are tiny, and Spark spreads those over tasks.
-A graph with more edges than a task should hold is divided with joins: every node learns the lowest
-hash among the nodes that reach it and among those that it reaches. Nodes for which the two are equal
-form rings. Any other ring lies among nodes that agree on both, so the rest falls into smaller parts.
+Every month and amount is a graph of its own. Nearly all are small, and one shuffle spreads those over
+tasks. A graph with more edges than a task should hold is trimmed and divided with joins: every node
+learns the lowest hash among the nodes that reach it and among those that it reaches. Nodes for which the
+two are equal form rings. Any other ring lies among nodes that agree on both, so the rest falls into
+smaller parts.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,16 @@ from functools import reduce
 from itertools import count
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_of
 from ledgerlake.graph import small_rings
-from ledgerlake.graph.network import at_both_ends, at_end, billing_edges, both_directions
+from ledgerlake.graph.network import ENDS, at_both_ends, at_end, billing_edges, both_directions
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import trades
 from ledgerlake.schemas import COUNT, ID, MONTH, schema
+from ledgerlake.session import shuffle_partitions
 from ledgerlake.workspace import ScratchTable, materialize
 
 MAX_EDGES_PER_TASK = 200_000
@@ -67,30 +69,39 @@ def _divide(edges: DataFrame, graph: Sequence[str], seed: int) -> tuple[DataFram
     rings = members.groupBy("upstream", *graph).agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"))
     found = join_on_id(members, rings.where(F.col("ring_size") > 1), ["upstream", *graph], "inner")
 
-    parts = hashes.where(~in_ring).select(*graph, "node", F.xxhash64("upstream", "downstream").alias("part"))
+    parts = hashes.where(~in_ring).select(*graph, "node", F.xxhash64(*graph, "upstream", "downstream").alias("part"))
     inside_parts = at_both_ends(edges, parts, graph).where(F.col("source_part") == F.col("target_part"))
     rest = inside_parts.withColumn("part", F.col("source_part")).select(*edges.columns)
     return found.drop("upstream", "downstream"), rest
 
 
+def _search_in_tasks(edges: DataFrame, graph: Sequence[str], bundles: int) -> DataFrame:
+    """The rings of small parts, many of which share one of ``bundles`` calls into Python."""
+    result = schema(edges.select(*graph).schema, bundle=ID, node=ID, ring_id=ID, ring_size=COUNT)
+    hashes = [F.xxhash64("part", end).alias(f"{end}_hash") for end in ENDS]
+    bundled = edges.select(*graph, F.pmod("part", F.lit(bundles)).alias("bundle"), *ENDS, *hashes)
+    return bundled.groupBy("bundle").applyInArrow(small_rings.ring_members, result).drop("bundle")
+
+
 def find_rings(edges: DataFrame, graph: Sequence[str], max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """``node``, ``ring_id`` and ``ring_size`` of all ring members in the graphs keyed by ``graph``."""
-    part = ["part", *graph]
-    result = schema(edges.select(*graph).schema, node=ID, ring_id=ID, ring_size=COUNT)
-    pending = edges.select(*graph, "source", "target").distinct().withColumn("part", F.xxhash64(*graph))
+    pending = edges.select(*graph, *ENDS, F.xxhash64(*graph).alias("part"))
     found = []
     for attempt in count():
-        with ScratchTable(pending, "edges") as untrimmed:
-            candidates = materialize(_trimmed(untrimmed.rows, graph), "trimmed-edges")
-        too_large = candidates.groupBy(*part).count().where(F.col("count") > max_edges_per_task)
-        large = ScratchTable(too_large, "large-parts", parts=F.count("*"))
-        small = join_on_id(candidates, large.rows, part, "left_anti")
-        found.append(small.groupBy(*part).applyInPandas(small_rings.ring_members, result))
+        all_parts = Observation()
+        sizes = pending.groupBy("part").count().observe(all_parts, F.sum("count").alias("edges"))
+        large = ScratchTable(sizes.where(F.col("count") > max_edges_per_task), "large-parts", parts=F.count("*"))
+        bundles = max(shuffle_partitions(edges.sparkSession), (all_parts.get["edges"] or 0) // max_edges_per_task)
         if not large["parts"]:
-            break
-        rings, pending = _divide(join_on_id(candidates, large.rows, part, "left_semi"), graph, attempt)
-        found.append(rings)
-    return reduce(DataFrame.unionByName, found)
+            return reduce(DataFrame.unionByName, found, _search_in_tasks(pending, graph, bundles))
+        found.append(_search_in_tasks(join_on_id(pending, large.rows, "part", "left_anti"), graph, bundles))
+        rest = join_on_id(pending, large.rows, "part", "left_semi")
+        # Trimming alone brings most graphs down to size, so the first attempt does no more than that.
+        if attempt:
+            rings, rest = _divide(rest, graph, attempt)
+            found.append(rings)
+        with ScratchTable(rest.distinct(), "edges") as untrimmed:
+            pending = materialize(_trimmed(untrimmed.rows, graph), "trimmed-edges")
 
 
 def trading_rings(invoices: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:

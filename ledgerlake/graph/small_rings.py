@@ -1,12 +1,26 @@
-"""Rings within one graph of bounded size, for use inside a task."""
+"""Rings among a bounded number of edges, for use inside a task."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Hashable, Iterable, Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
+# Trimming goes on while it removes at least this share of the edges.
+MIN_TRIMMED_SHARE = 0.1
 
-def _finish_order(start: int, neighbours: Mapping[int, list[int]], seen: set[int]) -> Iterator[int]:
+
+def _trimmed(edges: pa.Table) -> pa.Table:
+    """Without edges that nothing leads to or from. A collision of hashes only keeps a needless edge."""
+    while True:
+        sources, targets = edges["source_hash"], edges["target_hash"]
+        kept = edges.filter(pc.and_(pc.is_in(sources, targets), pc.is_in(targets, sources)))
+        if len(kept) >= (1 - MIN_TRIMMED_SHARE) * len(edges):
+            return kept
+        edges = kept
+
+
+def _finish_order(start: Hashable, neighbours: Mapping[Hashable, list], seen: set) -> Iterator:
     """The unseen nodes that ``start`` leads to, in the order in which a depth-first search leaves them."""
     if start in seen:
         return
@@ -23,7 +37,7 @@ def _finish_order(start: int, neighbours: Mapping[int, list[int]], seen: set[int
             path.append((following, iter(neighbours[following])))
 
 
-def strong_components(edges: Iterable[tuple[int, int]]) -> list[list[int]]:
+def _strong_components(edges: Iterable[tuple[Hashable, Hashable]]) -> list[list]:
     """The sets of two or more nodes that all reach one another, by Kosaraju's two searches."""
     forward, backward = defaultdict(list), defaultdict(list)
     for source, target in edges:
@@ -35,12 +49,18 @@ def strong_components(edges: Iterable[tuple[int, int]]) -> list[list[int]]:
     return [members for members in components if len(members) > 1]
 
 
-def ring_members(edges: pd.DataFrame) -> pd.DataFrame:
-    """One row per node in a ring, with the columns that identify the graph of ``edges``."""
+def ring_members(edges: pa.Table) -> pa.Table:
+    """One row per node in a ring: the columns that identify its graph, ``node``, ``ring_id``, ``ring_size``.
+
+    Besides those columns, ``edges`` has a ``source`` and a ``target`` and a hash of each with its graph.
+    """
+    edges = _trimmed(edges)
+    graphs = edges.drop_columns(["source", "target", "source_hash", "target_hash"])
+    keys = [column.to_pylist() for column in graphs.columns]
+    sources, targets = (zip(*keys, edges[end].to_pylist()) for end in ("source", "target"))
+    columns = pa.schema([*graphs.schema, *((name, pa.int64()) for name in ("node", "ring_id", "ring_size"))])
     rows = []
-    for members in strong_components(zip(edges["source"].tolist(), edges["target"].tolist())):
-        ring = min(members), len(members)
-        rows.extend((node, *ring) for node in members)
-    found = pd.DataFrame(rows, columns=["node", "ring_id", "ring_size"], dtype="int64")
-    graph = edges.drop(columns=["source", "target", "part"]).iloc[[0] * len(found)]
-    return pd.concat([graph.reset_index(drop=True), found], axis="columns")
+    for members in _strong_components(zip(sources, targets)):
+        ring = min(member[-1] for member in members), len(members)
+        rows.extend(dict(zip(columns.names, member + ring)) for member in members)
+    return pa.Table.from_pylist(rows, columns)

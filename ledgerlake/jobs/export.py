@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlake.functions.dates import month_of, month_start
 from ledgerlake.operators.change_log import apply_changes, delivered_changes, latest_changes
-from ledgerlake.operators.periods import dated_through, in_months
+from ledgerlake.operators.periods import dated_through, in_month, in_months
 from ledgerlake.operators.summary import audit_summary, monthly_summary
 from ledgerlake.sources.monthly import MonthlyTable
 from ledgerlake.workspace import materialize
@@ -21,7 +21,7 @@ def export_months(invoices: DataFrame, table: MonthlyTable, run_dates: Iterable[
 
 def export_month(invoices: DataFrame, table: MonthlyTable, run_date: str | date) -> None:
     """Rebuild the whole month that holds the run date, later days included."""
-    export_months(invoices, table, [run_date])
+    table.replace_months(monthly_summary(in_month(invoices, run_date)), [run_date])
 
 
 def refresh_day(invoices: DataFrame, table: MonthlyTable, run_date: str | date) -> None:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import or_zero, total
+from ledgerlake.functions.money import amount_total, or_zero
 from ledgerlake.functions.text_forms import is_missing
 from ledgerlake.operators.integrity import assign_ids, validate_customers, validate_invoices
 from ledgerlake.operators.joins import join_on_id
@@ -93,7 +93,7 @@ def load_batches(
     decided = batches.rows.withColumn("is_committed", is_clean & is_reached)
 
     table.commit(_unseen(join_on_id(checked, decided.where("is_committed"), "batch_id", "left_semi"), table))
-    stored = table.read().groupBy("batch_id").agg(total("amount_usd").alias("stored_amount"))
+    stored = table.read().groupBy("batch_id").agg(amount_total().alias("stored_amount"))
     return decided.join(stored, "batch_id", "left").withColumn("stored_amount", or_zero("stored_amount"))
 
 

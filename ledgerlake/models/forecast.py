@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_literal, month_of, month_start
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import amount_total, total
 from ledgerlake.models.amounts import log_mean, log_sums
 from ledgerlake.operators.periods import dated_before
 from ledgerlake.workspace import materialize
@@ -32,7 +32,7 @@ def _cases(invoices: DataFrame, month: date) -> DataFrame:
         dated_before(invoices, month_start(month, 1))
         .where(F.col("issuer_id").isNotNull())
         .groupBy(F.col("issuer_id").alias("business_id"), age.alias("age"))
-        .agg(total("amount_usd").alias("amount"), *log_sums())
+        .agg(amount_total().alias("amount"), *log_sums())
     )
     lag = F.col("age") - F.col("months_back")
     is_past = lag > 0

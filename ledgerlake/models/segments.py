@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import amount_total
 from ledgerlake.operators.parties import by_known_party
 from ledgerlake.workspace import ScratchTable
 
@@ -23,15 +23,15 @@ def _logged(measure: str) -> Column:
 
 
 def _activity(invoices: DataFrame) -> ScratchTable:
-    is_issuer = F.col("is_issuer")
+    is_issuer, volume = F.col("is_issuer"), F.abs("amount_usd")
     businesses = (
-        by_known_party(invoices.withColumn("volume", F.abs("amount_usd")))
+        by_known_party(invoices)
         .groupBy("business_id")
         .agg(
             F.count_if(is_issuer).alias("issued_count"),
             F.count_if(~is_issuer).alias("received_count"),
-            total("volume", is_issuer).alias("issued_volume"),
-            total("volume", ~is_issuer).alias("received_volume"),
+            amount_total(is_issuer, volume).alias("issued_volume"),
+            amount_total(~is_issuer, volume).alias("received_volume"),
         )
     )
     # Cut to nine decimals, the statistics no longer depend on the order of summation.

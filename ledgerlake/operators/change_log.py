@@ -4,13 +4,16 @@ A change is identified by its invoice id and log position (``lsn``). The broker
 at any later time, so nothing here depends on the order of messages.
 """
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import format_micros, month_of, to_epoch_micros
-from ledgerlake.functions.money import total
-from ledgerlake.functions.rows import fan_out, names_where
-from ledgerlake.operators.messages import DELETE, INSERT, SNAPSHOT, UPDATE, decode_changes
+from ledgerlake.functions.dates import format_micros, month_of, time_literal, to_epoch_micros
+from ledgerlake.functions.money import amount_total
+from ledgerlake.functions.rows import fan_out, names_where, values_at_max
+from ledgerlake.operators.messages import DELETE, INSERT, OPS, SNAPSHOT, UPDATE, decode_changes
 from ledgerlake.operators.quantiles import exact_percentiles
 from ledgerlake.operators.running import count_before, max_before, min_after, running
 from ledgerlake.schemas import DATE, INVOICE_COLUMNS, INVOICE_VALUES, MONTH
@@ -24,15 +27,17 @@ def delivered_changes(messages: DataFrame) -> DataFrame:
     return decode_changes(messages).where(~F.col("is_corrupt"))
 
 
-def unique_changes(messages: DataFrame) -> DataFrame:
-    """Each valid change once. Works on tables and streams."""
-    return _first_deliveries(delivered_changes(messages))
+def unique_changes(messages: DataFrame, ops: Iterable[str] = OPS) -> DataFrame:
+    """Each valid change of the given kinds once. Works on tables and streams."""
+    changes = delivered_changes(messages).where(F.col("op").isin(*ops)).select(*CHANGE_COLUMNS)
+    # Redeliveries are equal throughout. A stream remembers the key alone, and for good, because a
+    # watermark would let a late redelivery count twice.
+    return changes.dropDuplicates(["invoice_id", "lsn"]) if changes.isStreaming else changes.distinct()
 
 
 def new_invoices(messages: DataFrame, include_snapshot: bool = False) -> DataFrame:
     """Each inserted invoice once, with its values as inserted. Works on tables and streams."""
-    ops = [INSERT, SNAPSHOT] if include_snapshot else [INSERT]
-    return _first_deliveries(delivered_changes(messages).where(F.col("op").isin(ops)))
+    return unique_changes(messages, [INSERT, SNAPSHOT] if include_snapshot else [INSERT])
 
 
 def timed_new_invoices(messages: DataFrame) -> DataFrame:
@@ -40,22 +45,21 @@ def timed_new_invoices(messages: DataFrame) -> DataFrame:
     return new_invoices(messages).select("invoice_id", "issuer_id", "amount_usd", "committed_at").dropna()
 
 
-def _first_deliveries(changes: DataFrame) -> DataFrame:
-    changes = changes.select(*CHANGE_COLUMNS)
-    # Redeliveries are equal throughout. A stream remembers the key alone, and for good, because a
-    # watermark would let a late redelivery count twice.
-    return changes.dropDuplicates(["invoice_id", "lsn"]) if changes.isStreaming else changes.distinct()
-
-
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per invoice, the values and ``lsn`` of its last change, and whether that ``is_deleted`` it."""
-    state = F.struct(*INVOICE_VALUES, "lsn", (F.col("op") == DELETE).alias("is_deleted"))
-    return changes.groupBy("invoice_id").agg(F.max_by(state, "lsn").alias("last")).select("invoice_id", "last.*")
+    marked = changes.withColumn("is_deleted", F.col("op") == DELETE)
+    return marked.groupBy("invoice_id").agg(*values_at_max("lsn", [*INVOICE_VALUES, "lsn", "is_deleted"]))
+
 
+def invoice_replica(messages: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
+    """The invoices that the log leaves alive, with the position of their last change.
 
-def invoice_replica(messages: DataFrame) -> DataFrame:
-    """The invoices that the log leaves alive, with the position of their last change."""
-    return latest_changes(delivered_changes(messages)).where(~F.col("is_deleted")).drop("is_deleted")
+    With ``as_of``, only the changes that are known to have been committed by that UTC time count.
+    """
+    changes = delivered_changes(messages)
+    if as_of is not None:
+        changes = changes.where(F.col("committed_at") <= time_literal(as_of))
+    return latest_changes(changes).where(~F.col("is_deleted")).drop("is_deleted")
 
 
 def apply_changes(invoices: DataFrame, latest: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def late_invoices(messages: DataFrame) -> DataFrame:
     days_late = F.datediff(F.col("committed_at").cast(DATE), F.col("issue_date").cast(DATE))
     return late.groupBy(month_of("issue_date").alias(MONTH)).agg(
         F.count("*").alias("late_count"),
-        total("amount_usd").alias("late_amount"),
+        amount_total().alias("late_amount"),
         F.max("committed_at").alias("last_committed_at"),
         F.max(days_late).alias("max_days_late"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_literal, duration
-from ledgerlake.functions.money import or_zero, total
+from ledgerlake.functions.money import amount_total, or_zero, total
 from ledgerlake.functions.rows import fan_out
 from ledgerlake.operators.as_of import look_back
 from ledgerlake.operators.joins import join_on_id
@@ -28,7 +28,7 @@ def _with_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("invoice_id")
         .agg(
             F.count("*").alias("payment_count"),
-            total("amount_usd").alias("paid_amount"),
+            amount_total().alias("paid_amount"),
             F.max("paid_at").alias("last_paid_at"),
         )
     )

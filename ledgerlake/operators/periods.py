@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import date_literal, month_of, month_start, parse_date, time_literal
+from ledgerlake.functions.dates import date_literal, last_months, month_of, month_start, parse_date, time_literal
 from ledgerlake.schemas import MONTH
 
 
@@ -40,9 +40,7 @@ def _between_months(invoices: DataFrame, first: date, last: date) -> DataFrame:
 
 def in_last_months(invoices: DataFrame, as_of: str | date, months: int) -> DataFrame:
     """Invoices of the ``months`` whole calendar months that end with the month of ``as_of``."""
-    if months < 1:
-        raise ValueError(f"the number of months must be at least 1, got {months}")
-    return _between_months(invoices, month_start(as_of, 1 - months), month_start(as_of))
+    return _between_months(invoices, *last_months(as_of, months))
 
 
 def in_month(invoices: DataFrame, day: str | date) -> DataFrame:

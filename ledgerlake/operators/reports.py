@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_of
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import amount_total, total
 from ledgerlake.functions.rows import fan_out
 from ledgerlake.operators.parties import by_known_party, by_role, role, trades
 from ledgerlake.operators.running import count_before, running, sum_before
@@ -20,7 +20,7 @@ def top_businesses(invoices: DataFrame, places: int = 10) -> DataFrame:
     totals = (
         by_known_party(invoices)
         .groupBy(month_of("issue_date").alias(MONTH), "is_issuer", "business_id")
-        .agg(total("amount_usd").alias("total_amount"), F.count("*").alias("invoice_count"))
+        .agg(amount_total().alias("total_amount"), F.count("*").alias("invoice_count"))
     )
     largest_first = Window.partitionBy(MONTH, "is_issuer").orderBy(F.desc("total_amount"), "business_id")
     leaders = totals.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= places)
@@ -49,7 +49,7 @@ def business_statement(invoices: DataFrame) -> DataFrame:
 
 def counterparty_concentration(invoices: DataFrame) -> DataFrame:
     """Per business and role: its largest counterparty's share, and the sum of all squared shares."""
-    pairs = trades(invoices).groupBy("issuer_id", "receiver_id").agg(total("amount_usd").alias("amount"))
+    pairs = trades(invoices).groupBy("issuer_id", "receiver_id").agg(amount_total().alias("amount"))
     amount, whole = F.col("amount").cast("double"), F.col("total_amount").cast("double")
     largest_then_lowest_id = F.struct(-F.col("amount"), "counterparty_id")
     per_business = (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import MICROS_PER_SECOND, micros_in, month_of, seconds_between, to_epoch_micros
-from ledgerlake.functions.money import or_zero, total
+from ledgerlake.functions.money import amount_total, or_zero
 from ledgerlake.functions.rows import fan_out
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.quantiles import exact_percentiles
@@ -31,7 +31,7 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 
 def issuer_history(invoices: DataFrame) -> DataFrame:
     """The number and the sum of each issuer's invoices."""
-    figures = F.count("*").alias("history_count"), total("amount_usd").alias("history_total")
+    figures = F.count("*").alias("history_count"), amount_total().alias("history_total")
     return _with_issuer(invoices).groupBy("issuer_id").agg(*figures)
 
 

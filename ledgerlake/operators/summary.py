@@ -9,14 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import month_number, month_of
-from ledgerlake.functions.money import or_zero, total
-from ledgerlake.functions.rows import fan_out
+from ledgerlake.functions.dates import date_literal, last_months, month_number, month_of, month_start
+from ledgerlake.functions.money import amount_total, or_zero, total
 from ledgerlake.operators.parties import by_role
 from ledgerlake.operators.periods import in_last_months
 from ledgerlake.schemas import MONTH, SUMMARY
 
 SUMMARY_KEYS = ("business_id", MONTH, "is_unknown_issuer")
+ROLE_TOTALS = ("total_amount_issued", "total_amount_received")
 
 
 def summary_sides(invoices: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def summary_sides(invoices: DataFrame) -> DataFrame:
 def role_totals() -> list[Column]:
     """Aggregates over rows from ``by_role``: the issued and the received total."""
     return [
-        total("amount_usd", F.col("is_issuer")).alias("total_amount_issued"),
-        total("amount_usd", ~F.col("is_issuer")).alias("total_amount_received"),
+        amount_total(F.col("is_issuer")).alias("total_amount_issued"),
+        amount_total(~F.col("is_issuer")).alias("total_amount_received"),
     ]
 
 
@@ -50,9 +50,34 @@ def trailing_summary(invoices: DataFrame, as_of: str | date, months: int) -> Dat
     return sides.groupBy("business_id", "is_unknown_issuer").agg(*role_totals()).drop("is_unknown_issuer")
 
 
+def trailing_growth(summary: DataFrame, as_of: str | date, months: int) -> DataFrame:
+    """From a monthly summary: each business's totals of the last months, and of as many before those.
+
+    Growth is the change as a share of the earlier total, and null unless that is positive.
+    """
+    first, last = last_months(as_of, months)
+    month, is_recent = F.col(MONTH), F.col(MONTH) >= date_literal(first)
+    covered = month.between(date_literal(month_start(first, -months)), date_literal(last))
+    sides = dict(zip(("issued", "received"), ROLE_TOTALS))
+    totals = (
+        summary.where(covered & F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(
+            *(total(name, is_recent).alias(name) for name in ROLE_TOTALS),
+            *(total(name, ~is_recent).alias(f"earlier_{side}") for side, name in sides.items()),
+        )
+    )
+
+    def growth(side: str) -> Column:
+        earlier = F.col(f"earlier_{side}")
+        return F.when(earlier > 0, (F.col(sides[side]) - earlier).cast("double") / earlier.cast("double"))
+
+    return totals.withColumns({f"{side}_growth": growth(side) for side in sides})
+
+
 def _one_sided_totals(invoices: DataFrame, party: str, name: str) -> DataFrame:
     keys = F.col(party).alias("business_id"), month_of("issue_date").alias(MONTH)
-    return invoices.groupBy(*keys).agg(total("amount_usd").alias(name))
+    return invoices.groupBy(*keys).agg(amount_total().alias(name))
 
 
 def issued_totals(invoices: DataFrame) -> DataFrame:
@@ -67,9 +92,8 @@ def received_totals(invoices: DataFrame) -> DataFrame:
 
 def combine_totals(issued: DataFrame, received: DataFrame) -> DataFrame:
     """The monthly summary from one-sided totals, for when the two come from different sources."""
-    return issued.join(received, ["business_id", MONTH], "full").withColumns(
-        {name: or_zero(name) for name in ("total_amount_issued", "total_amount_received")}
-    )
+    both = issued.join(received, ["business_id", MONTH], "full")
+    return both.withColumns({name: or_zero(name) for name in ROLE_TOTALS})
 
 
 def rolling_summary(summary: DataFrame, months: int) -> DataFrame:
@@ -97,21 +121,20 @@ def rolling_summary(summary: DataFrame, months: int) -> DataFrame:
 def audit_summary(stored: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per month, how many businesses a stored summary lacks, has in excess, or has with other totals.
 
-    ``amount_difference`` is what the invoices add up to beyond the stored totals. The stored totals are
-    subtracted in the aggregation of the invoices itself, so no join is needed. Null parties count as one.
+    ``amount_difference`` is what the invoices add up to beyond the stored totals. Null parties count as one.
     """
-    issued, received = "total_amount_issued", "total_amount_received"
-    withdrawn = [
-        {"is_issuer": F.lit(True), "amount_usd": -F.col(issued)},
-        {"is_issuer": F.lit(False), "amount_usd": -F.col(received)},
-    ]
-    old = stored.select("business_id", MONTH, F.lit(True).alias("is_stored"), fan_out(withdrawn))
-    new = summary_sides(invoices).withColumn("is_stored", F.lit(False)).select(*old.columns)
+    issued, received = ROLE_TOTALS
+    old = stored.select(*SUMMARY.names).withColumns({name: -F.col(name) for name in ROLE_TOTALS})
+    old, new = old.withColumn("is_stored", F.lit(True)), monthly_summary(invoices).withColumn("is_stored", F.lit(False))
     is_stored, is_due = F.col("is_stored"), F.col("is_due")
     businesses = (
         old.unionByName(new)
         .groupBy("business_id", MONTH)
-        .agg(*role_totals(), F.bool_or(is_stored).alias("is_stored"), F.bool_or(~is_stored).alias("is_due"))
+        .agg(
+            *(total(name).alias(name) for name in ROLE_TOTALS),
+            F.bool_or(is_stored).alias("is_stored"),
+            F.bool_or(~is_stored).alias("is_due"),
+        )
     )
     differs = (F.col(issued) != 0) | (F.col(received) != 0)
     return businesses.groupBy(MONTH).agg(

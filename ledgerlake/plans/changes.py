@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import change_log, messages
-from ledgerlake.plans.defaults import output_folder
+from ledgerlake.plans.defaults import COPY_TIME, output_folder
 from ledgerlake.schemas import INVOICE_TOPIC
 from ledgerlake.sources.batches import publish_version
 from ledgerlake.sources.tables import read_table, read_tables
@@ -59,6 +59,11 @@ def invoice_replica(spark: SparkSession, data_dir: str, output: str | None = Non
     return publish_version(replica, output_folder(spark, output))
 
 
+def invoices_as_of(spark: SparkSession, data_dir: str, moment: str = COPY_TIME) -> DataFrame:
+    """Show the logged invoices as they stood at a past moment, to see what a report of that time saw."""
+    return change_log.invoice_replica(read_table(spark, data_dir, "invoice_messages"), moment)
+
+
 def invoice_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of each invoice with the span in which it was valid."""
     history = change_log.invoice_history(read_table(spark, data_dir, "invoice_messages"))

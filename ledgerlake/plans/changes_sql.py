@@ -40,6 +40,12 @@ CORRUPT_MESSAGE_REPORT = f"""
 
 INVOICE_REPLICA = f"WITH {CHANGES} SELECT * FROM changed_invoices WHERE lsn IS NOT NULL"
 
+INVOICES_AS_OF = f"""
+    WITH {CHANGES}
+    SELECT invoice_id, issue_date, issuer_id, receiver_id, amount_usd, lsn
+    FROM changes WHERE committed_at <= '2024-02-01'
+    QUALIFY lsn = max(lsn) OVER (PARTITION BY invoice_id) AND op <> 'd'"""
+
 INVOICE_HISTORY = f"""
     WITH {CHANGES}
     SELECT invoice_id, issue_date, issuer_id, receiver_id, amount_usd, lsn,

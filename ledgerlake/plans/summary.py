@@ -114,6 +114,14 @@ def trailing_summary(
     return summary.trailing_summary(read_table(spark, data_dir, "invoices"), as_of, months)
 
 
+def trailing_growth(
+    spark: SparkSession, data_dir: str, as_of: str | date = "2024-01-15", months: int = 6, output: str | None = None
+) -> DataFrame:
+    """Store the summary, and compare from it each business's last months with as many before them."""
+    stored = _stored_summary(read_table(spark, data_dir, "invoices"), output)
+    return summary.trailing_growth(stored.read(), as_of, months)
+
+
 def rolling_summary(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Give each business's rolling totals as of every month that it traded in."""
     return summary.rolling_summary(summary.monthly_summary(read_table(spark, data_dir, "invoices")), months)

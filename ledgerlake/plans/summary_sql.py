@@ -1,6 +1,6 @@
 """DuckDB statements of what the summary plans return with their default parameters."""
 
-from ledgerlake.plans.common_sql import CHANGES, summary_of
+from ledgerlake.plans.common_sql import CHANGES, SIDES, summary_of
 
 WHOLE_SUMMARY = summary_of("invoices")
 
@@ -61,6 +61,22 @@ TRAILING_SUMMARY = """
     FULL JOIN (SELECT receiver_id AS business_id, sum(amount_usd) AS received FROM recent GROUP BY ALL)
     USING (business_id)"""
 
+TRAILING_GROWTH = f"""
+    WITH {SIDES},
+    covered AS (
+        SELECT *, issue_date >= '2023-08-01' AS is_recent, role = 'issuer' AS is_issuer
+        FROM sides WHERE issue_date >= '2023-02-01' AND issue_date < '2024-02-01'
+    )
+    SELECT business_id,
+           sum(if(is_recent AND is_issuer, amount_usd, 0))::DECIMAL(22, 2) AS total_amount_issued,
+           sum(if(is_recent AND NOT is_issuer, amount_usd, 0))::DECIMAL(22, 2) AS total_amount_received,
+           sum(if(NOT is_recent AND is_issuer, amount_usd, 0))::DECIMAL(22, 2) AS earlier_issued,
+           sum(if(NOT is_recent AND NOT is_issuer, amount_usd, 0))::DECIMAL(22, 2) AS earlier_received,
+           (total_amount_issued - earlier_issued) / if(earlier_issued > 0, earlier_issued, NULL) AS issued_growth,
+           (total_amount_received - earlier_received) / if(earlier_received > 0, earlier_received, NULL)
+               AS received_growth
+    FROM covered GROUP BY business_id"""
+
 ROLLING_SUMMARY = f"""
     WITH summary AS ({WHOLE_SUMMARY}),
     paired AS (

@@ -4,7 +4,7 @@ A batch counts once Spark has written its ``_SUCCESS`` file, so readers never se
 batch that is tried again is stored once. A table has one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -21,10 +21,11 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 class BatchTable:
     """``root/table_batch=N/``. Read all batches as one table, or the last as its current version."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: StructType):
+    def __init__(self, spark: SparkSession, root: str, columns: StructType, *, subfolders: Sequence[str] = ()):
         self.spark = spark
         self.root = root
         self.columns = columns
+        self._subfolders = subfolders
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -42,7 +43,7 @@ class BatchTable:
         elif self.has_batch(batch):
             return
         writer = rows.select(*self.columns.names).write.option(_MARK_SUCCESS, "true")
-        writer.parquet(self._folder(batch), mode="overwrite")
+        writer.parquet(self.folder(batch), mode="overwrite", partitionBy=self._subfolders or None)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -55,12 +56,13 @@ class BatchTable:
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows of the given batches, with their number in ``table_batch``."""
         columns = schema(self.columns, **{BATCH: LongType()})
-        folders = [self._folder(batch) for batch in batches]
+        folders = [self.folder(batch) for batch in batches]
         if not folders:
             return no_rows(self.spark, columns)
         return self.spark.read.schema(columns).option("basePath", self.root).parquet(*folders)
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """The path of a batch."""
         return f"{self.root}/{BATCH}={batch}"
 
 

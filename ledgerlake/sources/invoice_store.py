@@ -1,46 +1,60 @@
 """Invoices laid out so that one id is found without a scan."""
 
 from collections.abc import Iterable
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import ID, INVOICE_COLUMNS, INVOICES, schema
+from ledgerlake.sources.batches import BatchTable
+from ledgerlake.sources.folders import find
+from ledgerlake.sources.tables import no_rows
 
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 100_000_000
 
-
-def _bucket(invoice_id: Column) -> Column:
-    return F.pmod(F.xxhash64(invoice_id), F.col("bucket_count"))
+_FOLDERS = ("bucket_count", "bucket")
 
 
 class InvoiceStore:
-    """``root/bucket_count=N/bucket=B/``, with files that hold separate, sorted ranges of ids.
+    """Versions of the invoice table, each divided into ``bucket_count=N/bucket=B/``.
 
-    A lookup opens one bucket, in which Parquet's statistics rule out all but one page. The number of
-    buckets is part of the path, so readers need not be told it.
+    An invoice's bucket is the CRC-32 of its id's digits modulo N, which any reader can work out. So a
+    lookup lists one folder. The files there hold separate, sorted ranges of ids, and Parquet's
+    statistics rule out all but one page of them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self._versions = BatchTable(spark, root, schema(INVOICES, bucket_count=ID, bucket=ID), subfolders=_FOLDERS)
 
-    def write(self, invoices: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-        """Create the store. Choose ``buckets`` so that each holds some tens of files."""
+    def write(self, invoices: DataFrame, buckets: int | None = None) -> None:
+        """Store a new version. Lookups use the one before until it is complete."""
+        if buckets is None:
+            buckets = max(MIN_BUCKETS, invoices.count() // ROWS_PER_BUCKET)
         if buckets < 1:
             raise ValueError(f"the number of buckets must be at least 1, got {buckets}")
-        (
-            invoices.select(*INVOICE_COLUMNS, F.lit(buckets).alias("bucket_count"))
-            .withColumn("bucket", _bucket(F.col("invoice_id")))
-            .repartitionByRange("bucket", "invoice_id")
-            .sortWithinPartitions("bucket_count", "bucket", "invoice_id")
-            .write.partitionBy("bucket_count", "bucket")
-            .parquet(self.root)
-        )
+        bucket = F.crc32(F.col("invoice_id").cast("string")) % buckets
+        placed = invoices.select(*INVOICE_COLUMNS, F.lit(buckets).alias("bucket_count"), bucket.alias("bucket"))
+        in_ranges = placed.repartitionByRange("bucket", "invoice_id")
+        self._versions.commit(in_ranges.sortWithinPartitions(*_FOLDERS, "invoice_id"))
 
     def find(self, invoice_ids: Iterable[int]) -> DataFrame:
         """The invoices with the given ids, each once. Unknown ids give no row."""
-        wanted = [F.lit(invoice_id).cast(ID) for invoice_id in sorted(set(invoice_ids))]
-        stored = self.spark.read.schema(schema(INVOICES, bucket_count=ID, bucket=ID)).parquet(self.root)
-        in_bucket = stored.where(F.col("bucket").isin([_bucket(invoice_id) for invoice_id in wanted]))
-        return in_bucket.where(F.col("invoice_id").isin(wanted)).select(*INVOICE_COLUMNS)
+        wanted = sorted(set(map(int, invoice_ids)))
+        folders = self._folders_of(wanted)
+        if not folders:
+            return no_rows(self.spark, INVOICES)
+        return self.spark.read.schema(INVOICES).parquet(*folders).where(F.col("invoice_id").isin(wanted))
+
+    def _folders_of(self, invoice_ids: list[int]) -> list[str]:
+        versions = self._versions.batches()
+        if not versions:
+            raise FileNotFoundError(f"no invoice store under {self._versions.root}")
+        root, folders = self._versions.folder(versions[-1]), []
+        for layout in find(self.spark, root, "bucket_count=*"):
+            buckets = int(layout.removeprefix("bucket_count="))
+            for bucket in {crc32(str(invoice_id).encode()) % buckets for invoice_id in invoice_ids}:
+                folders += find(self.spark, root, f"{layout}/bucket={bucket}")
+        return [f"{root}/{folder}" for folder in folders]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.functions.rows import values_at_max
 from ledgerlake.schemas import FLAG, schema
 from ledgerlake.sources.batches import BATCH, BatchTable
 
@@ -100,5 +101,4 @@ class KeyedTable:
 
     def _newest(self, updates: DataFrame) -> DataFrame:
         values = [name for name in updates.columns if name not in (*self._keys, BATCH)]
-        newest = updates.groupBy(*self._keys).agg(F.max_by(F.struct(*values), self._version).alias("row"))
-        return newest.select(*self._keys, "row.*")
+        return updates.groupBy(*self._keys).agg(*values_at_max(self._version, values))

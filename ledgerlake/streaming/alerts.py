@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlake.functions.dates import duration, period_start
-from ledgerlake.functions.money import total
+from ledgerlake.functions.dates import duration, micros_in, period_start_micros
+from ledgerlake.functions.money import amount_total
 from ledgerlake.operators.change_log import delivered_changes, timed_new_invoices
 from ledgerlake.operators.joins import needed_part
 from ledgerlake.operators.messages import INSERT
@@ -48,7 +48,7 @@ class VelocityAlerts(StreamJob):
         alerts = (
             timed_new_invoices(messages)
             .groupBy("issuer_id", self._window)
-            .agg(F.count("*").alias("invoice_count"), total("amount_usd").alias("total_amount"))
+            .agg(F.count("*").alias("invoice_count"), amount_total().alias("total_amount"))
             .where(F.col("invoice_count") >= self._threshold)
             .withColumn("window_start", F.col("window.start"))
         )
@@ -101,17 +101,16 @@ class AccountChangeAlerts(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         day = timedelta(days=1)
-        invoices = timed_new_invoices(messages).withColumns(
-            {"day": period_start("committed_at", day), "salt": F.pmod(F.hash("invoice_id"), F.lit(self._salts))}
-        )
-        days_later = F.array(*(duration(n * day) for n in range(ceil(self._within / day) + 1)))
+        salt = F.pmod(F.hash("invoice_id"), F.lit(self._salts)).alias("salt")
+        invoices = timed_new_invoices(messages).select("*", period_start_micros("committed_at", day).alias("day"), salt)
+        days_later = F.lit([micros_in(n * day) for n in range(ceil(self._within / day) + 1)])
         account_changes = (
             portal_entries(self._activity)
             .where(F.col("type") == "bank_account_changed")
             .select("activity_id", F.col("business_id").alias("issuer_id"), F.col("logged_at").alias("changed_at"))
             .dropDuplicates(["activity_id"])
             .withColumn("day", F.explode(days_later))
-            .withColumn("day", period_start("changed_at", day) + F.col("day"))
+            .withColumn("day", period_start_micros("changed_at", day) + F.col("day"))
             .withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
         )
         changed_at = F.col("changed_at")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: saved progress, state settings, and starting and stopping."""
 
+import logging
 import signal
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -38,6 +39,8 @@ MOUNTED_FOLDER_SETTINGS = {
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job that turns messages into tables under ``root``, where it also saves its progress.
@@ -111,16 +114,28 @@ def publish_updates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWrite
     return aggregates.writeStream.outputMode("update").foreachBatch(merge)
 
 
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the finished batches with numbers above ``after``, and return the last number."""
+    for progress in query.recentProgress:
+        if progress.numInputRows and progress.batchId > after:
+            after = progress.batchId
+            _log.info("batch %d: %d records in %d ms", after, progress.numInputRows, progress.batchDuration)
+    return after
+
+
 def run_until_stopped(query: StreamingQuery) -> None:
     """Wait for a query in the main thread. SIGINT or SIGTERM stops it; its saved progress stays valid."""
     stop_requested = Event()
     previous = {
         number: signal.signal(number, lambda *_: stop_requested.set()) for number in (signal.SIGINT, signal.SIGTERM)
     }
+    logged, has_ended = -1, False
     try:
-        while not query.awaitTermination(1):
+        while not has_ended:
             if stop_requested.is_set():
                 query.stop()
+            has_ended = query.awaitTermination(1)
+            logged = _log_batches(query, logged)
     finally:
         for number, handler in previous.items():
             signal.signal(number, handler)

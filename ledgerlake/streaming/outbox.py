@@ -12,6 +12,7 @@ from ledgerlake.operators.parties import by_known_party, role
 from ledgerlake.operators.running import max_before
 from ledgerlake.schemas import AMOUNT, ID, TEXT, schema
 from ledgerlake.sources.batches import BatchTable
+from ledgerlake.sources.keyed import KeyedTable
 from ledgerlake.streaming.job import StreamJob
 from ledgerlake.workspace import ScratchTable
 
@@ -49,7 +50,7 @@ class NotificationOutbox(StreamJob):
         super().__init__(invoices.sparkSession, root)
         self._invoices = invoices.select("invoice_id", *_TERMS)
         self._customers = customers
-        self._versions = BatchTable(self.spark, f"{root}/versions", _VERSIONS)
+        self._versions = KeyedTable(self.spark, f"{root}/versions", _VERSIONS, ["invoice_id", "lsn"])
         self.table = BatchTable(self.spark, f"{root}/outbox", NOTIFICATIONS)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -61,11 +62,12 @@ class NotificationOutbox(StreamJob):
 
     def _notify(self, changes: DataFrame, batch: int) -> None:
         op = F.col("op")
-        self._versions.commit(changes.where(op != DELETE), batch)
+        self._versions.merge(changes.where(op != DELETE), batch)
         deletes = changes.where(op == DELETE).drop(*_TERMS)
+        ids = deletes.select("invoice_id").distinct()
+        logged, copied = self._versions.read(matching=ids), needed_part(self._invoices, ids)
         # The table's rows get a null log position, which sorts before every change.
-        versions = self._versions.read().unionByName(self._invoices, allowMissingColumns=True)
-        with ScratchTable(needed_part(versions, deletes.select("invoice_id")), "deleted") as deleted:
+        with ScratchTable(logged.unionByName(copied, allowMissingColumns=True), "deleted") as deleted:
             notable = changes.where(op.isin(INSERT, UPDATE)).unionByName(_with_last_terms(deletes, deleted.rows))
             parties = by_known_party(changes.drop("op").unionByName(deleted.rows)).select("business_id")
             names = needed_part(self._customers, parties.toDF("customer_id"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlake.functions.dates import duration, period_start
-from ledgerlake.functions.money import total
+from ledgerlake.functions.dates import duration, period_start_micros
+from ledgerlake.functions.money import amount_total, total
 from ledgerlake.operators.change_log import timed_new_invoices
 from ledgerlake.schemas import COUNT, ID, TIME, TOTAL, schema
 from ledgerlake.sources.keyed import KeyedTable
@@ -37,11 +37,11 @@ class BillingSessions(StreamJob):
         return self.table.read()
 
     def _extend(self, invoices: DataFrame, batch: int) -> None:
-        periods = invoices.groupBy("issuer_id", period_start("committed_at", self._pause)).agg(
+        periods = invoices.groupBy("issuer_id", period_start_micros("committed_at", self._pause)).agg(
             F.min("committed_at").alias("session_start"),
             F.max("committed_at").alias("session_end"),
             F.count("*").alias("invoice_count"),
-            total("amount_usd").alias("total_amount"),
+            amount_total().alias("total_amount"),
         )
         stored = self.table.read(before=batch, matching=invoices.select("issuer_id").distinct())
         pieces = self._chain(

@@ -5,28 +5,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-
-from ledgerlake.functions.dates import period_start
-from ledgerlake.functions.money import total
-from ledgerlake.functions.rows import fan_out
-from ledgerlake.operators.change_log import CHANGE_COLUMNS, delivered_changes, latest_changes, new_invoices
-from ledgerlake.operators.messages import DELETE, INSERT, SNAPSHOT, UPDATE
-from ledgerlake.operators.summary import SUMMARY_KEYS, keyed_monthly_summary, role_totals, summary_sides
-from ledgerlake.schemas import COUNT, FLAG, INVOICE_COLUMNS, SUMMARY, TIME, TOTAL, schema
+from pyspark.sql.types import LongType
+
+from ledgerlake.functions.dates import from_epoch_micros, period_start_micros
+from ledgerlake.functions.money import amount_total, total
+from ledgerlake.operators.change_log import (
+    CHANGE_COLUMNS,
+    delivered_changes,
+    latest_changes,
+    new_invoices,
+    unique_changes,
+)
+from ledgerlake.operators.messages import DELETE, INSERT, UPDATE
+from ledgerlake.operators.summary import ROLE_TOTALS, SUMMARY_KEYS, keyed_monthly_summary, role_totals, summary_sides
+from ledgerlake.schemas import COUNT, FLAG, ID, INVOICE_COLUMNS, SUMMARY, TIME, TOTAL, schema
 from ledgerlake.sources.keyed import KeyedTable
 from ledgerlake.streaming.job import StreamJob, publish_updates
 from ledgerlake.streaming.replica import replica_table
 from ledgerlake.workspace import ScratchTable
 
 KEYED_SUMMARY = schema(SUMMARY, is_unknown_issuer=FLAG)
-HOURLY_FIGURES = schema(
-    hour_start=TIME,
-    created_count=COUNT,
-    updated_count=COUNT,
-    deleted_count=COUNT,
-    created_amount=TOTAL,
-    issuer_count=COUNT,
-)
+
+_COUNTED = {"created_count": INSERT, "updated_count": UPDATE, "deleted_count": DELETE}
+_ACTIVITY = schema(**dict.fromkeys(_COUNTED, COUNT), created_amount=TOTAL)
+_ISSUER_HOURS = schema(_ACTIVITY, hour=LongType(), issuer_id=ID)
+HOURLY_FIGURES = schema(schema(hour_start=TIME), _ACTIVITY, issuer_count=COUNT)
 
 
 class LiveSummary(StreamJob):
@@ -83,48 +86,48 @@ class CorrectedSummary(StreamJob):
 
         with ScratchTable(_signed_totals(movements), "differences") as differences:
             stored = self.table.read(before=batch, matching=differences.rows.select(*SUMMARY_KEYS))
-            sums = [total(name).alias(name) for name in ("total_amount_issued", "total_amount_received")]
+            sums = [total(name).alias(name) for name in ROLE_TOTALS]
             corrected = (
                 stored.unionByName(differences.rows).groupBy(*SUMMARY_KEYS).agg(*sums, F.sum("sides").alias("sides"))
             )
             self.table.merge(corrected.withColumn("is_deleted", F.col("sides") == 0), batch)
 
 
-def hourly_figures(messages: DataFrame) -> DataFrame:
+class HourlyFigures(StreamJob):
     """Per UTC hour of commit: invoices created, updated and deleted, amount billed, distinct issuers.
 
-    A stream cannot count distinct values. So "this issuer was active in this hour" is made an event of
-    its own, and the step that removes redeliveries removes its repeats as well.
+    A stream cannot count distinct values, and dropping repeated issuers would send all invoices of a
+    busy one to the same task. So the stream aggregates by hour and issuer, and each batch adds up the
+    hours that it touched. An hour stays open for changes however late they come.
     """
-    op, kind = F.col("op"), F.col("kind")
-    changes = delivered_changes(messages).where((op != SNAPSHOT) & F.col("committed_at").isNotNull())
-    change = {"kind": op, "id": F.col("invoice_id"), "position": F.col("lsn")}
-    activity = {"kind": F.lit("issuer"), "id": F.when(op == INSERT, F.col("issuer_id")), "position": F.lit(0)}
-    hour = period_start("committed_at", timedelta(hours=1)).alias("hour_start")
-    return (
-        changes.select(hour, "amount_usd", fan_out([change, activity]))
-        .where(F.col("id").isNotNull())
-        .dropDuplicates(["hour_start", "kind", "id", "position"])
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(kind == INSERT).alias("created_count"),
-            F.count_if(kind == UPDATE).alias("updated_count"),
-            F.count_if(kind == DELETE).alias("deleted_count"),
-            total("amount_usd", kind == INSERT).alias("created_amount"),
-            F.count_if(kind == "issuer").alias("issuer_count"),
-        )
-    )
-
-
-class HourlyFigures(StreamJob):
-    """Keep ``hourly_figures`` current. An hour stays open for changes however late they come."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self._by_issuer = KeyedTable(spark, f"{root}/issuer-hours", _ISSUER_HOURS, ["hour", "issuer_id"])
         self.table = KeyedTable(spark, f"{root}/hours", HOURLY_FIGURES, ["hour_start"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return publish_updates(hourly_figures(messages), self.table)
+        op = F.col("op")
+        changes = unique_changes(messages, _COUNTED.values()).where(F.col("committed_at").isNotNull())
+        # Parquet's statistics can rule out old files by a number, but not by a time without a zone.
+        hour = period_start_micros("committed_at", timedelta(hours=1)).alias("hour")
+        by_issuer = changes.groupBy(hour, F.when(op == INSERT, F.col("issuer_id")).alias("issuer_id")).agg(
+            *(F.count_if(op == counted).alias(name) for name, counted in _COUNTED.items()),
+            amount_total(op == INSERT).alias("created_amount"),
+        )
+        return by_issuer.writeStream.outputMode("update").foreachBatch(self._staged(self._publish))
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _publish(self, changed: DataFrame, batch: int) -> None:
+        self._by_issuer.merge(changed, batch)
+        hour = F.col("hour")
+        first, last = changed.agg(F.min(hour), F.max(hour)).first()
+        touched = self._by_issuer.read(matching=changed.select(hour).distinct()).where(hour.between(first, last))
+        figures = touched.groupBy(from_epoch_micros(hour).alias("hour_start")).agg(
+            *(F.sum(name).alias(name) for name in _COUNTED),
+            total("created_amount").alias("created_amount"),
+            F.count("issuer_id").alias("issuer_count"),
+        )
+        self.table.merge(figures, batch)
