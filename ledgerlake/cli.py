@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.catalog import PLANS
 from ledgerlake.functions.dates import parse_date
 from ledgerlake.jobs import database as database_jobs
-from ledgerlake.jobs.export import export_months, refresh_day
+from ledgerlake.jobs.export import correct_summary, export_months, refresh_day
 from ledgerlake.operators import mock_data
 from ledgerlake.operators.messages import OPS, SNAPSHOT, encode_changes
 from ledgerlake.operators.periods import dated_before
@@ -99,8 +99,17 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def export_from_database(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the run date's month from totals that the database computes."""
-    database_jobs.export_month_in_database(_database(args), _summary_table(spark, args), args.run_date)
+    """Rebuild the run date's month from the invoices in the database."""
+    database, table = _database(args), _summary_table(spark, args)
+    if args.offload:
+        database_jobs.export_month_in_spark(database, table, args.run_date, slices=args.connections)
+    else:
+        database_jobs.export_month_in_database(database, table, args.run_date)
+
+
+def correct(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the stored months that the topic's changes touch."""
+    correct_summary(_invoices(spark, args), _topic(args).read(spark), _summary_table(spark, args))
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -230,9 +239,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(export, _data_options, _summary_options).add_argument("run_dates", type=parse_date, nargs="+")
     command(refresh, _data_options, _summary_options).add_argument("run_date", type=parse_date)
-    command(export_from_database, _database_options, _summary_options).add_argument("run_date", type=parse_date)
+    command(correct, _data_options, _topic_options, _summary_options)
     command(extract, _data_options, _database_options)
 
+    sub = command(export_from_database, _database_options, _summary_options)
+    sub.add_argument("--offload", action="store_true", help="let Spark, not the database, add up the month")
+    sub.add_argument("run_date", type=parse_date)
+
     sub = command(sql, _result_options)
     sub.add_argument("--summary", required=True, help="root of the stored summary")
     sub.add_argument("query")

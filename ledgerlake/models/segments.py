@@ -65,7 +65,7 @@ def business_segments(invoices: DataFrame, segments: int = 5, seed: int = 0) ->
     The four measures are compared as standardised logarithms.
     """
     activity = _activity(invoices)
-    if not activity["count"]:
+    if not any(activity[f"spread_{name}"] for name in MEASURES):
         return activity.rows.withColumn("segment", F.lit(0))
 
     def standardised(name: str) -> Column:

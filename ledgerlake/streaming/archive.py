@@ -22,7 +22,7 @@ def instalments(messages: DataFrame, count: int, topic: str = INVOICE_TOPIC) ->
     if count < 1:
         raise ValueError(f"the number of steps must be at least 1, got {count}")
     shares = [part / count for part in range(1, count)]
-    cuts = messages.where(F.col("topic") == topic).approxQuantile("msg_offset", shares, 0.001)
+    cuts = messages.where(F.col("topic") == topic).approxQuantile("msg_offset", shares, 0.001) if shares else []
     offset = F.col("msg_offset")
     reached = [F.lit(False), *(offset <= int(cut) for cut in cuts), F.lit(True)]
     return [messages.where(now & ~earlier) for earlier, now in pairwise(reached)]

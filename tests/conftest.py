@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    with build_session("local[*]", settings) as session:
+    # A task may fail once, as on a cluster that loses an executor.
+    with build_session("local[*, 2]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 
@@ -42,6 +43,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def root(tmp_path):
+    """A path at which nothing exists yet."""
+    return str(tmp_path / "table")
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Make groups of a few rows count as too large for one task."""

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlake.schemas import INVOICE_COLUMNS, INVOICE_TOPIC, TABLES
@@ -100,5 +102,24 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable, so that a query fails unless it skips them."""
+    for path in files:
+        path.write_bytes(b"not Parquet")
+
+
+def failing(table: DataFrame, where: Column) -> DataFrame:
+    """A table whose computation raises on reaching a row that meets the condition."""
+    return table.where(F.assert_true(~where, "stopped by the test").isNull())
+
+
+def by_key(result: DataFrame) -> dict:
+    """The rows by their first column, which must be unique: the second column, or a tuple of the others."""
+    records = _tuples(result.toArrow())
+    keyed = {key: rest[0] if len(rest) == 1 else tuple(rest) for key, *rest in records}
+    assert len(keyed) == len(records)
+    return keyed
