@@ -38,19 +38,27 @@ def _database(args: Arguments) -> Database:
 
 
 def _topic(args: Arguments) -> KafkaTopic | FolderTopic:
-    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.folder)
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic, options=dict(args.kafka_option))
+    return FolderTopic(args.folder)
 
 
 def _summary_table(spark: SparkSession, args: Arguments) -> MonthlyTable:
     return (GroupedSummaryTable if args.by_business else SummaryTable)(spark, args.summary)
 
 
+def _data(args: Arguments) -> str:
+    if not args.data:
+        raise SystemExit("this job needs --data")
+    return args.data
+
+
 def _invoices(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_table(spark, args.data, "invoices")
+    return read_table(spark, _data(args), "invoices")
 
 
 def _customers(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_table(spark, args.data, "customers")
+    return read_table(spark, _data(args), "customers")
 
 
 def _history(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -83,7 +91,7 @@ STREAM_JOBS: dict[str, Callable[[SparkSession, Arguments], StreamJob]] = {
     "velocity": lambda spark, args: alerts.VelocityAlerts(spark, args.output),
     "first-trades": lambda spark, args: alerts.FirstTrades(args.output, _history(spark, args)),
     "account-changes": lambda spark, args: alerts.AccountChangeAlerts(
-        args.output, stream_table(spark, args.data, "portal_activity")
+        args.output, stream_table(spark, _data(args), "portal_activity")
     ),
 }
 
@@ -175,17 +183,26 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made analysis on the data folder."""
-    _deliver(PLANS[args.plan](spark, args.data, **dict(args.parameters)), args)
+    _deliver(PLANS[args.plan](spark, args.data, **dict(args.set)), args)
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
+    return name, value
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = _assignment(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
         return name, value
 
 
+def _assignments(parser: argparse.ArgumentParser, option: str, meaning: str, parse: Callable = _assignment) -> None:
+    parser.add_argument(option, type=parse, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+
+
 def _data_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder that holds <table>.parquet")
 
@@ -206,6 +223,7 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     place.add_argument("--folder", help="folder of archived messages")
+    _assignments(parser, "--kafka-option", "further option of Spark's Kafka connector")
     parser.set_defaults(topic=INVOICE_TOPIC)
 
 
@@ -223,6 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
     parser.add_argument("--object-store", metavar="URL", help="S3-compatible endpoint for s3a:// paths")
+    _assignments(parser, "--conf", "Spark setting that replaces a recommended one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable, *option_sets: Callable) -> argparse.ArgumentParser:
@@ -278,15 +297,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--sink", choices=("console", "parquet", "orc", "json", "csv"), default="console")
     sub.add_argument("--output", help="folder for the rows and the saved progress")
 
-    sub = command(stream, _data_options, _topic_options, _interval_option)
+    sub = command(stream, _topic_options, _interval_option)
     sub.add_argument("job", choices=STREAM_JOBS)
+    sub.add_argument("--data", help="folder that holds <table>.parquet, for the jobs that read tables")
     sub.add_argument("--output", required=True, help="folder for the job's tables and saved progress")
     sub.add_argument("--history-end", type=parse_date, help="count only earlier invoices as history")
     sub.add_argument("--model", help="folder of a saved fraud model; <output>/model by default")
 
     sub = command(run, _data_options, _result_options)
     sub.add_argument("plan", choices=PLANS, metavar="PLAN")
-    sub.add_argument("--set", dest="parameters", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    _assignments(sub, "--set", "parameter of the plan, as JSON or plain text", _parameter)
     sub.epilog = "plans:\n" + "\n".join(f"  {name:29} {plan.__doc__}" for name, plan in PLANS.items())
     return parser
 
@@ -297,5 +317,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
     settings = object_store_settings(args.object_store) if args.object_store else {}
-    with build_session(args.master, settings) as spark:
+    with build_session(args.master, settings | dict(args.conf)) as spark:
         args.action(spark, args)

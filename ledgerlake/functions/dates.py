@@ -78,8 +78,7 @@ def month_number(month: str) -> Column:
 
 def to_epoch_micros(time: str) -> Column:
     """A time column as microseconds since 1970."""
-    seconds = seconds_between(time_literal("1970-01-01"), F.col(time))
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return micros_between(time_literal("1970-01-01"), F.col(time))
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -99,9 +98,9 @@ def period_start_micros(time: str, period: timedelta) -> Column:
     return micros - F.pmod(micros, F.lit(micros_in(period)))
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
-    """The exact number of seconds from one time to another, as a decimal."""
-    return (later - earlier).cast("decimal(18,6)")
+def micros_between(earlier: Column, later: Column) -> Column:
+    """The number of microseconds from one time to another."""
+    return F.call_function("div", later - earlier, duration(timedelta(microseconds=1)))
 
 
 def utc_date(instant: str) -> Column:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import amount_total, total
 from ledgerlake.graph.network import at_both_ends, both_directions
 from ledgerlake.operators.parties import trades
-from ledgerlake.session import shuffle_partitions
+from ledgerlake.session import tasks_for
 from ledgerlake.workspace import ScratchTable, materialize
 
+FLOWS_PER_TASK = 2_000_000
 MAX_FLOWS_PER_SHARD = 100_000
 STEPS_PER_PASS = 10
 
@@ -42,7 +43,7 @@ def _flows(invoices: DataFrame, max_flows_per_shard: int) -> ScratchTable:
     )
     # An empty flow to itself keeps a business that nobody pays in the result of every step.
     loops = businesses.select("node", F.lit(0), "node", "shards", F.lit(0.0))
-    return ScratchTable(flows.union(loops), "flows", is_sharded=F.max("target_shards") > 1)
+    return ScratchTable(flows.union(loops), "flows", count=F.count("*"), is_sharded=F.max("target_shards") > 1)
 
 
 def business_rank(
@@ -64,7 +65,8 @@ def business_rank(
 
     with _flows(invoices, max_flows_per_shard) as stored:
         keys = ["source", "shard"] if stored["is_sharded"] else ["source"]
-        flows = stored.rows.repartition(shuffle_partitions(invoices.sparkSession), *keys).persist()
+        tasks = tasks_for(invoices.sparkSession, stored["count"], FLOWS_PER_TASK)
+        flows = stored.rows.repartition(tasks, *keys).persist()
         start = flows.select(F.col("target").alias("source"), F.col("target_shards").alias("shards")).distinct()
 
         def step(scores: DataFrame, _: int) -> DataFrame:

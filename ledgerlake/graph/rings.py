@@ -21,7 +21,7 @@ from ledgerlake.graph.network import ENDS, at_both_ends, at_end, billing_edges,
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import trades
 from ledgerlake.schemas import COUNT, ID, MONTH, schema
-from ledgerlake.session import shuffle_partitions
+from ledgerlake.session import tasks_for
 from ledgerlake.workspace import ScratchTable, materialize
 
 MAX_EDGES_PER_TASK = 200_000
@@ -91,7 +91,7 @@ def find_rings(edges: DataFrame, graph: Sequence[str], max_edges_per_task: int =
         all_parts = Observation()
         sizes = pending.groupBy("part").count().observe(all_parts, F.sum("count").alias("edges"))
         large = ScratchTable(sizes.where(F.col("count") > max_edges_per_task), "large-parts", parts=F.count("*"))
-        bundles = max(shuffle_partitions(edges.sparkSession), (all_parts.get["edges"] or 0) // max_edges_per_task)
+        bundles = tasks_for(edges.sparkSession, all_parts.get["edges"] or 0, max_edges_per_task)
         if not large["parts"]:
             return reduce(DataFrame.unionByName, found, _search_in_tasks(pending, graph, bundles))
         found.append(_search_in_tasks(join_on_id(pending, large.rows, "part", "left_anti"), graph, bundles))

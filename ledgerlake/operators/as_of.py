@@ -1,11 +1,51 @@
-"""As-of joins by merging two tables into one timeline, so that no pair of rows is ever formed."""
+"""As-of joins whose work stays close to linear when one key has very many rows on both sides."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.running import Fold, running
+from ledgerlake.operators.joins import join_on_id
+from ledgerlake.operators.running import Fold, count_before, running
+from ledgerlake.workspace import ScratchTable
+
+PAGE_SIZE = 32
+
+
+class Versions:
+    """Versions of a ``value`` per ``id``, each in force from its ``valid_from`` until the next one's.
+
+    Of versions with the same start, the one with the highest ``serial`` counts.
+
+    A join on the id and a range of times compares a row with every version of its id. So versions are
+    divided into pages, and a row first finds its page by the same kind of join on the pages' starts,
+    through as many levels as the longest history needs. Usually that is a single page, and one join.
+    """
+
+    def __init__(self, versions: DataFrame, page_size: int = PAGE_SIZE):
+        if page_size < 2:
+            raise ValueError(f"a page must hold at least 2 versions, got {page_size}")
+        numbered = running(versions, ["id"], ["valid_from", "serial"], {"_number": count_before()})
+        self._table = ScratchTable(numbered, "versions", last=F.max("_number"))
+        self._page_size = page_size
+        self._strides = [1]
+        while self._strides[0] * page_size <= (self._table["last"] or 0):
+            self._strides.insert(0, self._strides[0] * page_size)
+
+    def attach(self, rows: DataFrame, id_column: str, time_column: str, name: str) -> DataFrame:
+        """Add as ``name`` the value that was in force for each row's id at its time, or null."""
+        number, time, start, end = F.col("_number"), F.col(time_column), F.col("_start"), F.col("_end")
+        next_start = F.lead("valid_from").over(Window.partitionBy("id", "_page").orderBy(number))
+        is_in_force = (start <= time) & (end.isNull() | (time < end))
+        located = rows.withColumn("_number", F.lit(0))
+        for stride in self._strides:
+            page = F.coalesce(number - number % (stride * self._page_size), F.lit(0)).alias("_page")
+            # A row that finds no page is on the first, so short histories have no part in upper levels.
+            marks = self._table.rows if stride == 1 else self._table.rows.where((number % stride == 0) & (number > 0))
+            spans = marks.select("*", page).select("id", "_page", number, "valid_from", next_start, "value")
+            spans = spans.toDF(id_column, "_page", "_number", "_start", "_end", name)
+            located = join_on_id(located.select(*rows.columns, page), spans, [id_column, "_page"], where=is_in_force)
+        return located.select(*rows.columns, name)
 
 
 def look_back(
@@ -19,8 +59,9 @@ def look_back(
 ) -> DataFrame:
     """Add to each probe the folds over the events with its keys at or before its ``position``.
 
-    Fold values must come from columns that only ``events`` has. ``tie_breakers`` are columns of either
-    side that let many rows at one position be divided among tasks.
+    The two tables are merged into one timeline, so no pair of rows is ever formed. Fold values must come
+    from columns that only ``events`` has. ``tie_breakers`` are columns of either side that let many rows
+    at one position be divided among tasks.
     """
     timeline = events.withColumn("_is_probe", F.lit(False)).unionByName(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on_id(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join ``rows``, which may be skewed, with ``lookup``. The first key must be an integer.
+def join_on_id(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", *, where: Column | None = None
+) -> DataFrame:
+    """Join ``rows``, which may be skewed, with ``lookup`` on equal keys. The first must be an integer.
 
     Spark broadcasts ``lookup`` if it measures it to be small. Otherwise adaptive execution splits
     the hot partitions of ``rows``, but only if both sides come straight from a shuffle and nothing
@@ -16,11 +18,11 @@ def join_on_id(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     matches the same rows and gives the join a partitioning that no other step shares.
     """
     id_column, *other_keys = [on] if isinstance(on, str) else on
-    complement = F.bitwise_not(id_column)
-    left = rows.withColumn("_join_id", complement)
-    right = lookup.withColumn("_join_id", complement).drop(id_column)
-    joined = left.join(right, ["_join_id", *other_keys], how)
-    return joined.select(*rows.columns, *(name for name in joined.columns if name not in left.columns))
+    left, right = (side.withColumn("_join_id", F.bitwise_not(id_column)) for side in (rows, lookup))
+    keys = {key: f"_lookup_{key}" for key in ("_join_id", *other_keys)}
+    conditions = [F.col(key) == F.col(twin) for key, twin in keys.items()] + ([] if where is None else [where])
+    joined = left.join(right.drop(id_column).withColumnsRenamed(keys), conditions, how)
+    return joined.drop("_join_id", *keys.values())
 
 
 def needed_part(lookup: DataFrame, keys: DataFrame) -> DataFrame:

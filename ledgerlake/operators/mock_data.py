@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.functions.money import from_cents
 from ledgerlake.schemas import ID
+from ledgerlake.session import tasks_for
 
 DEFAULT_CUSTOMERS = 1_000
 DEFAULT_INVOICES = 50_000
@@ -30,8 +31,7 @@ LEGAL_FORMS = ("& Co", "Corp", "Group", "Holdings", "Inc", "LLC", "Ltd", "Partne
 def _ids(spark: SparkSession, count: int) -> DataFrame:
     if count < 0:
         raise ValueError(f"the number of rows cannot be negative, got {count}")
-    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
-    return spark.range(1, count + 1, numPartitions=tasks)
+    return spark.range(1, count + 1, numPartitions=tasks_for(spark, count, ROWS_PER_TASK))
 
 
 def _draw(seed: int, column: str, choices: int) -> Column:

@@ -1,14 +1,15 @@
 """Risk signals computed by rule: scores against an issuer's past, double billing and outliers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import MICROS_PER_SECOND, micros_in, month_of, seconds_between, to_epoch_micros
+from ledgerlake.functions.dates import MICROS_PER_SECOND, micros_between, micros_in, month_of, to_epoch_micros
 from ledgerlake.functions.money import amount_total, or_zero
-from ledgerlake.functions.rows import fan_out
+from ledgerlake.functions.rows import fan_out, names_where
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.quantiles import exact_percentiles
 from ledgerlake.operators.running import count_before, max_before, running, sum_before
@@ -137,7 +138,7 @@ def duplicate_invoices(invoices: DataFrame, within: timedelta = timedelta(hours=
     order = ["issue_date", "invoice_id"]
     complete = _with_issuer(invoices).where(F.col("receiver_id").isNotNull())
     linked = running(complete, content, order, {"previous": max_before(F.struct(*order))})
-    gap = seconds_between(F.col("previous.issue_date"), F.col("issue_date")).cast("double")
+    gap = micros_between(F.col("previous.issue_date"), F.col("issue_date")) / MICROS_PER_SECOND
     return linked.select(
         "invoice_id", *content, F.col("previous.invoice_id").alias("previous_invoice_id"), gap.alias("gap_seconds")
     ).where(F.col("gap_seconds") <= within.total_seconds())
@@ -159,3 +160,19 @@ def amount_outliers(invoices: DataFrame, deviations: int = 10, min_invoices: int
     spreads = exact_percentiles(centred, ["issuer_id"], ["deviation", "invoice_id"], {"median_deviation": 50})
     measured = join_on_id(centred, spreads.where(F.col("median_deviation") > 0), "issuer_id", "inner")
     return measured.where(F.col("deviation") > F.col("median_deviation") * deviations).drop("deviation")
+
+
+def review_queue(findings: Mapping[str, DataFrame], reviews: DataFrame) -> DataFrame:
+    """The invoices that some rule flagged and no analyst has decided, each once with all its ``reasons``.
+
+    ``findings`` maps a rule's name to the invoices that it flagged, with their issuer and amount.
+    """
+    invoice = ["invoice_id", "issuer_id", "amount_usd"]
+    flags = [flagged.select(*invoice, F.lit(rule).alias("rule")) for rule, flagged in findings.items()]
+    reasons = names_where({rule: F.bool_or(F.col("rule") == rule) for rule in findings})
+    return (
+        reduce(DataFrame.unionByName, flags)
+        .join(verdicts(reviews), "invoice_id", "left_anti")
+        .groupBy(*invoice)
+        .agg(F.count("*").alias("reason_count"), reasons.alias("reasons"))
+    )

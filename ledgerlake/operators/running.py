@@ -164,7 +164,8 @@ def _cut_points(points: DataFrame) -> tuple[Column, int] | None:
     text, length = cuts.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
     if length == 0:
         return None
-    return F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _EXACT_TIMES), length
+    # Sorted once more, the cuts stay valid even if some odd value does not survive as JSON.
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _EXACT_TIMES)), length
 
 
 def _with_slice(rows: DataFrame, point: Column, cuts: Column, length: int) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_literal, last_months, month_number, month_of, month_start
 from ledgerlake.functions.money import amount_total, or_zero, total
-from ledgerlake.operators.parties import by_role
+from ledgerlake.operators.parties import by_known_party, by_role
 from ledgerlake.operators.periods import in_last_months
-from ledgerlake.schemas import MONTH, SUMMARY
+from ledgerlake.schemas import DATE, MONTH, SUMMARY
 
 SUMMARY_KEYS = ("business_id", MONTH, "is_unknown_issuer")
 ROLE_TOTALS = ("total_amount_issued", "total_amount_received")
@@ -118,6 +118,16 @@ def rolling_summary(summary: DataFrame, months: int) -> DataFrame:
     )
 
 
+def month_to_date_totals(invoices: DataFrame) -> DataFrame:
+    """For each day on which a business traded, the totals that the daily refresh of that day gives it.
+
+    A business has one row per day, which bounds the window.
+    """
+    days = by_known_party(invoices).groupBy("business_id", F.col("issue_date").cast(DATE).alias("run_date"))
+    so_far = Window.partitionBy("business_id", month_of("run_date")).orderBy("run_date")
+    return days.agg(*role_totals()).withColumns({name: or_zero(F.sum(name).over(so_far)) for name in ROLE_TOTALS})
+
+
 def audit_summary(stored: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per month, how many businesses a stored summary lacks, has in excess, or has with other totals.
 

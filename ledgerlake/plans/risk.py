@@ -29,3 +29,10 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_device_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag invoices whose two parties have used the same device in the portal."""
     return portal.shared_device_invoices(*read_tables(spark, data_dir, "invoices", "portal_activity"))
+
+
+def risk_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the undecided invoices that look double billed, far from the usual amount or self-dealt."""
+    rules = {"duplicate": duplicate_invoices, "outlier": amount_outliers, "shared_device": shared_device_invoices}
+    findings = {name: rule(spark, data_dir) for name, rule in rules.items()}
+    return risk.review_queue(findings, read_table(spark, data_dir, "risk_reviews"))

@@ -69,3 +69,14 @@ SHARED_DEVICE_INVOICES = f"""
     JOIN used a ON a.business_id = issuer_id
     JOIN used b ON b.business_id = receiver_id AND b.device_id = a.device_id
     WHERE issuer_id <> receiver_id GROUP BY ALL"""
+
+RISK_REVIEW_QUEUE = f"""
+    WITH flags AS (
+        SELECT invoice_id, 'duplicate' AS rule FROM ({DUPLICATE_INVOICES})
+        UNION ALL SELECT invoice_id, 'outlier' FROM ({AMOUNT_OUTLIERS})
+        UNION ALL SELECT invoice_id, 'shared_device' FROM ({SHARED_DEVICE_INVOICES})
+    )
+    SELECT invoice_id, issuer_id, amount_usd, count(*) AS reason_count, string_agg(rule, ',' ORDER BY rule) AS reasons
+    FROM invoices JOIN flags USING (invoice_id)
+    WHERE invoice_id NOT IN (SELECT invoice_id FROM risk_reviews WHERE is_fraud IS NOT NULL)
+    GROUP BY ALL"""

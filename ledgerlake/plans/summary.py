@@ -127,6 +127,11 @@ def rolling_summary(spark: SparkSession, data_dir: str, months: int = 3) -> Data
     return summary.rolling_summary(summary.monthly_summary(read_table(spark, data_dir, "invoices")), months)
 
 
+def month_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each business's monthly totals built up day by day, for all daily runs in one pass."""
+    return summary.month_to_date_totals(read_table(spark, data_dir, "invoices"))
+
+
 def summary_from_role_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the issuing and the receiving side separately and join them, as a check on the one-pass form."""
     invoices = read_table(spark, data_dir, "invoices")

@@ -90,3 +90,10 @@ ROLLING_SUMMARY = f"""
            coalesce(sum(issued) FILTER (age = 1), 0)::DECIMAL(22, 2) AS issued_month_before,
            coalesce(sum(issued) FILTER (age = 12), 0)::DECIMAL(22, 2) AS issued_year_before
     FROM paired GROUP BY ALL"""
+
+MONTH_TO_DATE_TOTALS = f"""
+    WITH {SIDES}
+    SELECT DISTINCT business_id, issue_date::DATE AS run_date,
+           (sum(if(role = 'issuer', amount_usd, 0)) OVER so_far)::DECIMAL(22, 2) AS total_amount_issued,
+           (sum(if(role = 'receiver', amount_usd, 0)) OVER so_far)::DECIMAL(22, 2) AS total_amount_received
+    FROM sides WINDOW so_far AS (PARTITION BY business_id, issue_date_yearmonth ORDER BY issue_date::DATE)"""

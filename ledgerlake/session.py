@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A megabyte of compressed rows takes longer to decode than a file takes to open.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and restarted streams repeat their plans. With one class loader and a larger cache they
@@ -58,3 +61,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core, and to keep each to about ``rows_per_task`` rows."""
+    return max(spark.sparkContext.defaultParallelism, ceil(rows / rows_per_task))

@@ -1,4 +1,4 @@
-"""Alerts on new invoices. None uses a watermark, so no invoice is dropped for arriving late."""
+"""Alerts on new invoices. None closes a window, so no invoice is dropped for arriving late."""
 
 from datetime import timedelta
 from math import ceil

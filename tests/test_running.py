@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import running as folds
-from ledgerlake.operators.as_of import look_back
+from ledgerlake.operators.as_of import Versions, look_back
 from ledgerlake.operators.quantiles import exact_percentiles
 from ledgerlake.operators.running import running
 from tests.support import by_key
@@ -78,3 +78,16 @@ def test_a_probe_sees_events_up_to_and_at_its_position(spark, records):
     assert by_key(result.select("id", "sum")) == {
         n: sum(v or 0 for _, o, p, v in events if o == owner and p <= position) for n, owner, position, _ in probes
     }
+
+
+@pytest.mark.parametrize("page_size", [4, 1000])
+def test_the_version_in_force_is_found_through_any_number_of_levels(spark, page_size):
+    random, owners = Random(6), [1] * 12 + [2, 2, 2, 3]
+    versions = [(random.choice(owners), random.randrange(5, 40), serial, f"v{serial}") for serial in range(120)]
+    probes = [(n, random.choice([*owners, 4, None]), random.randrange(45)) for n in range(200)]
+    history = Versions(spark.createDataFrame(versions, ["id", "valid_from", "serial", "value"]), page_size)
+    found = history.attach(spark.createDataFrame(probes, ["n", "owner", "time"]), "owner", "time", "in_force")
+    assert by_key(found.select("n", "in_force")) == {
+        n: max((version for version in versions if version[0] == owner and version[1] <= time), default=[None])[-1]
+        for n, owner, time in probes
+    }

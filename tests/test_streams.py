@@ -10,9 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.change_log import REDELIVERY_HORIZON_SETTING
 from ledgerlake.operators.periods import dated_before
 from ledgerlake.plans import streams, streams_sql
 from ledgerlake.plans.defaults import STREAM_START
+from ledgerlake.session import default_settings
 from ledgerlake.sources.tables import read_table, read_tables, stream_table
 from ledgerlake.sources.topics import FolderTopic
 from ledgerlake.streaming import alerts, consumer, feeds, outbox, replica, sessions, totals
@@ -44,9 +46,9 @@ class Producer:
         self._sent = 0
         self.topic = FolderTopic(str(folder))
 
-    def send(self, *values: bytes | None):
+    def send(self, *values: bytes | None, sent: str = "2024-01-20"):
         """Returns the topic as a stream."""
-        records = [message(offset, value) for offset, value in enumerate(values, self._sent)]
+        records = [message(offset, value, sent=sent) for offset, value in enumerate(values, self._sent)]
         self._sent += len(records)
         self.topic.add(frame(self._spark, "invoice_messages", records).coalesce(1))
         return self.topic.stream(self._spark)
@@ -90,6 +92,18 @@ def test_a_replay_adds_only_messages_that_came_since(spark, odd_dir, root):
         assert_matches_sql(job.replay(archive, 1), odd_dir, streams_sql.CONSUME_STREAM_RESTART)
 
 
+def test_a_redelivery_horizon_bounds_the_state_and_keeps_back_dated_invoices(spark, root, producer):
+    old, new = (envelope("c", n, invoice(n, 1, 1, issued="2020-05-05")) for n in (1, 2))
+    job = totals.LiveSummary(spark, root)
+    with default_settings(spark, {REDELIVERY_HORIZON_SETTING: "2 days"}):
+        job.drain(producer.send(old, sent="2024-01-01"))
+        producer.send(old, sent="2024-01-02")
+        query = job.start(producer.send(new, sent="2024-01-09"))
+        query.awaitTermination()
+    assert by_key(job.read().drop("issue_date_yearmonth")) == {1: (20, 20)}
+    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) == 1
+
+
 def test_the_consumer_prints_until_it_is_told_to_stop(spark, root, producer):
     query = consumer.InvoiceConsumer(spark, root).start(producer.send(envelope("c", 1, invoice(1))), "1 second")
     query.processAllAvailable()
