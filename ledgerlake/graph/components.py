@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import amount_total, total
-from ledgerlake.graph.network import at_both_ends, both_directions, billing_edges, follow_merges, undirected
+from ledgerlake.graph.network import at_both_ends, billing_edges, both_directions, follow_merges, undirected
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import by_known_party
 from ledgerlake.workspace import ScratchTable, materialize

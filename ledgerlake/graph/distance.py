@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rows import fan_out
-from ledgerlake.graph.network import at_end, billing_edges, both_directions
+from ledgerlake.graph.network import at_end, billing_edges, both_directions, undirected
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import by_known_party
 from ledgerlake.operators.risk import verdicts
@@ -54,6 +54,6 @@ def fraud_distance(invoices: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each business with the number of steps to the nearest issuer of a fraudulent invoice, if any."""
     frauds = invoices.join(verdicts(reviews).where("is_fraud"), "invoice_id", "left_semi")
     flagged = frauds.select(F.col("issuer_id").alias("node")).dropna().distinct()
-    links = both_directions(billing_edges(invoices).where(F.col("source") != F.col("target")))
+    links = both_directions(undirected(billing_edges(invoices)))
     nearest = nearest_origins(flagged, links).toDF("business_id", "hops", "nearest_flagged_id")
     return by_known_party(invoices).select("business_id").distinct().join(nearest, "business_id", "left")

@@ -9,6 +9,7 @@ from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import between_two_parties, by_known_party
 from ledgerlake.operators.summary import role_totals
 from ledgerlake.schemas import MONTH
+from ledgerlake.workspace import materialize
 
 _ENTRY = "type string, actor struct<customer_id long>, device struct<id string>"
 
@@ -67,4 +68,4 @@ def shared_device_invoices(invoices: DataFrame, activity: DataFrame, max_users:
         .agg(F.count("*").alias("shared_devices"), F.min("device_id").alias("first_device"))
     )
     candidates = between_two_parties(invoices).select("invoice_id", "issuer_id", "receiver_id", "amount_usd")
-    return join_on_id(candidates, sharers, ["issuer_id", "receiver_id"], "inner")
+    return join_on_id(candidates, materialize(sharers, "device-sharers"), ["issuer_id", "receiver_id"], "inner")

@@ -82,5 +82,5 @@ class ScratchTable:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` computed once, for plans that read them several times."""
+    """``rows`` computed once, for plans that read them several times or should know their size."""
     return ScratchTable(rows, label).rows

@@ -12,7 +12,10 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny plans once each, which never repays the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",

@@ -4,7 +4,7 @@ Everything here, the corrupt messages and the notes included, is made up for the
 """
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from random import Random
@@ -12,6 +12,7 @@ from random import Random
 from tests.support import at, envelope, invoice, message
 
 BIG = 3_000_000_000
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 PARTIES = [1] * 7 + [2, 2, 2, 3, 4, 5, 6, 7, 0, -4, 99, BIG, None, None]
 AMOUNTS = ["10.00"] * 5 + ["20.00", "20.00", "0.00", "-0.10", "0.01", "30.00", "300.00", "9999999999.99"]
 TIMES = [
@@ -69,7 +70,8 @@ def _invoices(random: Random) -> list[tuple]:
     ring = [invoice(next(ids), 20 + n, 20 + (n + 1) % 7, "77.00") for n in range(7)]
     chain = [invoice(next(ids), 40 + n, 41 + n, "5.00") for n in range(9)] + [invoice(next(ids), 49, 7)]
     loners = [invoice(next(ids), 60, 60), invoice(next(ids), 61, None), invoice(next(ids), None, 62)]
-    return mixed + ring + chain + loners
+    extremes = [invoice(LOWEST, 1, LOWEST, "-9999999999.99", datetime.min), invoice(0, HIGHEST, 2, issued="1582-10-10")]
+    return mixed + ring + chain + loners + extremes
 
 
 def _corrupt_values() -> list[bytes | None]:
@@ -98,6 +100,8 @@ def _messages(random: Random) -> list[tuple]:
         if random.random() < 0.2:
             sent.append(random.choice(sent))
     sent.append((1, envelope("c", 8000, invoice(7003), issuer_id="1", receiver_id=2.5, amount_usd=" 1.005")))
+    sent.append((2, envelope("c", HIGHEST, invoice(HIGHEST, issued=datetime.max), datetime.max)))
+    sent.append((2, envelope("c", LOWEST, invoice(-7, issued=datetime.min), datetime.min)))
     sent += enumerate(_corrupt_values())
     records = [
         message(offset, value, n % 3, sent=at("2024-01-01") + timedelta(microseconds=random.randrange(10**10)))
