@@ -3,12 +3,11 @@
 Plain Parquet cannot update a row, and rewriting a large table for every micro-batch is out of the
 question. So the starting rows are written once, each batch stores only its own updates, and a read
 puts the newest update of a key in place of the starting row. Runs of small batches are combined
-into larger ones, which keeps reads to a few dozen folders.
+into larger ones, so that a read lists and opens a few dozen folders however long a stream has run.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,35 +42,38 @@ class KeyedTable:
         version: str = BATCH,
         combine_every: int = 32,
     ):
+        self.spark = spark
+        self.root = root
         self.columns = columns
         self._keys = list(keys)
         self._version = version
         self._combine_every = combine_every
         self._start = BatchTable(spark, f"{root}/start", columns)
-        updates = schema(columns, is_deleted=FLAG)
-        self._tiers = [BatchTable(spark, f"{root}/updates-{tier}", updates) for tier in range(TIERS)]
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the starting rows. Does nothing if the table has them already."""
         self._start.commit(rows, 0)
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether the updates of that batch are stored."""
-        return self._tiers[0].has_batch(batch)
+    def next_batch(self) -> int:
+        """The number after that of the last stored batch."""
+        return 1 + max((batch for _, batches in self._tiers() for batch in batches), default=-1)
 
     def merge(self, updates: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, or remove those with a true ``is_deleted``, all at once.
 
-        The updates become the next batch, or the given one if that is not stored yet.
+        The updates become the next batch, or the given one unless the table has got that far already.
         """
+        if batch is None:
+            batch = self.next_batch()
+        elif batch < self.next_batch():
+            return
         if "is_deleted" not in updates.columns:
             updates = updates.withColumn("is_deleted", F.lit(False))
-        self._tiers[0].commit(updates, batch)
-        for fine, coarse in pairwise(self._tiers):
-            pending = self._batches_in_use()[fine]
-            if len(pending) < self._combine_every:
+        for tier, earlier in self._tiers():
+            tier.commit(updates, batch)
+            if len(earlier) + 1 < self._combine_every:
                 break
-            coarse.commit(self._newest(fine.read_batches(pending)), pending[-1])
+            updates = self._newest(tier.read_batches([*earlier, batch]))
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
@@ -83,7 +85,7 @@ class KeyedTable:
 
     def entries(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but with ``is_deleted`` and the marks of deleted rows."""
-        parts = [tier.read_batches(batches) for tier, batches in self._batches_in_use(before).items()]
+        parts = [tier.read_batches(batches) for tier, batches in self._tiers(before)]
         start, updates = self._start.read(), reduce(DataFrame.unionByName, parts)
         if matching is not None:
             start = _join_null_safe(start, matching, matching.columns, "left_semi")
@@ -91,13 +93,18 @@ class KeyedTable:
         untouched = _join_null_safe(start, updates, self._keys, "left_anti")
         return untouched.withColumn("is_deleted", F.lit(False)).unionByName(self._newest(updates))
 
-    def _batches_in_use(self, before: int | None = None) -> dict[BatchTable, list[int]]:
-        """Per tier, the batches that no coarser tier covers. A combined batch bears its last number."""
-        in_use, covered = {}, -1
-        for tier in reversed(self._tiers):
-            in_use[tier] = [n for n in tier.batches() if n > covered and (before is None or n < before)]
-            covered = max(in_use[tier], default=covered)
-        return in_use
+    def _tiers(self, before: int | None = None) -> list[tuple[BatchTable, list[int]]]:
+        """From fine to coarse, each tier's batches that no coarser one covers.
+
+        A combined batch bears the number of its last part, and the finer tiers go on in new folders.
+        """
+        tiers, covered, columns = [], -1, schema(self.columns, is_deleted=FLAG)
+        for level in reversed(range(TIERS)):
+            tier = BatchTable(self.spark, f"{self.root}/updates-{level}/from-{covered + 1}", columns)
+            batches = [batch for batch in tier.batches() if before is None or batch < before]
+            tiers.insert(0, (tier, batches))
+            covered = max(batches, default=covered)
+        return tiers
 
     def _newest(self, updates: DataFrame) -> DataFrame:
         values = [name for name in updates.columns if name not in (*self._keys, BATCH)]

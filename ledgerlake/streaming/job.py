@@ -105,7 +105,7 @@ def publish_updates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWrite
     """A sink that merges into ``table`` the rows of a streaming aggregation that each batch changed."""
 
     def merge(changed: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
+        if batch < table.next_batch():
             # Spark repeats a batch whose end it did not record, and needs it to run to save its state.
             changed.write.format("noop").mode("overwrite").save()
         else:

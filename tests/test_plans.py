@@ -2,6 +2,7 @@
 
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: statement for name in PLANS if (statement := _statement(name))}
 
 
+def test_every_plan_is_documented():
+    guide = Path(__file__).parents[1].joinpath("docs", "analyses.md").read_text()
+    assert [name for name in PLANS if f"**{name}**" not in guide] == []
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_matches_sql(spark, small_dir, name):
     assert_matches_sql(PLANS[name](spark, small_dir), small_dir, STATEMENTS[name])

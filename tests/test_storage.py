@@ -51,6 +51,7 @@ def test_a_keyed_table_follows_a_dictionary_while_its_batches_are_combined(spark
     for batch in range(7):
         updates = [(key, random.choice([None, batch]), random.random() < 0.3) for key in random.sample(keys, 2)]
         table.merge(_updates(spark, *updates), batch)
+        table.merge(_updates(spark, (9, 9, False)), batch)
         deleted = {key for key, _, is_deleted in updates if is_deleted}
         merged = states[-1] | {key: value for key, value, _ in updates}
         states.append({key: value for key, value in merged.items() if key not in deleted})
