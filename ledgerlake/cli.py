@@ -179,6 +179,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job. It resumes from the progress saved under --output."""
     job = STREAM_JOBS[args.job](spark, args)
     run_until_stopped(job.start(_topic(args).stream(spark), args.interval))
+    if args.result or args.show:
+        _deliver(job.read(), args)
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
@@ -297,7 +299,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--sink", choices=("console", "parquet", "orc", "json", "csv"), default="console")
     sub.add_argument("--output", help="folder for the rows and the saved progress")
 
-    sub = command(stream, _topic_options, _interval_option)
+    sub = command(stream, _topic_options, _interval_option, _result_options)
+    sub.set_defaults(show=0)
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--data", help="folder that holds <table>.parquet, for the jobs that read tables")
     sub.add_argument("--output", required=True, help="folder for the job's tables and saved progress")

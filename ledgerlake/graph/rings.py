@@ -25,6 +25,8 @@ from ledgerlake.session import tasks_for
 from ledgerlake.workspace import ScratchTable, materialize
 
 MAX_EDGES_PER_TASK = 200_000
+# Hashing spreads many small bundles over the tasks more evenly than a few large ones.
+BUNDLES_PER_TASK = 8
 STEPS_PER_PASS = 4
 
 # Ship the task's code with the task, so that executors need not have this package installed.
@@ -91,7 +93,7 @@ def find_rings(edges: DataFrame, graph: Sequence[str], max_edges_per_task: int =
         all_parts = Observation()
         sizes = pending.groupBy("part").count().observe(all_parts, F.sum("count").alias("edges"))
         large = ScratchTable(sizes.where(F.col("count") > max_edges_per_task), "large-parts", parts=F.count("*"))
-        bundles = tasks_for(edges.sparkSession, all_parts.get["edges"] or 0, max_edges_per_task)
+        bundles = BUNDLES_PER_TASK * tasks_for(edges.sparkSession, all_parts.get["edges"] or 0, max_edges_per_task)
         if not large["parts"]:
             return reduce(DataFrame.unionByName, found, _search_in_tasks(pending, graph, bundles))
         found.append(_search_in_tasks(join_on_id(pending, large.rows, "part", "left_anti"), graph, bundles))

@@ -11,6 +11,8 @@ def join_on_id(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, with ``lookup`` on equal keys. The first must be an integer.
 
+    ``where`` is a further condition that a match must meet.
+
     Spark broadcasts ``lookup`` if it measures it to be small. Otherwise adaptive execution splits
     the hot partitions of ``rows``, but only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A lookup aggregated by the key, or a ``groupBy`` on

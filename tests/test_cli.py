@@ -11,7 +11,6 @@ from ledgerlake.schemas import INVOICE_COLUMNS
 from ledgerlake.sources.database import embedded_database
 from ledgerlake.sources.monthly import SummaryTable
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.consumer import TopicLanding
 from tests.support import rows
 
 
@@ -75,13 +74,18 @@ def test_published_invoices_reach_the_consumers(spark, run, data, root, invoices
     topic = f"--folder {root}/topic"
     run(f"publish --data {data} {topic} --op c")
     run(f"consume {topic} --sink json --output {root}/flat")
-    run(f"stream landing --data {data} {topic} --output {root}/landed")
+    run(f"stream risk --data {data} {topic} --output {root}/risk --result {root}/scores")
     run(f"correct --data {data} {topic} --summary {root}/summary")
     assert spark.read.json(f"{root}/flat/invoices").count() == 200
-    assert TopicLanding(spark, f"{root}/landed").read().count() == 200
+    assert spark.read.parquet(f"{root}/scores").where("risk_score > 0").count() == 200
     assert rows(SummaryTable(spark, f"{root}/summary").read()) == rows(monthly_summary(invoices))
 
 
+def test_a_stream_that_reads_tables_asks_for_them(run, root):
+    with pytest.raises(SystemExit, match="needs --data"):
+        run(f"stream feed --folder {root}/topic --output {root}/feed")
+
+
 def test_a_plan_takes_its_parameters_from_the_command_line(spark, run, data, root, invoices):
     run(f"run trailing_summary --data {data} --set as_of=2023-06-30 --set months=2 --result {root}")
     assert rows(spark.read.parquet(root)) == rows(trailing_summary(invoices, "2023-06-30", 2))
