@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import amount_total, total
 from ledgerlake.graph.network import at_both_ends, both_directions
 from ledgerlake.operators.parties import trades
-from ledgerlake.session import tasks_for
+from ledgerlake.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions, tasks_for
 from ledgerlake.workspace import ScratchTable, materialize
 
 FLOWS_PER_TASK = 2_000_000
@@ -63,10 +63,12 @@ def business_rank(
     decay = damping**STEPS_PER_PASS
     settled_change = tolerance * (1 - decay) / decay
 
-    with _flows(invoices, max_flows_per_shard) as stored:
+    spark, stored = invoices.sparkSession, _flows(invoices, max_flows_per_shard)
+    sized = {SHUFFLE_PARTITIONS: str(tasks_for(spark, stored["count"], FLOWS_PER_TASK))}
+    with stored, default_settings(spark, sized):
         keys = ["source", "shard"] if stored["is_sharded"] else ["source"]
-        tasks = tasks_for(invoices.sparkSession, stored["count"], FLOWS_PER_TASK)
-        flows = stored.rows.repartition(tasks, *keys).persist()
+        # The flows stay in place only if they have as many partitions as the shuffled scores.
+        flows = stored.rows.repartition(shuffle_partitions(spark), *keys).persist()
         start = flows.select(F.col("target").alias("source"), F.col("target_shards").alias("shards")).distinct()
 
         def step(scores: DataFrame, _: int) -> DataFrame:

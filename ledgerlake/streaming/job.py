@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlake.schemas import MESSAGES
-from ledgerlake.session import default_settings
+from ledgerlake.session import SHUFFLE_PARTITIONS, default_settings, is_local, shuffle_partitions
 from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.folders import escape_glob, is_mounted
 from ledgerlake.sources.keyed import KeyedTable
@@ -64,9 +64,7 @@ class StreamJob(ABC):
         """Process what is available and end, or run a batch every ``interval`` until stopped."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(messages).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
-        for_state = {} if self.spark.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS
-        for_folder = MOUNTED_FOLDER_SETTINGS if is_mounted(self.spark, self.root) else {}
-        with default_settings(self.spark, for_state | for_folder):
+        with default_settings(self.spark, self._settings()):
             return writer.start()
 
     def drain(self, messages: DataFrame) -> DataFrame:
@@ -87,6 +85,15 @@ class StreamJob(ABC):
             self.start(topic.stream(self.spark)).awaitTermination()
         return self.read()
 
+    def _settings(self) -> dict[str, str]:
+        """What the query runs with, where the session's owner has not chosen otherwise."""
+        # Each partition is a state store of its own, and their number is fixed at the first start.
+        cores = self.spark.sparkContext.defaultParallelism
+        stores = cores if is_local(self.spark) else max(cores, shuffle_partitions(self.spark))
+        for_state = {} if self.spark.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS
+        for_folder = MOUNTED_FOLDER_SETTINGS if is_mounted(self.spark, self.root) else {}
+        return {SHUFFLE_PARTITIONS: str(stores)} | for_state | for_folder
+
     def _staged(self, handle: BatchHandler) -> BatchHandler:
         """Let ``handle`` work on a micro-batch as on an ordinary table.
 

@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ledgerlake.session import is_local
 from ledgerlake.sources.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

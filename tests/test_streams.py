@@ -104,6 +104,17 @@ def test_a_redelivery_horizon_bounds_the_state_and_keeps_back_dated_invoices(spa
     assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) == 1
 
 
+def test_an_untuned_session_gets_one_state_store_per_core_and_keeps_its_settings(spark, tmp_path, root):
+    untuned = spark.newSession()
+    untuned.conf.unset("spark.sql.shuffle.partitions")
+    before = untuned.conf.getAll
+    topic = Producer(untuned, tmp_path / "topic").send(envelope("c", 1, invoice(1)))
+    query = totals.LiveSummary(untuned, root).start(topic)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert untuned.conf.getAll == before
+
+
 def test_the_consumer_prints_until_it_is_told_to_stop(spark, root, producer):
     query = consumer.InvoiceConsumer(spark, root).start(producer.send(envelope("c", 1, invoice(1))), "1 second")
     query.processAllAvailable()
