@@ -27,3 +27,11 @@ def with_document(rows: DataFrame, name: str, text: Column, members: str) -> Dat
     flawed = F.col(name).flawed
     is_json = F.col(name).ended & (flawed.isNull() | F.try_parse_json(flawed).isNotNull())
     return rows.withColumn(name, F.when(is_json, F.col(name).document))
+
+
+def strict_variant(text: Column) -> Column:
+    """The JSON value in ``text`` as a variant; null unless the text is exactly one value without repeated members."""
+    # The parser ignores whatever follows the first value. No such rest can continue both an array and an object.
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))

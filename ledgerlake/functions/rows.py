@@ -11,6 +11,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*named(fields))
+
+
 def fan_out(variants: Iterable[Mapping[str, Column]]) -> Column:
     """Generator: one output row per variant, so that one scan serves several views of a row."""
     return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))
