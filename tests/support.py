@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -75,8 +76,8 @@ def rows(result: DataFrame) -> Counter:
 
 def _query(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -117,6 +118,17 @@ def failing(table: DataFrame, where: Column) -> DataFrame:
     return table.where(F.assert_true(~where, "stopped by the test").isNull())
 
 
+def flaky(table: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each fail on their first attempt."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    return table.mapInArrow(fail_once, table.schema)
+
+
 def by_key(result: DataFrame) -> dict:
     """The rows by their first column, which must be unique: the second column, or a tuple of the others."""
     records = _tuples(result.toArrow())

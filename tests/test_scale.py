@@ -1,8 +1,6 @@
 """What lets the jobs grow: lean plans, hot keys that are spread over tasks, and tasks that may fail."""
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.export import export_month
@@ -13,7 +11,7 @@ from ledgerlake.plans import changes, reports, summary, summary_sql
 from ledgerlake.session import default_settings
 from ledgerlake.sources.monthly import SummaryTable
 from ledgerlake.sources.tables import read_table
-from tests.support import assert_matches_sql, by_key, executed_plan, rows
+from tests.support import assert_matches_sql, by_key, executed_plan, flaky, rows
 
 # With these, a few thousand rows are handled as terabytes would be.
 AS_IF_LARGE = {
@@ -32,17 +30,6 @@ def skewed(spark):
         yield spark.range(0, 40_000, numPartitions=8).withColumn("owner", owner)
 
 
-def _flaky(table: DataFrame) -> DataFrame:
-    """The same rows, from tasks that each fail on their first attempt."""
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("lost by the test")
-
-    return table.mapInArrow(fail_once, table.schema)
-
-
 def test_the_summary_is_one_narrow_filtered_scan_and_one_shuffle(spark, small_dir):
     with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(summary.trailing_summary(spark, small_dir))
@@ -76,10 +63,10 @@ def test_a_hot_group_is_spread_over_tasks_in_a_running_count(skewed, tiny_slices
 
 def test_an_export_survives_lost_tasks(spark, odd_dir, root):
     table = SummaryTable(spark, root)
-    export_month(_flaky(read_table(spark, odd_dir, "invoices")), table, "2023-11-01")
+    export_month(flaky(read_table(spark, odd_dir, "invoices")), table, "2023-11-01")
     assert_matches_sql(table.read(), odd_dir, summary_sql.MONTHLY_EXPORT)
 
 
 def test_new_ids_survive_lost_tasks(spark, tiny_slices):
-    numbered = assign_ids(_flaky(spark.range(0, 300, 3, 2)), spark.range(8).toDF("new_id"), "new_id", "id")
+    numbered = assign_ids(flaky(spark.range(0, 300, 3, 2)), spark.range(8).toDF("new_id"), "new_id", "id")
     assert rows(numbered) == {(3 * n, 8 + n): 1 for n in range(100)}
