@@ -2,7 +2,8 @@
 
 A token's prior is the posterior of its stem, and a stem's prior is the corpus as a whole. A rare or unseen form of a
 known insult therefore scores like its stem, while a harmless word that merely begins alike earns its own score.
-Terms count once per document, so that one repetitive text cannot make a word toxic.
+A word counts once per document, so that one repetitive text cannot make it toxic, and once towards its stem, so
+that one frequent insult cannot taint all words that begin like it.
 """
 
 from collections.abc import Iterator
@@ -60,16 +61,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice, term and fold: how many documents hold the term, and how many of them are toxic."""
     for batch in text_slices(batches):
         tokens, labels, folds = Tokens(batch["text"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
-        for names in (tokens.terms, tokens.stems):
-            distinct = names.dictionary_encode()
-            term_of_token = distinct.indices.to_numpy().astype(np.int64)[tokens.words.ids]
-            pairs = np.sort(term_of_token * len(batch) + tokens.text_of_token)
-            term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
-            cell = term * FOLDS + folds[text]
-            documents, toxic = np.bincount(cell), np.bincount(cell, labels[text]).astype(np.int64)
-            seen = np.flatnonzero(documents)
-            counts = {"fold": seen % FOLDS, "documents": documents[seen], "toxic": toxic[seen]}
-            yield pa.record_batch({"term": distinct.dictionary.take(seen // FOLDS), **counts})
+        distinct = tokens.terms.dictionary_encode()
+        term_of_token = distinct.indices.to_numpy().astype(np.int64)[tokens.words.ids]
+        pairs = np.sort(term_of_token * len(batch) + tokens.text_of_token)
+        term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
+        cell = term * FOLDS + folds[text]
+        documents, toxic = np.bincount(cell), np.bincount(cell, labels[text]).astype(np.int64)
+        seen = np.flatnonzero(documents)
+        counts = {"fold": seen % FOLDS, "documents": documents[seen], "toxic": toxic[seen]}
+        yield pa.record_batch({"term": distinct.dictionary.take(seen // FOLDS), **counts})
 
 
 def _without_each_fold(count: str) -> Column:
@@ -91,20 +91,23 @@ def learn_lexicon(sample: DataFrame, *, prior_strength: float, min_log_odds: flo
         overall = ((counts["toxic"] or 0) + 1) / ((counts["documents"] or 0) + 2)
 
         def posterior(prior: Column, fold: Column) -> Column:
-            """The toxic share of a term's documents, with ``prior_strength`` imaginary ones of the prior's share."""
+            """The toxic share of a term's instances, with ``prior_strength`` imaginary ones of the prior's share."""
             return (toxic[fold] + prior_strength * prior) / (documents[fold] + prior_strength)
 
         def log_odds(share: Column) -> Column:
             return F.log(share / (1 - share) * ((1 - overall) / overall))
 
-        is_stem = term.endswith(_STEM_MARK)
-        stem_shares = F.transform(F.array_repeat(F.lit(overall), FOLDS + 1), posterior)
-        stems = counts.rows.where(is_stem).select(term.alias("stem"), stem_shares.alias("stem_shares"))
-        stem = F.when(is_stem, term).otherwise(F.concat(F.substring(term, 1, STEM_LENGTH), F.lit(_STEM_MARK)))
-        terms = counts.rows.withColumn("stem", stem).join(stems, "stem")
-        shares = F.when(is_stem, F.col("stem_shares")).otherwise(F.transform("stem_shares", posterior))
-        telling = terms.where(log_odds(F.greatest(F.array_max(shares), F.array_max("stem_shares"))) > min_log_odds)
+        words = counts.rows.withColumn("stem", F.concat(F.substring(term, 1, STEM_LENGTH), F.lit(_STEM_MARK)))
+        own_shares = [F.try_divide(toxic[fold], documents[fold]) for fold in range(FOLDS + 1)]
+        stems = words.groupBy("stem").agg(
+            F.array(*map(F.count, own_shares)).alias("documents"),
+            F.array(*(F.coalesce(F.round(F.sum(share), 6), F.lit(0)) for share in own_shares)).alias("toxic"),
+        )
+        stems = stems.withColumn("prior", F.transform(F.array_repeat(F.lit(overall), FOLDS + 1), posterior))
+        words = words.join(stems.select("stem", "prior"), "stem").withColumn("shares", F.transform("prior", posterior))
+        terms = words.unionByName(stems.withColumns({"term": F.col("stem"), "shares": F.col("prior")}))
+        telling = terms.where(log_odds(F.array_max(F.concat("shares", "prior"))) > min_log_odds)
         frequent = telling.orderBy(documents[ALL_FOLDS].desc(), term).limit(max_terms)
-        listed = frequent.select(term, F.transform(shares, log_odds).alias("log_odds")).toArrow()
+        listed = frequent.select(term, F.transform("shares", log_odds).alias("log_odds")).toArrow()
     values = listed["log_odds"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
     return Lexicon(listed["term"].combine_chunks().cast(pa.string()), values)

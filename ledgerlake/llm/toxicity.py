@@ -9,7 +9,8 @@ surprise of the passages adds up to the document's evidence, which a logistic cu
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import log
+from math import log, log1p
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,43 @@ from ledgerlake.workspace import ScratchTable
 
 _SEGMENTS = "tokens long, segments array<struct<start int, end int, score double>>"
 _SHINGLE_WORDS, _SKETCHES = 5, 3
+_PENALTY = 0.01
 # Scores are whole multiples of this, so their sums are exact and do not depend on the texts before them.
 _RESOLUTION = 2.0**-12
 
 
+@dataclass(frozen=True)
+class Curve:
+    """The probability of toxicity: a logistic function of the evidence, above a ``floor`` for what shows no sign."""
+
+    slope: float
+    intercept: float
+    floor: float
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, labels: np.ndarray, least_evidence: float) -> Self:
+        """Toxic examples with less than ``least_evidence`` make the floor, so that they do not flatten the curve.
+
+        An imaginary clean text and a toxic one keep the fit defined.
+        """
+        is_quiet = evidence < least_evidence
+        is_unexplained = is_quiet & (labels == 1)
+        known = np.append(evidence[~is_unexplained], [0, 2 * least_evidence])
+        inputs, targets = np.column_stack([known, np.ones(len(known))]), np.append(labels[~is_unexplained], [0, 1])
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            log_odds = inputs @ weights
+            loss = np.logaddexp(0, log_odds).sum() - targets @ log_odds + _PENALTY * (weights @ weights) / 2
+            return loss, (sigmoid(log_odds) - targets) @ inputs + _PENALTY * weights
+
+        slope, intercept = minimize(objective, np.zeros(2), tolerance=1e-9).tolist()
+        return cls(slope, intercept, float(is_unexplained.sum() / (is_quiet.sum() + 1)))
+
+    def probability(self, evidence: Column) -> Column:
+        """The curve's value."""
+        return self.floor + (1 - self.floor) / (1 + F.exp(-self.slope * evidence - self.intercept))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon, the drift of the scan, and the calibration of segments and of documents."""
@@ -37,8 +71,7 @@ class ToxicityModel:
     drift: float
     chance: ExtremeValues
     significance: float
-    slope: float
-    intercept: float
+    curve: Curve
 
 
 def _segments(tokens: Tokens, scores: np.ndarray) -> pa.Array:
@@ -72,8 +105,11 @@ def _scan(rows: DataFrame, carried: str, lexicon: Lexicon, drift: float) -> Data
 
 
 def _evidence(chance: ExtremeValues, significance: float) -> Column:
-    """The summed surprise of the significant segments, or that of the best one if none is, on a log scale."""
-    surprises = F.transform("segments", lambda segment: chance.surprise(segment.score, F.col("tokens")))
+    """The summed surprise of the significant segments, or that of the best one if none is, on a log scale.
+
+    Segments with equal scores are nearly always the same words again, and count once.
+    """
+    surprises = F.transform(F.array_distinct("segments.score"), lambda score: chance.surprise(score, F.col("tokens")))
     significant = F.filter(surprises, lambda surprise: surprise >= -log(significance))
     return F.log1p(F.greatest(F.aggregate(significant, F.lit(0.0), lambda a, b: a + b), F.array_max(surprises)))
 
@@ -96,20 +132,6 @@ def _one_of_each_family(sample: DataFrame) -> DataFrame:
     return kept.select("draw")
 
 
-def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit. An imaginary clean text and a toxic one keep it defined."""
-    inputs = np.column_stack([np.append(evidence, [0, 3]), np.ones(len(labels) + 2)])
-    labels, penalty = np.append(labels, [0, 1]), 0.01
-
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = inputs @ weights
-        loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds + penalty * (weights @ weights) / 2
-        return loss, (sigmoid(log_odds) - labels) @ inputs + penalty * weights
-
-    slope, intercept = minimize(objective, np.zeros(2), tolerance=1e-9)
-    return float(slope), float(intercept)
-
-
 def _sorted_columns(sample: DataFrame) -> list[np.ndarray]:
     """The columns of a bounded sample, in an order that does not depend on how it was partitioned."""
     table = sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])
@@ -146,7 +168,7 @@ def train_toxicity_model(
             clean = _sorted_columns(scanned.rows.where(F.col("label") == 0).select(best.alias("best"), "tokens"))
             chance = ExtremeValues.fit(*clean)
             examples = _sorted_columns(scanned.rows.select(_evidence(chance, significance).alias("evidence"), "label"))
-    return ToxicityModel(lexicon, drift, chance, significance, *_fit_curve(*examples))
+    return ToxicityModel(lexicon, drift, chance, significance, Curve.fit(*examples, log1p(-log(significance))))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -159,10 +181,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     rows = documents.select(doc_id(), whole_text(), F.lit(ALL_FOLDS).alias("fold"))
     scanned = _scan(rows, "doc_id", model.lexicon, model.drift)
-    log_odds = model.slope * _evidence(model.chance, model.significance) + model.intercept
+    score = model.curve.probability(_evidence(model.chance, model.significance))
 
     def with_p_value(segment: Column) -> Column:
         return segment.withField("p_value", F.exp(-model.chance.surprise(segment.score, F.col("tokens"))))
 
     passages = F.filter(F.transform("segments", with_p_value), lambda passage: passage.p_value <= model.significance)
-    return scanned.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), passages.alias("passages"))
+    return scanned.select("doc_id", F.least(score, F.lit(1.0)).alias("score"), passages.alias("passages"))
