@@ -7,6 +7,7 @@ pull everyone into its community. Ties are weighted by their number of invoices,
 amount would outweigh everything else.
 """
 
+from contextlib import ExitStack
 from math import inf
 
 from pyspark.sql import DataFrame
@@ -38,9 +39,10 @@ def _best_merges(graph: DataFrame, volumes: ScratchTable, seed: int) -> DataFram
     rank = F.struct(gain, F.xxhash64(F.lit(seed), F.least(*ENDS), F.greatest(*ENDS)))
     best = F.max_by(target, F.when((source != target) & (gain > 0), rank))
     offers = at_both_ends(graph, volumes.rows.select("node", "volume"))
-    choices = materialize(offers.groupBy(source).agg(F.coalesce(best, source)).toDF("node", "partner"), "choices")
-    chained = join_on_id(choices, choices.toDF("partner", "next"), "partner", "inner")
-    return materialize(chained.select("node", F.least("partner", "next").alias("label")), "merges")
+    partners = offers.groupBy(source).agg(F.coalesce(best, source)).toDF("node", "partner")
+    with ScratchTable(partners, "choices") as choices:
+        chained = join_on_id(choices.rows, choices.rows.toDF("partner", "next"), "partner", "inner")
+        return materialize(chained.select("node", F.least("partner", "next").alias("label")), "merges")
 
 
 def find_communities(nodes: DataFrame, graph: DataFrame, seed: int = 0, min_gain: float = 0.01) -> DataFrame:
@@ -50,13 +52,16 @@ def find_communities(nodes: DataFrame, graph: DataFrame, seed: int = 0, min_gain
     lowered it, because too many communities joined the same one at once, the level is undone.
     """
     merges, modularity = [], -inf
-    while (volumes := _volumes(graph))["whole"]:
-        gain, modularity = volumes["modularity"] - modularity, volumes["modularity"]
-        if gain <= min_gain:
-            return follow_merges(nodes, merges if gain > 0 else merges[:-1])
-        merges.append(_best_merges(graph, volumes, seed))
-        merged = at_both_ends(graph, merges[-1]).groupBy("source_label", "target_label").agg(F.sum("weight"))
-        graph = materialize(merged.toDF(*ENDS, "weight"), "ties")
+    with ExitStack() as level:
+        while (volumes := level.enter_context(_volumes(graph)))["whole"]:
+            gain, modularity = volumes["modularity"] - modularity, volumes["modularity"]
+            if gain <= min_gain:
+                return follow_merges(nodes, merges if gain > 0 else merges[:-1])
+            merges.append(_best_merges(graph, volumes, seed))
+            merged = at_both_ends(graph, merges[-1]).groupBy("source_label", "target_label").agg(F.sum("weight"))
+            coarser = ScratchTable(merged.toDF(*ENDS, "weight"), "ties")
+            level.close()
+            graph = level.enter_context(coarser).rows
     return follow_merges(nodes, merges)
 
 

@@ -19,35 +19,48 @@ def _leading_away(edges: DataFrame, reached: DataFrame) -> DataFrame:
     return join_on_id(edges, reached.select(F.col("node").alias("target")), "target", "left_anti")
 
 
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best")).select("node", "best.*")
+
+
 def _step(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    offer = F.struct((F.col("source_hops") + F.col("length")).alias("hops"), F.col("source_origin").alias("origin"))
-    offers = at_end(edges, "source", reached).groupBy(F.col("target").alias("node"))
-    return offers.agg(F.min(offer).alias("best")).select("node", "best.*")
+    offers = at_end(edges, "source", reached).select("target", F.col("source_hops") + F.col("length"), "source_origin")
+    return _nearest(offers.toDF("node", "hops", "origin"))
+
+
+def _unexplored(edges: DataFrame, reached: DataFrame) -> ScratchTable:
+    return ScratchTable(_leading_away(edges, reached), "edges", nodes=F.count_if(F.col("length") == 0))
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from all ``origins`` at once: ``hops`` and lowest ``origin`` per reached node.
 
-    After each pass only the edges into unreached nodes are kept. Those soon are few, so later passes
-    take several steps in one job.
+    A pass takes several steps from the frontier. The edges are written anew, without those into reached nodes, only
+    once half of their nodes have been reached; so that happens logarithmically often however deep the search goes.
     """
-    reached = [materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "origins")]
+    frontier = materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "origins")
     # An edge of length zero from a node to itself carries its result through the steps of a pass.
     with_loops = fan_out(
         {"source": F.col(start), "target": F.col("target"), "length": F.lit(length)}
         for start, length in (("source", 1), ("target", 0))
     )
-    unexplored = ScratchTable(_leading_away(edges, reached[0]).select(with_loops).distinct(), "edges")
-    depth, steps = 0, 1
+    unexplored = _unexplored(edges.select(with_loops).distinct(), frontier)
+    reached, depth, steps = [frontier], 0, 1
     while True:
         with unexplored as open_edges:
-            frontier = reached[-1].where(F.col("hops") == depth)
-            found = ScratchTable(reduce(_step, [open_edges.rows] * steps, frontier), "reached", depth=F.max("hops"))
+            found = None
+            while not found or 2 * found["nodes"] < open_edges["nodes"]:
+                further = reduce(_step, [open_edges.rows] * steps, frontier)
+                earlier, rows = found, _nearest(further.unionByName(found.rows)) if found else further
+                found = ScratchTable(rows, "reached", depth=F.max("hops"), nodes=F.count("*"))
+                if earlier:
+                    earlier.discard()
+                depth, steps = depth + steps, min(2 * steps, MAX_STEPS_PER_PASS)
+                if found["depth"] != depth:
+                    return reduce(DataFrame.unionByName, reached, found.rows)
+                frontier = found.rows.where(F.col("hops") == depth)
             reached.append(found.rows)
-            depth, steps = depth + steps, min(2 * steps, MAX_STEPS_PER_PASS)
-            if found["depth"] != depth:
-                return reduce(DataFrame.unionByName, reached)
-            unexplored = ScratchTable(_leading_away(open_edges.rows, found.rows), "edges")
+            unexplored = _unexplored(open_edges.rows, found.rows)
 
 
 def fraud_distance(invoices: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,112 +1,102 @@
 """Rings of any length in which one amount is billed round and back: strongly connected components.
 
-Every month and amount is a graph of its own. Nearly all are small, and one shuffle spreads those over
-tasks. A graph with more edges than a task should hold is trimmed and divided with joins: every node
-learns the lowest hash among the nodes that reach it and among those that it reaches. Nodes for which the
-two are equal form rings. Any other ring lies among nodes that agree on both, so the rest falls into
-smaller parts.
+Every month and amount is a graph of its own, and all are searched together with joins. Nodes that only send or only
+receive are trimmed. Then every node learns the lowest hash among the nodes that reach it and among those that it
+reaches. Nodes for which the two are equal form rings. Any other ring lies among nodes that agree on both, so the rest
+falls into smaller parts, which are searched in the same way.
+
+Hashes travel along the edges and along one shortcut per node whose length doubles with every step. A chain or plain
+ring of n businesses therefore takes about log2(n) steps.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_of
-from ledgerlake.graph import small_rings
+from ledgerlake.functions.rows import fan_out
 from ledgerlake.graph.network import ENDS, at_both_ends, at_end, billing_edges, both_directions
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import trades
-from ledgerlake.schemas import COUNT, ID, MONTH, schema
-from ledgerlake.session import tasks_for
+from ledgerlake.schemas import MONTH
 from ledgerlake.workspace import ScratchTable, materialize
 
-MAX_EDGES_PER_TASK = 200_000
-# Hashing spreads many small bundles over the tasks more evenly than a few large ones.
-BUNDLES_PER_TASK = 8
-STEPS_PER_PASS = 4
-
-# Ship the task's code with the task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(small_rings)
-
-
-def _trimmed(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Without the edges of nodes that only send or only receive, which no ring can hold."""
-    passed_through = F.bool_or("is_reversed") & ~F.bool_and("is_reversed")
-    nodes = both_directions(edges).groupBy(*graph, F.col("source").alias("node")).agg(passed_through.alias("kept"))
-    return at_both_ends(edges, nodes.where("kept").drop("kept"), graph)
 
+def _counted(edges: DataFrame) -> ScratchTable:
+    return ScratchTable(edges, "edges", count=F.count("*"))
 
-def _lowest_hashes(edges: DataFrame, graph: Sequence[str], seed: int) -> DataFrame:
-    """Per node, the lowest hash ``upstream`` and ``downstream`` of it, its own included."""
-    within = [*graph, "is_reversed"]
-    links = both_directions(edges.drop("part"))
-    nodes = links.select(*within, F.explode(F.array("source", "target")).alias("node")).distinct()
-    loops = nodes.withColumns({"source": F.col("node"), "target": F.col("node")}).drop("node")
-
-    def spread(lowest: DataFrame, routes: DataFrame) -> DataFrame:
-        own = F.min(F.when(F.col("source") == F.col("target"), F.col("source_hash")))
-        offers = at_end(routes, "source", lowest.drop("fell"), within).groupBy(*within, F.col("target").alias("node"))
-        return offers.agg(F.min("source_hash").alias("hash"), (F.min("source_hash") < own).alias("fell"))
-
-    with ScratchTable(links.unionByName(loops), "routes") as routes:
-        state = ScratchTable(nodes.withColumn("hash", F.xxhash64(F.lit(seed), "node")), "hashes", moving=F.count("*"))
-        while state["moving"]:
-            with state as earlier:
-                further = reduce(spread, [routes.rows] * STEPS_PER_PASS, earlier.rows)
-                state = ScratchTable(further, "hashes", moving=F.count_if("fell"))
-    return state.rows.groupBy(*graph, "node").agg(
-        F.min_by("hash", "is_reversed").alias("upstream"), F.max_by("hash", "is_reversed").alias("downstream")
-    )
 
+def _trimmed(edges: DataFrame, graph: Sequence[str]) -> ScratchTable:
+    """Without the edges of nodes that only send or only receive; repeated for as long as that halves them."""
 
-def _divide(edges: DataFrame, graph: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
-    """Some rings of large graphs, and the edges that may hold the others, in new parts."""
-    hashes = materialize(_lowest_hashes(edges, graph, seed), "hashes")
-    in_ring = F.col("upstream") == F.col("downstream")
-    members = hashes.where(in_ring)
-    rings = members.groupBy("upstream", *graph).agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"))
-    found = join_on_id(members, rings.where(F.col("ring_size") > 1), ["upstream", *graph], "inner")
+    def trim(rows: DataFrame) -> ScratchTable:
+        nodes = both_directions(rows).groupBy(*graph, F.col("source").alias("node"))
+        passed_through = nodes.agg((F.bool_or("is_reversed") & ~F.bool_and("is_reversed")).alias("kept"))
+        with ScratchTable(passed_through.where("kept").drop("kept"), "nodes") as kept:
+            return _counted(at_both_ends(rows, kept.rows, graph).distinct())
 
-    parts = hashes.where(~in_ring).select(*graph, "node", F.xxhash64(*graph, "upstream", "downstream").alias("part"))
-    inside_parts = at_both_ends(edges, parts, graph).where(F.col("source_part") == F.col("target_part"))
-    rest = inside_parts.withColumn("part", F.col("source_part")).select(*edges.columns)
-    return found.drop("upstream", "downstream"), rest
+    table = trim(edges)
+    while table["count"]:
+        with table as larger:
+            table = trim(larger.rows)
+        if 2 * table["count"] > larger["count"]:
+            break
+    return table
 
 
-def _search_in_tasks(edges: DataFrame, graph: Sequence[str], bundles: int) -> DataFrame:
-    """The rings of small parts, many of which share one of ``bundles`` calls into Python."""
-    result = schema(edges.select(*graph).schema, bundle=ID, node=ID, ring_id=ID, ring_size=COUNT)
-    hashes = [F.xxhash64("part", end).alias(f"{end}_hash") for end in ENDS]
-    bundled = edges.select(*graph, F.pmod("part", F.lit(bundles)).alias("bundle"), *ENDS, *hashes)
-    return bundled.groupBy("bundle").applyInArrow(small_rings.ring_members, result).drop("bundle")
+def _spread(state: DataFrame, links: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One step: a node takes the lowest hash of itself, its senders and its ``shortcut``, and the latter's shortcut."""
+    node, shortcut = F.col("node"), F.col("shortcut")
+    ways = [{"source": source, "target": node, "way": F.lit(way)} for way, source in (("own", node), ("far", shortcut))]
+    routes = state.select(*within, fan_out(ways)).unionByName(links, allowMissingColumns=True)
+    offers = at_end(routes, "source", state.drop("fell"), within).groupBy(*within, F.col("target").alias("node"))
+    lowest, way = F.min("source_hash"), F.col("way")
+    return offers.agg(
+        lowest.alias("hash"),
+        F.min(F.when(way == "far", F.col("source_shortcut"))).alias("shortcut"),
+        (lowest < F.min(F.when(way == "own", F.col("source_hash")))).alias("fell"),
+    )
 
 
-def find_rings(edges: DataFrame, graph: Sequence[str], max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def _lowest_hashes(edges: DataFrame, graph: Sequence[str], seed: int) -> ScratchTable:
+    """Per node, the lowest hash ``upstream`` and ``downstream`` of it, its own included."""
+    within, links = [*graph, "is_reversed"], both_directions(edges)
+    source, target = map(F.col, ENDS)
+    senders = links.select(*within, fan_out([{"node": target, "by": source}, {"node": source, "by": F.lit(None)}]))
+    any_sender = F.min_by("by", F.when(F.col("by").isNotNull(), F.xxhash64(F.lit(seed), "node", "by")))
+    nodes = senders.groupBy(*within, "node").agg(F.coalesce(any_sender, "node").alias("shortcut"))
+    state = ScratchTable(nodes.withColumn("hash", F.xxhash64(F.lit(seed), "node")), "hashes", moving=F.count("*"))
+    while state["moving"]:
+        with state as earlier:
+            state = ScratchTable(_spread(earlier.rows, links, within), "hashes", moving=F.count_if("fell"))
+    with state:
+        ends = F.min_by("hash", "is_reversed").alias("upstream"), F.max_by("hash", "is_reversed").alias("downstream")
+        return ScratchTable(state.rows.groupBy(*graph, "node").agg(*ends), "hashes")
+
+
+def find_rings(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """``node``, ``ring_id`` and ``ring_size`` of all ring members in the graphs keyed by ``graph``."""
-    pending = edges.select(*graph, *ENDS, F.xxhash64(*graph).alias("part"))
-    found = []
-    for attempt in count():
-        all_parts = Observation()
-        sizes = pending.groupBy("part").count().observe(all_parts, F.sum("count").alias("edges"))
-        large = ScratchTable(sizes.where(F.col("count") > max_edges_per_task), "large-parts", parts=F.count("*"))
-        bundles = BUNDLES_PER_TASK * tasks_for(edges.sparkSession, all_parts.get["edges"] or 0, max_edges_per_task)
-        if not large["parts"]:
-            return reduce(DataFrame.unionByName, found, _search_in_tasks(pending, graph, bundles))
-        found.append(_search_in_tasks(join_on_id(pending, large.rows, "part", "left_anti"), graph, bundles))
-        rest = join_on_id(pending, large.rows, "part", "left_semi")
-        # Trimming alone brings most graphs down to size, so the first attempt does no more than that.
-        if attempt:
-            rings, rest = _divide(rest, graph, attempt)
-            found.append(rings)
-        with ScratchTable(rest.distinct(), "edges") as untrimmed:
-            pending = materialize(_trimmed(untrimmed.rows, graph), "trimmed-edges")
-
-
-def trading_rings(invoices: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+    in_ring, found = F.col("upstream") == F.col("downstream"), []
+    pending = _trimmed(edges.select(*graph, *ENDS), graph)
+    for seed in count():
+        with pending as searched, _lowest_hashes(searched.rows, graph, seed) as hashes:
+            members = hashes.rows.where(in_ring)
+            sizes = F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
+            rings = members.groupBy("upstream", *graph).agg(*sizes).where(F.col("ring_size") > 1)
+            found.append(materialize(join_on_id(members, rings, ["upstream", *graph], "inner"), "rings"))
+
+            parts = hashes.rows.where(~in_ring).select(*graph, "node", F.struct("upstream", "downstream").alias("part"))
+            inside = at_both_ends(searched.rows, parts, graph).where(F.col("source_part") == F.col("target_part"))
+            with _counted(inside.select(*graph, *ENDS)) as rest:
+                if not rest["count"]:
+                    return reduce(DataFrame.unionByName, found).drop("upstream", "downstream")
+                pending = _trimmed(rest.rows, graph)
+
+
+def trading_rings(invoices: DataFrame) -> DataFrame:
     """Per month and exact amount, the businesses that all reach one another along such invoices."""
     edges = billing_edges(trades(invoices)).withColumn(MONTH, month_of("issue_date"))
-    return find_rings(edges, [MONTH, "amount_usd"], max_edges_per_task).withColumnRenamed("node", "business_id")
+    return find_rings(edges, [MONTH, "amount_usd"]).withColumnRenamed("node", "business_id")

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from ledgerlake.graph.components import trading_groups
 from ledgerlake.graph.distance import fraud_distance
 from ledgerlake.graph.importance import business_rank
 from ledgerlake.graph.ownership import ultimate_owners
-from ledgerlake.graph.rings import trading_rings
+from ledgerlake.graph.rings import _spread, trading_rings
 from ledgerlake.sources.tables import read_table
 from tests.support import at, by_key, frame, invoice, rows, sql_rows
 
@@ -48,8 +49,7 @@ def test_distance_has_no_limit_and_ties_go_to_the_lower_id(spark):
     assert by_key(fraud_distance(_invoices(spark, edges), reviews)) == expected
 
 
-@pytest.mark.parametrize("max_edges_per_task", [1000, 12])
-def test_rings_are_the_same_in_one_task_and_divided_by_joins(spark, max_edges_per_task):
+def test_rings_are_the_businesses_that_all_reach_one_another(spark):
     bridged = [(30, 31), (31, 32), (32, 30), (32, 33), (33, 34), (34, 35), (35, 34), (35, 34)]
     graphs = {10: _random_edges(1, 16, 26) + bridged, 20: [(30, 31), (31, 30), (31, 1)]}
     expected = Counter()
@@ -58,7 +58,15 @@ def test_rings_are_the_same_in_one_task_and_divided_by_joins(spark, max_edges_pe
         rings = {node: {other for other in reach[node] if node in reach[other]} for node in reach}
         expected.update((amount, node, min(ring), len(ring)) for node, ring in rings.items() if len(ring) > 1)
     invoices = _invoices(spark, [(*edge, amount) for amount, edges in graphs.items() for edge in edges])
-    assert rows(trading_rings(invoices, max_edges_per_task).drop("issue_date_yearmonth")) == expected
+    assert rows(trading_rings(invoices).drop("issue_date_yearmonth")) == expected
+
+
+def test_a_long_ring_takes_logarithmically_many_steps(spark):
+    members = Random(0).sample(range(10_000), 3000)
+    with patch("ledgerlake.graph.rings._spread", wraps=_spread) as step:
+        found = trading_rings(_invoices(spark, pairwise([*members, members[0]])))
+    assert by_key(found.select("business_id", "ring_id", "ring_size")) == dict.fromkeys(members, (min(members), 3000))
+    assert step.call_count <= len(members).bit_length() + 2
 
 
 def test_owners_match_a_walk_along_the_parents(spark):
