@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.running import count_all, count_before, running
+from ledgerlake.operators.running import running, sum_all, sum_before
 
 
 def exact_percentiles(
@@ -14,13 +14,16 @@ def exact_percentiles(
     order: Sequence[str],
     percentiles: Mapping[str, int],
     *aggregates: Column,
+    weight: Column | None = None,
 ) -> DataFrame:
     """One row per group with the named percentiles of ``order[0]``, and any further ``aggregates``.
 
     The rest of ``order`` tells equal values apart. Percentile p of n values is the one at position
     n * p / 100, rounded up. Spark's own ``percentile`` would hold a group's values in one buffer.
+    With ``weight``, a row stands for that many equal values.
     """
-    ranked = running(rows, keys, order, {"_before": count_before(), "_size": count_all()})
+    weight = F.lit(1) if weight is None else weight
+    ranked = running(rows, keys, order, {"_before": sum_before(weight), "_size": sum_all(weight)})
     values = [
         F.max(F.when(F.col("_before") * 100 < F.col("_size") * percent, F.col(order[0]))).alias(name)
         for name, percent in percentiles.items()

@@ -14,7 +14,7 @@ from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.quantiles import exact_percentiles
 from ledgerlake.operators.running import count_before, max_before, running, sum_before
 from ledgerlake.schemas import MONTH, TOTAL
-from ledgerlake.workspace import materialize
+from ledgerlake.workspace import ScratchTable, materialize
 
 # Takes invoices with their issuer's ``history_count`` and ``history_total``; gives the score column.
 RiskModel = Callable[[DataFrame], Column]
@@ -150,16 +150,19 @@ def amount_outliers(invoices: DataFrame, deviations: int = 10, min_invoices: int
     Medians are used because one extreme amount would drag a mean along and hide itself.
     """
     amounts = _with_issuer(invoices).select("invoice_id", "issuer_id", "amount_usd")
-    medians = exact_percentiles(
-        amounts, ["issuer_id"], ["amount_usd", "invoice_id"], {"median_amount": 50}, F.count("*").alias("size")
-    )
-    established = medians.where(F.col("size") >= min_invoices).drop("size")
-    centred = materialize(join_on_id(amounts, established, "issuer_id", "inner"), "centred").withColumn(
-        "deviation", F.abs(F.col("amount_usd") - F.col("median_amount"))
-    )
-    spreads = exact_percentiles(centred, ["issuer_id"], ["deviation", "invoice_id"], {"median_deviation": 50})
-    measured = join_on_id(centred, spreads.where(F.col("median_deviation") > 0), "issuer_id", "inner")
-    return measured.where(F.col("deviation") > F.col("median_deviation") * deviations).drop("deviation")
+    deviation, count = F.abs(F.col("amount_usd") - F.col("median_amount")), F.col("count")
+
+    def median(rows: DataFrame, order: list[str], name: str, *aggregates: Column) -> DataFrame:
+        return exact_percentiles(rows, ["issuer_id"], order, {name: 50}, *aggregates, weight=count)
+
+    with ScratchTable(amounts.groupBy("issuer_id", "amount_usd").count(), "amount-counts") as counts:
+        medians = median(counts.rows, ["amount_usd"], "median_amount", F.sum(count).alias("size"))
+        with ScratchTable(medians.where(F.col("size") >= min_invoices).drop("size"), "medians") as established:
+            centred = join_on_id(counts.rows, established.rows, "issuer_id", "inner").withColumn("deviation", deviation)
+            centre = F.max("median_amount").alias("median_amount")
+            spreads = materialize(median(centred, ["deviation", "amount_usd"], "median_deviation", centre), "spreads")
+    measured = join_on_id(amounts, spreads.where(F.col("median_deviation") > 0), "issuer_id", "inner")
+    return measured.where(deviation > F.col("median_deviation") * deviations)
 
 
 def review_queue(findings: Mapping[str, DataFrame], reviews: DataFrame) -> DataFrame:

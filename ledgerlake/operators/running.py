@@ -8,25 +8,28 @@ table. ``running`` gives the same answers without that:
 3. Each slice is reduced to one row, the window runs over those rows, and every slice gets back
    what the rest of its group contributes.
 
-The sample decides only how the work is divided; any cuts give the same result. The rows are
-shuffled once but read up to four times, so materialize an input that is costly to compute.
+The sample decides only how the work is divided; any cuts give the same result. The input is read
+twice, for the sample and for the one shuffle that the other two steps share.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerlake.functions.rows import fan_out
 from ledgerlake.session import shuffle_partitions
+from ledgerlake.workspace import ScratchTable
 
 MIN_SLICE_ROWS_SETTING = "spark.ledgerlake.minSliceRows"
 MIN_SLICE_ROWS = 10_000
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 16
+# Enough to cut the rows of one task into 64 slices.
+SAMPLES_PER_TASK = 1024
 
 _AFTER_CUT, _BEFORE_FIRST_CUT, _ON_CUT = _SLICE_KINDS = range(3)
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -64,9 +67,14 @@ def count_before(where: Column | None = None) -> Fold:
     return sum_before(F.lit(1) if where is None else where.cast("int"))
 
 
+def sum_all(value: Column) -> Fold:
+    """The sum over the whole group."""
+    return Fold(F.sum, _add, value, Span.ALL)
+
+
 def count_all() -> Fold:
     """The number of rows in the group."""
-    return Fold(F.sum, _add, F.lit(1), Span.ALL)
+    return sum_all(F.lit(1))
 
 
 def min_before(value: Column) -> Fold:
@@ -110,12 +118,23 @@ def running(
     if ties:
         # Rows equal to a cut cannot see each other, so any number of them can be spread out.
         spread = F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_CUTS))
-        partition.append(F.when(F.col("_slice") % len(_SLICE_KINDS) == _ON_CUT, spread))
+        sliced = sliced.withColumn("_spread", F.when(F.col("_slice") % len(_SLICE_KINDS) == _ON_CUT, spread))
+        partition.append("_spread")
+    sliced = _shuffled_once(sliced, partition)
     folded = _fold_within(sliced, partition, order, folds, ties)
     # There are at most three slices per cut, which bounds the broadcast.
     carried = folded.join(F.broadcast(_carries(sliced, keys, folds)), "_slice", "left")
     carries = {name: F.col("_carry")[name] for name in folds}
-    return _finish(carried, folds, carries).drop("_slice", "_carry")
+    return _finish(carried, folds, carries).drop("_slice", "_spread", "_carry")
+
+
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` partitioned by ``keys``, in a way that lets all their readers share the shuffle.
+
+    Spark reuses a shuffle only if each reader's own filters and pruning leave it the same. This condition always
+    holds, but it is not deterministic and names every column, so neither gets past it.
+    """
+    return rows.repartition(*keys).where((F.spark_partition_id() >= 0) | F.to_json(F.struct("*")).isNull())
 
 
 def _window(keys: Sequence[str | Column], order: Sequence[str], span: Span, ties: bool) -> WindowSpec:
@@ -145,17 +164,25 @@ def _fold_within(
 
 def _cut_points(points: DataFrame) -> tuple[Column, int] | None:
     """A sorted constant array of cuts and its length, or None if every group fits one task."""
-    spark = points.sparkSession
-    row_count = points.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        row_count // min(2 * shuffle_partitions(spark), MAX_CUTS),
-    )
-    if row_count <= slice_rows:
-        return None
-
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = points.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list("point")).alias("all"))
+    # The row count is not known yet, so each task keeps its nth row with a chance that falls like 1 / n. Once the
+    # rate is known, the rows with a low enough draw are a uniform sample.
+    seen, nth = Observation(), F.monotonically_increasing_id() % 2**33
+    drawn = points.observe(seen, F.count("*").alias("rows")).withColumn("draw", F.rand(0))
+    with ScratchTable(drawn.where(F.col("draw") * nth < SAMPLES_PER_TASK), "sample") as candidates:
+        spark, row_count = points.sparkSession, seen.get["rows"]
+        slice_rows = max(
+            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
+            row_count // min(2 * shuffle_partitions(spark), MAX_CUTS),
+        )
+        if row_count <= slice_rows:
+            return None
+        stride = min(SAMPLES_PER_SLICE, slice_rows)
+        return _every_nth_point(candidates.rows.where(F.col("draw") < stride / slice_rows), stride)
+
+
+def _every_nth_point(points: DataFrame, stride: int) -> tuple[Column, int] | None:
+    """Of a bounded sample, the points that follow ``stride`` others of their group."""
+    sample = points.agg(F.sort_array(F.collect_list("point")).alias("all"))
 
     def ends_a_full_slice(point: Column, index: Column) -> Column:
         return (index % stride == 0) & (F.get("all", index - stride).group == point.group)
