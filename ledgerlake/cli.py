@@ -13,18 +13,20 @@ from ledgerlake.catalog import PLANS
 from ledgerlake.functions.dates import parse_date
 from ledgerlake.jobs import database as database_jobs
 from ledgerlake.jobs.export import correct_summary, export_months, refresh_day
+from ledgerlake.jobs.messages import publish_invoices
 from ledgerlake.operators import mock_data
-from ledgerlake.operators.messages import OPS, SNAPSHOT, encode_changes
+from ledgerlake.operators.messages import OPS, SNAPSHOT
 from ledgerlake.operators.periods import dated_before
-from ledgerlake.schemas import INVOICE_TOPIC
+from ledgerlake.schemas import INVOICE_TOPIC, MONTHLY_INVOICES
 from ledgerlake.session import build_session, object_store_settings
+from ledgerlake.sources import compaction
 from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.database import DEFAULT_BATCH_SIZE, DEFAULT_CONNECTIONS, POSTGRES_DRIVER, Database
 from ledgerlake.sources.invoice_store import InvoiceStore
 from ledgerlake.sources.monthly import GroupedSummaryTable, MonthlyTable, SummaryTable
 from ledgerlake.sources.tables import create_table, read_table, read_tables, stream_table
 from ledgerlake.sources.topics import FolderTopic, KafkaTopic
-from ledgerlake.streaming import alerts, consumer, feeds, outbox, replica, sessions, totals
+from ledgerlake.streaming import alerts, consumer, feeds, outbox, published, replica, sessions, totals
 from ledgerlake.streaming.job import StreamJob, run_until_stopped
 from ledgerlake.workspace import scratch_path
 
@@ -78,6 +80,7 @@ STREAM_JOBS: dict[str, Callable[[SparkSession, Arguments], StreamJob]] = {
     "replica": lambda spark, args: replica.ReplicaMerge(args.output, _invoices(spark, args)),
     "summary": lambda spark, args: totals.LiveSummary(spark, args.output),
     "corrected-summary": lambda spark, args: totals.CorrectedSummary(args.output, _invoices(spark, args)),
+    "tables": lambda spark, args: published.LiveTables(args.output, _invoices(spark, args)),
     "hourly": lambda spark, args: totals.HourlyFigures(spark, args.output),
     "feed": lambda spark, args: feeds.invoice_feed(args.output, _customers(spark, args)),
     "risk": lambda spark, args: feeds.risk_scoring(args.output, _history(spark, args)),
@@ -127,7 +130,7 @@ def sql(spark: SparkSession, args: Arguments) -> None:
 
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Copy the database's invoices into the data folder, partitioned by month."""
-    table = MonthlyTable(spark, f"{args.data}/invoices.parquet", database_jobs.MONTHLY_INVOICES)
+    table = MonthlyTable(spark, f"{args.data}/invoices.parquet", MONTHLY_INVOICES)
     database_jobs.extract_invoices(_database(args), table, slices=args.connections)
 
 
@@ -158,13 +161,21 @@ def index(spark: SparkSession, args: Arguments) -> None:
 
 
 def lookup(spark: SparkSession, args: Arguments) -> None:
-    """Fetch invoices by id from a store that the index command made."""
-    _deliver(InvoiceStore(spark, args.store).find(args.ids), args)
+    """Fetch invoices by id from a store that the index command made, or from a replica that a stream keeps."""
+    if args.replica:
+        _deliver(replica.find_current(spark, args.replica, args.ids), args)
+    else:
+        _deliver(InvoiceStore(spark, args.store).find(args.ids), args)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a table that a stream appends to. Stop the stream first."""
+    compaction.compact(spark, args.table, args.target_bytes)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish every invoice as a change message."""
-    _topic(args).publish(encode_changes(_invoices(spark, args), args.topic, args.op))
+    publish_invoices(_invoices(spark, args), _topic(args), args.topic, args.op, args.lsn)
 
 
 def consume(spark: SparkSession, args: Arguments) -> None:
@@ -287,12 +298,19 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--buckets", type=int, help="chosen from the size of the table by default")
 
     sub = command(lookup, _result_options)
-    sub.add_argument("--store", required=True)
+    place = sub.add_mutually_exclusive_group(required=True)
+    place.add_argument("--store")
+    place.add_argument("--replica", help="the --output of the replica stream")
     sub.add_argument("ids", type=int, nargs="+")
 
+    sub = command(compact)
+    sub.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
+    sub.add_argument("table")
+
     sub = command(publish, _data_options, _topic_options)
     sub.add_argument("--topic")
     sub.add_argument("--op", choices=OPS, default=SNAPSHOT)
+    sub.add_argument("--lsn", type=int, help="log position; by default 0 for a snapshot, else the topic's next")
 
     sub = command(consume, _topic_options, _interval_option)
     sub.add_argument("--topic")

@@ -1,5 +1,7 @@
 """Strict JSON parsing against a fixed schema."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+# A member name that no text can know, and therefore cannot forge.
+_MARK = f"m{token_hex(6)}"
 
 
 def with_document(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
@@ -16,17 +20,17 @@ def with_document(rows: DataFrame, name: str, text: Column, members: str) -> Dat
     The column is null unless the whole text is JSON. A member of another type is null on its own,
     and members that are not declared are skipped. Works on streams too.
     """
-    # from_json ignores whatever follows the first value, so the text is put before an end mark
-    # that only a parser which got through all of it will reach.
-    marked = F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
-    parsed = F.from_json(marked, f"document struct<{members}>, ended boolean, flawed string", _OPTIONS)
+    # from_json ignores whatever follows the first value. So the text becomes the first item of an array whose
+    # second is a mark: the parser finds it there only if the text is exactly one value.
+    marked = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    parsed = F.from_json(marked, f"{_MARK} array<struct<{members}, {_MARK} boolean>>, flawed string", _OPTIONS)
     # Filters are not pushed through a generator. Through a projection they would be, and each
     # would parse the text again.
     rows = rows.withColumn(name, F.explode(F.array(parsed)))
     # A flaw is either a member of the wrong type or broken syntax; a second parse tells which.
-    flawed = F.col(name).flawed
-    is_json = F.col(name).ended & (flawed.isNull() | F.try_parse_json(flawed).isNotNull())
-    return rows.withColumn(name, F.when(is_json, F.col(name).document))
+    items, flawed = F.col(name)[_MARK], F.col(name).flawed
+    is_json = F.get(items, 1)[_MARK] & (flawed.isNull() | F.try_parse_json(flawed).isNotNull())
+    return rows.withColumn(name, F.when(is_json, F.get(items, 0).dropFields(_MARK)))
 
 
 def strict_variant(text: Column) -> Column:

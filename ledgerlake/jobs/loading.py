@@ -71,6 +71,7 @@ def load_batches(
     raw: DataFrame,
     customers: DataFrame,
     table: BatchTable,
+    quarantine: BatchTable,
     load_time: str | datetime,
     *,
     stop_at_failure: bool = False,
@@ -79,8 +80,15 @@ def load_batches(
 
     All batches are judged in one pass. With ``stop_at_failure``, those after the first failed one are
     left out as well. Returns one row per batch that says what became of it.
+
+    A stored batch is closed. Rows that are submitted for it later go to ``quarantine`` and do not count.
     """
-    checked = _checked_invoices(raw.where(is_missing(F.col("invoice_id"))), customers, load_time)
+    taken = raw.where(is_missing(F.col("invoice_id")))
+    if table.batches():
+        closed = table.read().select("batch_id").distinct()
+        late = join_on_id(_unseen(taken, table, quarantine), closed, "batch_id", "left_semi")
+        quarantine.commit(late.withColumn("reasons", F.lit("batch_closed")))
+    checked = _checked_invoices(_unseen(taken, quarantine), customers, load_time)
     is_bad, is_clean = F.col("reasons").isNotNull(), F.col("bad_rows") == 0
     per_batch = checked.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
@@ -90,11 +98,12 @@ def load_batches(
     batches = ScratchTable(per_batch, "batches", first_failed=F.min(F.when(~is_clean, F.col("batch_id"))))
     stops = stop_at_failure and batches["first_failed"] is not None
     is_reached = F.col("batch_id") < batches["first_failed"] if stops else F.lit(True)
-    decided = batches.rows.withColumn("is_committed", is_clean & is_reached)
+    accepted = batches.rows.where(is_clean & is_reached)
 
-    table.commit(_unseen(join_on_id(checked, decided.where("is_committed"), "batch_id", "left_semi"), table))
+    table.commit(_unseen(join_on_id(checked, accepted, "batch_id", "left_semi"), table))
     stored = table.read().groupBy("batch_id").agg(amount_total().alias("stored_amount"))
-    return decided.join(stored, "batch_id", "left").withColumn("stored_amount", or_zero("stored_amount"))
+    outcome = F.col("stored_amount").isNotNull().alias("is_committed"), or_zero("stored_amount").alias("stored_amount")
+    return batches.rows.join(stored, "batch_id", "left").select(*batches.rows.columns, *outcome)
 
 
 def merge_corrections(

@@ -2,7 +2,7 @@
 
 Two predictors that a single extreme invoice cannot move are blended: the median of the last months'
 totals, and the recent number of invoices per month times the issuer's typical amount. The blend is
-the one with the least absolute error on the months before the forecast.
+the one with the least absolute error on all months before the forecast.
 """
 
 from datetime import date
@@ -17,7 +17,6 @@ from ledgerlake.models.amounts import log_mean, log_sums
 from ledgerlake.operators.periods import dated_before
 from ledgerlake.workspace import materialize
 
-TRAINING_MONTHS = 4
 MEDIAN_MONTHS = 5
 # The weight of a month in the rate of invoices, relative to the month after it.
 RATE_DECAY = 0.75
@@ -26,7 +25,7 @@ BLENDS = tuple(product((0.0, 0.25, 0.5, 0.75, 1.0), (0.0, 0.25, 0.5, 0.75, 1.0,
 
 
 def _cases(invoices: DataFrame, month: date) -> DataFrame:
-    """Predictors and outcome per issuer, for ``month`` (``months_back`` 0) and the training months."""
+    """Predictors and outcome per issuer, for ``month`` (``months_back`` 0) and every month since its first."""
     age = F.months_between(date_literal(month), month_of("issue_date")).cast("int")
     monthly = (
         dated_before(invoices, month_start(month, 1))
@@ -39,7 +38,9 @@ def _cases(invoices: DataFrame, month: date) -> DataFrame:
     recent_totals = F.array(*(total("amount", lag == n).cast("double") for n in range(1, MEDIAN_MONTHS + 1)))
     month_weight = (1 - RATE_DECAY) * F.pow(RATE_DECAY, lag - 1)
     cases = (
-        monthly.withColumn("months_back", F.explode(F.lit(list(range(TRAINING_MONTHS + 1)))))
+        # An issuer has one row per month, so its cases can be formed in one task without a further shuffle.
+        monthly.repartition("business_id")
+        .withColumn("months_back", F.explode(F.sequence(F.lit(0), "age")))
         .groupBy("business_id", "months_back")
         .agg(
             total("amount", lag == 1).alias("previous_amount"),

@@ -4,6 +4,7 @@ An invoice's signals come from the invoice and from earlier invoices only. The f
 list of weights, so scoring is a plain column expression and is the same in batch and on a stream.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -21,26 +22,34 @@ from pyspark.sql.types import DoubleType, MapType
 from ledgerlake.functions.dates import month_of, time_literal
 from ledgerlake.functions.rows import named
 from ledgerlake.models.amounts import LOG_SUMS, log_amount, log_mean, log_sums, log_variance
-from ledgerlake.operators.joins import join_on_id, needed_part
+from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.periods import dated_before
 from ledgerlake.operators.risk import verdicts
 from ledgerlake.schemas import MONTH, TEXT, schema
 from ledgerlake.sources.batches import BatchTable
-from ledgerlake.workspace import ScratchTable, materialize
+from ledgerlake.sources.sorted import KeySet, sorted_copy
+from ledgerlake.workspace import ScratchTable
 
 REGULARISATION = 0.01
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 100
 # Tasks add up gradients in varying order. Cutting the weights off here hides that noise.
 WEIGHT_DECIMALS = 4
 
 _PAIR = ["issuer_id", "receiver_id"]
 _SAVED_MODEL = schema(intercept=DoubleType(), weights=MapType(TEXT, DoubleType()))
 
+_log = logging.getLogger(__name__)
+
 
 def _first_trades(invoices: DataFrame) -> DataFrame:
     return invoices.groupBy(*_PAIR).agg(F.min("issue_date").alias("first_trade_at"))
 
 
+def known_verdicts(reviews: DataFrame, before: str | date) -> DataFrame:
+    """The verdicts as they stood before a day."""
+    return verdicts(reviews.where(F.col("reviewed_at") < time_literal(before)))
+
+
 def with_history(rows: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add to some of ``invoices`` their issuer's amounts of earlier months and their pair's first trade."""
     earlier_months = Window.partitionBy("issuer_id").orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
@@ -55,13 +64,13 @@ class FrozenHistory:
     """The same facts as ``with_history`` gives, computed once for scoring invoices yet to come."""
 
     def __init__(self, past_invoices: DataFrame):
-        self._amounts = materialize(past_invoices.groupBy("issuer_id").agg(*log_sums()), "issuer-amounts")
-        self._first_trades = materialize(_first_trades(past_invoices), "first-trades")
+        self._amounts = sorted_copy(past_invoices.groupBy("issuer_id").agg(*log_sums()), "issuer_id")
+        self._first_trades = sorted_copy(_first_trades(past_invoices), *_PAIR)
 
     def attach(self, invoices: DataFrame) -> DataFrame:
         """Add the history to invoices."""
-        amounts = needed_part(self._amounts, invoices.select("issuer_id"))
-        first_trades = needed_part(self._first_trades, invoices.select(*_PAIR))
+        amounts = self._amounts.read(KeySet(invoices.select("issuer_id")))
+        first_trades = self._first_trades.read(KeySet(invoices.select(*_PAIR)))
         return join_on_id(join_on_id(invoices, amounts, "issuer_id"), first_trades, _PAIR)
 
 
@@ -97,9 +106,13 @@ class FraudModel:
     def train(cls, invoices: DataFrame, reviews: DataFrame, before: str | date) -> Self:
         """Learn from the invoices dated, and the reviews made, before a day."""
         past = dated_before(invoices, before)
-        judged = past.join(verdicts(reviews.where(F.col("reviewed_at") < time_literal(before))), "invoice_id")
+        return cls.fit(with_history(past.join(known_verdicts(reviews, before), "invoice_id"), past))
+
+    @classmethod
+    def fit(cls, judged: DataFrame) -> Self:
+        """Learn from invoices that have their history and ``is_fraud`` attached."""
         inputs, is_fraud = signals(), F.col("is_fraud")
-        rows = with_history(judged, past).select(is_fraud, *named(inputs))
+        rows = judged.select(is_fraud, *named(inputs))
         with ScratchTable(rows, "examples", frauds=F.count_if(is_fraud), others=F.count_if(~is_fraud)) as examples:
             if not (examples["frauds"] and examples["others"]):
                 return cls(log((examples["frauds"] + 1) / (examples["others"] + 1)), {})
@@ -107,6 +120,8 @@ class FraudModel:
                 is_fraud.cast("double").alias("label"), array_to_vector(F.array(*inputs)).alias("features")
             )
             fitted = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(vectors)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            _log.warning("the fraud model had not converged after %d iterations", MAX_ITERATIONS)
         weights = [round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray()]
         return cls(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(inputs, weights)))
 

@@ -1,13 +1,15 @@
 """The topic of a support note, learned from hand labels with naive Bayes over words and word pairs."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, StringIndexer
+from pyspark.ml.feature import HashingTF, NGram, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Terms are hashed into this many features, which bounds the model whatever the vocabulary.
 FEATURES = 1 << 16
 SMOOTHING = 0.05
+# Each category has a weight per feature, so this many make a model of about 130 MB.
+MAX_CATEGORIES = 256
 # Runs of letters in any script. Digits are left out: an invoice number says nothing about the topic.
 WORD = r"[\p{L}\p{M}]+"
 
@@ -26,11 +28,13 @@ def classify_notes(notes: DataFrame, examples: DataFrame) -> DataFrame:
     ``examples`` are notes with a ``category``.
     """
     examples = examples.where(F.col("category").isNotNull())
-    indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    categories = list(indexer.labelsArray[0])
+    categories = sorted(row[0] for row in examples.select("category").distinct().limit(MAX_CATEGORIES + 1).collect())
+    if len(categories) > MAX_CATEGORIES:
+        raise ValueError(f"the notes have more than {MAX_CATEGORIES} categories; merge or unset the rare ones")
     if len(categories) < 2:
         return notes.withColumn("predicted_category", F.lit(next(iter(categories), None)).cast("string"))
 
+    indexer = StringIndexerModel.from_labels(categories, inputCol="category", outputCol="label")
     learner = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
     model = learner.fit(indexer.transform(_with_features(examples)))
     category = F.lit(categories)[F.col("prediction").cast("int")]

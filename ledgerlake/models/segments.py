@@ -1,5 +1,7 @@
 """Segments of businesses by how much they issue and receive, found with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,8 @@ MAX_ITERATIONS = 100
 TOLERANCE = 0.01
 MAX_ATTEMPTS = 10
 
+_log = logging.getLogger(__name__)
+
 
 def _logged(measure: str) -> Column:
     return F.log1p(F.col(measure).cast("double"))
@@ -56,6 +60,10 @@ def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
         sizes = model.summary.clusterSizes
         if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
             break
+    else:
+        _log.warning("a segment was still empty after %d attempts", MAX_ATTEMPTS)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        _log.warning("the segments were still moving after %d iterations", MAX_ITERATIONS)
     return model
 
 
@@ -75,6 +83,6 @@ def business_segments(invoices: DataFrame, segments: int = 5, seed: int = 0) ->
     features = array_to_vector(F.array(*map(standardised, MEASURES))).alias("features")
     # k-means draws its start per partition, so the layout must depend on nothing but the data.
     tasks = max(MIN_TASKS, activity["count"] // POINTS_PER_TASK)
-    points = activity.rows.repartition(tasks, *MEASURES).groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES)
+    points = activity.rows.groupBy(*MEASURES).count().repartition(tasks, *MEASURES).sortWithinPartitions(*MEASURES)
     model = _fit(points.select(features, "count"), segments, seed)
     return model.transform(activity.rows.select("*", features)).drop("features")

@@ -20,7 +20,6 @@ from ledgerlake.schemas import DATE, INVOICE_COLUMNS, INVOICE_VALUES, MONTH
 from ledgerlake.workspace import materialize
 
 CHANGE_COLUMNS = ("op", "lsn", "committed_at", *INVOICE_COLUMNS)
-REDELIVERY_HORIZON_SETTING = "spark.ledgerlake.redeliveryHorizon"
 
 
 def delivered_changes(messages: DataFrame) -> DataFrame:
@@ -31,22 +30,16 @@ def delivered_changes(messages: DataFrame) -> DataFrame:
 def unique_changes(messages: DataFrame, ops: Iterable[str] = OPS) -> DataFrame:
     """Each valid change of the given kinds once. Works on tables and streams.
 
-    A stream remembers every change for good, unless the session sets ``REDELIVERY_HORIZON_SETTING`` to a
-    span such as "14 days". That bounds its state, and is exact as long as the broker sends no change again,
-    and no message out of order, by more than the span.
+    A stream remembers the id and position of every change for good. Any horizon would also drop a first delivery
+    that comes later than it.
     """
-    changes, key = delivered_changes(messages).where(F.col("op").isin(*ops)), ["invoice_id", "lsn"]
-    if not changes.isStreaming:
-        return changes.select(*CHANGE_COLUMNS).distinct()
-    if horizon := changes.sparkSession.conf.get(REDELIVERY_HORIZON_SETTING, None):
-        timed = changes.select("msg_timestamp", *CHANGE_COLUMNS).withWatermark("msg_timestamp", horizon)
-        return timed.dropDuplicatesWithinWatermark(key).drop("msg_timestamp")
-    return changes.select(*CHANGE_COLUMNS).dropDuplicates(key)
+    changes = delivered_changes(messages).where(F.col("op").isin(*ops)).select(*CHANGE_COLUMNS)
+    return changes.dropDuplicates(["invoice_id", "lsn"]) if changes.isStreaming else changes.distinct()
 
 
-def new_invoices(messages: DataFrame, include_snapshot: bool = False) -> DataFrame:
+def new_invoices(messages: DataFrame) -> DataFrame:
     """Each inserted invoice once, with its values as inserted. Works on tables and streams."""
-    return unique_changes(messages, [INSERT, SNAPSHOT] if include_snapshot else [INSERT])
+    return unique_changes(messages, [INSERT])
 
 
 def timed_new_invoices(messages: DataFrame) -> DataFrame:

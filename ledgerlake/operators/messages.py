@@ -4,29 +4,32 @@
 is the position in the database's log. The decoders keep no state and work on tables and streams.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import format_seconds, from_epoch_micros, from_epoch_millis, to_epoch_micros, utc_date
 from ledgerlake.functions.documents import with_document
-from ledgerlake.functions.rows import fan_out
+from ledgerlake.functions.rows import fan_out, record
 from ledgerlake.functions.text_forms import parse_amount
 from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES, TEXT, schema
 
 INSERT, UPDATE, DELETE, SNAPSHOT = OPS = ("c", "u", "d", "r")
 
 _AFTER = "after struct<invoice_id long, issue_date long, issuer_id long, receiver_id long, amount_usd string>"
-_ENVELOPE = f"""payload struct<
-    op string, source struct<lsn long, ts_ms long>, before struct<invoice_id long>, {_AFTER}
->"""
+PAYLOAD_MEMBERS = f"op string, source struct<lsn long, ts_ms long>, before struct<invoice_id long>, {_AFTER}"
 
 FLAT_COLUMNS = ("invoice_id", "issue_date_unixts", "issue_date_converted", "issuer_id", "receiver_id", "amount_usd")
 CORRUPT_MESSAGES = schema(MESSAGES, fault=TEXT)
 
 
+def message_text() -> Column:
+    """A message's value as text; null unless it is UTF-8."""
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
 def _with_payload(messages: DataFrame, topic: str) -> DataFrame:
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = with_document(messages.where(F.col("topic") == topic), "envelope", text, _ENVELOPE)
+    of_topic = messages.where(F.col("topic") == topic)
+    parsed = with_document(of_topic, "envelope", message_text(), f"payload struct<{PAYLOAD_MEMBERS}>")
     return parsed.select(*messages.columns, "envelope.payload")
 
 
@@ -54,6 +57,12 @@ def decode_changes(messages: DataFrame, topic: str = INVOICE_TOPIC) -> DataFrame
     A message that is no complete change has ``is_corrupt`` set, the first thing wrong with it in
     ``fault``, and nulls in those columns. A delete carries only the invoice's id.
     """
+    parsed = _with_payload(messages.where(F.col("msg_value").isNotNull()), topic)
+    return typed_changes(parsed, parse_amount(F.col("payload.after.amount_usd")))
+
+
+def typed_changes(parsed: DataFrame, amount: Column) -> DataFrame:
+    """Replace a ``payload`` column with the columns that ``decode_changes`` adds; ``amount`` reads its amount."""
     op, after = F.col("payload.op"), F.col("payload.after")
     has_row = op != DELETE
     change = {
@@ -64,12 +73,12 @@ def decode_changes(messages: DataFrame, topic: str = INVOICE_TOPIC) -> DataFrame
         "issue_date": F.when(has_row, from_epoch_micros(after.issue_date)),
         "issuer_id": F.when(has_row, after.issuer_id),
         "receiver_id": F.when(has_row, after.receiver_id),
-        "amount_usd": F.when(has_row, parse_amount(after.amount_usd)),
+        "amount_usd": F.when(has_row, amount),
     }
-    with_value = messages.where(F.col("msg_value").isNotNull())
+    kept = parsed.drop("payload").columns
     readable = {"has_payload": F.col("payload").isNotNull()}
     # The generator keeps later filters from repeating the conversions.
-    typed = _with_payload(with_value, topic).select(*messages.columns, fan_out([readable | change]))
+    typed = parsed.select(*kept, fan_out([readable | change]))
 
     needs_row = F.col("op") != DELETE
     fault = (
@@ -82,7 +91,7 @@ def decode_changes(messages: DataFrame, topic: str = INVOICE_TOPIC) -> DataFrame
     )
     is_change = F.col("fault").isNull()
     return typed.withColumn("fault", fault).select(
-        *messages.columns,
+        *kept,
         (~is_change).alias("is_corrupt"),
         "fault",
         *(F.when(is_change, F.col(name)).alias(name) for name in change),
@@ -95,13 +104,8 @@ def decode_for_quarantine(messages: DataFrame, topic: str = INVOICE_TOPIC) -> Da
     return decode_changes(messages, topic).withColumns(originals)
 
 
-def encode_changes(invoices: DataFrame, topic: str = INVOICE_TOPIC, op: str = SNAPSHOT, lsn: int = 0) -> DataFrame:
-    """Each invoice as a record (``topic``, ``msg_key``, ``msg_value``) that decodes back exactly.
-
-    The default log position lies below all real ones, so a snapshot never overrides a later change.
-    """
-    if op not in OPS:
-        raise ValueError(f"op must be one of {', '.join(OPS)}, got {op!r}")
+def change_records(op: Column, lsn: Column, committed_at: str | None = None) -> dict[str, Column]:
+    """``msg_key`` and ``msg_value`` of the change that ``op`` makes to a row's invoice; they decode back exactly."""
     key = F.struct("invoice_id")
     row = F.struct(
         "invoice_id",
@@ -110,18 +114,23 @@ def encode_changes(invoices: DataFrame, topic: str = INVOICE_TOPIC, op: str = SN
         "receiver_id",
         F.col("amount_usd").cast("string").alias("amount_usd"),
     )
-    payload = F.struct(
-        F.when(F.lit(op == DELETE), key).alias("before"),
-        F.when(F.lit(op != DELETE), row).alias("after"),
-        F.struct(F.lit(lsn).alias("lsn")).alias("source"),
-        F.lit(op).alias("op"),
-    )
-    value = F.to_json(F.struct(payload.alias("payload")), {"ignoreNullFields": "false"})
-    return invoices.select(
-        F.lit(topic).alias("topic"),
-        F.to_json(key).cast("binary").alias("msg_key"),
-        value.cast("binary").alias("msg_value"),
-    )
+    timing = {"ts_ms": F.call_function("div", to_epoch_micros(committed_at), F.lit(1000))} if committed_at else {}
+    sides = {"before": F.when(op == DELETE, key), "after": F.when(op != DELETE, row)}
+    payload = record(**sides, source=record(lsn=lsn, **timing), op=op)
+    value = F.to_json(record(payload=payload), {"ignoreNullFields": "false"})
+    return {"msg_key": F.to_json(key).cast("binary"), "msg_value": value.cast("binary")}
+
+
+def encode_changes(invoices: DataFrame, topic: str = INVOICE_TOPIC, op: str = SNAPSHOT, lsn: int = 0) -> DataFrame:
+    """Each invoice as a record: ``topic``, ``msg_key`` and ``msg_value``.
+
+    The default log position lies below all real ones, so a snapshot never overrides a later change. Changes to an
+    invoice that share a position count as one.
+    """
+    if op not in OPS:
+        raise ValueError(f"op must be one of {', '.join(OPS)}, got {op!r}")
+    records = {"topic": F.lit(topic), **change_records(F.lit(op), F.lit(lsn))}
+    return invoices.withColumns(records).select(*records)
 
 
 def topic_message_counts(messages: DataFrame) -> DataFrame:

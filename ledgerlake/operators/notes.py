@@ -3,35 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.any_source import join_source
+
 # "INV-4845" in any ASCII case, but not inside a longer code such as "XINV-8" or "INV-8B".
 INVOICE_MENTION = r"(?i)(?<![a-z0-9])inv-([0-9]{1,18})(?![a-z0-9])"
 DISPUTE_MENTION = r"(?i)dispute"
-
-
-def invoice_mentions(notes: DataFrame) -> DataFrame:
-    """One row per note and invoice that it names, however often."""
-    ids = F.regexp_extract_all("body", F.lit(INVOICE_MENTION), 1).cast("array<bigint>")
-    read = notes.select(
-        "note_id",
-        "written_at",
-        F.col("body").rlike(DISPUTE_MENTION).alias("is_dispute"),
-        F.array_distinct(ids).alias("invoice_id"),
-    )
-    # A plain explode would make Spark search each text once more, to filter out the empty arrays.
-    mentions = read.withColumn("invoice_id", F.explode_outer("invoice_id"))
-    return mentions.where(F.col("invoice_id").isNotNull())
+REFUND_MENTION = r"(?i)refund"
 
 
 def invoices_with_notes(invoices: DataFrame, notes: DataFrame) -> DataFrame:
     """Every invoice with the number of notes that name it, of disputes among them, and the last time."""
-    per_invoice = (
-        invoice_mentions(notes)
-        .groupBy("invoice_id")
-        .agg(
-            F.count("*").alias("note_count"),
-            F.count_if("is_dispute").alias("dispute_notes"),
-            F.max("written_at").alias("last_note_at"),
-        )
+    mentioned = F.regexp_extract_all("body", F.lit(INVOICE_MENTION), 1).cast("array<bigint>")
+    counts = {"note_count": F.count("*"), "dispute_notes": F.count_if("is_dispute")}
+    return join_source(
+        invoices.select("invoice_id", "issuer_id", "amount_usd"),
+        notes.withColumn("is_dispute", F.col("body").rlike(DISPUTE_MENTION)),
+        mentioned,
+        "invoice_id",
+        {**counts, "last_note_at": F.max("written_at")},
+        defaults=dict.fromkeys(counts, 0),
     )
-    joined = invoices.select("invoice_id", "issuer_id", "amount_usd").join(per_invoice, "invoice_id", "left")
-    return joined.fillna(0, ["note_count", "dispute_notes"])
+
+
+def with_receiver_notes(invoices: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add how many notes each invoice's receiver has written, and how many of them speak of a refund."""
+    counts = {"receiver_notes": F.count("*"), "receiver_refund_notes": F.count_if(F.col("body").rlike(REFUND_MENTION))}
+    return join_source(invoices, notes, F.col("customer_id"), "receiver_id", counts, defaults=dict.fromkeys(counts, 0))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_of
 from ledgerlake.functions.documents import with_document
+from ledgerlake.operators.any_source import join_source
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import between_two_parties, by_known_party
 from ledgerlake.operators.summary import role_totals
@@ -35,13 +36,25 @@ def totals_with_activity(invoices: DataFrame, activity: DataFrame) -> DataFrame:
         "disputes": F.count_if(F.col("type") == "dispute_opened"),
         "device_count": F.count_distinct("device_id"),
     }
-    features = (
-        portal_entries(activity)
-        .distinct()
-        .groupBy("business_id", month_of("logged_at").alias(MONTH))
-        .agg(*(count.alias(name) for name, count in counts.items()))
+    return join_source(
+        totals.agg(*role_totals()),
+        portal_entries(activity).distinct(),
+        F.struct("business_id", month_of("logged_at")),
+        ["business_id", MONTH],
+        counts,
+        defaults=dict.fromkeys(counts, 0),
     )
-    return totals.agg(*role_totals()).join(features, ["business_id", MONTH], "left").fillna(0, list(counts))
+
+
+def with_portal_mentions(invoices: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add how many log entries list each invoice among their ``invoice_ids``, and when it was last viewed."""
+    parsed = with_document(activity, "entry", F.col("body"), "type string, invoice_ids array<variant>")
+    integers = F.filter("entry.invoice_ids", lambda item: F.schema_of_variant(item) == "BIGINT")
+    ids = F.transform(integers, lambda item: item.cast("long"))
+    entries = parsed.select("activity_id", "logged_at", "entry.type", ids.alias("ids")).distinct()
+    viewed_at = F.when(F.col("type") == "invoice_viewed", F.col("logged_at"))
+    features = {"portal_entries": F.count("*"), "last_viewed_at": F.max(viewed_at)}
+    return join_source(invoices, entries, F.col("ids"), "invoice_id", features, defaults={"portal_entries": 0})
 
 
 def shared_device_invoices(invoices: DataFrame, activity: DataFrame, max_users: int = 10) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.jobs.messages import publish_invoices, recover_messages
 from ledgerlake.operators import change_log, messages
 from ledgerlake.plans.defaults import COPY_TIME, output_folder
-from ledgerlake.schemas import INVOICE_TOPIC
-from ledgerlake.sources.batches import publish_version
-from ledgerlake.sources.tables import read_table, read_tables
+from ledgerlake.schemas import INVOICE_COLUMNS, INVOICE_TOPIC
+from ledgerlake.sources.batches import BatchTable
+from ledgerlake.sources.tables import publish_table, read_table, read_tables
 from ledgerlake.sources.topics import FolderTopic
 
 
@@ -16,11 +17,12 @@ def publish_invoice_changes(
     data_dir: str,
     topic: str = INVOICE_TOPIC,
     op: str = messages.SNAPSHOT,
+    lsn: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Publish every invoice as a change message, and return the messages as a consumer reads them."""
     destination = FolderTopic(output_folder(spark, output))
-    destination.publish(messages.encode_changes(read_table(spark, data_dir, "invoices"), topic, op))
+    publish_invoices(read_table(spark, data_dir, "invoices"), destination, topic, op, lsn)
     return messages.flatten_invoices(destination.read(spark), topic).select(
         "invoice_id",
         "topic",
@@ -38,11 +40,20 @@ def decode_changes(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the messages as typed changes, and the corrupt ones with their bytes in a quarantine."""
     root = output_folder(spark, output)
     archive = read_table(spark, data_dir, "invoice_messages")
-    decoded = publish_version(messages.decode_for_quarantine(archive), f"{root}/changes")
-    publish_version(decoded.where("is_corrupt").select(*messages.CORRUPT_MESSAGES.names), f"{root}/quarantine")
+    decoded = publish_table(messages.decode_for_quarantine(archive), root, "changes")
+    publish_table(decoded.where("is_corrupt").select(*messages.CORRUPT_MESSAGES.names), root, "quarantine")
     return decoded.select("msg_partition", "msg_offset", "is_corrupt", *change_log.CHANGE_COLUMNS)
 
 
+def recover_corrupt_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair corrupt messages with a binary amount or without an envelope, and publish them in the usual form."""
+    root = output_folder(spark, output)
+    corrupt = messages.decode_changes(read_table(spark, data_dir, "invoice_messages")).where("is_corrupt")
+    quarantine = BatchTable(spark, f"{root}/quarantine", messages.CORRUPT_MESSAGES)
+    report = recover_messages(corrupt, FolderTopic(f"{root}/topic"), quarantine)
+    return report.select("msg_partition", "msg_offset", "is_recovered", "repair", "op", "lsn", *INVOICE_COLUMNS)
+
+
 def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each topic's messages: sent, retained, tombstones and expired."""
     return messages.topic_message_counts(read_table(spark, data_dir, "invoice_messages"))
@@ -56,7 +67,7 @@ def corrupt_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current invoices as the change log alone gives them."""
     replica = change_log.invoice_replica(read_table(spark, data_dir, "invoice_messages"))
-    return publish_version(replica, output_folder(spark, output))
+    return publish_table(replica, output_folder(spark, output), "replica")
 
 
 def invoices_as_of(spark: SparkSession, data_dir: str, moment: str = COPY_TIME) -> DataFrame:
@@ -67,7 +78,7 @@ def invoices_as_of(spark: SparkSession, data_dir: str, moment: str = COPY_TIME)
 def invoice_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of each invoice with the span in which it was valid."""
     history = change_log.invoice_history(read_table(spark, data_dir, "invoice_messages"))
-    return publish_version(history, output_folder(spark, output))
+    return publish_table(history, output_folder(spark, output), "history")
 
 
 def change_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,13 @@ def join_text_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes.invoices_with_notes(*read_tables(spark, data_dir, "invoices", "support_notes"))
 
 
+def join_caller_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join every invoice with the log entries that list it and its receiver's notes, through one general join."""
+    invoices, activity, written = read_tables(spark, data_dir, "invoices", "portal_activity", "support_notes")
+    mentioned = portal.with_portal_mentions(invoices.select("invoice_id", "receiver_id", "amount_usd"), activity)
+    return notes.with_receiver_notes(mentioned, written)
+
+
 def payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what has been paid on every invoice and what is still open."""
     return payments.payment_status(*read_tables(spark, data_dir, "invoices", "payments"))

@@ -147,3 +147,22 @@ SIMILAR_CUSTOMER_NAMES = f"""
     SELECT customer_id, min(lower_id) AS similar_to_id, arg_min(distance, lower_id) AS edit_distance,
            count(*) AS similar_count
     FROM alike GROUP BY customer_id"""
+
+JOIN_CALLER_SOURCES = f"""
+    WITH listed AS (
+        SELECT activity_id, logged_at, doc ->> '$.type' AS type, unnest(doc -> '$.invoice_ids[*]') AS item
+        FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM portal_activity)
+    ),
+    entries AS (
+        SELECT TRY_CAST(item::VARCHAR AS BIGINT) AS invoice_id, count(DISTINCT activity_id) AS size,
+               max(logged_at) FILTER (type = 'invoice_viewed') AS last_viewed_at
+        FROM listed WHERE json_type(item) IN ('BIGINT', 'UBIGINT') GROUP BY 1
+    ),
+    notes AS (
+        SELECT customer_id AS receiver_id, count(*) AS size,
+               count(*) FILTER (translate(body, '{ascii_uppercase}', '{ascii_lowercase}') LIKE '%refund%') AS refunds
+        FROM support_notes GROUP BY 1
+    )
+    SELECT invoice_id, receiver_id, amount_usd, coalesce(entries.size, 0) AS portal_entries, last_viewed_at,
+           coalesce(notes.size, 0) AS receiver_notes, coalesce(refunds, 0) AS receiver_refund_notes
+    FROM invoices LEFT JOIN entries USING (invoice_id) LEFT JOIN notes USING (receiver_id)"""

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.models import anomaly, forecast, fraud, note_topics, quality, segments
-from ledgerlake.operators.periods import dated_from
 from ledgerlake.operators.risk import verdicts
 from ledgerlake.plans.defaults import TRAINING_END, output_folder
-from ledgerlake.sources.batches import publish_version
-from ledgerlake.sources.tables import read_table, read_tables
+from ledgerlake.sources.tables import publish_table, read_table, read_tables
+from ledgerlake.workspace import ScratchTable
 
 _log = logging.getLogger(__name__)
 
 
 def _report(measured: DataFrame, root: str) -> None:
-    stored = publish_version(measured, f"{root}/quality")
+    stored = publish_table(measured, root, "quality")
     _log.info("quality on held-out labels: %s", stored.first().asDict())
 
 
@@ -28,10 +27,15 @@ def train_risk_model(
     """Learn a fraud model and score all later invoices. The model, scores and quality are stored."""
     invoices, reviews = read_tables(spark, data_dir, "invoices", "risk_reviews")
     root = output_folder(spark, output)
-    model = fraud.FraudModel.train(invoices, reviews, training_end)
+    # An invoice's history holds only what came before it, so one pass serves both training and scoring.
+    is_later = F.col("issue_date") >= time_literal(training_end)
+    reviewed = invoices.join(fraud.known_verdicts(reviews, training_end), "invoice_id", "left")
+    needed = reviewed.where(is_later | F.col("is_fraud").isNotNull())
+    with ScratchTable(fraud.with_history(needed, invoices), "histories") as known:
+        model = fraud.FraudModel.fit(known.rows.where(~is_later))
+        scored = model.score(known.rows.where(is_later))
+        scores = publish_table(scored.select("invoice_id", "fraud_probability"), root, "scores")
     model.save(spark, f"{root}/model")
-    later = fraud.with_history(dated_from(invoices, training_end), invoices)
-    scores = publish_version(model.score(later).select("invoice_id", "fraud_probability"), f"{root}/scores")
     judged = scores.join(verdicts(reviews), "invoice_id")
     _report(quality.ranking_quality(judged, "fraud_probability", "is_fraud"), root)
     return scores
@@ -62,7 +66,7 @@ def classify_notes(
     notes = read_table(spark, data_dir, "support_notes").withColumn("was_training", was_training)
     predicted = note_topics.classify_notes(notes, notes.where("was_training"))
     columns = "note_id", "was_training", "predicted_category"
-    stored = publish_version(predicted.select(*columns, "category"), f"{root}/predictions")
+    stored = publish_table(predicted.select(*columns, "category"), root, "predictions")
     held_out = stored.where(~F.col("was_training"))
     _report(quality.classification_quality(held_out, "predicted_category", "category"), root)
     return stored.select(*columns)

@@ -110,3 +110,9 @@ INVOICE_QUALITY_REPORT = """
         FROM invoices WINDOW by_id AS (ORDER BY invoice_id)
     )
     GROUP BY ALL"""
+
+INVOICE_INTAKE_TO_SCORE = f"""
+    WITH history AS (SELECT issuer_id, avg(amount_usd) AS mean FROM invoices GROUP BY issuer_id)
+    SELECT invoice_id, issue_date, issuer_id, receiver_id, amount_usd,
+           CASE WHEN mean > 0 THEN amount_usd / mean END AS risk_score
+    FROM ({LOAD_INVOICES}) LEFT JOIN history USING (issuer_id)"""

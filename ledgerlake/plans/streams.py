@@ -7,13 +7,22 @@ start the job itself on ``KafkaTopic.stream``.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import total
 from ledgerlake.models.fraud import FraudModel
+from ledgerlake.operators.change_log import delivered_changes
+from ledgerlake.operators.parties import by_role
 from ledgerlake.operators.periods import dated_before
 from ledgerlake.operators.risk import RiskModel, amount_over_mean
+from ledgerlake.operators.summary import ROLE_TOTALS
 from ledgerlake.plans.defaults import STREAM_START, output_folder
+from ledgerlake.schemas import MESSAGE_KEYS, MONTH
+from ledgerlake.sources import compaction
 from ledgerlake.sources.tables import read_table, read_tables, stream_table
-from ledgerlake.streaming import alerts, consumer, feeds, outbox, replica, sessions, totals
+from ledgerlake.streaming import alerts, consumer, feeds, outbox, published, replica, sessions, totals
+from ledgerlake.streaming.archive import growing_archive
+from ledgerlake.workspace import materialize
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +40,65 @@ def consume_stream_restart(
 ) -> DataFrame:
     """Land each message exactly once in a durable table, stopping and restarting between steps."""
     job = consumer.TopicLanding(spark, output_folder(spark, output))
-    return job.replay(read_table(spark, data_dir, "invoice_messages"), steps)
+    return job.replay(data_dir, steps)
 
 
 def replica_merge_stream(spark: SparkSession, data_dir: str, steps: int = 2, output: str | None = None) -> DataFrame:
     """Merge the changes into a stored copy of the invoices, stopping and restarting between steps."""
-    invoices, archive = read_tables(spark, data_dir, "invoices", "invoice_messages")
-    return replica.ReplicaMerge(output_folder(spark, output), invoices).replay(archive, steps)
+    job = replica.ReplicaMerge(output_folder(spark, output), read_table(spark, data_dir, "invoices"))
+    return job.replay(data_dir, steps)
+
+
+def lookup_current_invoices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a store of the invoices current, and look up every id that was requested or has changed."""
+    invoices, lookups, archive = read_tables(spark, data_dir, "invoices", "invoice_lookups", "invoice_messages")
+    root = output_folder(spark, output)
+    replica.ReplicaMerge(root, invoices).drain(_messages(spark, data_dir))
+    asked = lookups.select("invoice_id").union(delivered_changes(archive).select("invoice_id"))
+    return replica.find_current(spark, root, materialize(asked.distinct(), "asked"))
+
+
+def publish_live_tables(spark: SparkSession, data_dir: str, steps: int = 2, output: str | None = None) -> DataFrame:
+    """Publish the current invoices and their summary as plain Parquet, and report per business what a reader sees."""
+    job = published.LiveTables(output_folder(spark, output), read_table(spark, data_dir, "invoices"))
+    job.replay(data_dir, steps)
+    summed = job.published.read().groupBy("business_id").agg(
+        F.count("*").alias("summary_rows"),
+        F.max(MONTH).alias("last_month"),
+        *(total(name).alias(name) for name in ROLE_TOTALS),
+    )
+    counted = by_role(job.published_invoices.read()).groupBy(F.col("business_id").alias("party")).agg(
+        F.count_if("is_issuer").alias("issued_count"), F.count_if(~F.col("is_issuer")).alias("received_count")
+    )
+    both = summed.join(counted, F.col("business_id").eqNullSafe(F.col("party")), "left")
+    return both.drop("party").fillna(0, ["issued_count", "received_count"])
+
+
+def compact_stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    steps: int = 4,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
+    output: str | None = None,
+) -> DataFrame:
+    """Archive every record by day, merging small files halfway and at the end; list the records as stored."""
+    job = consumer.TopicArchive(spark, output_folder(spark, output))
+    for step, messages in enumerate(growing_archive(spark, data_dir, job.root, steps, topic=None), 1):
+        job.start(messages).awaitTermination()
+        if step == steps // 2:
+            compaction.compact(spark, job.table.root, target_bytes)
+    compaction.compact(spark, job.table.root, target_bytes)
+    stored = job.read()
+    files = stored.select("sent_on", F.input_file_name().alias("file")).distinct()
+    per_day = materialize(files.groupBy("sent_on").agg(F.count("*").alias("day_files")), "days")
+    digest = F.sha2("msg_value", 256).alias("value_sha256")
+    return stored.join(per_day, "sent_on").select(*MESSAGE_KEYS, "sent_on", digest, "day_files")
 
 
 def live_summary(spark: SparkSession, data_dir: str, steps: int = 2, output: str | None = None) -> DataFrame:
     """Keep the monthly totals of new invoices current, stopping and restarting between steps."""
     job = totals.LiveSummary(spark, output_folder(spark, output))
-    return job.replay(read_table(spark, data_dir, "invoice_messages"), steps)
+    return job.replay(data_dir, steps)
 
 
 def live_summary_corrected(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,8 +125,7 @@ def notification_outbox(spark: SparkSession, data_dir: str, output: str | None =
     """Write one notification per change and party."""
     invoices, customers = read_tables(spark, data_dir, "invoices", "customers")
     job = outbox.NotificationOutbox(output_folder(spark, output), invoices, customers)
-    # The archive's files are in no order, and a delete must not come a batch before its invoice.
-    return job.drain(stream_table(spark, data_dir, "invoice_messages", max_bytes_per_batch=None))
+    return job.drain(_messages(spark, data_dir))
 
 
 def score_new_invoices(

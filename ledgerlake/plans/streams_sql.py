@@ -102,3 +102,25 @@ STREAM_ACCOUNT_CHANGE_ALERTS = f"""
     SELECT invoice_id, activity_id, issuer_id, amount_usd, committed_at, logged_at AS changed_at
     FROM new_invoices JOIN portal_entries ON business_id = issuer_id
     WHERE type = 'bank_account_changed' AND committed_at BETWEEN logged_at AND logged_at + INTERVAL 72 HOUR"""
+
+LOOKUP_CURRENT_INVOICES = f"""
+    WITH {CHANGES},
+    asked AS (SELECT invoice_id FROM invoice_lookups WHERE invoice_id IS NOT NULL UNION SELECT invoice_id FROM changes)
+    SELECT invoice_id, i.issue_date IS NOT NULL AS is_found, i.issue_date, i.issuer_id, i.receiver_id, i.amount_usd,
+           c.lsn
+    FROM asked LEFT JOIN changed_invoices i USING (invoice_id) LEFT JOIN last_changes c USING (invoice_id)"""
+
+PUBLISH_LIVE_TABLES = f"""
+    WITH {CHANGES}
+    SELECT business_id, count(*) AS summary_rows, max(issue_date_yearmonth) AS last_month,
+           sum(total_amount_issued)::DECIMAL(22, 2) AS total_amount_issued,
+           sum(total_amount_received)::DECIMAL(22, 2) AS total_amount_received,
+           (SELECT count(*) FROM changed_invoices WHERE issuer_id IS NOT DISTINCT FROM business_id) AS issued_count,
+           (SELECT count(*) FROM changed_invoices WHERE receiver_id IS NOT DISTINCT FROM business_id) AS received_count
+    FROM ({summary_of("changed_invoices")}) GROUP BY business_id"""
+
+# This holds while no day has more than half the target size.
+COMPACT_STREAM_TABLE = """
+    SELECT topic, msg_partition, msg_offset, make_timestamp(epoch_us(msg_timestamp))::DATE AS sent_on,
+           sha256(msg_value) AS value_sha256, 1::BIGINT AS day_files
+    FROM invoice_messages"""

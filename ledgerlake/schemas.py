@@ -39,6 +39,7 @@ CUSTOMERS = schema(customer_id=ID, customer_name=TEXT)
 INVOICES = schema(invoice_id=ID, issue_date=TIME, issuer_id=ID, receiver_id=ID, amount_usd=AMOUNT)
 INVOICE_COLUMNS = tuple(INVOICES.names)
 INVOICE_VALUES = INVOICE_COLUMNS[1:]
+MONTHLY_INVOICES = schema(INVOICES, issue_date_yearmonth=DATE)
 
 MESSAGES = schema(
     msg_offset=LongType(),
@@ -49,6 +50,7 @@ MESSAGES = schema(
     msg_timestamp=TimestampType(),
     timestamp_type=IntegerType(),
 )
+MESSAGE_KEYS = ["topic", "msg_partition", "msg_offset"]
 
 RAW_CUSTOMERS = schema(row_id=ID, customer_name=TEXT)
 RAW_INVOICES = schema(row_id=ID, batch_id=ID, **dict.fromkeys(INVOICE_COLUMNS, TEXT))

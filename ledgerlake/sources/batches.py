@@ -14,8 +14,7 @@ from ledgerlake.sources.folders import find
 from ledgerlake.sources.tables import no_rows
 
 BATCH = "table_batch"
-
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class BatchTable:
@@ -42,7 +41,7 @@ class BatchTable:
             batch = max(self.batches(), default=-1) + 1
         elif self.has_batch(batch):
             return
-        writer = rows.select(*self.columns.names).write.option(_MARK_SUCCESS, "true")
+        writer = rows.select(*self.columns.names).write.options(**MARK_SUCCESS)
         writer.parquet(self.folder(batch), mode="overwrite", partitionBy=self._subfolders or None)
 
     def read(self) -> DataFrame:
@@ -64,10 +63,3 @@ class BatchTable:
     def folder(self, batch: int) -> str:
         """The path of a batch."""
         return f"{self.root}/{BATCH}={batch}"
-
-
-def publish_version(rows: DataFrame, root: str) -> DataFrame:
-    """Store ``rows`` as the next version of a table that is rebuilt whole, and return them as stored."""
-    table = BatchTable(rows.sparkSession, root, rows.schema)
-    table.commit(rows)
-    return table.read_last()

@@ -18,6 +18,12 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, as listings give it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches ``path`` and nothing else."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

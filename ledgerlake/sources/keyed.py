@@ -1,9 +1,11 @@
 """A Parquet table whose rows are replaced and deleted by key.
 
 Plain Parquet cannot update a row, and rewriting a large table for every micro-batch is out of the
-question. So the starting rows are written once, each batch stores only its own updates, and a read
-puts the newest update of a key in place of the starting row. Runs of small batches are combined
-into larger ones, so that a read lists and opens a few dozen folders however long a stream has run.
+question. So each batch stores only its own updates, and a read puts the newest update of a key in
+place of the row in the last snapshot. Runs of batches are combined, and runs of those are folded into
+a new snapshot, so a read opens a few dozen folders however long a stream has run.
+
+Only this class can read such a table. What other engines should see is published separately.
 """
 
 from collections.abc import Sequence
@@ -16,13 +18,10 @@ from pyspark.sql.types import StructType
 from ledgerlake.functions.rows import values_at_max
 from ledgerlake.schemas import FLAG, schema
 from ledgerlake.sources.batches import BATCH, BatchTable
+from ledgerlake.sources.folders import find
+from ledgerlake.sources.sorted import KeySet, SortedTable, join_null_safe
 
-TIERS = 3
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    same = [F.col(f"left.{key}").eqNullSafe(F.col(f"right.{key}")) for key in keys]
-    return left.alias("left").join(right.alias("right"), same, how)
+TIERS = 2
 
 
 class KeyedTable:
@@ -44,19 +43,21 @@ class KeyedTable:
     ):
         self.spark = spark
         self.root = root
-        self.columns = columns
+        self._marked = schema(columns, is_deleted=FLAG)
         self._keys = list(keys)
         self._version = version
         self._combine_every = combine_every
-        self._start = BatchTable(spark, f"{root}/start", columns)
+        self._open_snapshot: SortedTable | None = None
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the starting rows. Does nothing if the table has them already."""
-        self._start.commit(rows, 0)
+        if self._last_snapshot() is None:
+            self._snapshot(0).write(rows.withColumn("is_deleted", F.lit(False)))
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch."""
-        return 1 + max((batch for _, batches in self._tiers() for batch in batches), default=-1)
+        first = self._last_snapshot() or 0
+        return max((batch + 1 for _, batches in self._tiers(first) for batch in batches), default=first)
 
     def merge(self, updates: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, or remove those with a true ``is_deleted``, all at once.
@@ -69,13 +70,15 @@ class KeyedTable:
             return
         if "is_deleted" not in updates.columns:
             updates = updates.withColumn("is_deleted", F.lit(False))
-        for tier, earlier in self._tiers():
-            tier.commit(updates, batch)
+        for tier, earlier in self._tiers(self._last_snapshot() or 0):
+            tier.commit(updates.sortWithinPartitions(*self._keys), batch)
             if len(earlier) + 1 < self._combine_every:
-                break
+                return
             updates = self._newest(tier.read_batches([*earlier, batch]))
+        # No later batch can be older than a delete, so only versioned rows need their marks any longer.
+        self._snapshot(batch + 1).write(self.entries().where(~F.col("is_deleted") | F.lit(self._version != BATCH)))
 
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, *, before: int | None = None, matching: KeySet | None = None) -> DataFrame:
         """The current rows.
 
         ``before`` leaves out that batch and later ones, so a batch that is tried again sees what it
@@ -83,29 +86,48 @@ class KeyedTable:
         """
         return self.entries(before=before, matching=matching).where(~F.col("is_deleted")).drop("is_deleted")
 
-    def entries(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def entries(self, *, before: int | None = None, matching: KeySet | None = None) -> DataFrame:
         """Like ``read``, but with ``is_deleted`` and the marks of deleted rows."""
-        parts = [tier.read_batches(batches) for tier, batches in self._tiers(before)]
-        start, updates = self._start.read(), reduce(DataFrame.unionByName, parts)
+        first = self._last_snapshot(before)
+        parts = [tier.read_batches(batches) for tier, batches in self._tiers(first or 0, before)]
+        updates = reduce(DataFrame.unionByName, parts)
         if matching is not None:
-            start = _join_null_safe(start, matching, matching.columns, "left_semi")
-            updates = _join_null_safe(updates, matching, matching.columns, "left_semi")
-        untouched = _join_null_safe(start, updates, self._keys, "left_anti")
-        return untouched.withColumn("is_deleted", F.lit(False)).unionByName(self._newest(updates))
-
-    def _tiers(self, before: int | None = None) -> list[tuple[BatchTable, list[int]]]:
-        """From fine to coarse, each tier's batches that no coarser one covers.
-
-        A combined batch bears the number of its last part, and the finer tiers go on in new folders.
+            updates = matching.select(updates)
+        if first is None:
+            return self._newest(updates)
+        snapshot = self._snapshot(first).read(matching)
+        untouched = join_null_safe(snapshot, updates, self._keys, "left_anti")
+        if first and self._version != BATCH:
+            versioned = snapshot.where(F.col(self._version).isNotNull())
+            rivals = join_null_safe(versioned, updates, self._keys, "left_semi")
+            updates = updates.unionByName(rivals, allowMissingColumns=True)
+        return untouched.unionByName(self._newest(updates))
+
+    def _snapshot(self, before: int) -> SortedTable:
+        """The table as the batches before the given one left it."""
+        root = f"{self.root}/snapshots/before-{before}"
+        if self._open_snapshot is None or self._open_snapshot.root != root:
+            self._open_snapshot = SortedTable(self.spark, root, self._marked, self._keys)
+        return self._open_snapshot
+
+    def _last_snapshot(self, before: int | None = None) -> int | None:
+        numbers = [int(name.rpartition("-")[2]) for name in find(self.spark, self.root, "snapshots/before-*")]
+        usable = sorted((number for number in numbers if before is None or number <= before), reverse=True)
+        return next((number for number in usable if self._snapshot(number).is_written()), None)
+
+    def _tiers(self, first: int, before: int | None = None) -> list[tuple[BatchTable, list[int]]]:
+        """From fine to coarse, each tier's batches from ``first`` on that no coarser one covers.
+
+        A combined batch bears the number of its last part, and the finer tier goes on in a new folder.
         """
-        tiers, covered, columns = [], -1, schema(self.columns, is_deleted=FLAG)
+        tiers = []
         for level in reversed(range(TIERS)):
-            tier = BatchTable(self.spark, f"{self.root}/updates-{level}/from-{covered + 1}", columns)
+            tier = BatchTable(self.spark, f"{self.root}/updates-{level}/from-{first}", self._marked)
             batches = [batch for batch in tier.batches() if before is None or batch < before]
             tiers.insert(0, (tier, batches))
-            covered = max(batches, default=covered)
+            first = max((batch + 1 for batch in batches), default=first)
         return tiers
 
     def _newest(self, updates: DataFrame) -> DataFrame:
-        values = [name for name in updates.columns if name not in (*self._keys, BATCH)]
-        return updates.groupBy(*self._keys).agg(*values_at_max(self._version, values))
+        values = [name for name in self._marked.names if name not in self._keys]
+        return updates.groupBy(*self._keys).agg(*values_at_max(self._version, values)).select(*self._marked.names)

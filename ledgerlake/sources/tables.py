@@ -1,13 +1,20 @@
 """The platform's tables, kept as ``<folder>/<name>.parquet``: a file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.schemas import TABLES
-from ledgerlake.sources.folders import escape_glob
+from ledgerlake.sources.folders import escape_glob, find
+from ledgerlake.workspace import ScratchTable
+
+BATCH_BYTES_SETTING = "spark.ledgerlake.maxBytesPerBatch"
+BATCH_BYTES = 32 * 1024**3
 
-MAX_BYTES_PER_BATCH = 32 * 1024**3
+# By default Spark silently skips a new file that is dated a week before the newest one, as a restored one may be.
+_FOR_EVER = "365000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,17 +27,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
-) -> DataFrame:
-    """A table as a stream: the files that it has now, then each file that is added.
+def stream_files(spark: SparkSession, path: str, columns: StructType, **options: str | int) -> DataFrame:
+    """Parquet files as a stream: those there now, then each that is added, however old it looks.
 
-    A backlog comes in batches of at most the given size, so that a job saves progress on the way.
+    A backlog comes in batches of a bounded size, so that a job saves progress on the way.
     """
-    limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    limits = {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)), "maxFileAge": _FOR_EVER}
+    return spark.readStream.schema(columns).options(**limits, **options).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
+    """A table as a stream of its files; ``options`` are those of Spark's file source."""
     # A file stream takes a plain path for a folder; the braces make it a pattern, which may be a file.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(pattern)
+    return stream_files(spark, f"{escape_glob(data_dir)}/{{{name}.parquet}}", TABLES[name], **options)
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
@@ -44,3 +53,20 @@ def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_folder(
+    rows: DataFrame, path: str, writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write
+) -> None:
+    """Make ``rows`` the content of a Parquet folder. Earlier content stays until all of them have been computed."""
+    if find(rows.sparkSession, path, "*"):
+        with ScratchTable(rows, "replacement") as computed:
+            writer(computed.rows).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    else:
+        writer(rows).parquet(path, mode="append")
+
+
+def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Store a result that is rebuilt whole as the plain Parquet table ``root/name``, and return it as stored."""
+    replace_folder(rows, f"{root}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES
 from ledgerlake.sources.folders import find
-from ledgerlake.sources.tables import no_rows
+from ledgerlake.sources.tables import no_rows, stream_files
 
 # Our name for each column of Spark's Kafka source.
 KAFKA_COLUMNS = {
@@ -72,7 +72,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream: the files there now, then each one that is added."""
-        return spark.readStream.schema(MESSAGES).parquet(self.folder)
+        return stream_files(spark, self.folder, MESSAGES)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the folder holds now."""

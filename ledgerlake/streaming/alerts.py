@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerlake.functions.dates import duration, micros_in, period_start_micros
 from ledgerlake.functions.money import amount_total
 from ledgerlake.operators.change_log import delivered_changes, timed_new_invoices
-from ledgerlake.operators.joins import needed_part
 from ledgerlake.operators.messages import INSERT
 from ledgerlake.operators.parties import between_two_parties
 from ledgerlake.operators.portal import portal_entries
 from ledgerlake.schemas import AMOUNT, COUNT, ID, TIME, TOTAL, schema
+from ledgerlake.sources.appended import AppendedTable
 from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.sources.sorted import KeySet, sorted_copy
 from ledgerlake.streaming.job import StreamJob, publish_updates
-from ledgerlake.workspace import materialize
 
 VELOCITY_ALERTS = schema(issuer_id=ID, window_start=TIME, invoice_count=COUNT, total_amount=TOTAL)
 FIRST_TRADES = schema(issuer_id=ID, receiver_id=ID, invoice_id=ID, amount_usd=AMOUNT, committed_at=TIME)
@@ -67,7 +67,7 @@ class FirstTrades(StreamJob):
 
     def __init__(self, root: str, past_invoices: DataFrame):
         super().__init__(past_invoices.sparkSession, root)
-        self._known = materialize(between_two_parties(past_invoices).select(*_PAIR).distinct(), "pairs")
+        self._known = sorted_copy(between_two_parties(past_invoices).select(*_PAIR).distinct(), *_PAIR)
         self.table = KeyedTable(self.spark, f"{root}/flags", FIRST_TRADES, _PAIR)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -80,7 +80,7 @@ class FirstTrades(StreamJob):
         return self.table.read()
 
     def _flag(self, firsts: DataFrame, batch: int) -> None:
-        known = needed_part(self._known, firsts.select(*_PAIR))
+        known = self._known.read(KeySet(firsts.select(*_PAIR)))
         self.table.merge(firsts.join(known, _PAIR, "left_anti"), batch)
 
 
@@ -97,7 +97,7 @@ class AccountChangeAlerts(StreamJob):
         self._activity = activity
         self._within = within
         self._salts = salts
-        self.path = f"{root}/alerts"
+        self.table = AppendedTable(self.spark, f"{root}/alerts", ACCOUNT_CHANGE_ALERTS, ["invoice_id", "activity_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         day = timedelta(days=1)
@@ -117,7 +117,7 @@ class AccountChangeAlerts(StreamJob):
         alerts = invoices.join(account_changes, ["issuer_id", "day", "salt"]).where(
             F.col("committed_at").between(changed_at, changed_at + duration(self._within))
         )
-        return alerts.select(*ACCOUNT_CHANGE_ALERTS.names).writeStream.format("parquet").option("path", self.path)
+        return alerts.select(*ACCOUNT_CHANGE_ALERTS.names).writeStream.foreachBatch(self._staged(self.table.append))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ACCOUNT_CHANGE_ALERTS).parquet(self.path)
+        return self.table.read()

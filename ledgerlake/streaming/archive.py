@@ -1,11 +1,17 @@
-"""Divide a table of archived messages by offset, so that it can be replayed in the topic's order."""
+"""An archive of messages as a stream that grows in steps, so that a job can be stopped with input left."""
 
+from collections.abc import Iterator
 from itertools import pairwise
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.schemas import INVOICE_TOPIC
+from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES
+from ledgerlake.sources.batches import BatchTable
+from ledgerlake.sources.folders import escape_glob, find
+from ledgerlake.sources.tables import read_table, stream_table
+from ledgerlake.sources.topics import FolderTopic
 from ledgerlake.workspace import materialize
 
 
@@ -17,12 +23,34 @@ def sent_after(messages: DataFrame, earlier: DataFrame) -> DataFrame:
     return placed.where(last.isNull() | (F.col("msg_offset") > last)).select(*messages.columns)
 
 
-def instalments(messages: DataFrame, count: int, topic: str = INVOICE_TOPIC) -> list[DataFrame]:
-    """Up to ``count`` successive ranges of offsets, with similar shares of the messages of ``topic``."""
-    if count < 1:
-        raise ValueError(f"the number of steps must be at least 1, got {count}")
+def instalments(messages: DataFrame, count: int, topic: str | None = INVOICE_TOPIC) -> list[DataFrame]:
+    """Up to ``count`` successive ranges of offsets, with similar shares of the messages of ``topic``, or of all."""
+    counted = messages.where(F.col("topic") == topic) if topic else messages
     shares = [part / count for part in range(1, count)]
-    cuts = messages.where(F.col("topic") == topic).approxQuantile("msg_offset", shares, 0.001) if shares else []
+    cuts = counted.approxQuantile("msg_offset", shares, 0.001) if shares else []
     offset = F.col("msg_offset")
     reached = [F.lit(False), *(offset <= int(cut) for cut in cuts), F.lit(True)]
     return [messages.where(now & ~earlier) for earlier, now in pairwise(reached)]
+
+
+def growing_archive(
+    spark: SparkSession, data_dir: str, job_root: str, steps: int, topic: str | None = INVOICE_TOPIC
+) -> Iterator[DataFrame]:
+    """Streams of the folder's ``invoice_messages``; each has more than the one before, and the last has all.
+
+    An archive of enough files is read where it is: each step before the last reveals one more file. A stream cannot
+    take part of a file, so an archive of fewer files than steps is first divided into an inbox under the job's root.
+    """
+    if steps < 1:
+        raise ValueError(f"the number of steps must be at least 1, got {steps}")
+    archive = read_table(spark, data_dir, "invoice_messages")
+    names = sorted({escape_glob(unquote(path.rpartition("/")[2])) for path in archive.inputFiles()})
+    inbox = BatchTable(spark, f"{job_root}/inbox", MESSAGES)
+    if inbox.batches() or (len(names) < steps and not find(spark, job_root, "progress")):
+        for part in instalments(sent_after(archive, inbox.read()) if inbox.batches() else archive, steps, topic):
+            inbox.commit(part)
+            yield FolderTopic(f"{escape_glob(inbox.root)}/*").stream(spark)
+    else:
+        for step in range(1, min(steps, len(names))):
+            yield stream_table(spark, data_dir, "invoice_messages", pathGlobFilter=f"{{{','.join(names[:step])}}}")
+        yield stream_table(spark, data_dir, "invoice_messages")

@@ -1,11 +1,12 @@
-"""Consumers that pass on every message of the invoice topic as a flat row."""
+"""Consumers that pass on every message, as a flat row or as it is."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.functions.dates import utc_date
 from ledgerlake.operators.messages import FLAT_COLUMNS, flatten_invoices
-from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES
+from ledgerlake.schemas import INVOICE_TOPIC, MESSAGE_KEYS, MESSAGES
+from ledgerlake.sources.appended import AppendedTable
 from ledgerlake.sources.tables import no_rows
 from ledgerlake.streaming.job import StreamJob
 
@@ -32,15 +33,38 @@ class InvoiceConsumer(StreamJob):
         return self.spark.read.format(self.sink).schema(columns).load(self.path)
 
 
-class TopicLanding(InvoiceConsumer):
-    """Keep each message exactly once in a Parquet table, with its place in the topic.
+class TopicArchive(StreamJob):
+    """Keep each record of every topic, unchanged and exactly once, in a Parquet table with a folder per UTC day."""
 
-    Spark's file sink records which files belong to finished batches, and readers see only those.
-    """
+    keys = MESSAGE_KEYS
+    partition_by: str | None = "sent_on"
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        columns = self.rows(no_rows(spark, MESSAGES)).schema
+        self.table = AppendedTable(spark, f"{root}/messages", columns, self.keys, partition_by=self.partition_by)
+
+    def rows(self, messages: DataFrame) -> DataFrame:
+        """What the table receives."""
+        return messages.select(*MESSAGES.names, utc_date("msg_timestamp").alias("sent_on"))
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return self.rows(messages).writeStream.foreachBatch(self.table.append)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class TopicLanding(TopicArchive):
+    """Keep each message of one topic exactly once in a Parquet table, as a flat row with its place in the topic."""
+
+    keys = ["msg_partition", "msg_offset"]
+    partition_by = None
 
     def __init__(self, spark: SparkSession, root: str, topic: str = INVOICE_TOPIC):
-        super().__init__(spark, root, "parquet", topic)
+        self.topic = topic
+        super().__init__(spark, root)
 
     def rows(self, messages: DataFrame) -> DataFrame:
-        origin = "msg_partition", "msg_offset", utc_date("msg_timestamp").alias("sent_on")
-        return flatten_invoices(messages, self.topic).select(*origin, *FLAT_COLUMNS).drop("issue_date_converted")
+        flat = flatten_invoices(super().rows(messages), self.topic)
+        return flat.select(*self.keys, "sent_on", *FLAT_COLUMNS).drop("issue_date_converted")

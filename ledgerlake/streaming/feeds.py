@@ -1,65 +1,89 @@
 """Jobs that append one row per newly created invoice: the typed feed and risk scores."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.models.fraud import FraudModel, FrozenHistory
-from ledgerlake.operators.change_log import new_invoices
+from ledgerlake.operators.change_log import new_invoices, unique_changes
 from ledgerlake.operators.enrichment import with_party_attributes
-from ledgerlake.operators.joins import needed_part
-from ledgerlake.operators.parties import by_role
+from ledgerlake.operators.messages import INSERT, SNAPSHOT
+from ledgerlake.operators.parties import by_known_party
 from ledgerlake.operators.risk import RiskModel, amount_over_mean, issuer_history, score_invoices
-from ledgerlake.schemas import INVOICE_COLUMNS, MESSAGES
-from ledgerlake.sources.batches import BatchTable
+from ledgerlake.schemas import ID, INVOICE_COLUMNS, MESSAGES, TEXT, schema
+from ledgerlake.sources.appended import AppendedTable
+from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.sources.sorted import KeySet, sorted_copy
 from ledgerlake.sources.tables import no_rows
 from ledgerlake.streaming.job import StreamJob
-from ledgerlake.workspace import materialize
+from ledgerlake.workspace import ScratchTable
+
+SCORE_COLUMNS = ("invoice_id", "issuer_id", "amount_usd", "history_count", "risk_score")
 
 
 class NewInvoiceJob(StreamJob):
     """Pass each new invoice exactly once through ``transform`` and append the result to a table."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        transform: Callable[[DataFrame], DataFrame],
-        include_snapshot: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, root: str, transform: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, root)
         self._transform = transform
-        self._include_snapshot = include_snapshot
-        self.table = BatchTable(spark, f"{root}/rows", transform(new_invoices(no_rows(spark, MESSAGES))).schema)
+        columns = transform(new_invoices(no_rows(spark, MESSAGES))).schema
+        self.table = AppendedTable(spark, f"{root}/rows", columns, ["invoice_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return new_invoices(messages, self._include_snapshot).writeStream.foreachBatch(self._staged(self._append))
+        return new_invoices(messages).writeStream.foreachBatch(self._staged(self._append))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _append(self, invoices: DataFrame, batch: int) -> None:
-        self.table.commit(self._transform(invoices), batch)
+        self.table.append(self._transform(invoices), batch)
+
+
+class AnyInvoiceJob(NewInvoiceJob):
+    """Like ``NewInvoiceJob``, but snapshot rows count too. An invoice still has one row, from its insert if it has one.
+
+    An insert that arrives after a snapshot of its invoice replaces that row.
+    """
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return unique_changes(messages, [INSERT, SNAPSHOT]).writeStream.foreachBatch(self._staged(self._choose))
+
+    def _choose(self, changes: DataFrame, batch: int) -> None:
+        chosen = KeyedTable(self.spark, f"{self.root}/state", schema(invoice_id=ID, op=TEXT, lsn=ID), ["invoice_id"])
+        precedence = F.struct((F.col("op") != INSERT).alias("is_snapshot"), "lsn")
+        best = changes.groupBy("invoice_id").agg(F.min_by(F.struct("*"), precedence).alias("best")).select("best.*")
+        known = chosen.read(before=batch, matching=KeySet(changes.select("invoice_id")))
+        compared = best.join(known.select("invoice_id", precedence.alias("known")), "invoice_id", "left")
+        better = compared.where(F.col("known").isNull() | (precedence < F.col("known")))
+        with ScratchTable(better, "chosen", replacing=F.count("known")) as table:
+            chosen.merge(table.rows, batch)
+            if table["replacing"]:
+                self.table.retract(table.rows.select("invoice_id"), before=batch)
+            self._append(table.rows.drop("known"), batch)
 
 
 def invoice_feed(root: str, customers: DataFrame, include_snapshot: bool = False) -> NewInvoiceJob:
     """Deliver new invoices, typed and with their parties' names, to downstream consumers."""
+    directory = sorted_copy(customers, "customer_id")
 
     def with_names(invoices: DataFrame) -> DataFrame:
-        parties = needed_part(customers, by_role(invoices).select("business_id").toDF("customer_id"))
+        parties = directory.read(KeySet(by_known_party(invoices).select("business_id").toDF("customer_id")))
         return with_party_attributes(invoices.select(*INVOICE_COLUMNS, "committed_at"), parties)
 
-    return NewInvoiceJob(customers.sparkSession, root, with_names, include_snapshot)
+    return (AnyInvoiceJob if include_snapshot else NewInvoiceJob)(customers.sparkSession, root, with_names)
 
 
-def risk_scoring(root: str, past_invoices: DataFrame, model: RiskModel = amount_over_mean) -> NewInvoiceJob:
-    """Run a risk model on each new invoice. The issuers' history is computed once, at the start."""
-    history = materialize(issuer_history(past_invoices), "issuer-history")
+def risk_scoring(
+    root: str, past_invoices: DataFrame, model: RiskModel = amount_over_mean, columns: Sequence[str] = SCORE_COLUMNS
+) -> NewInvoiceJob:
+    """Run a risk model on each new invoice and store ``columns``. The issuers' history is computed at the start."""
+    history = sorted_copy(issuer_history(past_invoices), "issuer_id")
 
     def score(invoices: DataFrame) -> DataFrame:
-        scored = score_invoices(invoices, needed_part(history, invoices.select("issuer_id")), model)
-        return scored.select("invoice_id", "issuer_id", "amount_usd", "history_count", "risk_score")
+        return score_invoices(invoices, history.read(KeySet(invoices.select("issuer_id"))), model).select(*columns)
 
     return NewInvoiceJob(past_invoices.sparkSession, root, score)
 

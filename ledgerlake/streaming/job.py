@@ -9,13 +9,10 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerlake.schemas import MESSAGES
 from ledgerlake.session import SHUFFLE_PARTITIONS, default_settings, is_local, shuffle_partitions
-from ledgerlake.sources.batches import BatchTable
-from ledgerlake.sources.folders import escape_glob, is_mounted
+from ledgerlake.sources.folders import is_mounted
 from ledgerlake.sources.keyed import KeyedTable
-from ledgerlake.sources.topics import FolderTopic
-from ledgerlake.streaming.archive import instalments, sent_after
+from ledgerlake.streaming.archive import growing_archive
 from ledgerlake.workspace import ScratchTable
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -72,17 +69,13 @@ class StreamJob(ABC):
         self.start(messages).awaitTermination()
         return self.read()
 
-    def replay(self, archive: DataFrame, steps: int) -> DataFrame:
-        """Work through a table of messages in offset order, stopping and restarting after each step.
+    def replay(self, data_dir: str, steps: int) -> DataFrame:
+        """Work through a data folder's archived messages, stopping and restarting after each step.
 
-        The steps pass through an inbox under the job's root, so another replay adds only later messages.
+        Another replay on the same root handles only the messages that came since.
         """
-        inbox = BatchTable(self.spark, f"{self.root}/inbox", MESSAGES)
-        topic = FolderTopic(f"{escape_glob(inbox.root)}/*")
-        pending = sent_after(archive, inbox.read()) if inbox.batches() else archive
-        for part in instalments(pending, steps):
-            inbox.commit(part)
-            self.start(topic.stream(self.spark)).awaitTermination()
+        for messages in growing_archive(self.spark, data_dir, self.root, steps):
+            self.start(messages).awaitTermination()
         return self.read()
 
     def _settings(self) -> dict[str, str]:

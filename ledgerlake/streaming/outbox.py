@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.operators.as_of import look_back
 from ledgerlake.operators.change_log import unique_changes
-from ledgerlake.operators.joins import join_on_id, needed_part
+from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.messages import DELETE, INSERT, UPDATE
 from ledgerlake.operators.parties import by_known_party, role
 from ledgerlake.operators.running import max_before
 from ledgerlake.schemas import AMOUNT, ID, TEXT, schema
-from ledgerlake.sources.batches import BatchTable
+from ledgerlake.sources.appended import AppendedTable
 from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.sources.sorted import KeySet, sorted_copy
 from ledgerlake.streaming.job import StreamJob
 from ledgerlake.workspace import ScratchTable
 
@@ -21,54 +22,64 @@ NOTIFICATIONS = schema(
 )
 
 _TERMS = ("issuer_id", "receiver_id", "amount_usd")
-_VERSIONS = schema(invoice_id=ID, lsn=ID, issuer_id=ID, receiver_id=ID, amount_usd=AMOUNT)
+_CHANGE = ["invoice_id", "lsn"]
+_LOG = schema(invoice_id=ID, lsn=ID, op=TEXT, issuer_id=ID, receiver_id=ID, amount_usd=AMOUNT)
 
 
-def _with_last_terms(deletes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each delete with the parties and amount of its invoice's last version before it."""
-    events = versions.select("invoice_id", "lsn", F.struct("lsn", *_TERMS).alias("version"))
-    traced = look_back(deletes, events, ["invoice_id"], "lsn", {"last": max_before(F.col("version"))})
-    return traced.select(*deletes.columns, *(f"last.{name}" for name in _TERMS))
+def _settled_deletes(history: DataFrame) -> DataFrame:
+    """The deletes, with the terms of the last version before them, for which either of the two ``is_new``."""
+    is_delete = F.col("op").eqNullSafe(DELETE)
+    deletes = history.where(is_delete).select(*_CHANGE, "op", "is_new")
+    versions = history.where(~is_delete).select(*_CHANGE, F.struct("lsn", "is_new", *_TERMS).alias("version"))
+    traced = look_back(deletes, versions, ["invoice_id"], "lsn", {"last": max_before(F.col("version"))})
+    settled = traced.where(F.col("is_new") | F.col("last.is_new"))
+    return settled.select(*deletes.columns, *(f"last.{name}" for name in _TERMS))
 
 
 def _addressed(changes: DataFrame) -> DataFrame:
     op = F.col("op")
     status = F.when(op == INSERT, "created").when(op == UPDATE, "updated").otherwise("deleted")
     return by_known_party(changes).select(
-        "invoice_id", "lsn", role(), status.alias("status"), F.col("business_id").alias("customer_id"), "amount_usd"
+        *_CHANGE, role(), status.alias("status"), F.col("business_id").alias("customer_id"), "amount_usd"
     )
 
 
 class NotificationOutbox(StreamJob):
     """Append one row per insert, update or delete and per party.
 
-    A delete names only the invoice. Its parties and amount come from the last version before it that
-    the job has seen, or else from ``invoices``. This relies on the topic's order within a partition.
+    A delete names only the invoice. Its parties and amount come from the last version before it, or else from
+    ``invoices``. If that version arrives after the delete, as it can when archived files are read out of order, the
+    delete's rows are replaced. On a topic that keeps its order, rows are only ever added.
     """
 
     def __init__(self, root: str, invoices: DataFrame, customers: DataFrame):
         super().__init__(invoices.sparkSession, root)
-        self._invoices = invoices.select("invoice_id", *_TERMS)
-        self._customers = customers
-        self._versions = KeyedTable(self.spark, f"{root}/versions", _VERSIONS, ["invoice_id", "lsn"])
-        self.table = BatchTable(self.spark, f"{root}/outbox", NOTIFICATIONS)
+        terms = invoices.select("invoice_id", *_TERMS)
+        self._invoices = sorted_copy(terms, "invoice_id", root=f"{root}/state/invoices")
+        self._customers = sorted_copy(customers, "customer_id")
+        self._log = KeyedTable(self.spark, f"{root}/state/changes", _LOG, _CHANGE)
+        self.table = AppendedTable(self.spark, f"{root}/outbox", NOTIFICATIONS, [*_CHANGE, "role"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        changes = unique_changes(messages).select("op", *_VERSIONS.names)
-        return changes.writeStream.foreachBatch(self._staged(self._notify))
+        return unique_changes(messages).select(*_LOG.names).writeStream.foreachBatch(self._staged(self._notify))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _notify(self, changes: DataFrame, batch: int) -> None:
-        op = F.col("op")
-        self._versions.merge(changes.where(op != DELETE), batch)
-        deletes = changes.where(op == DELETE).drop(*_TERMS)
-        ids = deletes.select("invoice_id").distinct()
-        logged, copied = self._versions.read(matching=ids), needed_part(self._invoices, ids)
+        op, new = F.col("op"), changes.withColumn("is_new", F.lit(True))
+        self._log.merge(changes, batch)
+        earlier = self._log.read(before=batch, matching=KeySet(changes.select("invoice_id")))
+        logged = new.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        deleted = KeySet(logged.where(op == DELETE).select("invoice_id"))
         # The table's rows get a null log position, which sorts before every change.
-        with ScratchTable(logged.unionByName(copied, allowMissingColumns=True), "deleted") as deleted:
-            notable = changes.where(op.isin(INSERT, UPDATE)).unionByName(_with_last_terms(deletes, deleted.rows))
-            parties = by_known_party(changes.drop("op").unionByName(deleted.rows)).select("business_id")
-            names = needed_part(self._customers, parties.toDF("customer_id"))
-            self.table.commit(join_on_id(_addressed(notable), names, "customer_id"), batch)
+        history = deleted.select(logged).unionByName(self._invoices.read(deleted), allowMissingColumns=True)
+        with (
+            ScratchTable(history, "history") as stored,
+            ScratchTable(_settled_deletes(stored.rows), "deletes", amended=F.count_if(~F.col("is_new"))) as deletes,
+        ):
+            if deletes["amended"]:
+                self.table.retract(deletes.rows.select(*_CHANGE), before=batch)
+            notes = _addressed(new.where(op.isin(INSERT, UPDATE)).unionByName(deletes.rows))
+            names = self._customers.read(KeySet(notes.select("customer_id")))
+            self.table.append(join_on_id(notes, names, "customer_id"), batch)

@@ -1,14 +1,17 @@
 """A stored copy of the invoice table that follows the change stream."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.operators.change_log import latest_changes
 from ledgerlake.operators.messages import CORRUPT_MESSAGES, decode_for_quarantine
-from ledgerlake.schemas import ID, INVOICES, schema
-from ledgerlake.sources.batches import BatchTable
+from ledgerlake.schemas import ID, INVOICE_VALUES, INVOICES, MESSAGE_KEYS, schema
+from ledgerlake.sources.appended import AppendedTable
 from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.sources.sorted import KeySet
 from ledgerlake.streaming.job import StreamJob
 
 REPLICA = schema(INVOICES, lsn=ID)
@@ -19,6 +22,21 @@ def replica_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, REPLICA, ["invoice_id"], version="lsn")
 
 
+def find_current(spark: SparkSession, root: str, invoice_ids: Iterable[int] | DataFrame) -> DataFrame:
+    """Look up ids, or a table's ``invoice_id`` column, in the replica that a ``ReplicaMerge`` keeps under ``root``.
+
+    One row per distinct id: whether the invoice ``is_found`` after all batches merged so far, its values if so, and
+    the ``lsn`` of its last change. Only files and pages that can hold the ids are read.
+    """
+    if not isinstance(invoice_ids, DataFrame):
+        listed = F.lit(list(invoice_ids)).cast("array<long>")
+        invoice_ids = spark.range(1, numPartitions=1).select(F.explode(listed).alias("invoice_id"))
+    asked = invoice_ids.select("invoice_id").dropna().distinct()
+    entries = replica_table(spark, f"{root}/state/invoices").entries(matching=KeySet(asked))
+    is_found = F.col("is_deleted").eqNullSafe(False).alias("is_found")
+    return asked.join(entries, "invoice_id", "left").select("invoice_id", is_found, *INVOICE_VALUES, "lsn")
+
+
 class ReplicaMerge(StreamJob):
     """Merge inserts, updates and deletes into a copy of ``invoices``; quarantine corrupt messages.
 
@@ -28,8 +46,8 @@ class ReplicaMerge(StreamJob):
 
     def __init__(self, root: str, invoices: DataFrame):
         super().__init__(invoices.sparkSession, root)
-        self.table = replica_table(self.spark, f"{root}/invoices")
-        self.quarantine = BatchTable(self.spark, f"{root}/quarantine", CORRUPT_MESSAGES)
+        self.table = replica_table(self.spark, f"{root}/state/invoices")
+        self.quarantine = AppendedTable(self.spark, f"{root}/quarantine", CORRUPT_MESSAGES, MESSAGE_KEYS)
         self.table.start_from(invoices.withColumn("lsn", F.lit(None).cast(ID)))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -39,5 +57,5 @@ class ReplicaMerge(StreamJob):
         return self.table.read()
 
     def _merge(self, decoded: DataFrame, batch: int) -> None:
-        self.quarantine.commit(decoded.where("is_corrupt"), batch)
+        self.quarantine.append(decoded.where("is_corrupt"), batch)
         self.table.merge(latest_changes(decoded.where(~F.col("is_corrupt"))), batch)

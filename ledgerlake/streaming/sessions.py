@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlake.functions.dates import duration, period_start_micros
+from ledgerlake.functions.dates import duration, micros_in, period_start_micros, to_epoch_micros
 from ledgerlake.functions.money import amount_total, total
 from ledgerlake.operators.change_log import timed_new_invoices
 from ledgerlake.schemas import COUNT, ID, TIME, TOTAL, schema
 from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.sources.sorted import KeySet
 from ledgerlake.streaming.job import StreamJob
 
 SESSIONS = schema(issuer_id=ID, session_start=TIME, session_end=TIME, invoice_count=COUNT, total_amount=TOTAL)
@@ -28,13 +29,14 @@ class BillingSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str, pause: timedelta = timedelta(minutes=30)):
         super().__init__(spark, root)
         self._pause = pause
-        self.table = KeyedTable(spark, f"{root}/sessions", SESSIONS, ["issuer_id", "session_start"])
+        # With the end as a number and first key, Parquet's statistics rule out the sessions that are long over.
+        self.table = KeyedTable(spark, f"{root}/sessions", schema(SESSIONS, ended=COUNT), ["ended", "issuer_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return timed_new_invoices(messages).writeStream.foreachBatch(self._staged(self._extend))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("ended")
 
     def _extend(self, invoices: DataFrame, batch: int) -> None:
         periods = invoices.groupBy("issuer_id", period_start_micros("committed_at", self._pause)).agg(
@@ -43,7 +45,9 @@ class BillingSessions(StreamJob):
             F.count("*").alias("invoice_count"),
             amount_total().alias("total_amount"),
         )
-        stored = self.table.read(before=batch, matching=invoices.select("issuer_id").distinct())
+        earliest = invoices.agg(F.min(to_epoch_micros("committed_at")) - micros_in(self._pause)).first()[0]
+        of_issuers = self.table.read(before=batch, matching=KeySet(invoices.select("issuer_id")))
+        stored = of_issuers.where(F.col("ended") >= earliest).drop("ended")
         pieces = self._chain(
             periods.select(*SESSIONS.names, F.lit(True).alias("is_new")).unionByName(
                 stored.withColumn("is_new", F.lit(False))
@@ -56,8 +60,9 @@ class BillingSessions(StreamJob):
             F.bool_or("is_new").alias("is_new"),
         )
         altered = sessions.where("is_new").select(*SESSIONS.names, F.lit(False).alias("is_deleted"))
-        absorbed = pieces.where(~F.col("is_new") & (F.col("session_start") > F.col("chain_start")))
-        self.table.merge(altered.union(absorbed.select(*SESSIONS.names, F.lit(True))), batch)
+        outgrown = stored.join(sessions, ["issuer_id", "session_end"], "left_anti")
+        updates = altered.union(outgrown.select(*SESSIONS.names, F.lit(True)))
+        self.table.merge(updates.withColumn("ended", to_epoch_micros("session_end")), batch)
 
     def _chain(self, pieces: DataFrame) -> DataFrame:
         """Add ``chain_start``: the start of the session that each piece belongs to."""

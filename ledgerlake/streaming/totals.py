@@ -1,16 +1,17 @@
-"""Figures that are kept current as messages arrive. Each batch publishes only the rows it changed."""
+"""Figures that are kept current as messages arrive. Each batch stores only the rows it changed."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
-from ledgerlake.functions.dates import from_epoch_micros, period_start_micros
+from ledgerlake.functions.dates import date_literal, from_epoch_micros, period_start_micros
 from ledgerlake.functions.money import amount_total, total
 from ledgerlake.operators.change_log import (
     CHANGE_COLUMNS,
+    apply_changes,
     delivered_changes,
     latest_changes,
     new_invoices,
@@ -18,13 +19,17 @@ from ledgerlake.operators.change_log import (
 )
 from ledgerlake.operators.messages import DELETE, INSERT, UPDATE
 from ledgerlake.operators.summary import ROLE_TOTALS, SUMMARY_KEYS, keyed_monthly_summary, role_totals, summary_sides
-from ledgerlake.schemas import COUNT, FLAG, ID, INVOICE_COLUMNS, SUMMARY, TIME, TOTAL, schema
+from ledgerlake.schemas import COUNT, FLAG, ID, INVOICE_COLUMNS, MONTH, SUMMARY, TIME, TOTAL, schema
 from ledgerlake.sources.keyed import KeyedTable
-from ledgerlake.streaming.job import StreamJob, publish_updates
+from ledgerlake.sources.monthly import SummaryTable
+from ledgerlake.sources.sorted import KeySet, sorted_copy
+from ledgerlake.streaming.job import StreamJob
 from ledgerlake.streaming.replica import replica_table
 from ledgerlake.workspace import ScratchTable
 
 KEYED_SUMMARY = schema(SUMMARY, is_unknown_issuer=FLAG)
+# Some months, or None for all.
+Months = list[date] | None
 
 _COUNTED = {"created_count": INSERT, "updated_count": UPDATE, "deleted_count": DELETE}
 _ACTIVITY = schema(**dict.fromkeys(_COUNTED, COUNT), created_amount=TOTAL)
@@ -32,18 +37,39 @@ _ISSUER_HOURS = schema(_ACTIVITY, hour=LongType(), issuer_id=ID)
 HOURLY_FIGURES = schema(schema(hour_start=TIME), _ACTIVITY, issuer_count=COUNT)
 
 
-class LiveSummary(StreamJob):
+class _PublishedSummary(StreamJob):
+    """A summary that is kept by key, and published as the plain table ``root/summary`` for any engine to read."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: StructType):
+        super().__init__(spark, root)
+        by_month = [MONTH, "business_id", "is_unknown_issuer"]
+        self.table = KeyedTable(spark, f"{root}/state/summary", columns, by_month)
+        self.published = SummaryTable(spark, f"{root}/summary")
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*SUMMARY.names)
+
+    def _publish(self, months: Months) -> None:
+        self.published.replace(self.read(), months)
+
+
+def _months_of(summary: DataFrame) -> list[date]:
+    return [row[0] for row in summary.select(MONTH).distinct().collect()]
+
+
+class LiveSummary(_PublishedSummary):
     """The monthly summary of new invoices as inserted. A back-dated one counts in its own month."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/summary", KEYED_SUMMARY, SUMMARY_KEYS)
+        super().__init__(spark, root, KEYED_SUMMARY)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return publish_updates(keyed_monthly_summary(new_invoices(messages)), self.table)
+        changed = keyed_monthly_summary(new_invoices(messages)).writeStream.outputMode("update")
+        return changed.foreachBatch(self._staged(self._update))
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*SUMMARY.names)
+    def _update(self, changed: DataFrame, batch: int) -> None:
+        self.table.merge(changed, batch)
+        self._publish(_months_of(changed))
 
 
 def _signed_totals(invoices: DataFrame) -> DataFrame:
@@ -52,45 +78,40 @@ def _signed_totals(invoices: DataFrame) -> DataFrame:
     return summary_sides(signed).groupBy(*SUMMARY_KEYS).agg(*role_totals(), F.sum("sign").alias("sides"))
 
 
-class CorrectedSummary(StreamJob):
+class CorrectedSummary(_PublishedSummary):
     """The monthly summary of ``invoices`` under the stream's inserts, updates and deletes.
 
-    Changes carry no old values, so the job remembers the last state of every changed invoice and finds
-    the others in ``invoices``, which must stay as it is. That costs a scan per batch: trigger this job
-    in minutes, not seconds. Rows count their invoices, which tells an emptied row from a zero total.
+    Changes carry no old values, so the job remembers the last state of every changed invoice and finds the others
+    in a sorted copy that its first start makes. Rows count their invoices, to tell an emptied row from a zero total.
     """
 
     def __init__(self, root: str, invoices: DataFrame):
-        super().__init__(invoices.sparkSession, root)
-        self._invoices = invoices.select(*INVOICE_COLUMNS)
-        self.changed = replica_table(self.spark, f"{root}/changed-invoices")
-        self.table = KeyedTable(self.spark, f"{root}/summary", schema(KEYED_SUMMARY, sides=COUNT), SUMMARY_KEYS)
-        self.table.start_from(_signed_totals(self._invoices.withColumn("sign", F.lit(1))))
+        super().__init__(invoices.sparkSession, root, schema(KEYED_SUMMARY, sides=COUNT))
+        self._invoices = sorted_copy(invoices.select(*INVOICE_COLUMNS), "invoice_id", root=f"{root}/state/invoices")
+        self.changed = replica_table(self.spark, f"{root}/state/changes")
+        self.table.start_from(_signed_totals(self._invoices.read().withColumn("sign", F.lit(1))))
+        if self.table.next_batch() == 0:
+            self._publish(None)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         changes = delivered_changes(messages).select(*CHANGE_COLUMNS)
         return changes.writeStream.foreachBatch(self._staged(self._correct))
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*SUMMARY.names)
-
     def _correct(self, changes: DataFrame, batch: int) -> None:
-        touched = changes.select("invoice_id").distinct()
+        touched = KeySet(changes.select("invoice_id"))
         self.changed.merge(latest_changes(changes), batch)
-        earlier = self.changed.entries(before=batch, matching=touched)
-        first_touched = touched.join(earlier, "invoice_id", "left_anti")
-        old = earlier.where(~F.col("is_deleted")).select(*INVOICE_COLUMNS)
-        old = old.unionByName(self._invoices.join(first_touched, "invoice_id", "left_semi"))
+        old = apply_changes(self._invoices.read(touched), self.changed.entries(before=batch, matching=touched))
         new = self.changed.read(before=batch + 1, matching=touched).select(*INVOICE_COLUMNS)
         movements = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
 
         with ScratchTable(_signed_totals(movements), "differences") as differences:
-            stored = self.table.read(before=batch, matching=differences.rows.select(*SUMMARY_KEYS))
+            months = _months_of(differences.rows)
+            stored = self.table.read(before=batch, matching=KeySet(differences.rows.select(*SUMMARY_KEYS)))
+            both = stored.where(F.col(MONTH).isin(*map(date_literal, months))).unionByName(differences.rows)
             sums = [total(name).alias(name) for name in ROLE_TOTALS]
-            corrected = (
-                stored.unionByName(differences.rows).groupBy(*SUMMARY_KEYS).agg(*sums, F.sum("sides").alias("sides"))
-            )
+            corrected = both.groupBy(*SUMMARY_KEYS).agg(*sums, F.sum("sides").alias("sides"))
             self.table.merge(corrected.withColumn("is_deleted", F.col("sides") == 0), batch)
+        self._publish(months)
 
 
 class HourlyFigures(StreamJob):
@@ -122,10 +143,8 @@ class HourlyFigures(StreamJob):
 
     def _publish(self, changed: DataFrame, batch: int) -> None:
         self._by_issuer.merge(changed, batch)
-        hour = F.col("hour")
-        first, last = changed.agg(F.min(hour), F.max(hour)).first()
-        touched = self._by_issuer.read(matching=changed.select(hour).distinct()).where(hour.between(first, last))
-        figures = touched.groupBy(from_epoch_micros(hour).alias("hour_start")).agg(
+        touched = self._by_issuer.read(matching=KeySet(changed.select("hour")))
+        figures = touched.groupBy(from_epoch_micros(F.col("hour")).alias("hour_start")).agg(
             *(F.sum(name).alias(name) for name in _COUNTED),
             total("created_amount").alias("created_amount"),
             F.count("issuer_id").alias("issuer_count"),

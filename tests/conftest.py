@@ -1,9 +1,13 @@
 import os
+from shutil import copy
 
 import pytest
 
+from ledgerlake.functions.dates import month_of
 from ledgerlake.operators.running import MIN_SLICE_ROWS_SETTING
+from ledgerlake.schemas import MONTH, TABLES
 from ledgerlake.session import build_session, default_settings
+from ledgerlake.sources.tables import read_table
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -46,6 +50,17 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def partitioned_dir(spark, small_dir, tmp_path_factory):
+    """The small tables with the invoices in a folder per month, as large ones should be kept."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    for table in TABLES.keys() - {"invoices"}:
+        copy(os.path.join(small_dir, f"{table}.parquet"), folder)
+    invoices = read_table(spark, small_dir, "invoices").withColumn(MONTH, month_of("issue_date"))
+    invoices.write.parquet(f"{folder}/invoices.parquet", partitionBy=MONTH)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -62,3 +77,10 @@ def tiny_slices(spark):
     """Make groups of a few rows count as too large for one task."""
     with default_settings(spark, {MIN_SLICE_ROWS_SETTING: "3"}):
         yield
+
+
+@pytest.fixture
+def many_files(spark):
+    """Make small tables fill several files, as large ones do."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -94,6 +94,7 @@ def test_only_the_accepted_text_forms_parse(spark, parse, valid, invalid):
 def test_a_document_must_be_json_from_start_to_end(spark):
     # The broken texts are made up for the test.
     broken = ['{"id": 1', '{"id": 1} x', '{"id": 1}}', "{'id': 1}", '{"id": "a", "n": }', "", None]
+    broken += ['{"id": 1},"x":1', '{"id": 1},"ended":true} junk', '{"id": 1},{}', '[{"id": 1}]']
     expected = dict.fromkeys(broken) | {
         ' { "other": [{}], "n": 2, "id": 1 } ': {"id": 1, "n": 2},
         '{"id": "1", "n": 2}': {"id": None, "n": 2},

@@ -12,7 +12,7 @@ from ledgerlake.operators import mock_data
 from ledgerlake.operators.integrity import conform_invoices
 from ledgerlake.plans import loading
 from ledgerlake.sources.batches import BatchTable
-from tests.support import at, by_key, frame, rows
+from tests.support import at, by_key, frame, rows, sql_rows
 
 NOW = "2024-02-01 00:00:00"
 SUBMITTED = [
@@ -63,13 +63,23 @@ def test_a_load_goes_on_after_a_stop_between_its_two_writes(raw, customers, tabl
 
 
 @pytest.mark.parametrize(("stop", "committed"), [(False, {10, 30}), (True, {10})])
-def test_one_bad_row_rolls_back_its_batch(spark, root, raw, customers, stop, committed):
+def test_one_bad_row_rolls_back_its_batch(spark, root, raw, customers, quarantine, stop, committed):
     table = BatchTable(spark, root, jobs.BATCHED_INVOICES)
-    report = jobs.load_batches(raw, customers, table, NOW, stop_at_failure=stop)
+    report = jobs.load_batches(raw, customers, table, quarantine, NOW, stop_at_failure=stop)
     assert by_key(report.select("batch_id", "is_committed")) == {batch: batch in committed for batch in (10, 20, 30)}
     assert by_key(table.read().select("batch_id", "row_id")).keys() == committed
 
 
+def test_a_stored_batch_takes_no_further_rows(spark, root, raw, customers, quarantine):
+    table = BatchTable(spark, root, jobs.BATCHED_INVOICES)
+    first = rows(jobs.load_batches(raw, customers, table, quarantine, NOW))
+    late = [(5, 10, None, "no date", "1", "2", "5"), (6, 30, None, "DEFAULT", "1", "2", "5")]
+    grown = frame(spark, "raw_invoices", SUBMITTED + late)
+    for _ in range(2):
+        assert rows(jobs.load_batches(grown, customers, table, quarantine, NOW)) == first
+    assert rows(quarantine.read()) == {(*row, "batch_closed"): 1 for row in late}
+
+
 @pytest.mark.parametrize(
     "plan",
     [loading.load_invoices, loading.load_customers, loading.atomic_batch_load, loading.upsert_invoice_corrections],
@@ -89,6 +99,14 @@ def test_mock_customers_have_gapless_ids_and_varied_names(spark, medium_dir):
     assert max(Counter(names.values()).values()) <= len(names) / 100
 
 
+def test_the_seeded_invoice_table_is_as_large_as_the_real_one(spark, small_dir, root):
+    ((invoices, customers),) = sql_rows(small_dir, "SELECT count(*), (SELECT count(*) FROM customers) FROM invoices")
+    seeded = rows(loading.seed_invoices(spark, small_dir, output=root))
+    assert seeded == rows(spark.read.parquet(f"{root}/invoices.parquet"))
+    assert sorted(row[0] for row in seeded) == list(range(1, invoices + 1))
+    assert all(time < at(NOW) and 1 <= min(pair) < max(pair) <= customers for _, time, *pair, _ in seeded)
+
+
 def test_mock_invoices_fill_their_ranges_evenly(spark):
     count = 6000
     ids, times, issuers, receivers, amounts = zip(*rows(mock_data.mock_invoices(spark, NOW, count, customers=3)))

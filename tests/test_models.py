@@ -1,6 +1,7 @@
 """Models are accurate on held-out labels, repeatable, and blind to what they may not know."""
 
 from collections import Counter
+from datetime import date
 from math import isfinite
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.models import quality
 from ledgerlake.models.anomaly import anomaly_scores
-from ledgerlake.models.forecast import forecast_issued_totals
+from ledgerlake.models.forecast import _cases, forecast_issued_totals
 from ledgerlake.models.fraud import FraudModel, FrozenHistory, with_history
 from ledgerlake.models.note_topics import classify_notes
 from ledgerlake.models.segments import business_segments
@@ -117,6 +118,27 @@ def test_the_forecast_beats_repeating_last_month(spark, medium_dir):
     assert np.abs(forecast - actual).sum() <= 0.9 * np.abs(previous - actual).sum()
 
 
+def test_the_forecast_learns_from_every_month_since_an_issuer_began(spark):
+    invoices = frame(spark, "invoices", [invoice(1, issued="2021-01-15"), invoice(2, issued="2021-02-15")])
+    outcomes = by_key(_cases(invoices, date(2024, 1, 1)).select("months_back", "actual_amount"))
+    assert outcomes == dict.fromkeys(range(35), 0) | {35: 10}
+
+
+def test_models_say_when_they_stop_before_converging(spark, small_dir, monkeypatch, caplog):
+    invoices, reviews = read_tables(spark, small_dir, "invoices", "risk_reviews")
+    for module in ("fraud", "segments"):
+        monkeypatch.setattr(f"ledgerlake.models.{module}.MAX_ITERATIONS", 1)
+    FraudModel.train(invoices, reviews, TRAINING_END)
+    business_segments(invoices)
+    assert "had not converged" in caplog.text and "still moving" in caplog.text
+
+
+def test_too_many_topics_are_refused(spark):
+    notes = spark.range(300).select(F.lit("text").alias("body"), F.col("id").cast("string").alias("category"))
+    with pytest.raises(ValueError, match="more than 256 categories"):
+        classify_notes(notes, notes)
+
+
 def test_the_forecast_does_not_see_its_month(spark, odd_dir):
     invoices = read_table(spark, odd_dir, "invoices")
     forecasts = forecast_issued_totals(invoices, "2024-01-01")

@@ -24,8 +24,13 @@ def test_every_plan_is_documented():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_sql(spark, small_dir, name):
-    assert_matches_sql(PLANS[name](spark, small_dir), small_dir, STATEMENTS[name])
+def test_plan_matches_sql(spark, small_dir, partitioned_dir, name):
+    assert_matches_sql(PLANS[name](spark, partitioned_dir), small_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys()))
+def test_plan_has_the_same_columns_on_partitioned_invoices(spark, small_dir, partitioned_dir, name):
+    assert PLANS[name](spark, partitioned_dir).dtypes == PLANS[name](spark, small_dir).dtypes
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -9,7 +9,7 @@ from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.running import count_before, running
 from ledgerlake.plans import changes, reports, summary, summary_sql
 from ledgerlake.session import default_settings
-from ledgerlake.sources.monthly import SummaryTable
+from ledgerlake.sources.monthly import MonthlyTable, SummaryTable
 from ledgerlake.sources.tables import read_table
 from tests.support import assert_matches_sql, by_key, executed_plan, flaky, rows
 
@@ -61,6 +61,19 @@ def test_a_hot_group_is_spread_over_tasks_in_a_running_count(skewed, tiny_slices
     assert max(before for _, before in tasks.values()) == (0 if ties else 36_000 - 1)
 
 
+def test_a_running_total_scans_and_shuffles_its_rows_once_after_the_sample(skewed, tiny_slices):
+    counted = running(skewed.withColumn("note", F.hex("id")), ["owner"], ["id"], {"before": count_before()})
+    plan = executed_plan(counted.where("owner > 0").select("note", "before"))
+    assert plan.count("Range (") == plan.count("ReusedExchange") == 1
+
+
+def test_one_month_is_replaced_without_a_dynamic_overwrite(spark, odd_dir, root, monkeypatch):
+    monkeypatch.delattr(MonthlyTable, "_write")
+    for _ in range(2):
+        export_month(read_table(spark, odd_dir, "invoices"), SummaryTable(spark, root), "2023-11-01")
+    assert_matches_sql(SummaryTable(spark, root).read(), odd_dir, summary_sql.MONTHLY_EXPORT)
+
+
 def test_an_export_survives_lost_tasks(spark, odd_dir, root):
     table = SummaryTable(spark, root)
     export_month(flaky(read_table(spark, odd_dir, "invoices")), table, "2023-11-01")

@@ -11,7 +11,8 @@ from ledgerlake.schemas import ID, schema
 from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.invoice_store import InvoiceStore
 from ledgerlake.sources.keyed import KeyedTable
-from ledgerlake.sources.tables import create_table
+from ledgerlake.sources.sorted import KeySet, sorted_copy
+from ledgerlake.sources.tables import create_table, publish_table
 from ledgerlake.workspace import SHARED_FOLDER_SETTING, ScratchTable, shared_folder
 from tests.support import by_key, data_files, failing, frame, invoice, rows, spoil
 
@@ -57,16 +58,38 @@ def test_a_keyed_table_follows_a_dictionary_while_its_batches_are_combined(spark
         states.append({key: value for key, value in merged.items() if key not in deleted})
     assert by_key(table.read()) == states[-1]
     assert [by_key(table.read(before=batch)) for batch in (0, 3, 4, 6)] == [states[batch] for batch in (0, 3, 4, 6)]
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 4
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
-def test_an_old_version_cannot_undo_a_newer_one(spark, root):
-    table = KeyedTable(spark, root, ENTRIES, ["key"], version="value")
+@pytest.mark.parametrize("combine_every", [1, 32])
+def test_an_old_version_cannot_undo_a_newer_one(spark, root, combine_every):
+    table = KeyedTable(spark, root, ENTRIES, ["key"], version="value", combine_every=combine_every)
     table.merge(_updates(spark, (1, 5, True), (2, 5, False)))
     table.merge(_updates(spark, (1, 4, False), (2, 4, True)))
     assert by_key(table.read()) == {2: 5}
 
 
+def test_a_sorted_table_finds_any_keys_and_opens_only_files_that_can_hold_them(spark, root, many_files):
+    keys = [None, -(2**63), 2**63 - 1, *range(-50, 5000, 7)]
+    table = sorted_copy(spark.createDataFrame([(key, 0) for key in keys], ENTRIES), "key", root=root)
+
+    def found(wanted: list) -> set:
+        return set(by_key(table.read(KeySet(spark.createDataFrame([(key,) for key in wanted], "key long")))))
+
+    assert found([]) == set()
+    assert found([*keys[:3], *range(0, 5000, 10)]) == {*keys[:3], *range(20, 5000, 70)}
+    spoil(path for path in data_files(f"{root}/rows") if "part-00000" not in path.name)
+    assert found([None, -43, -42]) == {None, -43}
+
+
+def test_a_rebuilt_table_replaces_the_old_one_only_once_it_is_computed(spark, root):
+    for size in (5, 3):
+        publish_table(spark.range(size), root, "numbers")
+    with pytest.raises(Exception, match="stopped by the test"):
+        publish_table(failing(spark.range(8), F.col("id") == 7), root, "numbers")
+    assert rows(spark.read.parquet(f"{root}/numbers")) == rows(spark.range(3))
+
+
 def test_a_lookup_opens_one_bucket(spark, root):
     invoices = {n: invoice(n, None) for n in [*range(-5, 100), 3_000_000_000]}
     store = InvoiceStore(spark, root)

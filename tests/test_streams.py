@@ -2,6 +2,7 @@
 
 import os
 import signal
+import time
 from decimal import Decimal
 from pathlib import Path
 from threading import Timer
@@ -10,17 +11,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.change_log import REDELIVERY_HORIZON_SETTING
+from ledgerlake.operators.change_log import apply_changes, delivered_changes, latest_changes
 from ledgerlake.operators.periods import dated_before
 from ledgerlake.plans import streams, streams_sql
 from ledgerlake.plans.defaults import STREAM_START
+from ledgerlake.schemas import INVOICE_COLUMNS, SUMMARY
 from ledgerlake.session import default_settings
-from ledgerlake.sources.tables import read_table, read_tables, stream_table
+from ledgerlake.sources.tables import BATCH_BYTES_SETTING, read_table, read_tables, stream_table
 from ledgerlake.sources.topics import FolderTopic
-from ledgerlake.streaming import alerts, consumer, feeds, outbox, replica, sessions, totals
+from ledgerlake.streaming import alerts, consumer, feeds, outbox, published, replica, sessions, totals
 from ledgerlake.streaming.archive import instalments
 from ledgerlake.streaming.job import StreamJob, run_until_stopped
-from tests.support import assert_matches_sql, at, by_key, data_files, envelope, frame, invoice, message, rows
+from tests.support import assert_matches_sql, at, by_key, data_files, envelope, frame, invoice, message, rows, spoil
 
 JOBS = {
     "consume_stream_restart": lambda spark, root, **_: consumer.TopicLanding(spark, root),
@@ -67,41 +69,117 @@ def _forget_last_commit(job: StreamJob) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_restarts_and_a_repeated_batch_change_nothing(spark, odd_dir, root, producer, name):
-    archive, invoices, customers = read_tables(spark, odd_dir, "invoice_messages", "invoices", "customers")
+@pytest.fixture
+def make_job(spark, odd_dir, root):
+    invoices, customers = read_tables(spark, odd_dir, "invoices", "customers")
     inputs = {
         "invoices": invoices,
         "customers": customers,
         "past": dated_before(invoices, STREAM_START),
         "activity": stream_table(spark, odd_dir, "portal_activity"),
     }
+    return lambda name: JOBS[name](spark=spark, root=root, **inputs)
+
+
+@pytest.fixture
+def archive(spark, odd_dir):
+    return read_table(spark, odd_dir, "invoice_messages")
+
+
+def _add_aged(topic: FolderTopic, messages, days: int) -> None:
+    """Add one file that looks as many days old."""
+    known = data_files(topic.folder)
+    topic.add(messages.coalesce(1))
+    (added,) = data_files(topic.folder) - known
+    os.utime(added, (time.time() - days * 86_400,) * 2)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_restarts_a_repeated_batch_and_files_that_look_old_change_nothing(odd_dir, archive, producer, make_job, name):
     for step, part in enumerate(instalments(archive, 3)):
-        producer.topic.add(part)
-        job = JOBS[name](spark=spark, root=root, **inputs)
-        job.drain(producer.topic.stream(spark))
+        _add_aged(producer.topic, part, days=30 * step)
+        job = make_job(name)
+        job.drain(producer.topic.stream(job.spark))
         if step == 1:
             _forget_last_commit(job)
     assert_matches_sql(job.read(), odd_dir, getattr(streams_sql, name.upper()), min_rows=1)
 
 
-def test_a_replay_adds_only_messages_that_came_since(spark, odd_dir, root):
-    archive, job = read_table(spark, odd_dir, "invoice_messages"), consumer.TopicLanding(spark, root)
-    assert job.replay(archive.where("msg_offset < 100"), 1).count() == 50
+@pytest.mark.parametrize("name", JOBS)
+def test_one_file_per_batch_in_reverse_order_changes_nothing(spark, odd_dir, archive, producer, make_job, name):
+    for step, part in enumerate(instalments(archive, 3)):
+        _add_aged(producer.topic, part, days=30 * step)
+    job = make_job(name)
+    with default_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        query = job.start(producer.topic.stream(spark))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_matches_sql(job.read(), odd_dir, getattr(streams_sql, name.upper()), min_rows=1)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_replay_reads_enough_files_in_place_and_adds_only_what_came_since(odd_dir, archive, tmp_path, root, files):
+    job, folder = consumer.TopicLanding(archive.sparkSession, root), f"{tmp_path}/invoice_messages.parquet"
+    archive.where("msg_offset < 100").repartition(files).write.parquet(folder)
+    assert job.replay(str(tmp_path), 2).count() == 50
+    assert Path(root, "progress", "commits", "1").exists() and Path(root, "inbox").exists() == (files == 1)
+    archive.where("msg_offset >= 100").write.parquet(folder, "append")
     for _ in range(2):
-        assert_matches_sql(job.replay(archive, 1), odd_dir, streams_sql.CONSUME_STREAM_RESTART)
+        assert_matches_sql(job.replay(str(tmp_path), 2), odd_dir, streams_sql.CONSUME_STREAM_RESTART)
 
 
-def test_a_redelivery_horizon_bounds_the_state_and_keeps_back_dated_invoices(spark, root, producer):
-    old, new = (envelope("c", n, invoice(n, 1, 1, issued="2020-05-05")) for n in (1, 2))
+def test_a_first_delivery_counts_however_late_and_a_redelivery_never(spark, root, producer):
+    old, new, lagging = (envelope("c", n, invoice(n, 1, 1, issued="2020-05-05")) for n in (1, 2, 3))
     job = totals.LiveSummary(spark, root)
-    with default_settings(spark, {REDELIVERY_HORIZON_SETTING: "2 days"}):
-        job.drain(producer.send(old, sent="2024-01-01"))
-        producer.send(old, sent="2024-01-02")
-        query = job.start(producer.send(new, sent="2024-01-09"))
-        query.awaitTermination()
-    assert by_key(job.read().drop("issue_date_yearmonth")) == {1: (20, 20)}
-    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) == 1
+    job.drain(producer.send(old, new, sent="2024-06-01"))
+    summary = job.drain(producer.send(old, lagging, sent="2024-01-01"))
+    assert by_key(summary.drop("issue_date_yearmonth")) == {1: (30, 30)}
+    assert rows(spark.read.parquet(f"{root}/summary").select(*SUMMARY.names)) == rows(summary)
+
+
+def test_a_delete_is_settled_anew_when_a_closer_version_arrives(spark, root, producer):
+    job = outbox.NotificationOutbox(root, frame(spark, "invoices", [invoice(1, 7, 8)]), frame(spark, "customers", []))
+
+    def told_of_deletion(*values: bytes) -> dict:
+        return by_key(job.drain(producer.send(*values)).where("status = 'deleted'").select("customer_id", "invoice_id"))
+
+    assert told_of_deletion(envelope("d", 9, invoice(1)), envelope("d", 9, invoice(2))) == {7: 1, 8: 1}
+    closer = envelope("u", 5, invoice(1, 3, None)), envelope("r", 0, invoice(2, None, 4))
+    assert told_of_deletion(*closer) == {3: 1, 4: 2}
+    _forget_last_commit(job)
+    assert told_of_deletion(envelope("c", 1, invoice(1, 5, 6))) == {3: 1, 4: 2}
+
+
+@pytest.mark.parametrize("name", ["live_summary_corrected", "notification_outbox", "replica_merge_stream"])
+def test_a_batch_opens_no_stored_invoices_outside_its_keys(spark, root, producer, many_files, name):
+    invoices = frame(spark, "invoices", [invoice(n, n, None) for n in range(400)])
+    job = JOBS[name](root=root, invoices=invoices, customers=frame(spark, "customers", []))
+    stored = data_files(f"{root}/state/invoices")
+    others = [path for path in stored if path.parent.name == "rows" and "part-00000" not in path.name]
+    assert len(others) > 3
+    spoil(others)
+    result = job.drain(producer.send(envelope("d", 5, invoice(2))))
+    if name == "replica_merge_stream":
+        found = replica.find_current(spark, root, [1, 2, 2, -1]).select("invoice_id", "is_found", "lsn")
+        assert by_key(found) == {1: (True, None), 2: (False, 5), -1: (False, None)}
+    else:
+        assert result.dropna(subset=result.columns[0]).count() == (1 if name == "notification_outbox" else 399)
+
+
+def test_an_interrupted_publication_is_repaired_and_other_months_are_left_alone(spark, root, producer):
+    invoices = frame(spark, "invoices", [invoice(n, issued=f"2023-0{n}-15") for n in (1, 2, 3)])
+    job = published.LiveTables(root, invoices)
+    untouched = data_files(f"{root}/invoices/issue_date_yearmonth=2023-03-01")
+    topic = producer.send(envelope("u", 5, invoice(1, 3, issued="2023-02-01")))
+    job.drain(topic)
+    _forget_last_commit(job)
+    spoil(path for table in ("invoices", "summary") for path in data_files(f"{root}/{table}") if "2023-02" in str(path))
+    summary = published.LiveTables(root, invoices).drain(topic)
+
+    current = apply_changes(invoices, latest_changes(delivered_changes(producer.topic.read(spark))))
+    assert rows(spark.read.parquet(f"{root}/invoices").select(*INVOICE_COLUMNS)) == rows(current)
+    assert rows(spark.read.parquet(f"{root}/summary").select(*SUMMARY.names)) == rows(summary)
+    assert summary.count() == 5 and untouched <= data_files(root)
 
 
 def test_an_untuned_session_gets_one_state_store_per_core_and_keeps_its_settings(spark, tmp_path, root):
@@ -173,10 +251,13 @@ def test_an_account_change_that_is_logged_late_still_raises_its_alert(spark, tmp
     assert by_key(job.drain(invoices).select("invoice_id", "activity_id")) == {1: 7, 2: 7}
 
 
-def test_the_feed_can_include_snapshot_rows(spark, root, producer):
+def test_the_feed_can_include_snapshot_rows_and_still_has_each_invoice_once(spark, root, producer):
     job = feeds.invoice_feed(root, frame(spark, "customers", [(1, "A")]), include_snapshot=True)
     fed = job.drain(producer.send(*(envelope(op, n, invoice(n)) for n, op in enumerate("rcu"))))
     assert by_key(fed.select("invoice_id", "issuer_name", "receiver_name")) == {0: ("A", None), 1: ("A", None)}
+    later = [("c", 7, 0, "1.00"), ("r", 0, 1, "2.00"), ("r", 0, 3, "3.00"), ("c", 8, 3, "4.00")]
+    fed = job.drain(producer.send(*(envelope(op, lsn, invoice(n, amount=amount)) for op, lsn, n, amount in later)))
+    assert by_key(fed.select("invoice_id", "amount_usd")) == {0: 1, 1: 10, 3: 4}
 
 
 def test_a_caller_can_supply_its_own_risk_model(spark, odd_dir):
