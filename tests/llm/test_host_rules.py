@@ -37,7 +37,8 @@ def test_the_plan_matches_sql(spark, medium_dir):
 
 def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark):
     tallies = {f"site {n}": (2 + n % 3, 27) for n in range(20)} | {"spam": (80, 20), "new": (2, 1), None: (50, 1)}
-    texts = [(text, host) for host, (bad, good) in tallies.items() for text in ["Buy now"] * bad + [prose(0, 80)] * good]
+    junk, clean = ["Buy now"], [prose(0, 80)]
+    texts = [(text, host) for host, (bad, good) in tallies.items() for text in junk * bad + clean * good]
     judged = apply_host_rules(documents(spark, [(n, *row) for n, row in enumerate(texts)]), F.col("source"))
     kept = {host: good for host, (_, good) in tallies.items() if host != "spam"}
     assert by_key(judged.where("kept").groupBy("host").count()) == kept
@@ -55,7 +56,8 @@ def test_the_prior_recovers_the_spread_between_hosts(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(1, 80, 4000)
     tallies = zip(sizes.tolist(), random.binomial(sizes, random.beta(3, 9, 4000)).tolist())
-    assert fit_beta_prior(spark.createDataFrame(tallies, ["documents", "failures"])) == pytest.approx((0.25, 12), rel=0.2)
+    hosts = spark.createDataFrame(tallies, ["documents", "failures"])
+    assert fit_beta_prior(hosts) == pytest.approx((0.25, 12), rel=0.2)
 
 
 def test_hosts_are_read_from_urls(spark):

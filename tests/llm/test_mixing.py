@@ -75,7 +75,8 @@ def test_shards_are_even_mixed_and_independent_of_the_partitioning(spark, tiny_s
 def test_counts_have_the_hypergeometric_distribution(spark, population, marked, draws):
     count = hypergeometric.hypergeometric(*(F.lit(n).cast("long") for n in (population, marked, draws)), F.col("id"))
     seen = by_key(spark.range(4000).groupBy(count).count())
-    chances = [comb(marked, k) * comb(population - marked, draws - k) / comb(population, draws) for k in range(draws + 1)]
+    ways = [comb(marked, k) * comb(population - marked, draws - k) for k in range(draws + 1)]
+    chances = [count / comb(population, draws) for count in ways]
     shares = [seen.get(k, 0) / 4000 for k in range(draws + 1)]
     assert np.abs(np.cumsum(shares) - np.cumsum(chances)).max() < 0.03
 
@@ -84,7 +85,8 @@ def test_counts_have_the_hypergeometric_distribution(spark, population, marked,
 def test_the_tree_deals_out_every_quota_exactly(spark, monkeypatch, sources_per_tree):
     monkeypatch.setattr(hypergeometric, "SOURCES_PER_TREE", sources_per_tree)
     quotas, shards = {0: 30_000, 1: 0, 2: 1, 3: 9000, 4: 777}, 100
-    ranges = records(hypergeometric.deal_quotas(spark.createDataFrame(quotas.items(), ["source_id", "quota"]), shards, 5))
+    wanted = spark.createDataFrame(quotas.items(), ["source_id", "quota"])
+    ranges = records(hypergeometric.deal_quotas(wanted, shards, seed=5))
     reached, table = Counter(), np.zeros((shards, len(quotas)))
     for part in sorted(ranges, key=lambda part: part["shard"]):
         assert part["first"] == reached[part["source_id"]]

@@ -45,9 +45,8 @@ def test_the_plan_finds_nine_in_ten_true_neighbours(spark, large_dir):
 
 def test_recall_holds_for_uncalibrated_queries_with_a_crowded_cell_and_uneven_lengths(spark):
     random = np.random.default_rng(1)
-    points = (random.normal(size=(25, 15))[np.arange(3000) % 25] + random.normal(0, 0.3, (3000, 15))) * random.uniform(
-        0.5, 2, (3000, 1)
-    )
+    clustered = random.normal(size=(25, 15))[np.arange(3000) % 25] + random.normal(0, 0.3, (3000, 15))
+    points = clustered * random.uniform(0.5, 2, (3000, 1))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = spark.createDataFrame(vectors.items(), EMBEDDINGS)
@@ -59,7 +58,7 @@ def test_recall_holds_for_uncalibrated_queries_with_a_crowded_cell_and_uneven_le
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, inf], [-inf, 1.0]]
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (23, [2.0, 5.0]), (22, [2.0]), (21, [-1.0, 0.0, 4.0]), (None, [9.0])]
-    table = spark.createDataFrame([*enumerate(unusable), *usable], EMBEDDINGS).selectExpr("*", "1 AS cell", "2 AS vector")
+    table = spark.createDataFrame([*enumerate(unusable), *usable], EMBEDDINGS).selectExpr("*", "1 cell", "2 vector")
     found = VectorIndex(table).search(table.where("vec_id <= 20"), 20)
     assert sorted(map(tuple, found.collect())) == [(20, 1, 22, 2.0), (20, 2, 23, 2.0), (20, 3, 21, -1.0)]
 

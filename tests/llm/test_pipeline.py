@@ -57,7 +57,8 @@ def test_a_stage_takes_no_rows(spark, small_dir, no_documents, name):
 
 
 def test_a_cut_text_gets_its_new_length(spark, small_dir):
-    cleaned = records(corpus_pipeline.cut_repeated_text(spark, spark.read.parquet(f"{small_dir}/documents.parquet"), ""))
+    corpus = spark.read.parquet(f"{small_dir}/documents.parquet")
+    cleaned = records(corpus_pipeline.cut_repeated_text(spark, corpus, small_dir))
     assert all(row["n_chars"] == len(row["text"]) > 0 for row in cleaned)
     assert len(cleaned) < len(stored(small_dir, "documents"))
 

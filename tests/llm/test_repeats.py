@@ -27,7 +27,9 @@ def test_only_the_first_of_equal_lines_stays(spark, partitions):
     random, seen, expected = Random(0), set(), []
     texts = [[prose(random.randrange(150), random.choice([2, 4, 6])) for _ in range(5)] for _ in range(120)]
     for lines in texts:
-        expected.append("\n".join(line for line in lines if len(line.split()) < 4 or not (line in seen or seen.add(line))))
+        is_new = [line not in seen and line not in lines[:n] for n, line in enumerate(lines)]
+        expected.append("\n".join(line for line, new in zip(lines, is_new) if new or len(line.split()) < 4))
+        seen.update(lines)
     assert _cleaned(spark, ["\n".join(lines) for lines in texts], partitions) == expected
 
 
@@ -62,7 +64,8 @@ def test_no_long_passage_is_left_twice_in_the_corpus(spark, medium_dir):
 
     originals = {row["doc_id"]: row["text"] for row in stored(medium_dir, "documents")}
     cleaned = by_key(plans.texts_without_repeats(spark, medium_dir).select("doc_id", "text", "removed_chars"))
-    assert {n: len(text) + removed for n, (text, removed) in cleaned.items()} == {n: len(t) for n, t in originals.items()}
+    assert cleaned.keys() == originals.keys()
+    assert all(len(text) + removed == len(originals[n]) for n, (text, removed) in cleaned.items())
     assert repeated(originals.values()) > 10_000 and repeated(text for text, _ in cleaned.values()) == 0
 
 
@@ -77,6 +80,6 @@ def test_a_cut_leaves_the_stronger_separator(text, expected):
 
 
 def test_among_odd_rows_only_the_later_copy_changes(odd_documents, no_documents):
-    expected = Counter({(n, "" if n == 3 else text, *rest): count for (n, text, *rest), count in rows(odd_documents).items()})
+    expected = Counter((n, "" if n == 3 else text, *rest) for n, text, *rest in rows(odd_documents).elements())
     assert rows(remove_repeats(odd_documents).drop("removed")) == expected
     assert remove_repeats(no_documents).collect() == []

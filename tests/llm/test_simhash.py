@@ -64,7 +64,8 @@ def test_no_link_is_lost_in_crowds_or_chains(spark, distance, max_bucket):
 def test_odd_rows_are_grouped_by_their_texts(odd_documents):
     prints = [(n, _fingerprint(text)) for n, text, _ in ODD_DOCUMENTS]
     lowest = {value: min((n for n, own in prints if own == value and n), default=None) for _, value in prints}
-    found = Counter((n, value % 2**64, first) for n, value, first in rows(near_duplicate_groups(odd_documents)).elements())
+    grouped = rows(near_duplicate_groups(odd_documents)).elements()
+    found = Counter((n, value % 2**64, first) for n, value, first in grouped)
     assert found == Counter((n, value, lowest[value]) for n, value in prints)
 
 

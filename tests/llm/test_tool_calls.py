@@ -42,7 +42,8 @@ def _format(spark, conversations: dict, **options) -> list[dict]:
 def test_a_transcript_is_canonical_json_with_each_result_behind_its_call(spark):
     arguments = ' {"z": [1.50, {"b": null, "a": "\\u00e9\\n"}],\n "city": "Oslo"} '
     calls = call("b", "a"), call("a", arguments=arguments)
-    log = [answers(0, "b", "2"), says(1, 'Say "hi" 🙂'), asks(2, *calls, text="Wait"), says(3, None), answers(4, "a", "1")]
+    log = [answers(0, "b", "2"), says(1, 'Say "hi" 🙂'), asks(2, *calls, text="Wait")]
+    log += [says(3, None), answers(4, "a", "1")]
     (found,) = _format(spark, {1: log + log})
     first = {"id": "a", "name": "find", "arguments": json.loads(arguments)}
     second = {"id": "b", "name": "find", "arguments": {}, "depends_on": ["a"]}
