@@ -19,6 +19,7 @@ from ledgerlake.llm.corpus import WORD, doc_id, whole_row, whole_text
 from ledgerlake.llm.hypergeometric import deal_quotas
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.running import count_before, running, sum_before
+from ledgerlake.session import shuffle_partitions
 from ledgerlake.workspace import ScratchTable, materialize
 
 # A prime above any quota, so that multiplying by it permutes the numbers modulo the quota.
@@ -147,7 +148,8 @@ class Mixture:
         rows = self._documents.select(self._key(), F.struct(doc_id(), _source()).alias("identity"), whole_row())
         placed = join_on_id(rows, self._places(), ["key", "identity"], "inner")
         copies = placed.select("key", "row", F.posexplode("shards").alias("copy", "shard"))
-        dealt = copies.repartitionById(self.shards, F.col("shard").cast("int"))
-        shuffled = dealt.sortWithinPartitions(F.xxhash64("key", "copy"))
+        tasks = min(self.shards, shuffle_partitions(rows.sparkSession))
+        dealt = copies.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+        shuffled = dealt.sortWithinPartitions("shard", F.xxhash64("key", "copy"))
         row = F.col("row").withField(shard_column, F.col("shard")) if shard_column else F.col("row")
         return shuffled.select(row.alias("row")).select("row.*")

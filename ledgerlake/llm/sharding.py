@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.corpus import doc_id, whole_row
 from ledgerlake.operators.joins import join_on_id
+from ledgerlake.session import shuffle_partitions
 from ledgerlake.workspace import ScratchTable
 
 _ID_BITS, _TEXT_BITS = 32, 30
@@ -109,7 +110,9 @@ class Shards:
     def write(self, path: str) -> DataFrame:
         """Write one Parquet file per shard and then ``_manifest`` under a new ``path``; return the stored rows."""
         manifest, rows = self.manifest(), self.assigned()
-        by_shard = rows.repartition(max(manifest.count(), 1), "shard_id").sortWithinPartitions("shard_id", "doc_id")
-        by_shard.write.partitionBy("shard_id").parquet(path, compression="zstd")
+        # Shards of one depth have consecutive ids, so dealing them out in turn loads the tasks evenly.
+        tasks = shuffle_partitions(rows.sparkSession)
+        dealt = rows.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
+        dealt.sortWithinPartitions("shard_id", "doc_id").write.parquet(path, partitionBy="shard_id", compression="zstd")
         manifest.write.parquet(f"{path}/_manifest")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
