@@ -48,13 +48,27 @@ def forward_backward(scores: np.ndarray, change_cost: float, bounds: np.ndarray)
     return Posterior(sigmoid(forward + backward - scores), log_partition, changes)
 
 
-def with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each item's features and a constant, then those of the items before and after it; zeros at a chain's ends."""
-    own = np.column_stack([features, np.ones(len(features), features.dtype)])
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    followers = np.flatnonzero(_has_previous(bounds))
-    before[followers], after[followers - 1] = own[followers - 1], own[followers]
-    return np.hstack([own, before, after])
+class _Neighbourhoods:
+    """Items described by their features and a constant, and by those of the items before and after them."""
+
+    def __init__(self, features: np.ndarray, bounds: np.ndarray):
+        self._own = np.column_stack([features, np.ones(len(features))])
+        self._followers = np.flatnonzero(_has_previous(bounds))
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Each item's weighted description."""
+        # Unlike a matrix product, this sums each row the same way wherever it lies in the batch.
+        scores, as_previous, as_next = np.einsum("ij,kj->ki", self._own, weights.reshape(3, -1))
+        scores[self._followers] += as_previous[self._followers - 1]
+        scores[self._followers - 1] += as_next[self._followers]
+        return scores
+
+    def total(self, shares: np.ndarray) -> np.ndarray:
+        """The sum of the descriptions, each taken with its item's share."""
+        as_previous, as_next = np.zeros((2, len(shares)))
+        as_previous[self._followers - 1] = shares[self._followers]
+        as_next[self._followers] = shares[self._followers - 1]
+        return (np.stack([shares, as_previous, as_next]) @ self._own).ravel()
 
 
 @dataclass(frozen=True)
@@ -72,13 +86,13 @@ class ChainModel:
         features = features.astype(np.float64)
         mean = features.sum(axis=0) / max(len(features), 1)
         spread = np.sqrt((((features - mean) ** 2).sum(axis=0) + 1) / (len(features) + 1))
-        inputs = with_neighbours((features - mean) / spread, bounds)
+        items = _Neighbourhoods((features - mean) / spread, bounds)
         changes = np.count_nonzero(np.diff(labels, prepend=0)[_has_previous(bounds)])
-        observed = np.append(labels @ inputs, -changes)
+        observed = np.append(items.total(labels), -changes)
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            posterior = forward_backward(inputs @ parameters[:-1], parameters[-1], bounds)
-            expected = np.append(posterior.marginals @ inputs, -posterior.changes)
+            posterior = forward_backward(items.scores(parameters[:-1]), parameters[-1], bounds)
+            expected = np.append(items.total(posterior.marginals), -posterior.changes)
             loss = posterior.log_partition - observed @ parameters + penalty * (parameters @ parameters) / 2
             return loss, expected - observed + penalty * parameters
 
@@ -87,6 +101,5 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each item's probability of label 1, given its whole chain."""
-        inputs = with_neighbours((features - self.mean) / self.spread, bounds)
-        # Unlike a matrix product, this sums each row the same way wherever it lies in the batch.
-        return forward_backward((inputs * self.weights).sum(axis=1), self.change_cost, bounds).marginals
+        scores = _Neighbourhoods((features - self.mean) / self.spread, bounds).scores(self.weights)
+        return forward_backward(scores, self.change_cost, bounds).marginals
