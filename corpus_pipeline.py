@@ -3,14 +3,18 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import plans
 from ledgerlake.llm.corpus import read_corpus_table
+from ledgerlake.llm.packing import assemble_sequences
 from ledgerlake.llm.quality import keep_good_documents
 from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.simhash import drop_near_duplicates
+from ledgerlake.session import build_session
 from ledgerlake.workspace import ScratchTable
 
 
@@ -61,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous:
             previous.discard()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new folder for the padded sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data), capacity=plans.SEQUENCE_TOKENS).write.parquet(args.result)

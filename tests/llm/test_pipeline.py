@@ -11,10 +11,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerlake.llm import __main__ as command_line
 from ledgerlake.llm import plans
 from ledgerlake.llm.tokens import tokenizer_path
 from ledgerlake.llm.training import in_fold
-from tests.llm.support import prose, records, stored
+from tests.llm.support import ODD_DOCUMENTS, documents, prose, records, stored, with_clashing_columns
 from tests.support import flaky, rows
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -48,7 +49,8 @@ def test_junk_copies_and_repeats_never_reach_the_sequences(spark, medium_dir, tm
 def test_a_stage_takes_odd_rows_and_survives_lost_tasks(spark, small_dir, odd_documents, name):
     result = STAGES[name](spark, odd_documents.coalesce(2), small_dir)
     assert name == "packing" or result.dtypes == odd_documents.dtypes
-    assert rows(result) == rows(STAGES[name](spark, flaky(odd_documents.coalesce(2)), small_dir)) != Counter()
+    unreliable = with_clashing_columns(flaky(documents(spark, ODD_DOCUMENTS).coalesce(2)))
+    assert rows(result) == rows(STAGES[name](spark, unreliable, small_dir)) != Counter()
 
 
 @pytest.mark.parametrize("name", STAGES)
@@ -72,3 +74,9 @@ def test_held_out_labels_do_not_change_any_score(spark, small_dir, tmp_path, pla
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     labels.where(~in_fold(**fold)).write.parquet(f"{tmp_path}/labels.parquet")
     assert rows(plan(spark, str(tmp_path))) == rows(plan(spark, small_dir))
+
+
+def test_a_plan_can_be_run_from_the_command_line(spark, small_dir, root, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["packed_pieces", "--data", small_dir, "--result", root])
+    assert rows(spark.read.parquet(root)) == rows(plans.packed_pieces(spark, small_dir))
