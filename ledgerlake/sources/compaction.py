@@ -4,6 +4,7 @@ The folders to rewrite are first copied to ``<table>.staged``, and replaced from
 the copy is still complete and the next call finishes the work. Nothing else may write to the table meanwhile.
 """
 
+import re
 from collections.abc import Callable
 from math import ceil
 from typing import NamedTuple
@@ -30,13 +31,20 @@ class Folder(NamedTuple):
 
 
 def data_folders(spark: SparkSession, root: str) -> list[Folder]:
-    """The table's partitions, or for a flat table its root under an empty name."""
+    """The table's partitions, or for a flat table its root under an empty name.
+
+    A folder that holds anything but one Parquet table is an error, since rewriting it could destroy the rest.
+    """
     if not find(spark, root, "*"):
         return []
-    files = spark.read.load(escape_glob(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    below_root = F.substr("path", F.lit(len(qualified(spark, root)) + 2))
-    folders = files.groupBy(F.regexp_replace(below_root, _FILE_NAME, "")).agg(F.count("*"), F.sum("length"))
-    return sorted(Folder(*row) for row in folders.collect())
+    files = spark.read.load(escape_glob(root), "binaryFile", recursiveFileLookup=True)
+    name = F.regexp_replace(F.substr("path", F.lit(len(qualified(spark, root)) + 2)), _FILE_NAME, "")
+    found = files.groupBy(name).agg(F.count("*"), F.sum("length"), F.every(F.col("path").endswith(".parquet")))
+    folders = {Folder(*folder): is_parquet for *folder, is_parquet in found.collect()}
+    layouts = {re.sub("=[^/]*", "=", folder.name) for folder in folders}
+    if not all(folders.values()) or len(layouts) > 1 or any(re.search("[^=](/|$)", layout) for layout in layouts):
+        raise ValueError(f"{root} holds other things than the files of one Parquet table")
+    return sorted(folders)
 
 
 def _read(spark: SparkSession, root: str, folders: list[str]) -> tuple[DataFrame, list[str]]:

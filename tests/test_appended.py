@@ -73,7 +73,12 @@ def test_a_stream_finishes_a_compaction_that_was_stopped(spark, root, monkeypatc
     assert _ids(spark, root) == list(range(8))
 
 
-def test_a_table_with_a_file_log_is_refused(spark, root):
-    Path(root, "_spark_metadata").mkdir(parents=True)
-    with pytest.raises(ValueError, match="file sink"):
+@pytest.mark.parametrize("stray", ["_spark_metadata/0", "notes.txt", "other/rows.parquet", "day=1/rows.parquet"])
+def test_a_folder_that_holds_more_than_a_plain_table_is_left_alone(spark, root, stray):
+    spark.range(6, numPartitions=3).write.parquet(root)
+    Path(root, stray).parent.mkdir(exist_ok=True)
+    Path(root, stray).write_text("keep")
+    before = set(Path(root).rglob("*"))
+    with pytest.raises(ValueError):
         compaction.compact(spark, root)
+    assert set(Path(root).rglob("*")) == before
