@@ -1,5 +1,6 @@
 """Every plan that SQL can state gives the rows that DuckDB gives."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -18,19 +19,18 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: statement for name in PLANS if (statement := _statement(name))}
 
 
-def test_every_plan_is_documented():
+def _documented_columns(name: str) -> list[str]:
     guide = Path(__file__).parents[1].joinpath("docs", "analyses.md").read_text()
-    assert [name for name in PLANS if f"**{name}**" not in guide] == []
+    listed = re.search(rf"\*\*{name}\*\*.*?- Gives ((?:`\w+`,?\s+)+)", guide, re.DOTALL)
+    return re.findall(r"\w+", listed[1])
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_sql(spark, small_dir, partitioned_dir, name):
-    assert_matches_sql(PLANS[name](spark, partitioned_dir), small_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys()))
-def test_plan_has_the_same_columns_on_partitioned_invoices(spark, small_dir, partitioned_dir, name):
-    assert PLANS[name](spark, partitioned_dir).dtypes == PLANS[name](spark, small_dir).dtypes
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_has_its_documented_columns_and_matches_sql(spark, small_dir, partitioned_dir, name):
+    result = PLANS[name](spark, partitioned_dir)
+    assert result.columns == _documented_columns(name)
+    if name in STATEMENTS:
+        assert_matches_sql(result, small_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
