@@ -2,19 +2,21 @@
 
 import json
 import os
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerlake.llm.words import Texts, byte_table, cut_at
+from ledgerlake.llm.words import Texts, bounds_of, byte_table, cut_at
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_BYTES = 64 * 2**20
-_BYTES_PER_CACHE_ENTRY = 150
-_WORDS_PER_CALL = 4096
+MAX_CACHED_BYTES = 48 * 2**20
+_WORDS_PER_CALL = 256
 
 # UTF-8 lead bytes that can begin a white-space character outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -28,17 +30,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def _splits_before_words(definition: dict) -> bool:
     """Whether no token can reach across the space before a word, as in plain byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
 
+def _spaces_before_words(texts: Texts) -> np.ndarray:
+    """For each byte position, whether it holds a space that something visible follows in the same text."""
+    flags = np.zeros(len(texts.data) + 1, bool)
+    flags[:-2] = (texts.data[:-1] == ord(" ")) & texts.look_up(_BEGINS_WORD)[1:].view(bool)
+    flags[texts.bounds - 1] = False
+    return flags
+
+
 class SharedTokenizer:
     """A tokenizer file, read once and sent to the executors. Its size does not depend on the corpus."""
 
@@ -63,31 +74,44 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = shared.by_word
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds that divide them among the texts."""
+        if not self._by_word:
+            ids = [self._ids_of(text.as_py()) for text in column]
+            return np.fromiter(chain(*ids), ID_TYPE), bounds_of(np.array(list(map(len, ids))))
         texts = Texts(column)
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        if self._by_word:
-            is_cut[:-2] = (texts.data[:-1] == ord(" ")) & texts.look_up(_BEGINS_WORD)[1:].view(bool)
-            is_cut[texts.bounds - 1] = False
+        is_cut = _spaces_before_words(texts)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_at(texts.data, cuts)
         encoded = Texts(self._encode_distinct(words.dictionary).take(words.indices))
         return encoded.data.view(ID_TYPE), encoded.bounds[np.searchsorted(cuts, texts.bounds)] // ID_TYPE.itemsize
 
-    def _encode_distinct(self, vocabulary: pa.Array) -> pa.Array:
-        if self._cached_bytes > MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cache, words = self._cache, vocabulary.to_numpy(zero_copy_only=False).tolist()
-        missing = [word for word in words if word not in cache]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-            cache.update(zip(some, ids))
-            self._cached_bytes += sum(map(len, some)) + sum(map(len, ids)) + _BYTES_PER_CACHE_ENTRY * len(some)
-        return pa.array(list(map(cache.__getitem__, words)), pa.large_binary())
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. New words are remembered while there is room; the common ones come early."""
+        seen_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[seen_as[seen_as >= 0]] = np.flatnonzero(seen_as >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known_ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_new(new)])
+        if self._known_words.nbytes + self._known_ids.nbytes < MAX_CACHED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(rows)
+
+    def _encode_new(self, column: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so words are strung together and told apart by their tokens' bytes."""
+        words = Texts(column)
+        begins_call = ~_spaces_before_words(words)[words.bounds]
+        begins_call[::_WORDS_PER_CALL] = True
+        strings = (words.data[low:high].tobytes().decode() for low, high in pairwise(words.bounds[begins_call]))
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, strings)), ID_TYPE)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds) * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
