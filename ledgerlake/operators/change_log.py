@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import format_micros, month_of, time_literal, to_epoch_micros
 from ledgerlake.functions.money import amount_total
 from ledgerlake.functions.rows import fan_out, names_where, values_at_max
-from ledgerlake.operators.messages import DELETE, INSERT, OPS, SNAPSHOT, UPDATE, decode_changes
+from ledgerlake.operators.messages import DELETE, INSERT, OPS, UPDATE, decode_changes
 from ledgerlake.operators.quantiles import exact_percentiles
 from ledgerlake.operators.running import count_before, max_before, min_after, running
 from ledgerlake.schemas import DATE, INVOICE_COLUMNS, INVOICE_VALUES, MONTH
