@@ -10,7 +10,7 @@ from ledgerlake.schemas import COUNT, schema
 from ledgerlake.sources.batches import BATCH
 from ledgerlake.sources.compaction import compact, finish_rewrite, rewrite_folders
 from ledgerlake.sources.folders import find
-from ledgerlake.sources.tables import no_rows
+from ledgerlake.sources.tables import append_rows, no_rows
 
 BATCH_GROUP = "batch_group"
 
@@ -51,7 +51,7 @@ class AppendedTable:
             compact(self.spark, self.root)
         numbers = {BATCH: batch, BATCH_GROUP: batch // self._compact_every}
         numbered = rows.withColumns({name: F.lit(number).cast(COUNT) for name, number in numbers.items()})
-        numbered.select(*self._stored.names).write.parquet(self.root, "append", self._folder)
+        append_rows(numbered.select(*self._stored.names), self.root, self._folder)
         self._untried_batch = batch + 1
 
     def retract(self, keys: DataFrame, before: int) -> None:

@@ -56,8 +56,13 @@ def _read(spark: SparkSession, root: str, folders: list[str]) -> tuple[DataFrame
     return reader.parquet(*paths), partitioning
 
 
-def _staging(root: str) -> str:
-    return f"{root.rstrip('/')}.staged"
+def _staging(root: str, part: str) -> str:
+    return f"{root.rstrip('/')}.staged/{part}"
+
+
+def _empty(spark: SparkSession, path: str, *, is_marked: bool = False) -> None:
+    marking = dict.fromkeys(MARK_SUCCESS, is_marked)
+    spark.range(0, numPartitions=1).write.options(**marking).parquet(path, "overwrite")
 
 
 def rewrite_folders(
@@ -70,14 +75,16 @@ def rewrite_folders(
     """Replace the folders' files with few that hold the rows which ``keep`` leaves; it must leave some in each."""
     finish_rewrite(spark, root, target_bytes)
     rows, partitioning = _read(spark, root, folders)
-    keep(rows).write.options(**MARK_SUCCESS).parquet(_staging(root), "overwrite", partitioning)
+    copy = keep(rows).write.option("partitionOverwriteMode", "static")
+    copy.parquet(_staging(root, "rows"), "overwrite", partitioning)
+    _empty(spark, _staging(root, "pending"), is_marked=True)
     finish_rewrite(spark, root, target_bytes)
 
 
 def finish_rewrite(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Put a complete staged copy in place, if there is one. A writer must call this before it adds to the table."""
-    staging = _staging(root)
-    if not find(spark, staging, "_SUCCESS"):
+    staging, pending = _staging(root, "rows"), _staging(root, "pending")
+    if not find(spark, pending, "_SUCCESS"):
         return
     if folders := data_folders(spark, staging):
         rows, partitioning = _read(spark, staging, [folder.name for folder in folders])
@@ -96,8 +103,9 @@ def finish_rewrite(spark: SparkSession, root: str, target_bytes: int = TARGET_FI
         dealt = placed.join(F.broadcast(shares), "folder").repartitionById(pieces, task)
         writer = dealt.select("row.*").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(root, "overwrite", partitioning)
-    done = spark.range(0).write.options(**dict.fromkeys(MARK_SUCCESS, "false"))
-    done.parquet(staging, "overwrite")
+    # The mark goes first, so that a copy which is half removed is never taken for a complete one.
+    _empty(spark, pending)
+    _empty(spark, staging)
 
 
 def compact(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:

@@ -1,6 +1,7 @@
 """The platform's tables, kept as ``<folder>/<name>.parquet``: a file or a folder of files."""
 
 from collections.abc import Callable
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,13 @@ def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add files to a Parquet folder, and none that an earlier, killed write has left waiting there."""
+    # Hadoop's committer publishes every finished task that it finds under the attempt's number.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def replace_folder(
     rows: DataFrame, path: str, writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write
 ) -> None:

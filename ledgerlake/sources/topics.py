@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.schemas import INVOICE_TOPIC, MESSAGES
 from ledgerlake.sources.folders import find
-from ledgerlake.sources.tables import no_rows, stream_files
+from ledgerlake.sources.tables import append_rows, no_rows, stream_files
 
 # Our name for each column of Spark's Kafka source.
 KAFKA_COLUMNS = {
@@ -82,7 +82,7 @@ class FolderTopic:
 
     def add(self, messages: DataFrame) -> None:
         """Archive messages that already have their partition and offset."""
-        messages.select(*MESSAGES.names).write.parquet(self.folder, mode="append")
+        append_rows(messages.select(*MESSAGES.names), self.folder)
 
     def publish(self, records: DataFrame) -> None:
         """Add rows of ``topic``, ``msg_key`` and ``msg_value`` at the ends of their keys' partitions.

@@ -26,6 +26,12 @@ def test_a_batch_that_was_stored_in_part_is_completed(spark, root):
     assert _ids(spark, root) == list(range(5))
 
 
+def test_finished_tasks_of_a_killed_write_are_not_published_with_its_retry(spark, root):
+    spark.range(3).write.parquet(f"{root}/_temporary/0/task_202401010000_0001_m_000000/batch_group=0")
+    _table(spark, root).append(spark.range(3), 0)
+    assert _ids(spark, root) == [0, 1, 2]
+
+
 def test_files_are_merged_as_the_batches_go_by(spark, root):
     table = _table(spark, root, compact_every=3)
     for batch in range(7):
