@@ -31,6 +31,11 @@ def _source() -> Column:
     return F.struct(F.col("source").cast("string").alias("label")).alias("source")
 
 
+def _identity(source: Column) -> Column:
+    """Beside a row's hash, this keeps documents apart even if their hashes collide."""
+    return F.struct(doc_id(), source).alias("identity")
+
+
 def cyclic_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources in code-point order, null last, take the pattern's weights in turn."""
     sources = documents.select(F.col("source").cast("string")).distinct()
@@ -91,23 +96,23 @@ class Mixture:
             raise ValueError("scale, max_epochs and the sizes of blocks and shards must be positive")
         self._documents, self._seed = documents, seed
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-        sizes = documents.select(self._key(), _source(), doc_id(), size.alias("size"))
-        distinct = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("rows"))
-        counted = distinct.withColumn("words", F.col("size") * F.col("rows"))
-        with ScratchTable(counted, "sizes", words=F.sum("words")) as units:
-            totals = units.rows.groupBy("source").agg(F.sum("words").alias("source_size"))
-            sources = _targets(totals, weights, scale * (units["words"] or 0), float(max_epochs))
-            tape = running(units.rows, ["source"], ["key", "doc_id", "size"], {"before": sum_before(F.col("words"))})
-            self._tape = materialize(tape.join(sources, "source"), "tape")
+        measured = documents.select(self._key(), _source(), doc_id(), size.alias("size"))
+        sizes = ScratchTable(measured, "sizes", words=F.sum("size"))
+        totals = sizes.rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = _targets(totals, weights, scale * (sizes["words"] or 0), float(max_epochs))
+        self._rows = sizes.rows.join(sources, "source")
 
         quotas = sources.select("source_id", F.ceil(F.col("target") / block_words).alias("quota"))
         self.shards = max(ceil((quotas.agg(F.sum("quota")).first()[0] or 0) / blocks_per_shard), 1)
         blocks = materialize(self._permuted(deal_quotas(quotas, self.shards, seed)), "blocks")
 
-        copies = self._tape.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(ceil(max_epochs) - 1))))
+        units = sizes.rows.groupBy("source", "key", "doc_id").agg(F.sum("size").alias("words"))
+        tape = running(units, ["source"], ["key", "doc_id"], {"before": sum_before(F.col("words"))})
+        copies = tape.join(sources, "source").withColumn("copy", F.explode(F.lit(list(range(ceil(max_epochs))))))
         middle = F.col("copy") * F.col("source_size") + F.col("before") + F.col("words") / 2
         taken = copies.where(middle < F.col("target")).withColumn("block", F.floor(middle / block_words))
-        self._placements = taken.join(blocks, ["source_id", "block"])
+        placed = taken.join(blocks, ["source_id", "block"]).groupBy("key", _identity(F.col("source")))
+        self._places = materialize(placed.agg(F.sort_array(F.collect_list("shard")).alias("shards")), "places")
 
     def _key(self) -> Column:
         return F.xxhash64(F.lit(self._seed), doc_id(), whole_text(), _source()).alias("key")
@@ -119,17 +124,11 @@ class Mixture:
         block = F.pmod(F.col("draw").cast("decimal(16,0)") * _STRIDE + shift, F.col("quota")).cast("long")
         return draws.select("source_id", block.alias("block"), "shard")
 
-    def _places(self) -> DataFrame:
-        """Per ``key`` and ``identity`` of a document that is taken, the ``shards`` of its copies."""
-        documents = self._placements.groupBy("key", F.struct("doc_id", "source").alias("identity"))
-        return documents.agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-
     def report(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, the words ``taken`` and their ``shards``."""
-        units = self._tape.withColumn("identity", F.struct("doc_id", "source"))
-        placed = units.join(self._places(), ["key", "identity"], "left")
+        placed = join_on_id(self._rows.select("*", _identity(F.col("source"))), self._places, ["key", "identity"])
         shards = F.coalesce("shards", F.array().cast("array<long>"))
-        return placed.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        return placed.select(
             "doc_id",
             "size",
             "source_size",
@@ -145,8 +144,8 @@ class Mixture:
 
         With ``shard_column``, the rows also tell their shard, for example to write a folder for each.
         """
-        rows = self._documents.select(self._key(), F.struct(doc_id(), _source()).alias("identity"), whole_row())
-        placed = join_on_id(rows, self._places(), ["key", "identity"], "inner")
+        rows = self._documents.select(self._key(), _identity(_source()), whole_row())
+        placed = join_on_id(rows, self._places, ["key", "identity"], "inner")
         copies = placed.select("key", "row", F.posexplode("shards").alias("copy", "shard"))
         tasks = min(self.shards, shuffle_partitions(rows.sparkSession))
         dealt = copies.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))

@@ -78,6 +78,12 @@ def _anchors(hashes: np.ndarray, words: Words, units: Units) -> np.ndarray:
     return np.flatnonzero(is_anchor)
 
 
+def _equals_previous(values: np.ndarray) -> np.ndarray:
+    flags = np.zeros(len(values), bool)
+    flags[1:] = values[1:] == values[:-1]
+    return flags
+
+
 def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     """The units of a slice. Those that repeat an earlier one in the slice are marked at once."""
     texts = Texts(batch["text"])
@@ -97,11 +103,10 @@ def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     found = {"digest": digest, "check": check, "id_rank": rank, "text_check": text_check, "start": start, "end": end}
     ranked = pa.record_batch(found).sort_by([(name, "ascending") for name in found])
 
-    digest, check, *place = (ranked[name].to_numpy() for name in found)
-    is_first = np.ones(len(digest), bool)
-    is_first[1:] = (digest[1:] != digest[:-1]) | (check[1:] != check[:-1])
-    earliest = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
-    return ranked.append_column("is_repeat", pa.array(np.any([part != part[earliest] for part in place], axis=0)))
+    same = {name: _equals_previous(ranked[name].to_numpy()) for name in found}
+    marked = ranked.append_column("is_repeat", pa.array(same["digest"] & same["check"]))
+    # A unit that equals the one before it in its place too comes from a repeated row, and is the same occurrence.
+    return marked.filter(~np.all(list(same.values()), axis=0))
 
 
 def _row_key() -> list[Column]:
@@ -116,7 +121,7 @@ def _repeated_units(documents: DataFrame, units: Units) -> DataFrame:
 
     found = documents.select(*_row_key(), whole_text()).mapInArrow(digest, _UNITS)
     # Known repeats need not meet their group, so they are scattered. However common a unit is, its group then holds
-    # just one occurrence from each slice of several megabytes.
+    # just one occurrence from each slice of a few megabytes.
     place = ["id_rank", "text_check", "start"]
     scattered = found.withColumn("digest", F.when(F.col("is_repeat"), F.xxhash64(*place)).otherwise(F.col("digest")))
     ranked = scattered.withColumn("rank", F.rank().over(Window.partitionBy("digest", "check").orderBy(*place)))
