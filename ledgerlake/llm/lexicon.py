@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import Texts, byte_table, owners, text_slices
-from ledgerlake.workspace import ScratchTable
+from ledgerlake.workspace import ScratchTable, materialize
 
 FOLDS = 5
 ALL_FOLDS = FOLDS
@@ -103,7 +103,9 @@ def learn_lexicon(sample: DataFrame, *, prior_strength: float, min_log_odds: flo
             F.array(*map(F.count, own_shares)).alias("documents"),
             F.array(*(F.coalesce(F.round(F.sum(share), 6), F.lit(0)) for share in own_shares)).alias("toxic"),
         )
-        stems = stems.withColumn("prior", F.transform(F.array_repeat(F.lit(overall), FOLDS + 1), posterior))
+        prior = F.transform(F.array_repeat(F.lit(overall), FOLDS + 1), posterior)
+        # Spark splits the many words of a common stem only if the join does not follow the aggregation directly.
+        stems = materialize(stems.withColumn("prior", prior), "stems")
         words = words.join(stems.select("stem", "prior"), "stem").withColumn("shares", F.transform("prior", posterior))
         terms = words.unionByName(stems.withColumns({"term": F.col("stem"), "shares": F.col("prior")}))
         telling = terms.where(log_odds(F.array_max(F.concat("shares", "prior"))) > min_log_odds)
