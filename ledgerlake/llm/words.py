@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 WHITESPACE = b" \t\n\v\f\r"
 
 
@@ -27,6 +27,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would otherwise keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
