@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -17,6 +18,8 @@ from ledgerlake.llm.words import Texts, bounds_of, byte_table, cut_at
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
+# How the byte-level pre-tokenizer splits a text.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # UTF-8 lead bytes that can begin a white-space character outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -33,6 +36,7 @@ def _splits_before_words(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
+        and "merges" in model
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
@@ -42,6 +46,24 @@ def _splits_before_words(definition: dict) -> bool:
     )
 
 
+def _merge_ranks(text: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging the pair with the lowest id first is all that the tokenizer does.
+
+    That holds for a byte-level BPE whose ids follow the order of its merges and whose tokens encode to themselves.
+    """
+    definition = json.loads(text)
+    if not _splits_before_words(definition):
+        return None
+    ids, model = definition["model"]["vocab"], Tokenizer.from_str(text).model
+    merged = ["".join(pair).replace(" ", "") for pair in definition["model"]["merges"]]
+    if any(ids[a] >= ids[b] for a, b in pairwise(merged)) or any(len(model.tokenize(token)) > 1 for token in merged):
+        return None
+    # A printable byte stands for itself, and the others in turn for the characters from 256 on.
+    alphabet = set(ByteLevel.alphabet())
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    return {token.translate(unprintable).encode("latin-1"): ids[token] for token in [*alphabet, *merged]}
+
+
 def _spaces_before_words(texts: Texts) -> np.ndarray:
     """For each byte position, whether it holds a space that something visible follows in the same text."""
     flags = np.zeros(len(texts.data) + 1, bool)
@@ -55,28 +77,31 @@ class SharedTokenizer:
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
-        self.by_word = _splits_before_words(json.loads(definition))
-        self.definition = spark.sparkContext.broadcast(definition)
+        ranks = _merge_ranks(definition)
+        self.by_word = ranks is not None
+        self.vocabulary = spark.sparkContext.broadcast(ranks or definition)
 
 
 class Encoder:
     """One task's tokenizer. The names of special tokens are ordinary text to it.
 
-    Where that gives the same ids, it encodes each distinct word once and copies the result to the word's
-    other occurrences, which is several times faster than encoding running text.
+    Where that gives the same ids, it encodes each distinct word once, with ``tiktoken``, and copies the result to the
+    word's other occurrences. That is many times faster than ``tokenizers`` is on running text.
     """
 
     def __init__(self, shared: SharedTokenizer):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(shared.definition.value)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = shared.by_word
-        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._by_word, vocabulary = shared.by_word, shared.vocabulary.value
+        if self._by_word:
+            merger = Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+            self._ids_of = merger.encode_ordinary
+            self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+            self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        else:
+            tokenizer = Tokenizer.from_str(vocabulary)
+            tokenizer.encode_special_tokens = True
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            self._ids_of = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds that divide them among the texts."""
@@ -91,9 +116,6 @@ class Encoder:
         encoded = Texts(self._encode_distinct(words.dictionary).take(words.indices))
         return encoded.data.view(ID_TYPE), encoded.bounds[np.searchsorted(cuts, texts.bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         """The ids of each word. New words are remembered while there is room; the common ones come early."""
         seen_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
