@@ -18,6 +18,7 @@ def join_source(
     features: Mapping[str, Column],
     *,
     defaults: Mapping[str, object] | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add to every row of ``invoices`` the ``features`` of the source's records that name it.
 
@@ -27,6 +28,8 @@ def join_source(
 
     ``features`` are aggregates over the source's columns. The source is reduced to one row per key before the join, so
     no invoice or amount is ever repeated. Where a feature is null, as without a match, it takes its ``defaults`` entry.
+
+    ``unique`` promises that each key has one row of ``invoices`` at most, which saves the shuffle that splits hot keys.
     """
     names = [on] if isinstance(on, str) else list(on)
     if clashing := set(features) & set(invoices.columns):
@@ -38,6 +41,6 @@ def join_source(
     per_key = reduced.select("_key" if isinstance(on, str) else "_key.*", *features).toDF(*names, *features)
 
     has_id = all(dict(side.dtypes)[names[0]] in ("int", "bigint") for side in (invoices, per_key))
-    joined = join_on_id(invoices, per_key, names) if has_id else invoices.join(per_key, names, "left")
+    joined = join_on_id(invoices, per_key, names) if has_id and not unique else invoices.join(per_key, names, "left")
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items()}
     return joined.withColumns(filled).select(*invoices.columns, *features)

@@ -22,6 +22,7 @@ def invoices_with_notes(invoices: DataFrame, notes: DataFrame) -> DataFrame:
         "invoice_id",
         {**counts, "last_note_at": F.max("written_at")},
         defaults=dict.fromkeys(counts, 0),
+        unique=True,
     )
 
 

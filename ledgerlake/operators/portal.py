@@ -43,6 +43,7 @@ def totals_with_activity(invoices: DataFrame, activity: DataFrame) -> DataFrame:
         ["business_id", MONTH],
         counts,
         defaults=dict.fromkeys(counts, 0),
+        unique=True,
     )
 
 
@@ -54,7 +55,9 @@ def with_portal_mentions(invoices: DataFrame, activity: DataFrame) -> DataFrame:
     entries = parsed.select("activity_id", "logged_at", "entry.type", ids.alias("ids")).distinct()
     viewed_at = F.when(F.col("type") == "invoice_viewed", F.col("logged_at"))
     features = {"portal_entries": F.count("*"), "last_viewed_at": F.max(viewed_at)}
-    return join_source(invoices, entries, F.col("ids"), "invoice_id", features, defaults={"portal_entries": 0})
+    return join_source(
+        invoices, entries, F.col("ids"), "invoice_id", features, defaults={"portal_entries": 0}, unique=True
+    )
 
 
 def shared_device_invoices(invoices: DataFrame, activity: DataFrame, max_users: int = 10) -> DataFrame:

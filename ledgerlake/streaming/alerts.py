@@ -1,6 +1,7 @@
 """Alerts on new invoices. None closes a window, so no invoice is dropped for arriving late."""
 
 from datetime import timedelta
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from ledgerlake.schemas import AMOUNT, COUNT, ID, TIME, TOTAL, schema
 from ledgerlake.sources.appended import AppendedTable
 from ledgerlake.sources.keyed import KeyedTable
 from ledgerlake.sources.sorted import KeySet, sorted_copy
-from ledgerlake.streaming.job import StreamJob, publish_updates
+from ledgerlake.streaming.job import StreamJob, store_updates
 
 VELOCITY_ALERTS = schema(issuer_id=ID, window_start=TIME, invoice_count=COUNT, total_amount=TOTAL)
 FIRST_TRADES = schema(issuer_id=ID, receiver_id=ID, invoice_id=ID, amount_usd=AMOUNT, committed_at=TIME)
@@ -52,7 +53,7 @@ class VelocityAlerts(StreamJob):
             .where(F.col("invoice_count") >= self._threshold)
             .withColumn("window_start", F.col("window.start"))
         )
-        return publish_updates(alerts, self.table)
+        return alerts.writeStream.outputMode("update").foreachBatch(partial(store_updates, self.table))
 
     def read(self) -> DataFrame:
         return self.table.read()

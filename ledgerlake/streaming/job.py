@@ -101,17 +101,13 @@ class StreamJob(ABC):
         return handle_copy
 
 
-def publish_updates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A sink that merges into ``table`` the rows of a streaming aggregation that each batch changed."""
-
-    def merge(changed: DataFrame, batch: int) -> None:
-        if batch < table.next_batch():
-            # Spark repeats a batch whose end it did not record, and needs it to run to save its state.
-            changed.write.format("noop").mode("overwrite").save()
-        else:
-            table.merge(changed, batch)
-
-    return aggregates.writeStream.outputMode("update").foreachBatch(merge)
+def store_updates(table: KeyedTable, changed: DataFrame, batch: int) -> None:
+    """Merge into ``table`` the rows of a streaming aggregation that a batch changed, computing them exactly once."""
+    if batch < table.next_batch():
+        # Spark repeats a batch whose end it did not record, and needs it to run to save its state.
+        changed.write.format("noop").mode("overwrite").save()
+    else:
+        table.merge(changed, batch)
 
 
 def _log_batches(query: StreamingQuery, after: int) -> int:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
@@ -23,7 +23,7 @@ from ledgerlake.schemas import COUNT, FLAG, ID, INVOICE_COLUMNS, MONTH, SUMMARY,
 from ledgerlake.sources.keyed import KeyedTable
 from ledgerlake.sources.monthly import SummaryTable
 from ledgerlake.sources.sorted import KeySet, sorted_copy
-from ledgerlake.streaming.job import StreamJob
+from ledgerlake.streaming.job import StreamJob, store_updates
 from ledgerlake.streaming.replica import replica_table
 from ledgerlake.workspace import ScratchTable
 
@@ -53,10 +53,6 @@ class _PublishedSummary(StreamJob):
         self.published.replace(self.read(), months)
 
 
-def _months_of(summary: DataFrame) -> list[date]:
-    return [row[0] for row in summary.select(MONTH).distinct().collect()]
-
-
 class LiveSummary(_PublishedSummary):
     """The monthly summary of new invoices as inserted. A back-dated one counts in its own month."""
 
@@ -65,11 +61,12 @@ class LiveSummary(_PublishedSummary):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         changed = keyed_monthly_summary(new_invoices(messages)).writeStream.outputMode("update")
-        return changed.foreachBatch(self._staged(self._update))
+        return changed.foreachBatch(self._update)
 
     def _update(self, changed: DataFrame, batch: int) -> None:
-        self.table.merge(changed, batch)
-        self._publish(_months_of(changed))
+        seen = Observation()
+        store_updates(self.table, changed.observe(seen, F.collect_set(MONTH).alias("months")), batch)
+        self._publish(seen.get["months"])
 
 
 def _signed_totals(invoices: DataFrame) -> DataFrame:
@@ -104,8 +101,8 @@ class CorrectedSummary(_PublishedSummary):
         new = self.changed.read(before=batch + 1, matching=touched).select(*INVOICE_COLUMNS)
         movements = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
 
-        with ScratchTable(_signed_totals(movements), "differences") as differences:
-            months = _months_of(differences.rows)
+        with ScratchTable(_signed_totals(movements), "differences", months=F.collect_set(MONTH)) as differences:
+            months = differences["months"]
             stored = self.table.read(before=batch, matching=KeySet(differences.rows.select(*SUMMARY_KEYS)))
             both = stored.where(F.col(MONTH).isin(*map(date_literal, months))).unionByName(differences.rows)
             sums = [total(name).alias(name) for name in ROLE_TOTALS]

@@ -7,10 +7,9 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake.operators.change_log import delivered_changes, invoice_replica
-from ledgerlake.operators.messages import CORRUPT_MESSAGES, FLAT_COLUMNS, encode_changes, flatten_invoices
+from ledgerlake.operators.messages import FLAT_COLUMNS, encode_changes, flatten_invoices
 from ledgerlake.plans import changes
 from ledgerlake.schemas import INVOICE_COLUMNS, INVOICE_TOPIC
-from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.support import by_key, envelope, frame, invoice, messages, rows, sql_rows, write_tables
@@ -57,8 +56,8 @@ def test_corrupt_messages_are_quarantined_with_their_bytes_and_fault(spark, tmp_
     }
     data = write_tables(tmp_path / "data", invoice_messages=messages(CREATED, None, *faults))
     assert changes.decode_changes(spark, data, root).count() == len(faults) + 1
-    quarantine = BatchTable(spark, f"{root}/quarantine", CORRUPT_MESSAGES)
-    assert by_key(quarantine.read_last().select("msg_value", "fault")) == faults
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    assert by_key(quarantine.select("msg_value", "fault")) == faults
 
 
 def test_an_encoded_invoice_has_explicit_nulls_and_its_amount_as_text(spark):
