@@ -3,6 +3,9 @@
 A log has one row per message: ``conv_id``, ``turn``, ``role``, ``text``, the ``tool_calls`` that the message makes,
 and for a tool's result the ``tool_call_id`` that it answers. Results are logged as they arrive, and calls are listed in
 any order. Training needs each call after the results that it depends on, and each result right after its call.
+
+A message is shuffled once, to its transcript, and a result once more, to meet its call. Only conversations that may not
+fit one transcript are also stored and numbered, in slices, to divide them into parts.
 """
 
 from collections.abc import Mapping
@@ -93,34 +96,53 @@ def _checked_calls(tools: Mapping[str, Schema]) -> Column:
     return F.transform("calls", check)
 
 
-def _checked_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    distinct = messages.select(
+def _log(messages: DataFrame) -> DataFrame:
+    """The messages in fixed types, each with a hash of its content that breaks a ``tie`` of turns."""
+    content = ("role", "text", "tool_call_id")
+    rows = messages.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(LAST)).alias("turn"),
-        *(F.col(name).cast("string") for name in ("role", "text", "tool_call_id")),
+        *(F.col(name).cast("string") for name in content),
         _call_list(messages).alias("calls"),
-    ).distinct()
-    # A generator keeps the optimizer from copying these expressions into the lambda that reads them.
-    arguments = F.transform("calls", lambda call: strict_variant(call.arguments))
-    prepared = distinct.select("*", fan_out([{"waves": _waves(F.col("calls")), "arguments": arguments}]))
-    tie = F.xxhash64(F.to_json(F.struct("role", "text", "tool_call_id", "calls")))
-    return prepared.withColumns({"tie": tie, "calls": _checked_calls(tools)}).drop("waves", "arguments")
-
-
-def _identifiers(checked: DataFrame) -> DataFrame:
-    """Per conversation and ``tool_call_id``: its first ``call``, the first call to need it, and how often it occurs."""
-    calls = checked.select("conversation", "turn", "tie", F.inline("calls"))
-    place = F.struct("turn", "tie", "wave", "index", "tool")
-    made = calls.select("conversation", F.col("id").alias("tool_call_id"), place.alias("call"))
-    needed = calls.select("conversation", F.explode("needs").alias("tool_call_id"), place.alias("need"))
-    answered = checked.select("conversation", "tool_call_id", F.lit(True).alias("result"))
-    mentions = made.unionByName(needed, allowMissingColumns=True).unionByName(answered, allowMissingColumns=True)
-    by_identifier = mentions.where(F.col("tool_call_id").isNotNull()).groupBy("conversation", "tool_call_id")
-    return by_identifier.agg(
+    )
+    return rows.withColumn("tie", F.xxhash64(*content, *map(F.isnull, content), F.to_json("calls")))
+
+
+def _long_conversations(log: DataFrame, max_messages: int) -> DataFrame:
+    """Those that would have more than ``max_messages`` lines if no row were a repeat and each call were a wave."""
+    lines = F.greatest(F.size("calls") + F.col("tool_call_id").isNotNull().cast("int"), F.lit(1))
+    lengths = log.groupBy("conversation").agg(F.sum(lines).alias("lines"))
+    return lengths.where(F.col("lines") > max_messages).select("conversation")
+
+
+def _mentions(log: DataFrame) -> DataFrame:
+    """A row for each use of a ``tool_call_id``: as a ``call``, as a call's ``need``, or by a ``result``."""
+
+    def mention(identifier: Column, **given: Column) -> Column:
+        return record(tool_call_id=identifier, **dict.fromkeys(("call", "need", "result"), F.lit(None)) | given)
+
+    def of_call(call: Column, index: Column) -> Column:
+        place = record(turn=F.col("turn"), tie=F.col("tie"), wave=F.col("waves")[index], index=index, tool=call["name"])
+        needs = F.transform(call.depends_on, lambda need: mention(need, need=place))
+        return F.concat(F.array(mention(call["id"], call=place)), needs)
+
+    answer = mention(F.col("tool_call_id"), result=F.xxhash64("turn", "tie"))
+    ordered = log.select("*", fan_out([{"waves": _waves(F.col("calls"))}]))
+    uses = F.inline(F.concat(F.flatten(F.transform("calls", of_call)), F.array(answer)))
+    return ordered.select("conversation", uses).where(F.col("tool_call_id").isNotNull())
+
+
+def _identifiers(log: DataFrame) -> DataFrame:
+    """Per conversation and ``tool_call_id``: its first ``call``, the first call to ``need`` it, and its faults.
+
+    All are taken from least and greatest values, which repeated rows do not change.
+    """
+    return _mentions(log).groupBy("conversation", "tool_call_id").agg(
         F.min("call").alias("call"),
         F.min("need").alias("need"),
-        F.count("call").alias("call_count"),
-        F.count("result").alias("result_count"),
+        (F.min("call") != F.max("call")).alias("duplicate_call_id"),
+        F.min("result").isNull().alias("missing_result"),
+        (F.min("result") != F.max("result")).alias("duplicate_result"),
     )
 
 
@@ -135,11 +157,15 @@ def _role_issues() -> Column:
     )
 
 
-def _spoken_lines(checked: DataFrame) -> DataFrame:
+def _spoken_lines(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Each message that is no result, once per wave of its calls. Its text goes with the first wave."""
     is_result, has_calls = F.col("tool_call_id").isNotNull(), F.size("calls") > 0
+    # A generator keeps the optimizer from copying these expressions into the lambda that reads them.
+    arguments = F.transform("calls", lambda call: strict_variant(call.arguments))
+    prepared = fan_out([{"waves": _waves(F.col("calls")), "arguments": arguments}])
+    checked = log.where(~is_result | has_calls).select("*", prepared).withColumn("calls", _checked_calls(tools))
     waves = F.when(has_calls, F.sort_array(F.array_distinct("calls.wave"))).otherwise(F.array(F.lit(0)))
-    split = checked.where(~is_result | has_calls).select("*", F.posexplode(waves).alias("number", "wave"))
+    split = checked.select("*", F.posexplode(waves).alias("number", "wave"))
     parts = split.withColumn("calls", F.filter("calls", lambda call: call.wave == F.col("wave")))
 
     text = F.coalesce(F.when((F.col("number") == 0) & ~is_result, F.col("text")), F.lit(""))
@@ -151,9 +177,9 @@ def _spoken_lines(checked: DataFrame) -> DataFrame:
     return parts.select("conversation", *named(line))
 
 
-def _result_lines(checked: DataFrame, identifiers: DataFrame) -> DataFrame:
+def _result_lines(log: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Each result, moved behind the wave that holds its call. One without a call stays where it was logged."""
-    results = checked.where(F.col("tool_call_id").isNotNull())
+    results = log.where(F.col("tool_call_id").isNotNull())
     # The side that is hashed has one short row per identifier, so no key makes it large.
     linked = results.join(identifiers.hint("shuffle_hash"), ["conversation", "tool_call_id"])
     call, turn, tie = F.col("call"), F.col("turn"), F.col("tie")
@@ -168,17 +194,47 @@ def _result_lines(checked: DataFrame, identifiers: DataFrame) -> DataFrame:
 def _remarks(identifiers: DataFrame) -> DataFrame:
     """Lines without JSON that report, right behind a call, what is wrong with its links."""
     call, need = F.col("call"), F.col("need")
-    about_call = _issues(
-        duplicate_call_id=F.col("call_count") > 1,
-        missing_result=F.col("result_count") == 0,
-        duplicate_result=F.col("result_count") > 1,
-    )
+    about_call = _issues(**{name: F.col(name) for name in ("duplicate_call_id", "missing_result", "duplicate_result")})
     is_later = (call.turn > need.turn) | ((call.turn == need.turn) & (call.tie > need.tie))
     about_need = _issues(unknown_dependency=call.isNull(), forward_dependency=is_later)
     both = fan_out([_line(call, F.lit(_REMARK), about_call), _line(need, F.lit(_REMARK), about_need)])
     return identifiers.select("conversation", both).where(F.col("turn").isNotNull() & (F.size("issues") > 0))
 
 
+def _lines(log: DataFrame, identifiers: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    lines = _result_lines(log, identifiers)
+    for more in (_spoken_lines(log, tools), _remarks(identifiers)):
+        lines = lines.unionByName(more, allowMissingColumns=True)
+    return lines
+
+
+def _in_parts(lines: DataFrame, max_messages: int) -> DataFrame:
+    """The distinct lines, each with its ``part``. A remark belongs to the part of the message before it."""
+    is_message = F.col("json").isNotNull()
+    distinct = materialize(lines.distinct(), "lines")
+    numbered = running(distinct, ["conversation"], _ORDER, {"position": count_before(is_message)})
+    part = F.floor((F.col("position") - (~is_message).cast("int")) / max_messages)
+    return numbered.select(*lines.columns, part.alias("part"))
+
+
+def _transcripts(lines: DataFrame) -> DataFrame:
+    message = F.when(F.col("json").isNotNull(), F.struct(*_ORDER, "json", "calls"))
+    parts = lines.groupBy("conversation", "part").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("issues")))).alias("issues"),
+        F.sort_array(F.collect_set(message)).alias("lines"),
+    )
+    calls = F.aggregate(F.array_compact("lines.calls"), F.lit(0).cast("long"), lambda total, more: total + more)
+    return parts.select(
+        "conversation.conv_id",
+        "part",
+        F.size("lines").cast("long").alias("n_messages"),
+        calls.alias("n_calls"),
+        "issues",
+        (F.size("issues") == 0).alias("is_valid"),
+        F.concat(F.lit('{"messages":['), F.array_join("lines.json", ","), F.lit("]}")).alias("json"),
+    )
+
+
 def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], *, max_messages: int = 4096) -> DataFrame:
     """Per conversation: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``issues``, ``is_valid`` and ``json``.
 
@@ -199,24 +255,14 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], *, ma
     """
     if max_messages < 1:
         raise ValueError("max_messages must be positive")
-    with (
-        ScratchTable(_checked_messages(messages, tools), "messages") as checked,
-        ScratchTable(_identifiers(checked.rows), "identifiers") as identifiers,
-    ):
-        lines = _result_lines(checked.rows, identifiers.rows)
-        for more in (_spoken_lines(checked.rows), _remarks(identifiers.rows)):
-            lines = lines.unionByName(more, allowMissingColumns=True)
-        lines = materialize(lines, "lines")
+    log = _log(messages)
+    identifiers = materialize(_identifiers(log), "identifiers")
+    long = ScratchTable(_long_conversations(log, max_messages), "long-conversations", count=F.count("*"))
 
-    is_message = F.col("json").isNotNull()
-    numbered = running(lines, ["conversation"], _ORDER, {"position": count_before(is_message)})
-    part = F.floor((F.col("position") - (~is_message).cast("int")) / max_messages)
-    parts = numbered.groupBy("conversation", part.alias("part")).agg(
-        F.count("json").alias("n_messages"),
-        F.sum(F.coalesce("calls", F.lit(0))).alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("issues")))).alias("issues"),
-        F.sort_array(F.collect_list(F.when(is_message, F.struct("position", "json")))).alias("lines"),
-    )
-    json = F.concat(F.lit('{"messages":['), F.array_join("lines.json", ","), F.lit("]}"))
-    described = parts.withColumns({"is_valid": F.size("issues") == 0, "json": json})
-    return described.select("conversation.conv_id", "part", "n_messages", "n_calls", "issues", "is_valid", "json")
+    def lines_of(how: str) -> DataFrame:
+        return _lines(*(rows.join(long.rows, "conversation", how) for rows in (log, identifiers)), tools)
+
+    lines = lines_of("left_anti").withColumn("part", F.lit(0).cast("long"))
+    if long["count"]:
+        lines = lines.unionByName(_in_parts(lines_of("left_semi"), max_messages))
+    return _transcripts(lines)

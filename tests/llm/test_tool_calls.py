@@ -109,6 +109,24 @@ def test_a_huge_conversation_goes_on_in_parts(spark, tiny_slices):
     assert [(part["n_messages"], part["issues"]) for part in parts] == [(50, []), (50, ["missing_result"]), (1, [])]
 
 
+def test_parts_add_up_to_the_undivided_transcript_however_often_rows_repeat(spark, tiny_slices):
+    def exchange(n: int) -> list[tuple]:
+        calls = call(f"b{n}", f"a{n}"), call(f"a{n}")
+        results = answers(n, f"a{n}"), answers(None, f"b{n // 2}", str(n))
+        return [says(n, "one"), says(n, "other"), asks(n, *calls), *results]
+
+    logs = {n: [line for k in range(n) for line in exchange(k)] for n in range(1, 6)} | {None: exchange(0) * 40}
+    whole, divided = _format(spark, logs), _format(spark, logs, max_messages=6)
+    assert {part["n_messages"] for part in divided} == {6}
+    for row in whole:
+        parts = [part for part in divided if part["conv_id"] == row["conv_id"]]
+        assert [part["part"] for part in parts] == list(range(row["conv_id"] or 1))
+        messages = [message for part in parts for message in json.loads(part["json"])["messages"]]
+        assert messages == json.loads(row["json"])["messages"]
+        assert sorted({issue for part in parts for issue in part["issues"]}) == row["issues"]
+        assert sum(part["n_calls"] for part in parts) == row["n_calls"]
+
+
 def test_an_empty_log_gives_no_transcripts(spark):
     assert _format(spark, {}) == []
 
