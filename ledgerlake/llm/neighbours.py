@@ -2,13 +2,15 @@
 
 The entries of all cells are laid end to end and cut into segments of about equal size, so a crowded cell spreads over
 several. Each query walks the cells from the nearest outwards and is sent to the segments that hold them. A task keeps
-one segment in memory, streams its queries past it, and reranks the entries of their cells on the original vectors.
+one segment in memory, streams its queries past it, and reranks the entries of their cells on the original vectors,
+with one matrix product for all the queries that visit a cell.
 
 How many cells to visit is measured, not guessed: a sample of the queries is answered by brute force, and the walk goes
 as far as it takes to reach the wanted share of their true neighbours.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import groupby, pairwise
 from math import ceil, isqrt
 
@@ -18,12 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.multi_index import as_matrix, best, cells_of, fit_codebooks, half_distances, traverse
-from ledgerlake.llm.words import bounds_of
+from ledgerlake.llm.words import bounds_of, owners
 from ledgerlake.session import tasks_for
 from ledgerlake.workspace import ScratchTable, materialize
 
 MAX_CENTROIDS = 1024
-_ROWS_PER_RUN = 1024
+_ROWS_PER_RUN = 512
 _CELL_VISITS_PER_TASK = 2**24
 _MATCHES = "query_id long, vec_id long, score double, cell long"
 
@@ -65,10 +67,28 @@ class _Entries:
         self.ids, self.cells = table["vec_id"].to_numpy(), table["cell"].to_numpy()
         self.vectors = as_matrix(table["vector"].combine_chunks(), dimension)
 
-    def in_cells(self, cells: np.ndarray) -> np.ndarray:
-        """The positions of the entries of the given cells."""
-        low, high = (np.searchsorted(self.cells, cells, side) for side in ("left", "right"))
-        return _ranges(low, high - low)
+    def contenders(self, queries: np.ndarray, cells: pa.ListArray, count: int) -> Iterator[np.ndarray]:
+        """For each query, the positions of the ``count`` best entries of its ``cells``, and of any that may tie."""
+        visited, bounds = cells.flatten().to_numpy(), bounds_of(cells.value_lengths().to_numpy())
+        low, high = (np.searchsorted(self.cells, visited, side) for side in ("left", "right"))
+        by_cell, visitor = np.argsort(visited), owners(bounds)
+        products = np.empty((len(queries), len(self.ids)))
+        for visits in np.split(by_cell, np.flatnonzero(np.diff(visited[by_cell])) + 1):
+            rows, members = visitor[visits], slice(low[visits[0]], high[visits[0]])
+            products[rows, members] = queries[rows] @ self.vectors[members].T
+
+        # The most that rounding can move two scores against each other, in whatever order their terms are added.
+        slack = 4 * queries.shape[1] * np.finfo(float).eps * (np.abs(queries) @ self._largest)
+        for row, (first, last) in enumerate(pairwise(bounds)):
+            positions = _ranges(low[first:last], high[first:last] - low[first:last])
+            if len(positions) > count:
+                scores = products[row][positions]
+                positions = positions[~(scores < np.partition(scores, -count)[-count] - slack[row])]
+            yield positions
+
+    @cached_property
+    def _largest(self) -> np.ndarray:
+        return np.abs(self.vectors).max(axis=0)
 
     def matches(self, query_id: int, positions: np.ndarray, scores: np.ndarray, count: int) -> pa.RecordBatch:
         """The ``count`` best of the scored entries, apart from the query's own."""
@@ -203,8 +223,8 @@ class VectorIndex:
 
         def answer(entries: _Entries, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             queries = as_matrix(visitors["vector"], dimension)
-            for query_id, query, cells in zip(visitors["vec_id"].to_numpy(), queries, visitors["cells"]):
-                positions = entries.in_cells(cells.values.to_numpy())
+            contenders = entries.contenders(queries, visitors["cells"], count + 1)
+            for query_id, query, positions in zip(visitors["vec_id"].to_numpy(), queries, contenders):
                 # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
                 scores = np.einsum("ij,j->i", entries.vectors[positions], query)
                 yield entries.matches(query_id, positions, scores, count)

@@ -55,6 +55,15 @@ def test_recall_holds_for_uncalibrated_queries_with_a_crowded_cell_and_uneven_le
     assert _recall(found, vectors, list(range(0, 3000, 10)), 10) >= 0.9
 
 
+def test_copies_of_a_vector_tie_in_whatever_segment_they_lie(spark):
+    points = np.random.default_rng(2).uniform(0, 1, (900, 33))
+    points[::3] = 7 * points[0]
+    table = spark.createDataFrame(enumerate(points.tolist()), EMBEDDINGS)
+    found = records(VectorIndex(table, segment_rows=70).search(table, 5).orderBy("query_id", "rank"))
+    lowest_copies = [[copy for copy in range(0, 18, 3) if copy != query][:5] for query in range(900)]
+    assert [row["vec_id"] for row in found] == sum(lowest_copies, [])
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, inf], [-inf, 1.0]]
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (23, [2.0, 5.0]), (22, [2.0]), (21, [-1.0, 0.0, 4.0]), (None, [9.0])]
