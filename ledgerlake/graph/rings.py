@@ -6,11 +6,12 @@ reaches. Nodes for which the two are equal form rings. Any other ring lies among
 falls into smaller parts, which are searched in the same way.
 
 Hashes travel along the edges and along one shortcut per node whose length doubles with every step. A chain or plain
-ring of n businesses therefore takes about log2(n) steps.
+ring of n businesses therefore takes about log2(n) steps. Shortcuts get caught in short loops, as in a chain that is
+billed both ways. But a node that has heard one hash from both sides is in a ring with that hash's node already. So if
+the hashes still move after log2(n) steps, such nodes are merged, and the search starts again on the smaller graph.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from ledgerlake.graph.network import ENDS, at_both_ends, at_end, billing_edges,
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.parties import trades
 from ledgerlake.schemas import MONTH
-from ledgerlake.workspace import ScratchTable, materialize
+from ledgerlake.workspace import ScratchTable
 
 
 def _counted(edges: DataFrame) -> ScratchTable:
@@ -61,39 +62,75 @@ def _spread(state: DataFrame, links: DataFrame, within: Sequence[str]) -> DataFr
     )
 
 
-def _lowest_hashes(edges: DataFrame, graph: Sequence[str], seed: int) -> ScratchTable:
-    """Per node, the lowest hash ``upstream`` and ``downstream`` of it, its own included."""
+def _lowest_hashes(edges: DataFrame, graph: Sequence[str], seed: int, steps: int) -> ScratchTable:
+    """Per node, the lowest hash that ``steps`` find ``upstream`` and ``downstream`` of it, its own included.
+
+    They are the lowest of all unless the table's measure ``is_moving`` is true.
+    """
     within, links = [*graph, "is_reversed"], both_directions(edges)
     source, target = map(F.col, ENDS)
     senders = links.select(*within, fan_out([{"node": target, "by": source}, {"node": source, "by": F.lit(None)}]))
     any_sender = F.min_by("by", F.when(F.col("by").isNotNull(), F.xxhash64(F.lit(seed), "node", "by")))
     nodes = senders.groupBy(*within, "node").agg(F.coalesce(any_sender, "node").alias("shortcut"))
-    state = ScratchTable(nodes.withColumn("hash", F.xxhash64(F.lit(seed), "node")), "hashes", moving=F.count("*"))
-    while state["moving"]:
+    state = ScratchTable(nodes.withColumn("hash", F.xxhash64(F.lit(seed), "node")), "hashes")
+    for _ in range(steps):
         with state as earlier:
-            state = ScratchTable(_spread(earlier.rows, links, within), "hashes", moving=F.count_if("fell"))
+            state = ScratchTable(_spread(earlier.rows, links, within), "hashes", is_moving=F.bool_or("fell"))
+        if not state["is_moving"]:
+            break
     with state:
         ends = F.min_by("hash", "is_reversed").alias("upstream"), F.max_by("hash", "is_reversed").alias("downstream")
-        return ScratchTable(state.rows.groupBy(*graph, "node").agg(*ends), "hashes")
+        hashes = state.rows.groupBy(*graph, "node").agg(*ends, F.bool_or("fell").alias("fell"))
+        return ScratchTable(hashes, "hashes", is_moving=F.bool_or("fell"))
+
+
+def _merges(hashes: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """The nodes that ``hashes`` show to share a ring with others, each with the lowest of them as ``ring_id``."""
+    members = hashes.where(F.col("upstream") == F.col("downstream"))
+    groups = members.groupBy("upstream", *graph).agg(F.min("node").alias("ring_id"), F.count("*").alias("size"))
+    merged = join_on_id(members, groups.where(F.col("size") > 1), ["upstream", *graph], "inner")
+    return merged.select(*graph, "node", "ring_id")
+
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """With each merged node in ``column`` replaced by the one that stands for it."""
+    names = merges.select(*graph, F.col("node").alias(column), F.col("ring_id").alias("merged"))
+    return join_on_id(rows, names, [column, *graph]).withColumn(column, F.coalesce("merged", column)).drop("merged")
+
+
+def _left_to_search(edges: DataFrame, hashes: ScratchTable, merges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """The edges that may lie in a ring which is not yet known in full."""
+    if hashes["is_moving"]:
+        for end in ENDS:
+            edges = _renamed(edges, end, merges, graph)
+        return edges.where(F.col("source") != F.col("target"))
+    outside = hashes.rows.where(F.col("upstream") != F.col("downstream"))
+    parts = outside.select(*graph, "node", F.struct("upstream", "downstream").alias("part"))
+    return at_both_ends(edges, parts, graph).where(F.col("source_part") == F.col("target_part")).select(*graph, *ENDS)
 
 
 def find_rings(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """``node``, ``ring_id`` and ``ring_size`` of all ring members in the graphs keyed by ``graph``."""
-    in_ring, found = F.col("upstream") == F.col("downstream"), []
-    pending = _trimmed(edges.select(*graph, *ENDS), graph)
+    pending, members, patience = _trimmed(edges.select(*graph, *ENDS), graph), None, 1
     for seed in count():
-        with pending as searched, _lowest_hashes(searched.rows, graph, seed) as hashes:
-            members = hashes.rows.where(in_ring)
-            sizes = F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
-            rings = members.groupBy("upstream", *graph).agg(*sizes).where(F.col("ring_size") > 1)
-            found.append(materialize(join_on_id(members, rings, ["upstream", *graph], "inner"), "rings"))
-
-            parts = hashes.rows.where(~in_ring).select(*graph, "node", F.struct("upstream", "downstream").alias("part"))
-            inside = at_both_ends(searched.rows, parts, graph).where(F.col("source_part") == F.col("target_part"))
-            with _counted(inside.select(*graph, *ENDS)) as rest:
-                if not rest["count"]:
-                    return reduce(DataFrame.unionByName, found).drop("upstream", "downstream")
-                pending = _trimmed(rest.rows, graph)
+        steps = patience * (pending["count"].bit_length() + 2)
+        with pending as searched, _lowest_hashes(searched.rows, graph, seed, steps) as hashes:
+            found = ScratchTable(_merges(hashes.rows, graph), "rings")
+            rest = _counted(_left_to_search(searched.rows, hashes, found.rows, graph))
+        if members:
+            with members as earlier, found as later:
+                both = _renamed(earlier.rows, "ring_id", later.rows, graph).unionByName(later.rows)
+                found = ScratchTable(both.distinct(), "rings")
+        members = found
+        with rest:
+            if not rest["count"]:
+                break
+            pending = _trimmed(rest.rows, graph)
+        # Where merging gains little, the hashes get longer to settle.
+        if hashes["is_moving"] and 2 * pending["count"] > searched["count"]:
+            patience *= 2
+    sizes = members.rows.groupBy("ring_id", *graph).agg(F.count("*").alias("ring_size"))
+    return join_on_id(members.rows, sizes, ["ring_id", *graph], "inner")
 
 
 def trading_rings(invoices: DataFrame) -> DataFrame:

@@ -69,6 +69,18 @@ def test_a_long_ring_takes_logarithmically_many_steps(spark):
     assert step.call_count <= len(members).bit_length() + 2
 
 
+def test_a_chain_billed_both_ways_is_merged_and_not_walked(spark):
+    members = Random(1).sample(range(100, 10_000), 2000)
+    chains = members[:1500], members[1500:]
+    edges = [edge for chain in chains for pair in pairwise(chain) for edge in (pair, pair[::-1])]
+    bridge = [(chains[0][700], 1), (1, 2), (2, 3), (3, 2), (3, 4), (4, chains[1][0])]
+    with patch("ledgerlake.graph.rings._spread", wraps=_spread) as step:
+        found = trading_rings(_invoices(spark, edges + bridge))
+    expected = Counter((node, min(ring), len(ring)) for ring in (*chains, [2, 3]) for node in ring)
+    assert rows(found.select("business_id", "ring_id", "ring_size")) == expected
+    assert step.call_count <= 60
+
+
 def test_owners_match_a_walk_along_the_parents(spark):
     random = Random(3)
     long_loop = random.sample(range(200, 270), 70)
