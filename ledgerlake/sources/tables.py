@@ -1,6 +1,6 @@
 """The platform's tables, kept as ``<folder>/<name>.parquet``: a file or a folder of files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from secrets import randbelow
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -74,6 +74,15 @@ def replace_folder(
         writer(rows).parquet(path, mode="append")
 
 
+def replace_days(rows: DataFrame, root: str, column: str, days: Sequence[str]) -> None:
+    """In a table with a folder per value of the date ``column``, replace those of ``days``. Each must have rows."""
+    wanted = rows.where(F.col(column).isin([F.lit(day).cast("date") for day in days])).hint("rebalance", column)
+    if len(days) == 1:
+        replace_folder(wanted.drop(column), f"{root}/{column}={days[0]}")
+    elif days:
+        wanted.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", column)
+
+
 def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Store a result that is rebuilt whole as the plain Parquet table ``root/name``, and return it as stored."""
     replace_folder(rows, f"{root}/{name}")

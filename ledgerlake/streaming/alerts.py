@@ -1,10 +1,9 @@
 """Alerts on new invoices. None closes a window, so no invoice is dropped for arriving late."""
 
 from datetime import timedelta
-from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,11 +13,13 @@ from ledgerlake.operators.change_log import delivered_changes, timed_new_invoice
 from ledgerlake.operators.messages import INSERT
 from ledgerlake.operators.parties import between_two_parties
 from ledgerlake.operators.portal import portal_entries
-from ledgerlake.schemas import AMOUNT, COUNT, ID, TIME, TOTAL, schema
+from ledgerlake.schemas import AMOUNT, COUNT, DATE, ID, TIME, TOTAL, schema
 from ledgerlake.sources.appended import AppendedTable
 from ledgerlake.sources.keyed import KeyedTable
 from ledgerlake.sources.sorted import KeySet, sorted_copy
+from ledgerlake.sources.tables import replace_days
 from ledgerlake.streaming.job import StreamJob, store_updates
+from ledgerlake.workspace import ScratchTable
 
 VELOCITY_ALERTS = schema(issuer_id=ID, window_start=TIME, invoice_count=COUNT, total_amount=TOTAL)
 FIRST_TRADES = schema(issuer_id=ID, receiver_id=ID, invoice_id=ID, amount_usd=AMOUNT, committed_at=TIME)
@@ -27,10 +28,14 @@ ACCOUNT_CHANGE_ALERTS = schema(
 )
 
 _PAIR = ["issuer_id", "receiver_id"]
+_FLAGGED = schema(issuer_id=ID, receiver_id=ID, flagged_id=ID)
 
 
 class VelocityAlerts(StreamJob):
-    """One alert per issuer and sliding window in which it created ``threshold`` invoices or more."""
+    """One alert per issuer and sliding window in which it created ``threshold`` invoices or more.
+
+    ``root/alerts`` is a plain Parquet table with a folder per ``day``. A batch replaces the days of its own alerts.
+    """
 
     def __init__(
         self,
@@ -43,7 +48,8 @@ class VelocityAlerts(StreamJob):
         super().__init__(spark, root)
         self._threshold = threshold
         self._window = F.window("committed_at", length, slide)
-        self.table = KeyedTable(spark, f"{root}/alerts", VELOCITY_ALERTS, ["issuer_id", "window_start"])
+        by_day = ["day", "issuer_id", "window_start"]
+        self.table = KeyedTable(spark, f"{root}/state/alerts", schema(VELOCITY_ALERTS, day=DATE), by_day)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         alerts = (
@@ -52,24 +58,31 @@ class VelocityAlerts(StreamJob):
             .agg(F.count("*").alias("invoice_count"), amount_total().alias("total_amount"))
             .where(F.col("invoice_count") >= self._threshold)
             .withColumn("window_start", F.col("window.start"))
+            .withColumn("day", F.col("window_start").cast(DATE))
         )
-        return alerts.writeStream.outputMode("update").foreachBatch(partial(store_updates, self.table))
+        return alerts.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("day")
+
+    def _publish(self, alerts: DataFrame, batch: int) -> None:
+        seen = Observation()
+        store_updates(self.table, alerts.observe(seen, F.collect_set(F.col("day").cast("string")).alias("days")), batch)
+        replace_days(self.table.read(), f"{self.root}/alerts", "day", seen.get["days"])
 
 
 class FirstTrades(StreamJob):
     """The first invoice from an issuer to a receiver that it did not bill in ``past_invoices``.
 
     The state is each pair's lowest log position. Redeliveries cannot change a minimum, and an earlier
-    invoice that arrives late replaces the flag.
+    invoice that arrives late replaces the flag. Flags are appended to the plain Parquet table ``root/flags``.
     """
 
     def __init__(self, root: str, past_invoices: DataFrame):
         super().__init__(past_invoices.sparkSession, root)
         self._known = sorted_copy(between_two_parties(past_invoices).select(*_PAIR).distinct(), *_PAIR)
-        self.table = KeyedTable(self.spark, f"{root}/flags", FIRST_TRADES, _PAIR)
+        self._flagged = KeyedTable(self.spark, f"{root}/state/flagged", _FLAGGED, _PAIR)
+        self.table = AppendedTable(self.spark, f"{root}/flags", FIRST_TRADES, _PAIR)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         inserts = between_two_parties(delivered_changes(messages).where(F.col("op") == INSERT))
@@ -81,8 +94,15 @@ class FirstTrades(StreamJob):
         return self.table.read()
 
     def _flag(self, firsts: DataFrame, batch: int) -> None:
-        known = self._known.read(KeySet(firsts.select(*_PAIR)))
-        self.table.merge(firsts.join(known, _PAIR, "left_anti"), batch)
+        pairs, earlier = KeySet(firsts.select(*_PAIR)), F.col("flagged_id")
+        unknown = firsts.join(self._known.read(pairs), _PAIR, "left_anti")
+        compared = unknown.join(self._flagged.read(before=batch, matching=pairs), _PAIR, "left")
+        changed = compared.where(~earlier.eqNullSafe(F.col("invoice_id")))
+        with ScratchTable(changed, "flags", superseding=F.count(earlier)) as flags:
+            if flags["superseding"]:
+                self.table.retract(flags.rows.where(earlier.isNotNull()).select(*_PAIR), before=batch)
+            self.table.append(flags.rows, batch)
+            self._flagged.merge(flags.rows.withColumn("flagged_id", F.col("invoice_id")), batch)
 
 
 class AccountChangeAlerts(StreamJob):

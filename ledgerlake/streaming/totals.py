@@ -23,6 +23,7 @@ from ledgerlake.schemas import COUNT, FLAG, ID, INVOICE_COLUMNS, MONTH, SUMMARY,
 from ledgerlake.sources.keyed import KeyedTable
 from ledgerlake.sources.monthly import SummaryTable
 from ledgerlake.sources.sorted import KeySet, sorted_copy
+from ledgerlake.sources.tables import replace_folder
 from ledgerlake.streaming.job import StreamJob, store_updates
 from ledgerlake.streaming.replica import replica_table
 from ledgerlake.workspace import ScratchTable
@@ -117,12 +118,14 @@ class HourlyFigures(StreamJob):
     A stream cannot count distinct values, and dropping repeated issuers would send all invoices of a
     busy one to the same task. So the stream aggregates by hour and issuer, and each batch adds up the
     hours that it touched. An hour stays open for changes however late they come.
+
+    ``root/hours`` is a plain Parquet table. With one row per hour it is small, and each batch replaces it whole.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._by_issuer = KeyedTable(spark, f"{root}/issuer-hours", _ISSUER_HOURS, ["hour", "issuer_id"])
-        self.table = KeyedTable(spark, f"{root}/hours", HOURLY_FIGURES, ["hour_start"])
+        self._by_issuer = KeyedTable(spark, f"{root}/state/issuer-hours", _ISSUER_HOURS, ["hour", "issuer_id"])
+        self.table = KeyedTable(spark, f"{root}/state/hours", HOURLY_FIGURES, ["hour_start"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         op = F.col("op")
@@ -147,3 +150,4 @@ class HourlyFigures(StreamJob):
             F.count("issuer_id").alias("issuer_count"),
         )
         self.table.merge(figures, batch)
+        replace_folder(self.read(), f"{self.root}/hours")

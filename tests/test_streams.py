@@ -39,6 +39,18 @@ JOBS = {
     "stream_account_change_alerts": lambda root, activity, **_: alerts.AccountChangeAlerts(root, activity),
 }
 
+PLAIN_TABLES = {
+    "live_summary": "summary",
+    "live_summary_corrected": "summary",
+    "live_hourly_kpis": "hours",
+    "new_invoice_feed": "rows",
+    "notification_outbox": "outbox",
+    "score_new_invoices": "rows",
+    "stream_velocity_alerts": "alerts",
+    "stream_first_trades": "flags",
+    "stream_account_change_alerts": "alerts",
+}
+
 
 class Producer:
     """Adds messages to a topic in a folder, one file per call."""
@@ -94,6 +106,13 @@ def _add_aged(topic: FolderTopic, messages, days: int) -> None:
     os.utime(added, (time.time() - days * 86_400,) * 2)
 
 
+def _assert_right_for_every_reader(job: StreamJob, name: str, data_dir: str) -> None:
+    result = job.read()
+    assert_matches_sql(result, data_dir, getattr(streams_sql, name.upper()), min_rows=1)
+    if name in PLAIN_TABLES:
+        assert rows(job.spark.read.parquet(f"{job.root}/{PLAIN_TABLES[name]}").select(result.columns)) == rows(result)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_restarts_a_repeated_batch_and_files_that_look_old_change_nothing(odd_dir, archive, producer, make_job, name):
     for step, part in enumerate(instalments(archive, 3)):
@@ -102,7 +121,7 @@ def test_restarts_a_repeated_batch_and_files_that_look_old_change_nothing(odd_di
         job.drain(producer.topic.stream(job.spark))
         if step == 1:
             _forget_last_commit(job)
-    assert_matches_sql(job.read(), odd_dir, getattr(streams_sql, name.upper()), min_rows=1)
+    _assert_right_for_every_reader(job, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -114,7 +133,7 @@ def test_one_file_per_batch_in_reverse_order_changes_nothing(spark, odd_dir, arc
         query = job.start(producer.topic.stream(spark))
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
-    assert_matches_sql(job.read(), odd_dir, getattr(streams_sql, name.upper()), min_rows=1)
+    _assert_right_for_every_reader(job, name, odd_dir)
 
 
 @pytest.mark.parametrize("files", [1, 3])
@@ -236,6 +255,23 @@ def test_an_earlier_first_trade_that_comes_late_replaces_the_flag(spark, root, p
     job = alerts.FirstTrades(root, frame(spark, "invoices", [invoice(1, 2, 1)]))
     job.drain(producer.send(envelope("c", 9, invoice(9, 1, 2)), envelope("c", 8, invoice(8, 2, 1))))
     assert rows(job.drain(producer.send(envelope("c", 5, invoice(5, 1, 2)))).select("invoice_id")) == {(5,): 1}
+    _forget_last_commit(job)
+    job.drain(producer.send(envelope("c", 7, invoice(7, 1, 2))))
+    assert rows(spark.read.parquet(f"{root}/flags").select("invoice_id")) == {(5,): 1}
+
+
+def test_a_growing_burst_replaces_its_alert_and_leaves_other_days_alone(spark, root, producer):
+    def created(n: int, day: int) -> bytes:
+        return envelope("c", n, invoice(n), f"2024-01-{day} 10:00:00")
+
+    job = alerts.VelocityAlerts(spark, root, threshold=2, slide="10 minutes")
+    job.drain(producer.send(created(1, 20), created(2, 20), created(3, 21), created(4, 21)))
+    untouched = data_files(f"{root}/alerts/day=2024-01-20")
+    job.drain(producer.send(created(5, 22)))
+    job.drain(producer.send(created(6, 21)))
+    published_counts = spark.read.parquet(f"{root}/alerts").select(F.day("day"), "invoice_count")
+    assert rows(published_counts) == {(20, 2): 1, (21, 3): 1}
+    assert untouched and untouched <= data_files(root)
 
 
 def test_an_account_change_that_is_logged_late_still_raises_its_alert(spark, tmp_path, root, producer):
