@@ -2,6 +2,7 @@
 
 1. Each source gets a target in words. Its documents are laid end to end in a seeded random order, over again if
    the target asks for repeats, and cut into blocks of equal length. The blocks up to the target are its quota.
+   The few documents around the target are reordered, so that one of them ends close to it.
 2. A multivariate-hypergeometric splitting tree divides the quotas among the output shards.
 3. A seeded permutation turns each shard's range of draws into blocks, so no block is drawn twice.
 4. Each shard shuffles its own documents.
@@ -15,6 +16,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.rows import record
 from ledgerlake.llm.corpus import WORD, doc_id, whole_row, whole_text
 from ledgerlake.llm.hypergeometric import deal_quotas
 from ledgerlake.operators.joins import join_on_id
@@ -24,6 +26,8 @@ from ledgerlake.workspace import ScratchTable, materialize
 
 # A prime above any quota, so that multiplying by it permutes the numbers modulo the quota.
 _STRIDE = 1_425_089_352_415_399_969
+# This many documents on either side of a source's target may change places.
+_FITTING_REACH = 32
 
 
 def _source() -> Column:
@@ -68,17 +72,64 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     return guesses.rows.select("source", "source_id", size, target.alias("target"))
 
 
+def _best_fit(stretch: Column, end: Column) -> Column:
+    """The documents of ``stretch`` that fill it up to about ``end``, each with its new count of words ``before`` it.
+
+    They are tried from the longest down, against the whole number of words nearest to ``end``. The shortest that did
+    not fit comes last, if that ends closer.
+    """
+
+    def take(state: Column, unit: Column) -> Column:
+        taken = F.array_append(state.taken, unit.withField("before", state.filled))
+        return record(filled=state.filled + unit.words, taken=taken, spare=state.spare)
+
+    def offer(state: Column, unit: Column) -> Column:
+        fits = state.filled + unit.words < end + 0.5
+        return F.when(fits, take(state, unit)).otherwise(state.withField("spare", unit))
+
+    def finish(state: Column) -> Column:
+        return F.when(state.filled + state.spare.words / 2 < end, take(state, state.spare)).otherwise(state).taken
+
+    empty = record(filled=F.array_min(stretch.before), taken=F.slice(stretch, 1, 0), spare=F.get(stretch, -1))
+    return F.aggregate(F.sort_array(stretch, asc=False), empty, offer, finish)
+
+
+def _last_epoch(tape: DataFrame) -> DataFrame:
+    """The rows of ``tape`` that make up each source's ``rest``: the words that its target asks beyond whole epochs."""
+    before, rest, unit = F.col("before"), F.col("rest"), ["words", "rank", "key", "doc_id", "before"]
+    crossing = F.max(F.when((before < rest) & (rest <= before + F.col("words")), F.col("rank")))
+    # Near either end of the source, the stretch moves inwards and keeps its length.
+    centre = F.greatest(F.least(crossing, F.max("rank") - _FITTING_REACH), F.lit(_FITTING_REACH))
+    centres = tape.where(rest > 0).groupBy("source_id").agg(centre.alias("centre"))
+    located, distance = join_on_id(tape, centres, "source_id", "inner"), F.col("rank") - F.col("centre")
+    stretches = located.where(F.abs(distance) <= _FITTING_REACH).groupBy(tape.drop(*unit).columns)
+    fitted = stretches.agg(F.collect_list(F.struct(*unit)).alias("stretch"))
+    chosen = fitted.select("*", F.inline(_best_fit(F.col("stretch"), rest)))
+    return located.where(distance < -_FITTING_REACH).select(tape.columns).unionByName(chosen.select(tape.columns))
+
+
+def _taken_copies(tape: DataFrame, max_epochs: float) -> DataFrame:
+    """A row per copy that is taken, with the position of its ``middle`` among all the words taken of its source."""
+    epochs, size = F.col("epochs"), F.col("source_size")
+    tape = tape.withColumn("epochs", F.floor(F.try_divide("target", size)))
+    tape = tape.withColumn("rest", F.col("target") - epochs * size)
+    whole = tape.withColumn("copy", F.explode(F.lit(list(range(ceil(max_epochs)))))).where(F.col("copy") < epochs)
+    copies = whole.unionByName(_last_epoch(tape).withColumn("copy", epochs))
+    middle = F.col("copy") * size + F.col("before") + F.col("words") / 2
+    return copies.withColumn("middle", middle).where(F.col("middle") < F.col("target"))
+
+
 class Mixture:
     """A seeded mix of ``documents`` in which each ``source`` has the share of words that ``weights`` gives it.
 
     The sources share ``scale`` times the words of the corpus. None is used more than ``max_epochs`` times; what
-    it lacks goes to the others by weight. Documents are taken whole, so a source misses its target by at most half a
-    document, and the copies of any two of its documents differ by at most one. The same input and seed give the same
-    mix however the input is partitioned.
+    it lacks goes to the others by weight. Documents are taken whole. A source misses its target by at most half of
+    the shortest one left out around it, and the copies of any two of its documents differ by at most one. The same
+    input and seed give the same mix however the input is partitioned.
 
-    A null source is a source like any other; one without a positive weight is left out. A null text has no words,
-    and a source of only such texts is left out too. Rows equal in id, text and source count once each and are taken
-    together. Other columns pass through unchanged. An empty table gives an empty mix.
+    A null source is a source like any other; one without a positive weight is left out. A null or blank text has
+    no words and is never taken. Rows equal in id, text and source count once each and are taken together.
+    Other columns pass through unchanged. An empty table gives an empty mix.
     """
 
     def __init__(
@@ -106,13 +157,13 @@ class Mixture:
         self.shards = max(ceil((quotas.agg(F.sum("quota")).first()[0] or 0) / blocks_per_shard), 1)
         blocks = materialize(self._permuted(deal_quotas(quotas, self.shards, seed)), "blocks")
 
-        units = sizes.rows.groupBy("source", "key", "doc_id").agg(F.sum("size").alias("words"))
-        tape = running(units, ["source"], ["key", "doc_id"], {"before": sum_before(F.col("words"))})
-        copies = tape.join(sources, "source").withColumn("copy", F.explode(F.lit(list(range(ceil(max_epochs))))))
-        middle = F.col("copy") * F.col("source_size") + F.col("before") + F.col("words") / 2
-        taken = copies.where(middle < F.col("target")).withColumn("block", F.floor(middle / block_words))
-        placed = taken.join(blocks, ["source_id", "block"]).groupBy("key", _identity(F.col("source")))
-        self._places = materialize(placed.agg(F.sort_array(F.collect_list("shard")).alias("shards")), "places")
+        units = sizes.rows.where(F.col("size") > 0).groupBy("source", "key", "doc_id").agg(F.sum("size").alias("words"))
+        folds = {"before": sum_before(F.col("words")), "rank": count_before()}
+        with ScratchTable(running(units, ["source"], ["key", "doc_id"], folds), "tape") as tape:
+            copies = _taken_copies(tape.rows.join(sources, "source"), max_epochs)
+            taken = copies.withColumn("block", F.floor(F.col("middle") / block_words))
+            placed = taken.join(blocks, ["source_id", "block"]).groupBy("key", _identity(F.col("source")))
+            self._places = materialize(placed.agg(F.sort_array(F.collect_list("shard")).alias("shards")), "places")
 
     def _key(self) -> Column:
         return F.xxhash64(F.lit(self._seed), doc_id(), whole_text(), _source()).alias("key")

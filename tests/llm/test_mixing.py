@@ -47,6 +47,24 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, medium_d
     assert not runs_python(mix)
 
 
+def test_a_long_document_across_the_target_does_not_make_its_source_miss(spark):
+    lengths = [3000, 0, *range(1, 31), *range(40, 100, 2)]
+    texts = [(str(source), "word " * length) for source in range(12) for length in lengths]
+    corpus = documents(spark, [(n, text, source) for n, (source, text) in enumerate(texts)])
+    weights = spark.createDataFrame([(str(source), 3.0 + source) for source in range(12)], ["source", "weight"])
+    report = Mixture(corpus, weights, block_words=100).report()
+    assert report.where("size = 0 AND copies > 0").isEmpty()
+    miss, spread = F.abs(F.sum("taken") - F.max("target")), F.max("copies") - F.min("copies")
+    found = by_key(report.where("size > 0").groupBy("source").agg(miss, spread))
+    assert len(found) == 12 and all(spread <= 1 for _, spread in found.values())
+
+    short = sum(lengths[1:])
+    for source, target in by_key(report.select("source", "target").distinct()).items():
+        rest = target % sum(lengths)
+        # No choice of whole documents ends between all the short ones and the long one alone.
+        assert found[source][0] <= (rest - short if short < rest < lengths[0] else 0.5) + 1e-6
+
+
 def test_odd_rows_are_mixed_as_reported_and_keep_their_columns(odd_documents, tiny_slices):
     mixture = plans.training_mixture(odd_documents)
     report, mixed = records(mixture.report()), mixture.documents()
