@@ -100,7 +100,7 @@ def _last_epoch(tape: DataFrame) -> DataFrame:
     crossing = F.max(F.when((before < rest) & (rest <= before + F.col("words")), F.col("rank")))
     # Near either end of the source, the stretch moves inwards and keeps its length.
     centre = F.greatest(F.least(crossing, F.max("rank") - _FITTING_REACH), F.lit(_FITTING_REACH))
-    centres = tape.where(rest > 0).groupBy("source_id").agg(centre.alias("centre"))
+    centres = materialize(tape.where(rest > 0).groupBy("source_id").agg(centre.alias("centre")), "centres")
     located, distance = join_on_id(tape, centres, "source_id", "inner"), F.col("rank") - F.col("centre")
     stretches = located.where(F.abs(distance) <= _FITTING_REACH).groupBy(tape.drop(*unit).columns)
     fitted = stretches.agg(F.collect_list(F.struct(*unit)).alias("stretch"))
