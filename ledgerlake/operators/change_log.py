@@ -17,9 +17,11 @@ from ledgerlake.operators.messages import DELETE, INSERT, OPS, UPDATE, decode_ch
 from ledgerlake.operators.quantiles import exact_percentiles
 from ledgerlake.operators.running import count_before, max_before, min_after, running
 from ledgerlake.schemas import DATE, INVOICE_COLUMNS, INVOICE_VALUES, MONTH
+from ledgerlake.session import tasks_for
 from ledgerlake.workspace import materialize
 
 CHANGE_COLUMNS = ("op", "lsn", "committed_at", *INVOICE_COLUMNS)
+ROWS_PER_TASK = 500_000
 
 
 def delivered_changes(messages: DataFrame) -> DataFrame:
@@ -65,8 +67,18 @@ def invoice_replica(messages: DataFrame, as_of: str | datetime | None = None) ->
 
 
 def apply_changes(invoices: DataFrame, latest: DataFrame) -> DataFrame:
-    """``invoices`` after the rows of ``latest_changes`` have inserted, replaced or removed theirs."""
-    untouched = invoices.select(*INVOICE_COLUMNS).join(latest, "invoice_id", "left_anti")
+    """``invoices`` after the rows of ``latest_changes`` have inserted, replaced or removed theirs.
+
+    Few changes are left for Spark to broadcast. Many are joined in tasks of about ``ROWS_PER_TASK`` rows: Spark sizes
+    tasks by compressed bytes, and sorting the invoices and then totalling them takes ten times as much memory.
+    """
+    rows, changed = invoices.select(*INVOICE_COLUMNS), latest.select("invoice_id")
+    if (changes := changed.count()) > ROWS_PER_TASK:
+        tasks = tasks_for(rows.sparkSession, rows.count() + changes, ROWS_PER_TASK)
+        rows, changed = (side.repartition(tasks, "invoice_id") for side in (rows, changed))
+    # Spark would move an anti join ahead of that repartitioning, and shuffle the invoices twice.
+    marked = rows.join(changed.withColumn("is_changed", F.lit(True)), "invoice_id", "left")
+    untouched = marked.where(F.col("is_changed").isNull()).drop("is_changed")
     return untouched.unionByName(latest.where(~F.col("is_deleted")).select(*INVOICE_COLUMNS))
 
 

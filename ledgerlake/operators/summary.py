@@ -14,9 +14,11 @@ from ledgerlake.functions.money import amount_total, or_zero, total
 from ledgerlake.operators.parties import by_known_party, by_role
 from ledgerlake.operators.periods import in_last_months
 from ledgerlake.schemas import DATE, MONTH, SUMMARY
+from ledgerlake.session import shuffle_partitions, tasks_for
 
 SUMMARY_KEYS = ("business_id", MONTH, "is_unknown_issuer")
 ROLE_TOTALS = ("total_amount_issued", "total_amount_received")
+AUDITED_ROWS_PER_TASK = 250_000
 
 
 def summary_sides(invoices: DataFrame) -> DataFrame:
@@ -137,8 +139,12 @@ def audit_summary(stored: DataFrame, invoices: DataFrame) -> DataFrame:
     old = stored.select(*SUMMARY.names).withColumns({name: -F.col(name) for name in ROLE_TOTALS})
     old, new = old.withColumn("is_stored", F.lit(True)), monthly_summary(invoices).withColumn("is_stored", F.lit(False))
     is_stored, is_due = F.col("is_stored"), F.col("is_due")
+    spark = stored.sparkSession
+    tasks = max(shuffle_partitions(spark), tasks_for(spark, stored.count(), AUDITED_ROWS_PER_TASK))
+    # Both sides are totals already. Grouping them before the shuffle would hold them all in memory and save nothing.
     businesses = (
         old.unionByName(new)
+        .repartition(tasks, "business_id", MONTH)
         .groupBy("business_id", MONTH)
         .agg(
             *(total(name).alias(name) for name in ROLE_TOTALS),

@@ -1,13 +1,19 @@
 """What lets the jobs grow: lean plans, hot keys that are spread over tasks, and tasks that may fail."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.export import export_month
+from ledgerlake.operators.change_log import apply_changes
 from ledgerlake.operators.integrity import assign_ids
 from ledgerlake.operators.joins import join_on_id
 from ledgerlake.operators.running import count_before, running
+from ledgerlake.operators.summary import audit_summary, monthly_summary
 from ledgerlake.plans import changes, reports, summary, summary_sql
+from ledgerlake.schemas import AMOUNT
 from ledgerlake.session import default_settings
 from ledgerlake.sources.monthly import MonthlyTable, SummaryTable
 from ledgerlake.sources.tables import read_table
@@ -30,6 +36,21 @@ def skewed(spark):
         yield spark.range(0, 40_000, numPartitions=8).withColumn("owner", owner)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make a few hundred rows fill a task that applies changes or audits a summary."""
+    monkeypatch.setattr("ledgerlake.operators.change_log.ROWS_PER_TASK", 500)
+    monkeypatch.setattr("ledgerlake.operators.summary.AUDITED_ROWS_PER_TASK", 500)
+
+
+def _self_invoices(ids, amount=10):
+    return ids.select(
+        *(F.col("id").alias(name) for name in ("invoice_id", "issuer_id", "receiver_id")),
+        F.lit("2024-01-15").cast("timestamp_ntz").alias("issue_date"),
+        F.lit(amount).cast(AMOUNT).alias("amount_usd"),
+    )
+
+
 def test_the_summary_is_one_narrow_filtered_scan_and_one_shuffle(spark, small_dir):
     with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(summary.trailing_summary(spark, small_dir))
@@ -67,6 +88,34 @@ def test_a_running_total_scans_and_shuffles_its_rows_once_after_the_sample(skewe
     assert plan.count("Range (") == plan.count("ReusedExchange") == 1
 
 
+@pytest.mark.parametrize("count", [8_000, 24_000])
+def test_a_task_that_applies_changes_does_not_grow_with_the_invoices(spark, small_tasks, count):
+    changed = range(0, count + 100, 10)
+    latest = _self_invoices(spark.range(0, count + 100, 10), 7).withColumn("is_deleted", F.col("invoice_id") % 20 == 0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = apply_changes(_self_invoices(spark.range(count)), latest)
+        placed = by_key(current.select("invoice_id", "amount_usd", F.spark_partition_id()))
+        assert executed_plan(current).count("Exchange hashpartitioning") == 2
+    expected = {n: 7 if n in changed else 10 for n in {*range(count), *changed} if n % 20}
+    assert {n: amount for n, (amount, _) in placed.items()} == expected
+    assert max(Counter(task for n, (_, task) in placed.items() if n not in changed).values()) <= 500
+
+
+def test_few_changes_are_applied_without_shuffling_the_invoices(spark, small_tasks):
+    latest = _self_invoices(spark.range(100)).withColumn("is_deleted", F.lit(False))
+    assert "hashpartitioning" not in executed_plan(apply_changes(_self_invoices(spark.range(8_000)), latest))
+
+
+def test_an_audit_divides_the_totals_by_their_number_before_it_groups_them(spark, small_tasks):
+    stored = monthly_summary(_self_invoices(spark.range(20_000)))
+    audit = audit_summary(stored, _self_invoices(spark.range(3, 20_005)))
+    plan = executed_plan(audit)
+    grouping = re.search(r"partial_max.*?hashpartitioning\([^)]*, (\d+)\), (\w+)", plan, re.DOTALL)
+    assert int(grouping[1]) >= 20_000 / 500
+    assert grouping[2] == "REPARTITION_BY_NUM"
+    assert list(by_key(audit).values()) == [(5, 3, 0, 20, False)]
+
+
 def test_one_month_is_replaced_without_a_dynamic_overwrite(spark, odd_dir, root, monkeypatch):
     monkeypatch.delattr(MonthlyTable, "_write")
     for _ in range(2):
