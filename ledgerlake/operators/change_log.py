@@ -66,15 +66,21 @@ def invoice_replica(messages: DataFrame, as_of: str | datetime | None = None) ->
     return latest_changes(changes).where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def apply_changes(invoices: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_changes(
+    invoices: DataFrame, latest: DataFrame, *, invoice_count: int | None = None, change_count: int | None = None
+) -> DataFrame:
     """``invoices`` after the rows of ``latest_changes`` have inserted, replaced or removed theirs.
 
     Few changes are left for Spark to broadcast. Many are joined in tasks of about ``ROWS_PER_TASK`` rows: Spark sizes
     tasks by compressed bytes, and sorting the invoices and then totalling them takes ten times as much memory.
+
+    Counting a side computes it once more, so give its count if it is roughly known. The counts only size the tasks.
     """
     rows, changed = invoices.select(*INVOICE_COLUMNS), latest.select("invoice_id")
-    if (changes := changed.count()) > ROWS_PER_TASK:
-        tasks = tasks_for(rows.sparkSession, rows.count() + changes, ROWS_PER_TASK)
+    change_count = changed.count() if change_count is None else change_count
+    if change_count > ROWS_PER_TASK:
+        invoice_count = rows.count() if invoice_count is None else invoice_count
+        tasks = tasks_for(rows.sparkSession, invoice_count + change_count, ROWS_PER_TASK)
         rows, changed = (side.repartition(tasks, "invoice_id") for side in (rows, changed))
     # Spark would move an anti join ahead of that repartitioning, and shuffle the invoices twice.
     marked = rows.join(changed.withColumn("is_changed", F.lit(True)), "invoice_id", "left")

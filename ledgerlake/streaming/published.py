@@ -1,8 +1,11 @@
 """The current invoices and their monthly summary as plain Parquet tables, for other query engines."""
 
-from pyspark.sql import DataFrame
+from datetime import date
 
-from ledgerlake.functions.dates import month_of
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.dates import date_literal, month_of
 from ledgerlake.operators.change_log import apply_changes
 from ledgerlake.operators.periods import in_months
 from ledgerlake.schemas import MONTH, MONTHLY_INVOICES
@@ -25,8 +28,26 @@ class LiveTables(CorrectedSummary):
         )
         super().__init__(root, invoices)
 
-    def _publish(self, months: Months) -> None:
-        starting = self._starting_invoices if months is None else in_months(self._starting_invoices, months)
-        current = apply_changes(starting, self.changed.entries()).withColumn(MONTH, month_of("issue_date"))
-        self.published_invoices.replace(current, months)
-        super()._publish(months)
+    def _copied(self, invoices: DataFrame) -> DataFrame:
+        # Parquet's statistics can rule out pages by a date, but not by a time without a zone.
+        return super()._copied(invoices).withColumn(MONTH, month_of("issue_date"))
+
+    def _starting_in(self, months: list[date]) -> DataFrame:
+        """The starting invoices of some months, from a table in which the scan can skip other months."""
+        if MONTH in self._starting_invoices.columns:
+            return in_months(self._starting_invoices, months)
+        # A job may resume from a copy that was stored without the month.
+        may_match = F.col(MONTH).isNull() | F.col(MONTH).isin(*map(date_literal, months))
+        return in_months(self._invoices.read().where(may_match).drop(MONTH), months)
+
+    def _publish(self, summary: DataFrame, months: Months) -> None:
+        if months == []:
+            return
+        starting, seen = self._starting_invoices, Observation()
+        if months is not None:
+            starting = self._starting_in(months)
+            summary = summary.where(F.col(MONTH).isin(*map(date_literal, months)))
+        super()._publish(summary.observe(seen, F.sum("sides").alias("sides")), months)
+        # The summary has counted two sides for each invoice of these months.
+        current = apply_changes(starting, self.changed.entries(), invoice_count=(seen.get["sides"] or 0) // 2)
+        self.published_invoices.replace(current.withColumn(MONTH, month_of("issue_date")), months)

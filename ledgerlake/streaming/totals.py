@@ -50,8 +50,8 @@ class _PublishedSummary(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read().select(*SUMMARY.names)
 
-    def _publish(self, months: Months) -> None:
-        self.published.replace(self.read(), months)
+    def _publish(self, summary: DataFrame, months: Months) -> None:
+        self.published.replace(summary.select(*SUMMARY.names), months)
 
 
 class LiveSummary(_PublishedSummary):
@@ -67,7 +67,7 @@ class LiveSummary(_PublishedSummary):
     def _update(self, changed: DataFrame, batch: int) -> None:
         seen = Observation()
         store_updates(self.table, changed.observe(seen, F.collect_set(MONTH).alias("months")), batch)
-        self._publish(seen.get["months"])
+        self._publish(self.table.read(), seen.get["months"])
 
 
 def _signed_totals(invoices: DataFrame) -> DataFrame:
@@ -85,20 +85,27 @@ class CorrectedSummary(_PublishedSummary):
 
     def __init__(self, root: str, invoices: DataFrame):
         super().__init__(invoices.sparkSession, root, schema(KEYED_SUMMARY, sides=COUNT))
-        self._invoices = sorted_copy(invoices.select(*INVOICE_COLUMNS), "invoice_id", root=f"{root}/state/invoices")
+        self._invoices = sorted_copy(self._copied(invoices), "invoice_id", root=f"{root}/state/invoices")
         self.changed = replica_table(self.spark, f"{root}/state/changes")
         self.table.start_from(_signed_totals(self._invoices.read().withColumn("sign", F.lit(1))))
         if self.table.next_batch() == 0:
-            self._publish(None)
+            self._publish(self.table.read(), None)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         changes = delivered_changes(messages).select(*CHANGE_COLUMNS)
         return changes.writeStream.foreachBatch(self._staged(self._correct))
 
+    def _copied(self, invoices: DataFrame) -> DataFrame:
+        """What the sorted copy holds."""
+        return invoices.select(*INVOICE_COLUMNS)
+
     def _correct(self, changes: DataFrame, batch: int) -> None:
-        touched = KeySet(changes.select("invoice_id"))
-        self.changed.merge(latest_changes(changes), batch)
-        old = apply_changes(self._invoices.read(touched), self.changed.entries(before=batch, matching=touched))
+        touched, seen = KeySet(changes.select("invoice_id")), Observation()
+        store_updates(self.changed, latest_changes(changes).observe(seen, F.count("*").alias("ids")), batch)
+        earlier = self.changed.entries(before=batch, matching=touched)
+        # Both sides hold only the batch's ids, and the first batch has no earlier changes.
+        ids = seen.get["ids"]
+        old = apply_changes(self._invoices.read(touched), earlier, invoice_count=ids, change_count=ids if batch else 0)
         new = self.changed.read(before=batch + 1, matching=touched).select(*INVOICE_COLUMNS)
         movements = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
 
@@ -109,7 +116,7 @@ class CorrectedSummary(_PublishedSummary):
             sums = [total(name).alias(name) for name in ROLE_TOTALS]
             corrected = both.groupBy(*SUMMARY_KEYS).agg(*sums, F.sum("sides").alias("sides"))
             self.table.merge(corrected.withColumn("is_deleted", F.col("sides") == 0), batch)
-        self._publish(months)
+        self._publish(self.table.read(), months)
 
 
 class HourlyFigures(StreamJob):

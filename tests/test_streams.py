@@ -3,6 +3,7 @@
 import os
 import signal
 import time
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 from threading import Timer
@@ -17,12 +18,26 @@ from ledgerlake.plans import streams, streams_sql
 from ledgerlake.plans.defaults import STREAM_START
 from ledgerlake.schemas import INVOICE_COLUMNS, SUMMARY
 from ledgerlake.session import default_settings
+from ledgerlake.sources.sorted import sorted_copy
 from ledgerlake.sources.tables import BATCH_BYTES_SETTING, read_table, read_tables, stream_table
 from ledgerlake.sources.topics import FolderTopic
 from ledgerlake.streaming import alerts, consumer, feeds, outbox, published, replica, sessions, totals
 from ledgerlake.streaming.archive import instalments
 from ledgerlake.streaming.job import StreamJob, run_until_stopped
-from tests.support import assert_matches_sql, at, by_key, data_files, envelope, frame, invoice, message, rows, spoil
+from tests.support import (
+    assert_matches_sql,
+    at,
+    by_key,
+    data_files,
+    envelope,
+    executed_plan,
+    frame,
+    invoice,
+    message,
+    rows,
+    spoil,
+    write_tables,
+)
 
 JOBS = {
     "consume_stream_restart": lambda spark, root, **_: consumer.TopicLanding(spark, root),
@@ -201,6 +216,41 @@ def test_an_interrupted_publication_is_repaired_and_other_months_are_left_alone(
     assert summary.count() == 5 and untouched <= data_files(root)
 
 
+def test_a_batch_skips_other_months_and_does_not_read_the_source_again(spark, tmp_path, root, producer, monkeypatch):
+    source = write_tables(tmp_path / "data", invoices=[invoice(n, issued=f"2023-0{n}-15") for n in (1, 2, 3)])
+    job, plans = published.LiveTables(root, read_table(spark, source, "invoices")), []
+    spoil(data_files(source))
+    monkeypatch.setattr(job.published_invoices, "replace", lambda current, _: plans.append(executed_plan(current)))
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job.drain(producer.send(envelope("c", 5, invoice(4, issued="2023-02-01"))))
+    job.drain(producer.send(None))
+    (plan,) = plans
+    assert "EqualTo(issue_date_yearmonth,2023-02-01)" in plan
+
+
+def test_large_batches_publish_null_and_repeated_ids_without_counting_the_invoices(spark, root, producer, monkeypatch):
+    kept = [invoice(None), invoice(None), invoice(1, None), invoice(1, None)]
+    invoices = frame(spark, "invoices", [*kept, invoice(2), invoice(2), invoice(3)])
+    job, counted, count = published.LiveTables(root, invoices), [], type(invoices).count
+    monkeypatch.setattr("ledgerlake.operators.change_log.ROWS_PER_TASK", 1)
+    monkeypatch.setattr(type(invoices), "count", lambda table: counted.append(table.columns) or count(table))
+    moved = invoice(2, 5, 5, issued="2024-02-01")
+    job.drain(producer.send(envelope("u", 5, moved), envelope("u", 6, invoice(3, 7))))
+    job.drain(producer.send(envelope("u", 4, invoice(2, 9)), envelope("d", 7, invoice(3))))
+    assert counted == [["invoice_id"]] * 2
+    assert rows(job.published_invoices.read().select(*INVOICE_COLUMNS)) == Counter([*kept, moved])
+    summary = job.published.read().drop("issue_date_yearmonth")
+    assert by_key(summary) == {None: (20, 0), 1: (20, 0), 2: (0, 40), 5: (10, 10)}
+
+
+def test_publishing_resumes_from_a_copy_that_has_no_months(spark, root, producer):
+    invoices = frame(spark, "invoices", [invoice(1), invoice(2)])
+    sorted_copy(invoices, "invoice_id", root=f"{root}/state/invoices")
+    job = published.LiveTables(root, invoices)
+    job.drain(producer.send(envelope("d", 5, invoice(1))))
+    assert rows(job.published_invoices.read().select(*INVOICE_COLUMNS)) == {invoice(2): 1}
+
+
 def test_an_untuned_session_gets_one_state_store_per_core_and_keeps_its_settings(spark, tmp_path, root):
     untuned = spark.newSession()
     untuned.conf.unset("spark.sql.shuffle.partitions")
