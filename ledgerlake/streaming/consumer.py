@@ -7,6 +7,7 @@ from ledgerlake.functions.dates import utc_date
 from ledgerlake.operators.messages import FLAT_COLUMNS, flatten_invoices
 from ledgerlake.schemas import INVOICE_TOPIC, MESSAGE_KEYS, MESSAGES
 from ledgerlake.sources.appended import AppendedTable
+from ledgerlake.sources.compaction import UNSORTED_WRITES
 from ledgerlake.sources.tables import no_rows
 from ledgerlake.streaming.job import StreamJob
 
@@ -54,6 +55,9 @@ class TopicArchive(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _settings(self) -> dict[str, str]:
+        return super()._settings() | UNSORTED_WRITES
+
 
 class TopicLanding(TopicArchive):
     """Keep each message of one topic exactly once in a Parquet table, as a flat row with its place in the topic."""

@@ -2,7 +2,8 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -103,6 +104,27 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession, folder: Path) -> Iterator[list[str]]:
+    """After the block, the physical plans of all queries and writes in it, from an event log in a new folder."""
+    folder.mkdir()
+    jvm, context, plans = spark._jvm, spark.sparkContext._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), location, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield plans
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "log").read_bytes().splitlines())
+    plans += [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+
+
 def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 

@@ -1,14 +1,17 @@
 """Tables that streams append to, and the merging of their small files."""
 
+from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.plans import streams, streams_sql
 from ledgerlake.schemas import ID, schema
 from ledgerlake.sources import compaction
 from ledgerlake.sources.appended import AppendedTable
-from tests.support import data_files, rows, spoil
+from tests.support import assert_matches_sql, data_files, message, recorded_plans, rows, spoil, write_tables
 
 
 def _table(spark, root: str, **options) -> AppendedTable:
@@ -68,6 +71,35 @@ def test_a_large_flat_table_gets_files_of_about_the_target_size(spark, root):
     assert all(100_000 <= path.stat().st_size <= 220_000 for path in data_files(root))
 
 
+def test_an_archive_is_written_and_compacted_without_sorting_its_messages(spark, tmp_path):
+    sent = [message(n, b"text", sent=f"2024-01-2{n % 3}") for n in range(24)]
+    data_dir = write_tables(tmp_path / "data", invoice_messages=sent)
+    with recorded_plans(spark, tmp_path / "events") as plans:
+        stored = streams.compact_stream_table(spark, data_dir)
+    writes = [plan for plan in plans if "WriteFiles" in plan and "msg_value" in plan and "sent_on" in plan]
+    assert len(writes) == 8 and not any("Sort" in plan.split("BroadcastExchange")[0] for plan in writes)
+    assert_matches_sql(stored, data_dir, streams_sql.COMPACT_STREAM_TABLE, min_rows=24)
+
+
+def test_null_and_repeated_messages_stay_when_a_task_has_more_days_than_open_files(spark, tmp_path, root):
+    days = [date(2024, 1, 1) + timedelta(n % 35) for n in range(140)]
+    sent = [message(n, None, sent=day) for n, day in enumerate(days)]
+    undated = (140, None, None, None, None, None, None)
+    data_dir = write_tables(tmp_path / "data", invoice_messages=[*sent, sent[0], undated])
+    listed = streams.compact_stream_table(spark, data_dir, steps=2, output=root)
+    dated = [*enumerate(days), (0, days[0])]
+    assert rows(listed.select("msg_offset", "sent_on", "day_files")) == Counter((n, day, 1) for n, day in dated)
+    stored = spark.read.parquet(f"{root}/messages").select("msg_offset", "sent_on")
+    assert rows(stored) == Counter([*dated, (140, None)])
+
+
+def test_each_merged_file_is_written_by_a_task_of_its_own(spark, root):
+    spark.range(48, numPartitions=2).withColumn("day", F.col("id") % 12).write.parquet(root, partitionBy="day")
+    compaction.compact(spark, root)
+    assert sorted(int(path.name.split("-")[1]) for path in data_files(root)) == list(range(12))
+    assert _ids(spark, root) == list(range(48))
+
+
 def test_a_stream_finishes_a_compaction_that_was_stopped(spark, root, monkeypatch):
     _table(spark, root).append(spark.range(6, numPartitions=3), 0)
     with monkeypatch.context() as patch:
