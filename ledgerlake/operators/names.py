similar_customer_names: shuffle the name stems once

Symptom: Matching 100,000 customers, under 2 MB of input, shuffled 101 MB.
Evidence: The 2.4 million stem hashes were made and shuffled twice, 42 MB to find the shared ones and 40 MB to join them back, and customers with no shared stem still went through the exact buckets.
Fix: One window over the stem hash finds the shared stems, and only names that share one or repeat go on; its groups hold distinct names, so a very common name does not enlarge them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 347 -> 308 s, shuffle 0.64 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1354 -> 788 s, shuffle 6.63 -> 3.45 GB, spill 3.83 -> 0.00 GB, read 0.93 -> 0.53 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 397 -> 337 s, shuffle 0.64 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -9,7 +9,7 @@ So customers are put into buckets by stem, and the similar customers with lower
 counts in those buckets. The work stays linear even when a third of all customers share one name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import ascii_lower, collapse_spaces
@@ -27,22 +27,27 @@ def _stem() -> Column:
 
 
 def _names_with_shared_positions(named: DataFrame) -> DataFrame:
-    """Per distinct name: its lowest id, and the positions whose stem another name may have too.
+    """Per distinct name that may have a match: its lowest id, and the positions whose stem another name may have too.
 
     Stems travel as hashes here. A collision only lets a needless stem through to the exact buckets.
     """
-    names = materialize(named.groupBy("name").agg(F.min("customer_id").alias("first_id")), "names")
+    distinct = named.groupBy("name").agg(F.min("customer_id").alias("first_id"), (F.count("*") > 1).alias("repeats"))
+    names = materialize(distinct, "names")
     stems = names.withColumn("position", F.explode(F.sequence(F.lit(_WHOLE), F.length("name")))).select(
         "first_id", "position", F.xxhash64(_stem()).alias("stem_hash")
     )
-    shared = stems.groupBy("stem_hash").agg((F.min("first_id") < F.max("first_id")).alias("is_shared"))
+    # A stem has at most one distinct name per position and character, which bounds the window.
+    same_stem, position = Window.partitionBy("stem_hash"), F.col("position")
     positions = (
-        join_on_id(stems.where(F.col("position") != _WHOLE), shared.where("is_shared"), "stem_hash", "left_semi")
+        stems.withColumn("is_shared", F.min("first_id").over(same_stem) < F.max("first_id").over(same_stem))
+        .where("is_shared")
         .groupBy("first_id")
-        # At most one entry per character of the name.
-        .agg(F.collect_list("position").alias("positions"))
+        # At most one entry per character of the name, and none if only the whole name is shared.
+        .agg(F.collect_list(F.when(position != _WHOLE, position)).alias("positions"))
     )
-    return names.join(positions, "first_id", "left")
+    # The join says nothing about a name without an id, so that one stays too.
+    may_match = F.col("repeats") | F.col("positions").isNotNull() | F.col("first_id").isNull()
+    return names.join(positions, "first_id", "left").where(may_match).drop("repeats")
 
 
 def _bucket_entries(named: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from random import Random
 
-from ledgerlake.operators.names import similar_customer_names
-from tests.support import by_key, frame
+from ledgerlake.operators.names import _bucket_entries, similar_customer_names
+from tests.support import by_key, frame, recorded_plans
 
 
 def _distance(first: str, second: str) -> int:
@@ -27,3 +27,24 @@ def test_no_similar_pair_is_missed_or_counted_twice(spark, tiny_slices):
         if similar := [match for match in distances if match[1] <= 1]:
             expected[customer] = (*similar[0], len(similar))
     assert by_key(similar_customer_names(frame(spark, "customers", list(enumerate(names))))) == expected
+
+
+def test_the_stems_are_made_and_shuffled_once(spark, tmp_path):
+    customers = frame(spark, "customers", [(1, "acme"), (2, "acmes")])
+    with recorded_plans(spark, tmp_path / "events") as plans:
+        assert by_key(similar_customer_names(customers)) == {2: (1, 1, 1)}
+    (plan,) = [plan for plan in plans if "stem_hash" in plan]
+    assert plan.count("explode(sequence") == plan.count("hashpartitioning(stem_hash") == 1
+
+
+def test_customers_without_a_possible_match_enter_no_bucket(spark):
+    customers = frame(spark, "customers", list(enumerate(["acme", "acmes", "bolt", "bolt", "crane"])))
+    entries = _bucket_entries(customers.toDF("customer_id", "name"))
+    assert {entry.customer_id for entry in entries.collect()} == {0, 1, 2, 3}
+
+
+def test_null_and_repeated_ids_are_counted_and_missing_names_ignored(spark):
+    with_nulls = [(None, "acme"), (1, "acmes"), (2, "acmex"), (3, None), (4, "  ")]
+    with_repeats = [(5, "bolt"), (5, "bolt"), (6, "bolts"), (7, "crane"), (7, "crate"), (8, "delta")]
+    similar = similar_customer_names(frame(spark, "customers", with_nulls + with_repeats))
+    assert by_key(similar) == {2: (1, 1, 2), 5: (5, 0, 1), 6: (5, 1, 2)}
